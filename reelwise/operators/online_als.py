@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
-from reelwise.operators import als
-from reelwise.operators.als import MOVIE_FACTOR_SCHEMA, AlsSettings
+from reelwise.operators.als import MOVIE_FACTOR_SCHEMA, AlsSettings, solve_movies
 
 EQUATION_SCHEMA = "movie_id bigint, term int, total double"
 
@@ -47,7 +46,7 @@ def solve(terms: DataFrame, settings: AlsSettings) -> DataFrame:
 
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            solved = als.solve_movies(arrays.stacked(batch["sums"]), settings)
+            solved = solve_movies(arrays.stacked(batch["sums"]), settings)
             n_ratings = solved[:, -1].astype(np.int64)
             yield arrays.record_batch(movie_id=batch["movie_id"], n_ratings=n_ratings, factors=solved[:, :-1])
 
