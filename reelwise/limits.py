@@ -55,4 +55,4 @@ def cores(spark: SparkSession) -> int:
 
 def max_tasks(spark: SparkSession) -> int:
     """Most tasks that one stage is cut into."""
-    return max(4 * cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -126,7 +126,9 @@ def _solve_users(by_user: Runs, movie_factors: np.ndarray, regularization: float
     for users, rated, labels in by_user.gather(movie_factors):
         transposed, labels, size = rated.swapaxes(1, 2), labels[..., None], min(rank, rated.shape[1])
         ridge = regularization * by_user.sizes[users, None, None] * np.eye(size)
-        if size < rank:
+        if rated.shape[1] == 1:
+            factors[users] = (rated * labels / (np.sum(rated**2, axis=2, keepdims=True) + ridge))[:, 0]
+        elif size < rank:
             # Most users have fewer ratings than factors; the dual system is then the smaller one.
             factors[users] = (transposed @ np.linalg.solve(rated @ transposed + ridge, labels))[..., 0]
         else:

@@ -34,8 +34,9 @@ class SmallVectors:
     @classmethod
     def from_batch(cls, rows: pa.RecordBatch) -> SmallVectors:
         """From ``(movie_id, vector)`` rows in any order."""
-        rows = rows.sort_by("movie_id")
-        return cls(rows["movie_id"].to_numpy(), arrays.stacked(rows["vector"]))
+        ids = rows["movie_id"].to_numpy()
+        order = np.argsort(ids)
+        return cls(ids[order], arrays.stacked(rows["vector"])[order])
 
     @property
     def width(self) -> int:
@@ -60,7 +61,8 @@ class SmallVectors:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The ``(movie_id, vector)`` rows."""
-        return spark.createDataFrame(pa.table(arrays.record_batch(movie_id=self.ids, vector=self.matrix)), VECTOR_SCHEMA)
+        rows = arrays.record_batch(movie_id=self.ids, vector=self.matrix)
+        return spark.createDataFrame(pa.table(rows), VECTOR_SCHEMA)
 
 
 @dataclass(frozen=True)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.functions.arrays import single_batch
 from reelwise.limits import Limits, cores, max_tasks, pieces
 from reelwise.sources.folders import materialize
 
@@ -61,6 +63,31 @@ def replicate(rows: DataFrame, copies: int, name: str) -> DataFrame:
     return rows
 
 
+def _stack(inputs: list[DataFrame]) -> tuple[DataFrame, list[dict[str, str]]]:
+    """All inputs in one table, told apart by ``input``, and for each where its columns went.
+
+    An input fills the list columns that it lacks with empty lists, because Spark converts a long run
+    of null lists to Arrow in quadratic time.
+    """
+    fields = [[field for field in rows.dtypes if field[0] != "group"] for rows in inputs]
+    slots = {field: f"slot_{i}" for i, field in enumerate(dict.fromkeys(chain(*fields)))}
+
+    def value(field: tuple[str, str], present: bool) -> str:
+        name, data_type = field
+        filler = "array()" if data_type.startswith("array") else "NULL"
+        return f"`{name}`" if present else f"CAST({filler} AS {data_type})"
+
+    aligned = [
+        rows.selectExpr(
+            "CAST(`group` AS bigint) AS `group`",
+            f"{number} AS input",
+            *[f"{value(field, field in own)} AS {slot}" for field, slot in slots.items()],
+        )
+        for number, (rows, own) in enumerate(zip(inputs, fields, strict=True))
+    ]
+    return reduce(lambda left, right: left.union(right), aligned), [{f[0]: slots[f] for f in own} for own in fields]
+
+
 def apply_to_groups(function: GroupFunction, schema: str, n_groups: int, **inputs: DataFrame) -> DataFrame:
     """Cogroup any number of inputs on their ``group`` column, a number below ``n_groups``.
 
@@ -68,28 +95,28 @@ def apply_to_groups(function: GroupFunction, schema: str, n_groups: int, **input
     dealt out to tasks in turn: they are few in bytes but heavy in arithmetic, so hashing them or
     merging them by size would leave cores idle.
     """
-    n_tasks = min(n_groups, max_tasks(next(iter(inputs.values())).sparkSession))
-    names = list(inputs)
-    tagged = [
-        rows.select(F.col("group").cast("bigint"), F.struct(*[c for c in rows.columns if c != "group"]).alias(name))
-        for name, rows in inputs.items()
-    ]
+    stacked, layouts = _stack(list(inputs.values()))
+    names, n_tasks = list(inputs), min(n_groups, max_tasks(stacked.sparkSession))
+
+    def unstack(table: pa.Table, number: int) -> pa.RecordBatch:
+        own = table.select(list(layouts[number].values())).rename_columns(list(layouts[number]))
+        return single_batch(own.filter(table["input"].to_numpy() == number) if len(names) > 1 else own)
 
     def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        parts = {name: pa.RecordBatch.from_struct_array(table[name].combine_chunks().drop_null()) for name in names}
-        yield from function(key[1].as_py(), **parts)
+        yield from function(key[1].as_py(), **{name: unstack(table, number) for number, name in enumerate(names)})
 
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-        .withColumn("task", (F.col("group") % n_tasks).cast("int"))
+        stacked.withColumn("task", F.expr(f"CAST(`group` % {n_tasks} AS int)"))
         .repartitionById(n_tasks, "task")
         .groupBy("task", "group")
         .applyInArrow(apply, schema)
     )
 
 
-def merge_shards(partials: DataFrame, merge: GroupFunction, schema: str, n_keys: int, n_shards: int, down_to: int = 1) -> DataFrame:
+def merge_shards(
+    partials: DataFrame, merge: GroupFunction, schema: str, n_keys: int, n_shards: int, down_to: int = 1
+) -> DataFrame:
     """Merge per-shard partial results in a tree, until at most ``down_to`` are left for each key.
 
     Rows carry ``group = shard * n_keys + key``. ``merge(group, partials)`` sees the results of at
@@ -98,6 +125,6 @@ def merge_shards(partials: DataFrame, merge: GroupFunction, schema: str, n_keys:
     fan_in = Limits.of(partials.sparkSession).fan_in
     while n_shards > down_to:
         n_shards = pieces(n_shards, fan_in)
-        n_groups = n_shards * n_keys
-        partials = apply_to_groups(merge, schema, n_groups, partials=partials.withColumn("group", F.col("group") % n_groups))
+        regrouped = partials.withColumn("group", F.col("group") % (n_shards * n_keys))
+        partials = apply_to_groups(merge, schema, n_shards * n_keys, partials=regrouped)
     return partials

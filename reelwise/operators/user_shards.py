@@ -107,7 +107,9 @@ def _sums_row(group: int, movie_ids: np.ndarray, sums: np.ndarray) -> pa.RecordB
 def _add_up(partials: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     movie_ids, positions = np.unique(arrays.flat(partials["movie_ids"]), return_inverse=True)
     sizes = arrays.lengths(partials["movie_ids"])
-    blocks = [np.frombuffer(block.as_buffer()).reshape(size, -1) for block, size in zip(partials["sums"], sizes, strict=True)]
+    blocks = [np.frombuffer(partials["sums"][i].as_buffer()).reshape(size, -1) for i, size in enumerate(sizes)]
+    if len(blocks) == 1:
+        return movie_ids, blocks[0]
     total = np.zeros((len(movie_ids), blocks[0].shape[1]))
     for rows, block in zip(np.split(positions, np.cumsum(sizes)[:-1]), blocks, strict=True):
         total[rows] += block
@@ -129,15 +131,23 @@ class UserShards:
     def __init__(self, matrix: RatingMatrix, part: Column | None = None, n_jobs: int = 1):
         self._matrix, self._limits = matrix, Limits.of(matrix.spark)
         by_size = pieces(matrix.n_ratings, self._limits.ratings_per_shard)
-        self._n_shards = max(2, by_size, pieces(cores(matrix.spark), n_jobs))
-        self._n_lanes = min(n_jobs, max(1, cores(matrix.spark) // self._n_shards))
-        self._ratings = replicate(matrix.ratings, self._n_lanes, "lane").select(
-            (hash_bucket(self._n_shards, "user_id") * self._n_lanes + F.col("lane")).alias("group"),
+        self._n_shards = max(by_size, pieces(cores(matrix.spark), n_jobs))
+        self._n_lanes = min(n_jobs, pieces(cores(matrix.spark), self._n_shards))
+        self._ratings = matrix.ratings.select(
+            hash_bucket(self._n_shards, "user_id").alias("group"),
             *matrix.ratings.columns,
             F.xxhash64("movie_id").alias("movie_hash"),
             (F.lit(0) if part is None else part).alias("part"),
         )
-        self._shards = apply_to_groups(_pack, _SHARD_SCHEMA, self._n_shards * self._n_lanes, ratings=self._ratings)
+        self._shards = self._in_every_lane(apply_to_groups(_pack, _SHARD_SCHEMA, self._n_shards, ratings=self._ratings))
+
+    def _in_every_lane(self, rows: DataFrame) -> DataFrame:
+        """Copy rows grouped by shard to the groups ``shard * lanes + lane``, one task for each."""
+        if self._n_lanes == 1:
+            return rows
+        group = (F.col("group") * self._n_lanes + F.col("lane")).cast("int")
+        copies = replicate(rows, self._n_lanes, "lane").withColumn("group", group).drop("lane")
+        return copies.repartitionById(self._n_shards * self._n_lanes, "group")
 
     def __enter__(self) -> UserShards:
         # A cached shard that is lost with its executor is packed again from the stored ratings.
@@ -149,7 +159,7 @@ class UserShards:
 
     @cached_property
     def _routes(self) -> DataFrame:
-        return materialize(self._ratings.select("group", "movie_id").distinct())
+        return materialize(self._in_every_lane(self._ratings.select("group", "movie_id").distinct()))
 
     @contextmanager
     def visit(
@@ -226,22 +236,22 @@ class UserShards:
         small = isinstance(vectors, SmallVectors)
         partial_bytes = self._n_shards * n_movies * sum(widths) * BYTES_PER_NUMBER
         with self.visit(vectors, partial_sums, _SUMS_SCHEMA, n_jobs) as partials:
-            if small and n_keys == 1 and partial_bytes <= _DIRECT_SUM_SHARE * self._limits.broadcast_bytes:
-                return SmallVectors.from_batch(next(conclude(0, arrays.single_batch(partials.toArrow()))))
             merged = merge_shards(partials, merge, _SUMS_SCHEMA, n_keys, self._n_shards, down_to=self._limits.fan_in)
-            by_key = merged.withColumn("group", F.col("group") % n_keys)
+            by_key = merged.selectExpr(f"`group` % {n_keys} AS `group`", "movie_ids", "sums")
+            if small and partial_bytes <= _DIRECT_SUM_SHARE * self._limits.broadcast_bytes:
+                groups = arrays.split_by(arrays.single_batch(by_key.toArrow()), "group")
+                batches = [batch for rows in groups for batch in conclude(rows["group"][0].as_py(), rows)]
+                return _side_by_side(pa.Table.from_batches(batches))
             results = apply_to_groups(conclude, _RESULT_SCHEMA, n_keys, partials=by_key)
-            return _collect_jobs(results, n_jobs) if small else _store_jobs(results)
+            return _side_by_side(results.toArrow()) if small else _stored_side_by_side(results)
 
 
-def _collect_jobs(results: DataFrame, n_jobs: int) -> SmallVectors:
-    rows = arrays.single_batch(results.toArrow()).sort_by([("job", "ascending"), ("movie_id", "ascending")])
-    n_movies = rows.num_rows // n_jobs
-    matrices = [arrays.stacked(rows["vector"].slice(job * n_movies, n_movies)) for job in range(n_jobs)]
-    return SmallVectors(rows["movie_id"].to_numpy()[:n_movies], np.hstack(matrices))
+def _side_by_side(results: pa.Table) -> SmallVectors:
+    jobs = [SmallVectors.from_batch(rows) for rows in arrays.split_by(arrays.single_batch(results), "job")]
+    return SmallVectors(jobs[0].ids, np.hstack([job.matrix for job in jobs]))
 
 
-def _store_jobs(results: DataFrame) -> LargeVectors:
+def _stored_side_by_side(results: DataFrame) -> LargeVectors:
     in_job_order = F.sort_array(F.collect_list(F.struct("job", "vector")))
     rows = materialize(results.groupBy("movie_id").agg(F.flatten(in_job_order["vector"]).alias("vector")))
     return LargeVectors(rows, len(rows.first().vector))
