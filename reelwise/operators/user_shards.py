@@ -65,8 +65,8 @@ class Runs:
 class Shard:
     """One shard inside a task. ``users`` and ``movies`` index ``user_ids`` and ``movie_ids``."""
 
-    def __init__(self, row: pa.RecordBatch):
-        self.group = row["group"][0].as_py()
+    def __init__(self, number: int, row: pa.RecordBatch):
+        self.number = number
         self.user_ids, self.movie_ids = arrays.flat(row["user_ids"]), arrays.flat(row["movie_ids"])
         self.movie_hashes = arrays.flat(row["movie_hashes"])
         self.users = np.repeat(np.arange(len(self.user_ids), dtype=np.int32), arrays.flat(row["user_sizes"]))
@@ -175,15 +175,15 @@ class UserShards:
         """
         n_lanes = self._n_lanes
 
-        def run(row: pa.RecordBatch, known: SmallVectors) -> Iterator[pa.RecordBatch]:
-            shard = Shard(row)
+        def run(group: int, row: pa.RecordBatch, known: SmallVectors) -> Iterator[pa.RecordBatch]:
+            shard = Shard(group // n_lanes, row)
             own_vectors = known.rows_of(shard.movie_ids)
-            for job in np.array_split(np.arange(n_jobs), n_lanes)[shard.group % n_lanes]:
+            for job in np.array_split(np.arange(n_jobs), n_lanes)[group % n_lanes]:
                 yield from function(shard, own_vectors, int(job))
 
         if isinstance(vectors, LargeVectors):
             yield apply_to_groups(
-                lambda _, shard, routed: run(shard, SmallVectors.from_batch(routed)),
+                lambda group, shard, routed: run(group, shard, SmallVectors.from_batch(routed)),
                 schema,
                 self._n_shards * n_lanes,
                 shard=self._shards,
@@ -195,8 +195,8 @@ class UserShards:
 
         def run_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in range(batch.num_rows):
-                    yield from run(batch.slice(row, 1), SmallVectors(*shared.value))
+                for row, group in enumerate(batch["group"].to_pylist()):
+                    yield from run(group, batch.slice(row, 1), SmallVectors(*shared.value))
 
         try:
             yield self._shards.mapInArrow(run_all, schema)
@@ -216,14 +216,14 @@ class UserShards:
         per movie of the shard, and ``finish(sums, job)`` turns their sums over all shards into a
         vector per movie. The result holds the jobs' vectors side by side.
         """
-        n_jobs, n_lanes, n_movies = len(widths), self._n_lanes, self._matrix.n_movies
+        n_jobs, n_movies = len(widths), self._matrix.n_movies
         n_blocks = pieces(n_movies * max(widths), self._limits.tile_cells)
         n_keys = n_jobs * n_blocks
 
         def partial_sums(shard: Shard, own_vectors: np.ndarray, job: int) -> Iterator[pa.RecordBatch]:
             sums, blocks = contribute(shard, own_vectors, job), shard.movie_hashes % n_blocks
             for block in np.unique(blocks):
-                group = shard.group // n_lanes * n_keys + job * n_blocks + int(block)
+                group = shard.number * n_keys + job * n_blocks + int(block)
                 yield _sums_row(group, shard.movie_ids[blocks == block], sums[blocks == block])
 
         def merge(group: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

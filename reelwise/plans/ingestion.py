@@ -91,7 +91,9 @@ def merge_rating_feed(spark: SparkSession, source: str, output: str | None = Non
 
 
 def export_delimited_ratings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the current ratings as rating files, and return the lines as read back from them."""
+    """Write the current ratings as rating files, and return the lines as read back from them.
+
+    Every rating is written. One with a number of 19 digits is more than the loading jobs accept.
+    """
     folder = new_output(spark, output, "export_delimited_ratings")
-    delimited.write_lines(inputs.read_current(spark, source), folder)
-    return inputs.read_parsed_lines(spark, folder).select(*PAIR, "raw_line")
+    return delimited.write_lines(inputs.read_current(spark, source), folder).select(*PAIR, "raw_line")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions import validity
@@ -68,19 +68,17 @@ def stream_request_outcomes(
     requests = runner.once(requests.where(~validity.bad_id()), "request", "requested_at", max_delay)
     events = stream_table(spark, source, "rating_feed", pace.source_options)
     events = runner.once(events.where(validity.is_valid()), "event", "arrived_at", max_delay)
-    asked, rated, window_seconds = F.col("request_time"), F.col("event_time"), within_hours * 3600
+    asked, rated = F.col("request_time").cast("bigint"), F.col("event_time").cast("bigint")
+    wait, window = F.unix_micros("event_time") - F.unix_micros("request_time"), within_hours * 3600
 
     # The time slot is part of the join key, so a much-requested pair is compared slot by slot and
-    # spread over tasks. A request can be answered in its own slot or the next.
-    def slot(time: Column) -> Column:
-        return F.floor(F.unix_seconds(time) / window_seconds)
-
+    # spread over tasks. A request can be answered in its own slot or the next. The bound in whole
+    # seconds is the form from which Spark learns when to forget a row; the one on the wait is exact.
     matches = (
-        requests.withColumn("slot", F.explode(F.array(slot(asked), slot(asked) + 1)))
-        .join(events.withColumn("slot", slot(rated)), [*PAIR, "slot"])
-        .where((rated >= asked) & (rated <= asked + F.expr(f"INTERVAL {window_seconds} SECONDS")))
-        .withColumn("wait_seconds", F.floor((F.unix_micros(rated) - F.unix_micros(asked)) / MICROS_PER_SECOND))
-        .select("request_id", "event_id", *PAIR, "label", "wait_seconds")
+        requests.withColumn("slot", F.explode(F.array(F.floor(asked / window), F.floor(asked / window) + 1)))
+        .join(events.withColumn("slot", F.floor(rated / window)), [*PAIR, "slot"])
+        .where((rated >= asked) & (rated <= asked + window) & wait.between(0, window * MICROS_PER_SECOND))
+        .select("request_id", "event_id", *PAIR, "label", F.floor(wait / MICROS_PER_SECOND).alias("wait_seconds"))
     )
     runner.run(matches, folder, lambda rows, version: outcomes.commit(version, lambda: rows), pace)
     return outcomes.read()
