@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Cells in one rectangle of `padded_runs`: small enough to stay in the processor's cache.
 RECTANGLE_CELLS = 1 << 16
@@ -47,6 +48,17 @@ def single_batch(table: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([column.combine_chunks() for column in table.columns], names=table.column_names)
 
 
+def positions_in(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted id is in ``ids``; -1 if it is not there."""
+    return pc.index_in(wanted, pa.array(ids)).fill_null(-1).to_numpy().astype(np.intp)
+
+
+def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in ascending order, and the position of every given id among them."""
+    distinct = np.sort(pc.unique(ids).to_numpy())
+    return distinct, positions_in(distinct, ids)
+
+
 def starts_of(sizes: np.ndarray) -> np.ndarray:
     """Where each run begins when runs of these sizes lie end to end."""
     return np.cumsum(sizes) - sizes
@@ -77,15 +89,13 @@ def smallest_per_row(keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
     They come row by row, smallest first, and ties go to the earlier column.
     """
-    chosen = keys < np.inf
-    if keys.shape[1] > k:
-        last = np.partition(keys, k - 1, axis=1)[:, k - 1, None]
-        below, tied = keys < last, keys == last
-        room = k - below.sum(axis=1, keepdims=True)
-        chosen &= below | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= room))
-    rows, columns = np.nonzero(chosen)
-    order = np.lexsort((keys[rows, columns], rows))
-    return rows[order], columns[order]
+    left, rows = keys.astype(float), np.arange(len(keys))
+    columns = np.full((len(keys), min(k, keys.shape[1])), -1)
+    for place in range(columns.shape[1]):
+        best = left.argmin(axis=1)
+        columns[:, place] = np.where(left[rows, best] < np.inf, best, -1)
+        left[rows, best] = np.inf
+    return np.nonzero(columns >= 0)[0], columns[columns >= 0]
 
 
 def split_by(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:

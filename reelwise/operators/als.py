@@ -166,12 +166,15 @@ class _Models:
         _, by_movie = shard.runs(self.trials[job].held_out)
         return _movie_equations(by_movie, self._user_factors(shard, vectors, job))
 
+    def _movie_vectors(self, equations: np.ndarray, job: int) -> np.ndarray:
+        return solve_movies(equations, self.trials[job].settings)
+
     def _error_sums(self, shard: Shard, vectors: np.ndarray, job: int) -> Iterator[pa.RecordBatch]:
         users, movies = self._user_factors(shard, vectors, job), vectors[:, self.columns(job)]
         by_user, _ = shard.runs(self.trials[job].held_out)
         seen = (by_user.sizes[shard.users] > 0) & (movies[shard.movies, -1] > 0)
         user, movie, part, movies = shard.users[seen], shard.movies[seen], shard.parts[seen], movies[:, :-1]
-        errors = shard.labels[seen] - sum(x[user] * y[movie] for x, y in zip(users.T.copy(), movies.T.copy(), strict=True))
+        predictions = sum(x[user] * y[movie] for x, y in zip(users.T.copy(), movies.T.copy(), strict=True))
         lengths = (users**2).sum(axis=1)[user] + (movies**2).sum(axis=1)[movie]
         if seen.any():
             counts = np.bincount(part)
@@ -179,14 +182,14 @@ class _Models:
                 job=np.full(len(counts), job),
                 part=np.arange(len(counts)),
                 n=counts,
-                squared_errors=np.bincount(part, errors**2),
+                squared_errors=np.bincount(part, (shard.labels[seen] - predictions) ** 2),
                 lengths=np.bincount(part, lengths),
             )
 
     def iterate(self, shards: UserShards, vectors: MovieVectors) -> MovieVectors:
         """One iteration of every model."""
         widths = [equation_width(trial.settings.rank) for trial in self.trials]
-        return shards.sum_by_movie(vectors, self._equations, widths, lambda sums, job: solve_movies(sums, self.trials[job].settings))
+        return shards.sum_by_movie(vectors, self._equations, widths, self._movie_vectors)
 
     def score(self, shards: UserShards, vectors: MovieVectors) -> Iterator[tuple[Trial, int, Score]]:
         """Every model's score on every part in which it can score something."""
@@ -204,12 +207,15 @@ def starting_factors(rank: int, seed: int = DEFAULT_SEED) -> Column:
     return F.transform(noise, lambda draw, position: (position == 0).cast("double") + START_NOISE * draw)
 
 
-def _start(matrix: RatingMatrix, models: _Models, seed: int, max_width: int, known: DataFrame | None = None) -> MovieVectors:
+def _start(
+    matrix: RatingMatrix, models: _Models, seed: int, max_width: int, known: DataFrame | None = None
+) -> MovieVectors:
     """Starting vectors for all models, taken from ``known`` movie factors where there are any."""
     rank = max(trial.settings.rank for trial in models.trials)
     movies, factors = matrix.movies, starting_factors(rank, seed)
     if known is not None:
-        movies, factors = movies.join(known.select("movie_id", "factors"), "movie_id", "left"), F.coalesce("factors", factors)
+        movies = movies.join(known.select("movie_id", "factors"), "movie_id", "left")
+        factors = F.coalesce("factors", factors)
     rows = movies.select("movie_id", F.array_append(factors, F.col("n_ratings").cast("double")).alias("vector"))
     columns = [column for trial in models.trials for column in (*range(trial.settings.rank), rank)]
     return movie_vectors(rows, matrix.n_movies, rank + 1, max_width).map(lambda start: start[:, columns])
@@ -225,13 +231,15 @@ def _user_table(shards: UserShards, vectors: MovieVectors, settings: AlsSettings
         return materialize(users)
 
 
-def fit(matrix: RatingMatrix, settings: AlsSettings, seed: int = DEFAULT_SEED, start: AlsModel | None = None) -> AlsModel:
+def fit(
+    matrix: RatingMatrix, settings: AlsSettings, seed: int = DEFAULT_SEED, start: AlsModel | None = None
+) -> AlsModel:
     """Factorise a matrix, continuing from the movie factors of ``start`` if that is given."""
     if start and start.settings.rank != settings.rank:
         raise ValueError(f"cannot continue a model of rank {start.settings.rank} with rank {settings.rank}")
     spark = matrix.spark
     if not matrix.n_ratings:
-        return AlsModel(settings, small_table(spark, [], USER_FACTOR_SCHEMA), small_table(spark, [], MOVIE_FACTOR_SCHEMA))
+        return AlsModel(settings, *[small_table(spark, [], side) for side in (USER_FACTOR_SCHEMA, MOVIE_FACTOR_SCHEMA)])
     models = _Models([Trial(settings)])
     vectors = _start(matrix, models, seed, models.width, start.movies if start else None)
     with UserShards(matrix) as shards:

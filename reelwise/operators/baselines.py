@@ -33,7 +33,11 @@ def mean_predictions(train: RatingMatrix, test: DataFrame) -> DataFrame:
     joined = attach(joined, train.users.select("user_id", mean.alias("user_mean")), "user_id", "left")
     means = (overall, F.col("movie_mean"), F.col("user_mean"), F.floor("user_mean").cast("double"))
     predictions = [
-        F.struct(F.lit(name).alias("predictor"), F.coalesce(value, overall).alias("prediction"), value.isNull().alias("fallback"))
+        F.struct(
+            F.lit(name).alias("predictor"),
+            F.coalesce(value, overall).alias("prediction"),
+            value.isNull().alias("fallback"),
+        )
         for name, value in zip(MEAN_PREDICTORS, means, strict=True)
     ]
     return joined.where(overall.isNotNull()).select(*test.columns, F.inline(F.array(*predictions)))
@@ -59,6 +63,9 @@ def offset_predictions(train: RatingMatrix, test: DataFrame, sweeps: int, dampin
         unexplained = shard.labels - mean - user_offsets(shard, movie_offsets)[shard.users]
         return np.column_stack([np.bincount(shard.movies, unexplained), np.bincount(shard.movies)])
 
+    def damped_means(sums_and_counts: np.ndarray, _: int) -> np.ndarray:
+        return sums_and_counts[:, :1] / (sums_and_counts[:, 1:] + damping)
+
     def user_rows(shard: Shard, movie_offsets: np.ndarray, _: int) -> Iterator[pa.RecordBatch]:
         yield arrays.record_batch(user_id=shard.user_ids, user_offset=user_offsets(shard, movie_offsets))
 
@@ -67,7 +74,7 @@ def offset_predictions(train: RatingMatrix, test: DataFrame, sweeps: int, dampin
     offsets = movie_vectors(train.movies.select("movie_id", F.array(first).alias("vector")), train.n_movies, 1, 1)
     with UserShards(train) as shards:
         for _ in range(sweeps - 1):
-            offsets = shards.sum_by_movie(offsets, movie_sums, [2], lambda sums, _: sums[:, :1] / (sums[:, 1:] + damping))
+            offsets = shards.sum_by_movie(offsets, movie_sums, [2], damped_means)
         with shards.visit(offsets, user_rows, "user_id bigint, user_offset double") as users:
             joined = attach(test, users, "user_id", "left")
     movies = offsets.table(train.spark).select("movie_id", F.col("vector")[0].alias("movie_offset"))
@@ -88,7 +95,8 @@ def _with_past_mean(ratings: DataFrame, keys: list[str]) -> DataFrame:
         return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
     spans = cells.groupBy(*keys, "span").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    spans = spans.select(*keys, "span", *[before(name, keys, "span").alias(f"carried_{name}") for name in ("n", "total")])
+    carried = [before(name, keys, "span").alias(f"carried_{name}") for name in ("n", "total")]
+    spans = spans.select(*keys, "span", *carried)
     past_n, past_total = (F.col(f"carried_{name}") + before(name, [*keys, "span"], "period") for name in ("n", "total"))
     past_mean = F.try_divide(past_total, past_n).alias("past_mean")
     return cells.join(spans, [*keys, "span"]).select("period", "n", "total", "squares", past_mean)

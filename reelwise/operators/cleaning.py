@@ -20,11 +20,12 @@ def _winner() -> Column:
 
     One maximum per label keeps this a hash aggregation; the maximum of a struct would sort.
     """
-    candidates = [
-        F.struct(F.max(F.when(F.col("label") == label, F.col("rated_at"))).alias("rated_at"), F.lit(label).alias("label"))
-        for label in LABELS
-    ]
-    return F.greatest(*candidates).alias("winner")
+
+    def latest(label: int) -> Column:
+        time = F.max(F.when(F.col("label") == label, F.col("rated_at")))
+        return F.struct(time.alias("rated_at"), F.lit(label).alias("label"))
+
+    return F.greatest(*map(latest, LABELS)).alias("winner")
 
 
 def current(ratings: DataFrame) -> DataFrame:

@@ -23,14 +23,18 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
 from reelwise.functions.randomness import hash_bucket
-from reelwise.limits import Limits, cores, pieces
+from reelwise.limits import Limits, cores, max_tasks, pieces
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.partitioning import apply_to_groups, merge_shards, replicate
 
 # Each sum, and the rating column whose products it adds up. ``rated`` is 1 for every rating.
 SUMMED_COLUMNS = {"dot": "label", "n_common": "rated"}
 
-SMALLEST_SAMPLE_TILE = 64
+_FEWEST_ROWS_PER_TILE = 64
+
+# A user who touches more than this share of a tile's cells is cheaper to multiply densely.
+_DENSE_FROM_SHARE = 0.001
+_DENSE_USERS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -49,14 +53,14 @@ class Tiling:
         shards = pieces(matrix.n_ratings, limits.ratings_per_shard)
         panels = pieces(matrix.n_movies, limits.panel_movies)
         strips = pieces(matrix.n_movies * pieces(matrix.n_movies, panels), limits.tile_cells)
-        busy = min(pieces(cores(matrix.spark), shards * panels), pieces(matrix.n_movies, SMALLEST_SAMPLE_TILE))
+        busy = min(pieces(cores(matrix.spark), shards * panels), pieces(matrix.n_movies, _FEWEST_ROWS_PER_TILE))
         return cls(max(strips, busy), panels, shards)
 
     @classmethod
     def sample(cls, matrix: RatingMatrix, n_pairs: int) -> Tiling:
         """A tiling that covers about ``n_pairs`` or more movie pairs, each equally likely."""
         all_pairs = matrix.n_movies * (matrix.n_movies - 1) // 2
-        blocks = max(1, min(all_pairs // n_pairs, matrix.n_movies // SMALLEST_SAMPLE_TILE))
+        blocks = max(1, min(all_pairs // n_pairs, matrix.n_movies // _FEWEST_ROWS_PER_TILE))
         return cls(blocks, blocks, cls.of(matrix).shards, diagonal=True)
 
     @property
@@ -67,42 +71,51 @@ class Tiling:
     def _tile(self) -> Column:
         return F.col("strip") if self.diagonal else F.col("strip") * self.panels + F.col("panel")
 
+    def _as_rows(self, movies: DataFrame) -> DataFrame:
+        """Each movie with its own ``strip``, once for every ``panel`` that this strip meets."""
+        placed = movies.withColumn("strip", hash_bucket(self.strips, "movie_id"))
+        return placed.withColumn("panel", F.col("strip")) if self.diagonal else replicate(placed, self.panels, "panel")
+
+    def _as_columns(self, movies: DataFrame) -> DataFrame:
+        """Each movie with its own ``panel``, once for every ``strip`` that this panel meets."""
+        placed = movies.withColumn("panel", hash_bucket(self.panels, "movie_id"))
+        return placed.withColumn("strip", F.col("panel")) if self.diagonal else replicate(placed, self.strips, "strip")
+
     def tile_rows(self, movies: DataFrame) -> DataFrame:
         """Each movie once for every tile (``group``) in which it is a row."""
-        return self._along_tiles(movies, "strip", self.strips, "panel", self.panels)
+        return self._as_rows(movies).select(self._tile().alias("group"), *movies.columns)
 
     def tile_columns(self, movies: DataFrame) -> DataFrame:
         """Each movie once for every tile (``group``) in which it is a column."""
-        return self._along_tiles(movies, "panel", self.panels, "strip", self.strips)
-
-    def _along_tiles(self, movies: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        placed = movies.withColumn(own, hash_bucket(n_own, "movie_id"))
-        placed = placed.withColumn(other, F.col(own)) if self.diagonal else replicate(placed, n_other, other)
-        return placed.withColumn("group", self._tile()).drop("strip", "panel")
+        return self._as_columns(movies).select(self._tile().alias("group"), *movies.columns)
 
     def for_every_shard(self, tile_data: DataFrame) -> DataFrame:
         """Copy rows grouped by tile to the groups in which that tile meets each shard."""
+        if self.shards == 1:
+            return tile_data
         copies = replicate(tile_data, self.shards, "shard")
         return copies.withColumn("group", F.col("shard") * self.n_tiles + F.col("group")).drop("shard")
 
     def pairings(self, targets: DataFrame, history: DataFrame, values: list[str]) -> DataFrame:
-        """One row per user and tile in which the user has both targets and history."""
+        """One row per user and tile in which the user has both targets and history.
+
+        Both sides are partitioned once, by user and panel, and then listed and joined in place.
+        """
+        meeting = ["user_id", "panel"] if self.panels > 1 else ["user_id"]
+        entry = F.struct("movie_id", *[F.col(name).cast("tinyint").alias(name) for name in values])
 
-        def lists(rows: DataFrame, side: str, block: str, n_blocks: int) -> DataFrame:
-            entry = F.struct("movie_id", *[F.col(name).cast("tinyint").alias(name) for name in values])
+        def lists(rows: DataFrame, side: str, keys: list[str]) -> DataFrame:
             return (
-                rows.groupBy("user_id", hash_bucket(n_blocks, "movie_id").alias(block))
+                rows.repartition(max_tasks(rows.sparkSession), *meeting)
+                .groupBy(*keys)
                 .agg(F.collect_list(entry).alias("entries"))
-                .select("user_id", block, *[F.col(f"entries.{name}").alias(f"{side}_{name}") for name in ["movie_id", *values]])
+                .selectExpr(*keys, *[f"entries.{name} AS {side}_{name}" for name in ["movie_id", *values]])
             )
 
-        paired = lists(targets, "target", "strip", self.strips).join(
-            lists(history, "history", "panel", self.panels).hint("merge"), "user_id"
-        )
-        if self.diagonal:
-            paired = paired.where(F.col("strip") == F.col("panel"))
+        in_strips = lists(self._as_rows(targets), "target", ["user_id", "panel", "strip"])
+        in_panels = lists(history.withColumn("panel", hash_bucket(self.panels, "movie_id")), "history", meeting)
         group = hash_bucket(self.shards, "user_id") * self.n_tiles + self._tile()
-        return paired.withColumn("group", group).drop("strip", "panel")
+        return in_strips.join(in_panels.hint("merge"), meeting).withColumn("group", group).drop("strip", "panel")
 
 
 class Pairings:
@@ -110,10 +123,9 @@ class Pairings:
 
     def __init__(self, batch: pa.RecordBatch):
         self._batch = batch
-        n_targets, n_history = arrays.lengths(batch["target_movie_id"]), arrays.lengths(batch["history_movie_id"])
-        self.user_ids = np.repeat(batch["user_id"].to_numpy(), n_targets)
-        self._starts = np.repeat(arrays.starts_of(n_history), n_targets)
-        self._sizes = np.repeat(n_history, n_targets)
+        self.n_targets = arrays.lengths(batch["target_movie_id"])
+        self.n_history = arrays.lengths(batch["history_movie_id"])
+        self.user_ids = np.repeat(batch["user_id"].to_numpy(), self.n_targets)
 
     def target(self, name: str) -> np.ndarray:
         """A column of the targets."""
@@ -123,24 +135,56 @@ class Pairings:
         """A column of the history ratings."""
         return arrays.flat(self._batch[f"history_{name}"])
 
-    def rectangles(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """``(targets, history, filled)``: some targets, each with a row of its user's history."""
-        return arrays.padded_runs(self._starts, self._sizes)
+    def rectangles(self, chosen: np.ndarray | bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``(targets, history, filled)``: targets of ``chosen`` pairings, each with a row of its history."""
+        starts, sizes = arrays.starts_of(self.n_history), self.n_history * chosen
+        return arrays.padded_runs(np.repeat(starts, self.n_targets), np.repeat(sizes, self.n_targets))
+
+
+def _dense_rows(sizes: np.ndarray, chosen: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
+    """The ``chosen`` runs as rows of dense matrices, few enough for single precision to stay exact."""
+    starts, width = arrays.starts_of(sizes), columns.max(initial=-1) + 1
+    for first in range(0, len(chosen), _DENSE_USERS_AT_ONCE):
+        runs = chosen[first : first + _DENSE_USERS_AT_ONCE]
+        rows = np.repeat(np.arange(len(runs)), sizes[runs])
+        positions = np.arange(len(rows)) + (starts[runs] - arrays.starts_of(sizes[runs]))[rows]
+        dense = np.zeros((len(runs), width), np.float32)
+        dense[rows, columns[positions]] = values[positions]
+        yield dense
 
 
 class _TileSums:
     """Running sums for the cells of one tile."""
 
     def __init__(self, row_movies: np.ndarray, column_movies: np.ndarray, names: list[str]):
-        self.row_ids, rows = np.unique(row_movies, return_inverse=True)
-        self.column_ids, self.columns = np.unique(column_movies, return_inverse=True)
-        self.row_starts = rows * len(self.column_ids)
+        self.row_ids, self.rows = arrays.numbered(row_movies)
+        self.column_ids, self.columns = arrays.numbered(column_movies)
         self.sums = {name: np.zeros(len(self.row_ids) * len(self.column_ids), np.int64) for name in names}
 
+    def add(self, name: str, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> None:
+        """Add values to cells, which may repeat."""
+        np.add.at(self.sums[name], (rows * len(self.column_ids) + columns).ravel(), values.astype(np.int64).ravel())
+
+    def add_products(self, name: str, users: Pairings) -> None:
+        """Add the products of every user's targets and history.
+
+        Most users touch few cells, which are updated one by one. The few active users who account
+        for most products go through a dense matrix product instead.
+        """
+        own, other = users.target(SUMMED_COLUMNS[name]), users.history(SUMMED_COLUMNS[name])
+        active = users.n_targets * users.n_history > _DENSE_FROM_SHARE * len(self.sums[name])
+        for targets, history, filled in users.rectangles(~active):
+            products = own[targets, None] * other[history] * filled
+            self.add(name, self.rows[targets, None], self.columns[history], products)
+        left = _dense_rows(users.n_targets, np.flatnonzero(active), self.rows, own)
+        right = _dense_rows(users.n_history, np.flatnonzero(active), self.columns, other)
+        for targets, history in zip(left, right, strict=True):
+            self.sums[name] += (targets.T @ history).astype(np.int64).ravel()
+
     def sparse_rows(self, group: int) -> pa.RecordBatch:
         """One row per movie, listing the other movies for which some sum is not 0."""
-        used = np.any([total != 0 for total in self.sums.values()], axis=0).reshape(len(self.row_ids), -1)
-        used &= self.row_ids[:, None] != self.column_ids
+        used = self.row_ids[:, None] != self.column_ids
+        used &= np.any([total != 0 for total in self.sums.values()], axis=0).reshape(used.shape)
         cells, sizes = np.flatnonzero(used), used.sum(axis=1)
         return arrays.record_batch(
             group=np.full(len(sizes), group),
@@ -150,44 +194,47 @@ class _TileSums:
         )
 
 
-def tiled_products(left: DataFrame, right: DataFrame, tiling: Tiling, sums: list[str]) -> DataFrame:
-    """``leftᵀ · right`` without its diagonal, for each of the `SUMMED_COLUMNS` named in ``sums``.
+def multiply(group: int, pairings: pa.RecordBatch, sums: list[str]) -> pa.RecordBatch:
+    """Inside a task: the `tiled_products` rows that some pairings of one tile add up to."""
+    users = Pairings(pairings)
+    tile = _TileSums(users.target("movie_id"), users.history("movie_id"), sums)
+    for name in sums:
+        tile.add_products(name, users)
+    return tile.sparse_rows(group)
+
+
+def tiled_products(pairings: DataFrame, tiling: Tiling, sums: list[str]) -> DataFrame:
+    """``targetsᵀ · history`` without its diagonal, for each of the `SUMMED_COLUMNS` named in ``sums``.
 
     Returns one row per tile (``group``) and ``movie_id``, with parallel lists of ``other_id`` and
     the sums.
     """
     schema = ", ".join(["group bigint", "movie_id bigint", *[f"{name} array<bigint>" for name in ["other_id", *sums]]])
 
-    def multiply(group: int, pairings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        users = Pairings(pairings)
-        tile = _TileSums(users.target("movie_id"), users.history("movie_id"), sums)
-        factors = {name: (users.target(SUMMED_COLUMNS[name]).astype(np.int64), users.history(SUMMED_COLUMNS[name])) for name in sums}
-        for targets, history, filled in users.rectangles():
-            cells = (tile.row_starts[targets, None] + tile.columns[history]).ravel()
-            for name, (own, other) in factors.items():
-                np.add.at(tile.sums[name], cells, (own[targets, None] * (other[history] * filled)).ravel())
-        yield tile.sparse_rows(group)
+    def of_one_shard(group: int, pairings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield multiply(group, pairings, sums)
 
     def add(group: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tile = _TileSums(partials["movie_id"].to_numpy(), arrays.flat(partials["other_id"]), sums)
-        cells = np.repeat(tile.row_starts, arrays.lengths(partials["other_id"])) + tile.columns
+        rows = np.repeat(tile.rows, arrays.lengths(partials["other_id"]))
         for name in sums:
-            np.add.at(tile.sums[name], cells, arrays.flat(partials[name]))
+            tile.add(name, rows, tile.columns, arrays.flat(partials[name]))
         yield tile.sparse_rows(group)
 
-    pairings = tiling.pairings(left, right, [SUMMED_COLUMNS[name] for name in sums])
-    partials = apply_to_groups(multiply, schema, tiling.shards * tiling.n_tiles, pairings=pairings)
+    partials = apply_to_groups(of_one_shard, schema, tiling.shards * tiling.n_tiles, pairings=pairings)
     return merge_shards(partials, add, schema, tiling.n_tiles, tiling.shards)
 
 
-def _one_row_per_cell(products: DataFrame) -> DataFrame:
+def _cells(left: DataFrame, right: DataFrame, tiling: Tiling) -> DataFrame:
+    """``(movie_id, other_id, n_common, dot)`` for the cells of ``leftᵀ · right`` that are not 0."""
+    products = tiled_products(tiling.pairings(left, right, ["rated", "label"]), tiling, ["n_common", "dot"])
     return products.select("movie_id", F.inline(F.arrays_zip("other_id", "n_common", "dot")))
 
 
 def pair_sums(matrix: RatingMatrix) -> DataFrame:
     """``(movie_a, movie_b, n_common, dot)`` for each two movies with a common rater, ``a < b``."""
     ratings = matrix.ratings.withColumn("rated", F.lit(1))
-    cells = _one_row_per_cell(tiled_products(ratings, ratings, Tiling.of(matrix), ["n_common", "dot"]))
+    cells = _cells(ratings, ratings, Tiling.of(matrix))
     return cells.where(F.col("movie_id") < F.col("other_id")).toDF("movie_a", "movie_b", "n_common", "dot")
 
 
@@ -203,9 +250,10 @@ def pair_sum_increments(ratings: DataFrame) -> DataFrame:
     changed = ratings.where(~F.col("label").eqNullSafe(F.col("previous_label")))
     difference = changed.withColumns({"label": F.col("label") - old_label, "rated": 1 - was_rated})
     total = ratings.withColumns({"label": F.col("label") + old_label, "rated": 1 + was_rated})
-    cells = _one_row_per_cell(tiled_products(difference, total, Tiling.of(RatingMatrix(ratings)), ["n_common", "dot"]))
+    cells = _cells(difference, total, Tiling.of(RatingMatrix(ratings)))
+    ends = ["movie_id", "other_id"]
     return (
-        cells.groupBy(F.least("movie_id", "other_id").alias("movie_a"), F.greatest("movie_id", "other_id").alias("movie_b"))
+        cells.groupBy(F.least(*ends).alias("movie_a"), F.greatest(*ends).alias("movie_b"))
         .agg(*[F.expr(f"sum({name}) div 2").alias(name) for name in ("n_common", "dot")])
         .where((F.col("n_common") != 0) | (F.col("dot") != 0))
     )

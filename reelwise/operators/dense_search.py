@@ -55,7 +55,8 @@ class HashPlan:
             near, typical = _collision_chance(np.array(radius), length), _collision_chance(typical_distances, length)
             for n_hashes in range(1, 41):
                 n_tables = math.ceil(math.log(1 - recall) / math.log1p(-(near**n_hashes)))
-                costs[cls(length, n_hashes, n_tables)] = n_tables * (_PAIRS_PER_ROW + n_vectors * np.mean(typical**n_hashes))
+                bucket_mates = n_vectors * np.mean(typical**n_hashes)
+                costs[cls(length, n_hashes, n_tables)] = n_tables * (_PAIRS_PER_ROW + bucket_mates)
         return min(costs, key=costs.get)
 
 
@@ -101,40 +102,47 @@ def _hashed(vectors: DataFrame, plan: HashPlan, seed: int) -> DataFrame:
                 random = np.random.default_rng([abs(seed), table])
                 scaled = points @ random.standard_normal((points.shape[1], plan.n_hashes)) / plan.bucket_length
                 cells = np.floor(np.clip(scaled + random.random(plan.n_hashes), -1e9, 1e9)).astype(np.int64)
-                yield arrays.record_batch(id=batch["id"], vector=batch["vector"], cells=np.insert(cells, 0, table, axis=1))
+                yield arrays.record_batch(id=batch["id"], vector=batch["vector"], key=np.insert(cells, 0, table, 1))
 
-    hashed = vectors.mapInArrow(hash_batches, f"id bigint, vector {vectors.schema['vector'].dataType.simpleString()}, cells array<bigint>")
-    return hashed.select("id", "vector", F.xxhash64("cells").alias("bucket"))
+    schema = f"id bigint, vector {dict(vectors.dtypes)['vector']}, key array<bigint>"
+    return vectors.mapInArrow(hash_batches, schema).select("id", "vector", F.xxhash64("key").alias("bucket"))
 
 
-def _search(vectors: DataFrame, probes: pa.RecordBatch, radius: float, recall: float, seed: int, select: Selector) -> DataFrame:
-    """The selected pairs among bucket mates, in both directions and possibly several times."""
-    spark, limits, n_vectors = vectors.sparkSession, Limits.of(vectors.sparkSession), vectors.count()
-    squared = _squared_distance_bounds(_points(probes), _points(probes))[np.triu_indices(probes.num_rows, 1)]
-    plan = HashPlan.cheapest(radius, recall, n_vectors, np.sqrt(np.maximum(squared, 0)))
-    hashed = _hashed(vectors, plan, seed)
+def _steps(hashed: DataFrame, chunk_size: int) -> tuple[DataFrame, int]:
+    """Each hashed vector once per ``step`` that it takes part in, and how many rows that makes.
 
-    chunks = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / math.isqrt(limits.tile_cells)).alias("n_chunks"))
-    large = materialize(chunks.where(F.col("n_chunks") > 1))
-    n_chunks, chunk, partner = F.coalesce("n_chunks", F.lit(1)), F.col("chunk"), F.col("partner")
+    A step compares a bucket's ``chunk`` with its ``partner`` chunk, which may be itself.
+    """
+    n_chunks, chunk, partner = F.ceil(F.col("count") / chunk_size), F.col("chunk"), F.col("partner")
+    shared = materialize(hashed.groupBy("bucket").count().where(F.col("count") > 1))
     members = (
-        hashed.join(large, "bucket", "left")
+        hashed.join(shared, "bucket")
         .withColumn("chunk", hash_bucket(n_chunks, "id"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
-        .select("id", "vector", "chunk", "partner", F.xxhash64("bucket", F.least(chunk, partner), F.greatest(chunk, partner)).alias("step"))
+        .withColumn("step", F.xxhash64("bucket", F.least(chunk, partner), F.greatest(chunk, partner)))
     )
-    extra_rows = (large.agg(F.sum(F.pow("n_chunks", 2))).first()[0] or 0) * math.isqrt(limits.tile_cells)
-    n_groups = max(cores(spark), pieces(n_vectors * plan.n_tables + int(extra_rows), limits.vectors_per_block))
+    return members.drop("bucket", "count"), shared.agg(F.sum(F.col("count") * n_chunks)).first()[0] or 0
+
+
+def _search(
+    vectors: DataFrame, probes: pa.RecordBatch, radius: float, recall: float, seed: int, select: Selector
+) -> DataFrame:
+    """The selected pairs among bucket mates, in both directions and possibly several times."""
 
     def compare(_: int, members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for step in arrays.split_by(members.sort_by("id"), "step"):
-            if step.num_rows > 1:
-                sides = {side["chunk"][0].as_py(): side for side in arrays.split_by(step, "chunk")}
-                for side in sides.values():
-                    if (other := sides.get(side["partner"][0].as_py())) is not None:
-                        yield _selected_pairs(side, other, select)
+            chunks = {side["chunk"][0].as_py(): side for side in arrays.split_by(step, "chunk")}
+            for side in chunks.values():
+                if (partner := side["partner"][0].as_py()) in chunks:
+                    yield _selected_pairs(side, chunks[partner], select)
 
-    return apply_to_groups(compare, _PAIR_SCHEMA, n_groups, members=members.withColumn("group", F.pmod("step", F.lit(n_groups))))
+    limits = Limits.of(vectors.sparkSession)
+    squared = _squared_distance_bounds(_points(probes), _points(probes))[np.triu_indices(probes.num_rows, 1)]
+    plan = HashPlan.cheapest(radius, recall, vectors.count(), np.sqrt(np.maximum(squared, 0)))
+    members, n_rows = _steps(_hashed(vectors, plan, seed), math.isqrt(limits.tile_cells))
+    n_groups = max(cores(vectors.sparkSession), pieces(n_rows, limits.vectors_per_block))
+    members = members.withColumn("group", hash_bucket(n_groups, "step"))
+    return apply_to_groups(compare, _PAIR_SCHEMA, n_groups, members=members)
 
 
 def similarity_join(vectors: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:

@@ -25,7 +25,8 @@ def bootstrap_rmse(predictions: DataFrame, confidence: float, n_resamples: int,
     says how many of each kind it holds. That draw is made in two exact steps: how many users fall to
     each of a few groups of kinds, then, in parallel, how they divide within each group.
     """
-    users = predictions.groupBy("user_id").agg(F.count("*").alias("n"), F.sum(metrics.squared_error()).cast("double").alias("error"))
+    error = F.sum(metrics.squared_error()).cast("double")
+    users = predictions.groupBy("user_id").agg(F.count("*").alias("n"), error.alias("error"))
     kinds = users.groupBy("n", "error").agg(F.count("*").alias("n_users"))
     kinds = materialize(kinds.withColumn("group", hash_bucket(_BOOTSTRAP_GROUPS, "n", "error")))
     sizes = dict(sorted(kinds.groupBy("group").sum("n_users").collect()))
@@ -33,11 +34,11 @@ def bootstrap_rmse(predictions: DataFrame, confidence: float, n_resamples: int,
 
     def resample(group: int, kinds: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         shares = np.array(list(sizes.values())) / n_users
-        per_group = np.random.default_rng(abs(seed)).multinomial(n_users, shares, n_resamples)
+        drawn = np.random.default_rng(abs(seed)).multinomial(n_users, shares, n_resamples)[:, list(sizes).index(group)]
         kinds = kinds.sort_by([("n", "ascending"), ("error", "ascending")])
         values = np.column_stack([kinds["n"].to_numpy(), kinds["error"].to_numpy()])
         random, weights = np.random.default_rng([abs(seed), group + 1]), kinds["n_users"].to_numpy() / sizes[group]
-        totals = np.array([random.multinomial(drawn, weights) @ values for drawn in per_group[:, list(sizes).index(group)]])
+        totals = np.array([random.multinomial(count, weights) @ values for count in drawn])
         yield arrays.record_batch(resample=np.arange(n_resamples), n=totals[:, 0], error=totals[:, 1])
 
     tail = (1 - confidence) / 2

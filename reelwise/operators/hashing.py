@@ -84,7 +84,8 @@ class MovieHasher:
     def with_buckets(self, rows: DataFrame) -> DataFrame:
         """Replace ``unscaled`` by ``projection`` and ``bucket`` in rows that have a ``hash_table``."""
         projection = F.col("unscaled") / F.lit(list(self.lengths))[F.col("hash_table")]
-        return rows.withColumns({"projection": projection, "bucket": F.floor(projection / self.bucket_length)}).drop("unscaled")
+        bucket = F.floor(projection / self.bucket_length)
+        return rows.withColumns({"projection": projection, "bucket": bucket}).drop("unscaled")
 
     def buckets(self, ratings: DataFrame) -> DataFrame:
         """``(movie_id, hash_table, norm, projection, bucket)`` for every rated movie and table."""
@@ -102,5 +103,6 @@ class MovieHasher:
         about half of the movies. A join on the bucket would list all their pairs in two tasks per
         table. Buckets are therefore compared inside the tiles, whose size is bounded.
         """
-        scaled = F.zip_with(self.unscaled_projections(F.col("label")), F.lit(list(self.lengths)), lambda total, length: total / length)
+        unscaled = self.unscaled_projections(F.col("label"))
+        scaled = F.zip_with(unscaled, F.lit(list(self.lengths)), lambda total, length: total / length)
         return MovieSpace.of(matrix, projections=matrix.ratings.groupBy("movie_id").agg(scaled.alias("projections")))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions import arrays, metrics
@@ -16,7 +16,7 @@ from reelwise.limits import Limits, cores, pieces
 from reelwise.operators.partitioning import apply_to_groups, replicate, top_per_group
 from reelwise.sources.folders import materialize
 
-_SCORES_AT_ONCE = 1 << 19
+_SCORES_AT_ONCE = 1 << 17
 _WIDENING = 4
 
 
@@ -34,16 +34,12 @@ def answer_requests(requests: DataFrame, users: DataFrame, movies: DataFrame, ra
     return joined.select(*requests.columns, status.alias("status"), score.alias("score"))
 
 
-def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted id is in ascending ``ids``; -1 if it is not there."""
-    found = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
-    return np.where(ids[found] == wanted, found, -1)
-
-
-def _score_keys(queries: pa.RecordBatch, items: pa.RecordBatch, excluded: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
+def _score_keys(
+    queries: pa.RecordBatch, items: pa.RecordBatch, excluded: pa.RecordBatch
+) -> Iterator[tuple[slice, np.ndarray]]:
     """Negated, rounded scores for a slice of the queries at a time; infinity for excluded pairs."""
-    columns = _positions(items["id"].to_numpy(), excluded["item_id"].to_numpy())
-    rows = _positions(queries["id"].to_numpy(), excluded["query_id"].to_numpy())
+    columns = arrays.positions_in(items["id"].to_numpy(), excluded["item_id"].to_numpy())
+    rows = arrays.positions_in(queries["id"].to_numpy(), excluded["query_id"].to_numpy())
     present = (rows >= 0) & (columns >= 0)
     rows, columns = rows[present], columns[present]
     query_factors, item_factors = arrays.stacked(queries["factors"]), arrays.stacked(items["factors"])
@@ -56,7 +52,9 @@ def _score_keys(queries: pa.RecordBatch, items: pa.RecordBatch, excluded: pa.Rec
         yield chunk, keys
 
 
-def _search_block(queries: pa.RecordBatch, items: pa.RecordBatch, excluded: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+def _search_block(
+    queries: pa.RecordBatch, items: pa.RecordBatch, excluded: pa.RecordBatch, k: int
+) -> Iterator[pa.RecordBatch]:
     """Try the longest items first, and widen the search only for queries that others might win.
 
     No score exceeds the product of the two lengths. Factor lengths are very uneven, so most queries
@@ -68,12 +66,13 @@ def _search_block(queries: pa.RecordBatch, items: pa.RecordBatch, excluded: pa.R
     while queries.num_rows:
         width *= _WIDENING
         tried = items.take(np.sort(longest_first[:width]))
-        query_ids, query_lengths = queries["id"].to_numpy(), np.linalg.norm(arrays.stacked(queries["factors"]), axis=1)
+        query_ids = queries["id"].to_numpy()
+        query_lengths = np.linalg.norm(arrays.stacked(queries["factors"]), axis=1)
         settled = np.ones(queries.num_rows, bool)
         for chunk, keys in _score_keys(queries, tried, excluded):
             if width < items.num_rows:
-                out_of_reach = query_lengths[chunk] * item_lengths[longest_first[width]] * (1 + 1e-12) + 10.0**-DECIMALS
-                settled[chunk] = (-keys > out_of_reach[:, None]).sum(axis=1) >= k
+                reach = query_lengths[chunk] * item_lengths[longest_first[width]] * (1 + 1e-12) + 10.0**-DECIMALS
+                settled[chunk] = np.count_nonzero(keys < -reach[:, None], axis=1) >= k
             keys = keys[settled[chunk]]
             rows, columns = arrays.smallest_per_row(keys, k)
             yield arrays.record_batch(
@@ -93,7 +92,8 @@ def best_matches(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: i
     block of items for one block of queries. Scores are rounded to `DECIMALS`; ties go to the smaller id.
     """
     spark, limits = queries.sparkSession, Limits.of(queries.sparkSession)
-    queries, items, excluded = queries.toDF("id", "factors"), items.toDF("id", "factors"), excluded.toDF("query_id", "item_id")
+    queries, items = queries.toDF("id", "factors"), items.toDF("id", "factors")
+    excluded = excluded.toDF("query_id", "item_id")
     item_blocks = pieces(items.count(), limits.vectors_per_block)
     query_blocks = max(
         pieces(queries.count(), limits.vectors_per_block),
@@ -101,7 +101,7 @@ def best_matches(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: i
         pieces(cores(spark), item_blocks),
     )
 
-    def placed(rows: DataFrame, query_block, item_block) -> DataFrame:
+    def placed(rows: DataFrame, query_block: Column, item_block: Column) -> DataFrame:
         return rows.withColumn("group", query_block * item_blocks + item_block).drop("copy")
 
     def search(_: int, **block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -121,13 +121,15 @@ def best_matches(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: i
 
 def recommend_movies(users: DataFrame, movies: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     """``(user_id, place, movie_id, score)``: each user's ``n`` best movies outside ``seen``."""
-    best = best_matches(users.select("user_id", "factors"), movies.select("movie_id", "factors"), seen.select("user_id", "movie_id"), n)
+    users, movies = users.select("user_id", "factors"), movies.select("movie_id", "factors")
+    best = best_matches(users, movies, seen.select("user_id", "movie_id"), n)
     return best.toDF("user_id", "place", "movie_id", "score")
 
 
 def recommend_users(users: DataFrame, movies: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     """``(movie_id, place, user_id, score)``: each movie's ``n`` best users outside ``seen``."""
-    best = best_matches(movies.select("movie_id", "factors"), users.select("user_id", "factors"), seen.select("movie_id", "user_id"), n)
+    users, movies = users.select("user_id", "factors"), movies.select("movie_id", "factors")
+    best = best_matches(movies, users, seen.select("movie_id", "user_id"), n)
     return best.toDF("movie_id", "place", "user_id", "score")
 
 

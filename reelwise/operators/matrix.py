@@ -70,10 +70,12 @@ class RatingMatrix:
 def _sparse_vectors(ratings: DataFrame, keys: list[Column | str], along: str) -> DataFrame:
     entry = F.struct((F.col(along) - 1).alias("index"), F.col("label").cast("double").alias("label"))
     dimension = ratings.agg(F.max(along)).first()[0]
-    vectors = ratings.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return vectors.withColumns(
-        {"dimension": F.lit(dimension).cast("bigint"), "indices": F.col("entries.index"), "labels": F.col("entries.label")}
-    ).drop("entries")
+    return (
+        ratings.groupBy(*keys)
+        .agg(F.lit(dimension).cast("bigint").alias("dimension"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        .withColumns({"indices": F.col("entries.index"), "labels": F.col("entries.label")})
+        .drop("entries")
+    )
 
 
 def by_user(ratings: DataFrame) -> DataFrame:
@@ -96,5 +98,5 @@ def histories(ratings: DataFrame, prefix: str) -> DataFrame:
     return (
         ratings.groupBy("user_id")
         .agg(entries)
-        .select("user_id", F.col("entries.movie_id").alias(f"{prefix}_movies"), F.col("entries.label").alias(f"{prefix}_labels"))
+        .selectExpr("user_id", f"entries.movie_id AS {prefix}_movies", f"entries.label AS {prefix}_labels")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
 from reelwise.functions.metrics import DECIMALS
-from reelwise.operators.co_ratings import Pairings, Tiling, tiled_products
+from reelwise.operators.co_ratings import SUMMED_COLUMNS, Pairings, Tiling, multiply, tiled_products
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.partitioning import apply_to_groups
 from reelwise.sources.folders import materialize
@@ -39,7 +39,7 @@ class Tile:
         others = self._products["other_id"]
         rows = np.repeat(np.searchsorted(self.row_ids, self._products["movie_id"].to_numpy()), arrays.lengths(others))
         dense = np.zeros((len(self.row_ids), len(self.column_ids)))
-        dense[rows, np.searchsorted(self.column_ids, arrays.flat(others))] = arrays.flat(self._products[name])
+        dense[rows, arrays.positions_in(self.column_ids, arrays.flat(others))] = arrays.flat(self._products[name])
         return dense
 
     def ascending(self) -> np.ndarray:
@@ -59,7 +59,8 @@ class Tile:
 
     def share_bucket(self, bucket_length: float, n_tables: int) -> np.ndarray:
         """Whether two movies fall into the same bucket in any of the first ``n_tables`` tables."""
-        rows, columns = (np.floor(arrays.stacked(side["projections"]) / bucket_length) for side in (self._rows, self._columns))
+        rows = np.floor(arrays.stacked(self._rows["projections"]) / bucket_length)
+        columns = np.floor(arrays.stacked(self._columns["projections"]) / bucket_length)
         shared = np.zeros((len(rows), len(columns)), bool)
         for row_buckets, column_buckets in zip(rows.T[:n_tables], columns.T, strict=False):
             shared |= row_buckets[:, None] == column_buckets
@@ -84,7 +85,7 @@ class Closeness:
 
     def sort_keys(self, scores: np.ndarray) -> np.ndarray:
         """Keys that put the closest first, and infinity in place of NaN."""
-        return np.nan_to_num(np.round(self.sign * scores, DECIMALS), nan=np.inf)
+        return np.where(np.isnan(scores), np.inf, np.round(self.sign * scores, DECIMALS))
 
 
 def euclidean() -> Closeness:
@@ -94,7 +95,11 @@ def euclidean() -> Closeness:
 
 def hashed_euclidean(bucket_length: float, n_tables: int) -> Closeness:
     """Closeness by squared distance, among movies that share a random-projection bucket."""
-    return Closeness(lambda tile: np.where(tile.share_bucket(bucket_length, n_tables), tile.squared_distance(), np.nan), sign=1)
+
+    def measure(tile: Tile) -> np.ndarray:
+        return np.where(tile.share_bucket(bucket_length, n_tables), tile.squared_distance(), np.nan)
+
+    return Closeness(measure, sign=1)
 
 
 def pearson(n_users: int, positive_only: bool = False) -> Closeness:
@@ -109,12 +114,24 @@ def pearson(n_users: int, positive_only: bool = False) -> Closeness:
 
 @dataclass(frozen=True)
 class MovieSpace:
-    """All that is needed to compare the movies of a utility matrix."""
+    """All that is needed to compare the movies of a utility matrix.
+
+    Attributes:
+        matrix: The ratings.
+        tiling: How movies and users are cut up.
+        movies: Each movie's own sums, and its projections if it has any.
+        pairings: Every user's ratings paired with themselves.
+        sums: The co-rating sums that tiles know.
+        products: Those sums by tile. With a single shard there is nothing to add up across tasks, so
+            this stays None and each task multiplies its tile's pairings itself.
+    """
 
     matrix: RatingMatrix
     tiling: Tiling
     movies: DataFrame
-    products: DataFrame
+    pairings: DataFrame
+    sums: list[str]
+    products: DataFrame | None
 
     @classmethod
     def of(
@@ -137,26 +154,33 @@ class MovieSpace:
         movies = matrix.movies if projections is None else matrix.movies.join(projections, "movie_id")
         ratings = matrix.ratings.withColumn("rated", F.lit(1))
         sums = ["dot", "n_common"] if count_common else ["dot"]
-        return cls(matrix, tiling, movies, tiled_products(ratings, ratings, tiling, sums))
+        pairings = tiling.pairings(ratings, ratings, [SUMMED_COLUMNS[name] for name in sums])
+        products = tiled_products(pairings, tiling, sums) if tiling.shards > 1 else None
+        return cls(matrix, tiling, movies, pairings, sums, products)
 
     def stored(self) -> MovieSpace:
         """The same space computed once, for a caller that uses it many times."""
-        return replace(self, movies=materialize(self.movies), products=materialize(self.products))
+        products = materialize(tiled_products(self.pairings, self.tiling, self.sums))
+        return replace(self, movies=materialize(self.movies), products=products)
+
+    def _tiles(self) -> tuple[dict[str, DataFrame], Callable[..., Tile]]:
+        """What tiles are made of, grouped by tile, and the function that makes one inside a task."""
+        sums, multiplied = self.sums, self.products is not None
+
+        def assemble(rows: pa.RecordBatch, columns: pa.RecordBatch, cells: pa.RecordBatch) -> Tile:
+            return Tile(rows, columns, cells if multiplied else multiply(0, cells, sums))
 
-    def _tile_inputs(self) -> dict[str, DataFrame]:
-        return {
-            "rows": self.tiling.tile_rows(self.movies),
-            "columns": self.tiling.tile_columns(self.movies),
-            "products": self.products,
-        }
+        rows, columns = self.tiling.tile_rows(self.movies), self.tiling.tile_columns(self.movies)
+        return {"rows": rows, "columns": columns, "cells": self.products if multiplied else self.pairings}, assemble
 
     def map_tiles(self, function: Callable[[Tile], pa.RecordBatch], schema: str) -> DataFrame:
         """Run ``function`` on every tile."""
+        parts, assemble = self._tiles()
 
         def apply(_: int, **tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            yield function(Tile(**tile))
+            yield function(assemble(**tile))
 
-        return apply_to_groups(apply, schema, self.tiling.n_tiles, **self._tile_inputs())
+        return apply_to_groups(apply, schema, self.tiling.n_tiles, **parts)
 
     def map_histories(
         self, targets: DataFrame, function: Callable[[Tile, Pairings], Iterable[pa.RecordBatch]], schema: str
@@ -166,12 +190,12 @@ class MovieSpace:
         ``targets`` holds ``(user_id, movie_id, label)``, no pair twice. A target is seen once for
         each panel in which its user has ratings, and not at all if the user has none.
         """
+        (parts, assemble), tiling = self._tiles(), self.tiling
 
         def apply(_: int, pairings: pa.RecordBatch, **tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             if pairings.num_rows:
-                yield from function(Tile(**tile), Pairings(pairings))
+                yield from function(assemble(**tile), Pairings(pairings))
 
-        tiling = self.tiling
-        inputs = {name: tiling.for_every_shard(rows) for name, rows in self._tile_inputs().items()}
+        copies = {name: tiling.for_every_shard(rows) for name, rows in parts.items()}
         pairings = tiling.pairings(targets, self.matrix.ratings, ["label"])
-        return apply_to_groups(apply, schema, tiling.shards * tiling.n_tiles, pairings=pairings, **inputs)
+        return apply_to_groups(apply, schema, tiling.shards * tiling.n_tiles, pairings=pairings, **copies)

@@ -24,6 +24,9 @@ TARGET_SCHEMA = "user_id bigint, movie_id bigint, label int"
 # What `closest_rated` can list about each neighbour, with the type of its entries.
 NEIGHBOUR_LISTS = {"keys": "double", "neighbour_ids": "bigint", "labels": "tinyint", "scores": "double"}
 
+# Passing ratings on to neighbours multiplies the rows, so that stage gets more tasks than usual.
+_TASKS_PER_PARTITION = 4
+
 
 class _Lookup:
     """Finds the cells of a tile that lie between targets and their users' histories.
@@ -35,10 +38,9 @@ class _Lookup:
         self._user_ids, self._labels = users.user_ids, users.target("label").astype(np.int32)
         self.movie_ids, self.history_ids = users.target("movie_id"), users.history("movie_id")
         self.history_labels = users.history("label")
-        known = np.isin(self.movie_ids, tile.row_ids)
-        rows = np.where(known, np.searchsorted(tile.row_ids, self.movie_ids), len(tile.row_ids))
-        self._row_starts = rows * len(tile.column_ids)
-        self._columns = np.searchsorted(tile.column_ids, self.history_ids)
+        rows = arrays.positions_in(tile.row_ids, self.movie_ids)
+        self._row_starts = np.where(rows < 0, len(tile.row_ids), rows) * len(tile.column_ids)
+        self._columns = arrays.positions_in(tile.column_ids, self.history_ids)
 
     @staticmethod
     def with_spare_row(values: np.ndarray, filler: float) -> np.ndarray:
@@ -154,18 +156,18 @@ def weighted_predictions(train: RatingMatrix, targets: DataFrame, k: int) -> Dat
     closeness = pearson(train.n_users, positive_only=True)
     found = closest_rated(MovieSpace.of(train), targets, closeness, k, ["labels", "scores"])
 
-    def total(values):
+    def total(values: Column | str) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    weighted = F.try_divide(total(F.zip_with("labels", "scores", lambda label, weight: label * weight)), total("scores"))
-    return (
-        found.select(*TARGET, F.size("labels").alias("n_neighbours"), weighted.alias("weighted"))
-        .join(train.users, "user_id")
-        .select(*TARGET, "n_neighbours", F.coalesce("weighted", F.col("label_sum") / F.col("n_ratings")).alias("prediction"))
+    weighted_sum = total(F.zip_with("labels", "scores", lambda label, weight: label * weight))
+    weighted = found.select(
+        *TARGET, F.size("labels").alias("n_neighbours"), F.try_divide(weighted_sum, total("scores")).alias("mean")
     )
+    prediction = F.coalesce("mean", F.col("label_sum") / F.col("n_ratings"))
+    return attach(weighted, train.users, "user_id").select(*TARGET, "n_neighbours", prediction.alias("prediction"))
 
 
-def recommend(ratings: DataFrame, closest: DataFrame, n: int) -> DataFrame:
+def recommend(matrix: RatingMatrix, closest: DataFrame, n: int) -> DataFrame:
     """The ``n`` unseen movies that each user's ratings, passed on to ``closest`` movies, favour most.
 
     ``closest`` holds ``(movie_id, neighbour_id, score)``, a few rows per movie. A rating adds label
@@ -176,12 +178,13 @@ def recommend(ratings: DataFrame, closest: DataFrame, n: int) -> DataFrame:
     offers = materialize(closest.groupBy("movie_id").agg(F.collect_list(offer).alias("offers")))
     # A rating also names its own movie, without a weight, which marks that movie as seen.
     seen = F.array(F.struct("movie_id", F.lit(None).cast("double").alias("weight")))
+    weight = F.col("weight")
     scores = (
-        ratings.repartition(max_tasks(ratings.sparkSession), "user_id")
+        matrix.ratings.repartition(_TASKS_PER_PARTITION * max_tasks(matrix.spark), "user_id")
         .join(offers, "movie_id", "left")
         .select("user_id", "label", F.inline(F.coalesce(F.concat("offers", seen), seen)))
         .groupBy("user_id", "movie_id")
-        .agg(F.sum(F.col("label") * F.col("weight")).alias("score"), F.bool_or(F.col("weight").isNull()).alias("seen"))
+        .agg(F.sum(F.col("label") * weight).alias("score"), F.bool_or(weight.isNull()).alias("seen"))
         .where(~F.col("seen") & (F.col("score") > 0))
     )
     best = top_per_group(scores, ["user_id"], [comparable(F.col("score")).desc(), "movie_id"], n)

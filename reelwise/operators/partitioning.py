@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.arrays import single_batch
@@ -27,6 +30,13 @@ def widen(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores(scan.sparkSession), *keys)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run at the same time so that each fills the others' pauses."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def attach(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join a table with hot keys to a computed table with few rows per key.
 

@@ -65,7 +65,8 @@ def moments_by_split(examples: DataFrame) -> dict[str, Moments]:
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for batch in batches:
-            rows = np.column_stack([np.ones(batch.num_rows), arrays.stacked(batch["features"]), batch["label"].to_numpy()])
+            features, labels = arrays.stacked(batch["features"]), batch["label"].to_numpy()
+            rows = np.column_stack([np.ones(len(labels)), features, labels])
             splits = batch["split"].dictionary_encode()
             for code, split in enumerate(splits.dictionary.to_pylist()):
                 part = rows[splits.indices.to_numpy() == code]

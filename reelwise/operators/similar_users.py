@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
 from reelwise.functions.randomness import hash_bucket, uniform
-from reelwise.limits import Limits, cores, pieces
+from reelwise.limits import Limits, cores, max_tasks, pieces
 from reelwise.operators.matrix import RatingMatrix, histories
 from reelwise.operators.partitioning import apply_to_groups, attach
 from reelwise.sources.folders import materialize
@@ -28,22 +28,26 @@ _MOVIES_PER_ZONE = 256
 _SLOTS = 4096
 
 _COLUMNS_AT_ONCE = 4096
+_LIST_SCHEMA = "user_id bigint, neighbour_id array<bigint>, cosine array<double>"
 
 
 def _with_picks(vectors: DataFrame, n_tables: int, seed: int) -> DataFrame:
     """Each user once per table, with the ``pick`` that leads and the ``slot`` of the runner-up."""
 
-    def race(movie, label):
-        time = -F.log(uniform(seed, "table", movie)) / (label * label)
-        return F.struct(time.alias("time"), movie.alias("movie_id"))
+    def finish_time(movie: Column, label: Column) -> Column:
+        return -F.log(uniform(seed, "table", movie)) / (label * label)
 
-    picks = F.col("picks")
+    def finisher(place: int) -> Column:
+        time = F.get(F.sort_array("times"), place)
+        return F.get("rated_movies", (F.array_position("times", time) - 1).cast("int"))
+
+    # Users with one movie suit everyone who picked it, so they are scattered over all slots.
+    slot = hash_bucket(_SLOTS, "table", F.coalesce(finisher(1), -F.col("user_id")))
     return (
         vectors.withColumn("table", F.explode(F.sequence(F.lit(1), F.lit(n_tables))))
-        .withColumn("picks", F.sort_array(F.zip_with("rated_movies", "rated_labels", race))["movie_id"])
-        # Users with one movie suit everyone who picked it, so they are scattered over all slots.
-        .withColumns({"pick": picks[0], "slot": hash_bucket(_SLOTS, "table", F.coalesce(F.get(picks, 1), -F.col("user_id")))})
-        .drop("picks")
+        .withColumn("times", F.zip_with("rated_movies", "rated_labels", finish_time))
+        .withColumns({"pick": finisher(0), "slot": slot})
+        .drop("times")
     )
 
 
@@ -80,6 +84,23 @@ def _cosines(users: pa.RecordBatch) -> np.ndarray:
     return dots / np.sqrt(np.outer(squared_norms, squared_norms))
 
 
+def _lists(n_users: int, owners: np.ndarray, neighbour_ids: np.ndarray, cosines: np.ndarray) -> dict[str, pa.Array]:
+    sizes = np.bincount(owners, minlength=n_users)
+    return {"neighbour_id": arrays.as_lists(neighbour_ids, sizes), "cosine": arrays.as_lists(cosines, sizes)}
+
+
+def _best_distinct(found: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Merge the lists that the tables found for each user into one of the ``k`` best."""
+    user_ids, owners = arrays.numbered(found["user_id"].to_numpy())
+    owners = np.repeat(owners, arrays.lengths(found["cosine"]))
+    neighbour_ids, cosines = arrays.flat(found["neighbour_id"]), arrays.flat(found["cosine"])
+    order = np.lexsort((neighbour_ids, -cosines, owners))
+    order = order[(np.diff(owners[order], prepend=-1) != 0) | (np.diff(neighbour_ids[order], prepend=0) != 0)]
+    order = order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < k]
+    best = _lists(len(user_ids), owners[order], neighbour_ids[order], cosines[order])
+    return arrays.record_batch(user_id=user_ids, **best)
+
+
 def similar_users(matrix: RatingMatrix, k: int, n_tables: int, leaf_size: int, seed: int) -> DataFrame:
     """``(user_id, place, neighbour_id, cosine)``: up to ``k`` users of high positive cosine.
 
@@ -90,22 +111,21 @@ def similar_users(matrix: RatingMatrix, k: int, n_tables: int, leaf_size: int, s
         for users in arrays.split_by(members.sort_by("user_id"), "leaf"):
             ids, cosines = users["user_id"].to_numpy(), _cosines(users)
             rows, columns = arrays.smallest_per_row(np.where(cosines > 0, -cosines, np.inf), k)
-            sizes = np.bincount(rows, minlength=len(ids))
-            yield arrays.record_batch(
-                user_id=ids, key=arrays.as_lists(-cosines[rows, columns], sizes), neighbour_id=arrays.as_lists(ids[columns], sizes)
-            )
+            yield arrays.record_batch(user_id=ids, **_lists(len(ids), rows, ids[columns], cosines[rows, columns]))
+
+    def merge(_: int, found: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield _best_distinct(found, k)
 
-    picked = materialize(_with_picks(histories(matrix.ratings.where(F.col("label") > 0), "rated"), n_tables, seed))
+    spark, ratings = matrix.spark, matrix.ratings.where(F.col("label") > 0)
+    vectors = histories(ratings.repartition(max_tasks(spark), "user_id"), "rated")
+    picked = materialize(_with_picks(vectors, n_tables, seed))
     members = _with_leaves(picked, pieces(matrix.n_movies, _MOVIES_PER_ZONE), leaf_size)
-    n_groups = max(cores(matrix.spark), pieces(matrix.n_ratings * n_tables, Limits.of(matrix.spark).ratings_per_shard))
-    found = apply_to_groups(
-        search,
-        "user_id bigint, key array<double>, neighbour_id array<bigint>",
-        n_groups,
-        members=members.withColumn("group", F.pmod("leaf", F.lit(n_groups))),
-    )
-    candidates = F.flatten(F.collect_list(F.arrays_zip("key", "neighbour_id")))
-    best = found.groupBy("user_id").agg(F.slice(F.sort_array(F.array_distinct(candidates)), 1, k).alias("best"))
-    return best.select("user_id", F.posexplode("best").alias("position", "entry")).select(
-        "user_id", (F.col("position") + 1).alias("place"), "entry.neighbour_id", (-F.col("entry.key")).alias("cosine")
+    n_groups = max(cores(spark), pieces(matrix.n_ratings * n_tables * k, 4 * Limits.of(spark).ratings_per_shard))
+    by_leaf = members.withColumn("group", hash_bucket(n_groups, "leaf"))
+    found = apply_to_groups(search, _LIST_SCHEMA, n_groups, members=by_leaf)
+    by_user = found.withColumn("group", hash_bucket(n_groups, "user_id"))
+    return (
+        apply_to_groups(merge, _LIST_SCHEMA, n_groups, found=by_user)
+        .select("user_id", F.posexplode(F.arrays_zip("neighbour_id", "cosine")).alias("position", "entry"))
+        .select("user_id", (F.col("position") + 1).alias("place"), "entry.*")
     )

@@ -34,7 +34,8 @@ def cosines(matrix: RatingMatrix) -> DataFrame:
         co_ratings.pair_sums(matrix)
         .join(norms.toDF("movie_a", "norm_a"), "movie_a")
         .join(norms.toDF("movie_b", "norm_b"), "movie_b")
-        .select("movie_a", "movie_b", "n_common", "dot", F.try_divide("dot", F.col("norm_a") * F.col("norm_b")).alias("cosine"))
+        .withColumn("cosine", F.try_divide("dot", F.col("norm_a") * F.col("norm_b")))
+        .select("movie_a", "movie_b", "n_common", "dot", "cosine")
     )
 
 

@@ -74,7 +74,8 @@ class SvdModel:
         Pairs whose user has no ratings or whose movie is unknown are dropped.
         """
         joined = self._with_movie_factors(attach(pairs, self._user_factors(ratings), "user_id"), "inner")
-        return joined.select(*pairs.columns, metrics.dot("user_factors", "movie_factors", self.rank).alias("prediction"))
+        prediction = metrics.dot("user_factors", "movie_factors", self.rank)
+        return joined.select(*pairs.columns, prediction.alias("prediction"))
 
     def leave_one_out(self, ratings: DataFrame, ranks: Sequence[int]) -> DataFrame:
         """Predict every nonzero rating from its user's others, once for each ``rank``.
@@ -160,7 +161,8 @@ def fit(matrix: RatingMatrix, rank: int = DEFAULT_RANK) -> SvdModel:
     if rank < 1:
         raise ValueError(f"rank must be positive, not {rank}")
     if not matrix.squared_norm:
-        return SvdModel((), materialize(matrix.movies.select("movie_id", F.array().cast("array<double>").alias("factors"))))
+        no_factors = F.array().cast("array<double>")
+        return SvdModel((), materialize(matrix.movies.select("movie_id", no_factors.alias("factors"))))
     with UserShards(matrix) as shards:
         values, vectors = _leading_eigenvectors(matrix, shards, rank)
     unsigned = vectors.table(matrix.spark)

@@ -8,6 +8,7 @@ costs no more than any other.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -108,8 +109,6 @@ def _add_up(partials: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     movie_ids, positions = np.unique(arrays.flat(partials["movie_ids"]), return_inverse=True)
     sizes = arrays.lengths(partials["movie_ids"])
     blocks = [np.frombuffer(partials["sums"][i].as_buffer()).reshape(size, -1) for i, size in enumerate(sizes)]
-    if len(blocks) == 1:
-        return movie_ids, blocks[0]
     total = np.zeros((len(movie_ids), blocks[0].shape[1]))
     for rows, block in zip(np.split(positions, np.cumsum(sizes)[:-1]), blocks, strict=True):
         total[rows] += block
@@ -131,7 +130,7 @@ class UserShards:
     def __init__(self, matrix: RatingMatrix, part: Column | None = None, n_jobs: int = 1):
         self._matrix, self._limits = matrix, Limits.of(matrix.spark)
         by_size = pieces(matrix.n_ratings, self._limits.ratings_per_shard)
-        self._n_shards = max(by_size, pieces(cores(matrix.spark), n_jobs))
+        self._n_shards = max(by_size, cores(matrix.spark) // n_jobs)
         self._n_lanes = min(n_jobs, pieces(cores(matrix.spark), self._n_shards))
         self._ratings = matrix.ratings.select(
             hash_bucket(self._n_shards, "user_id").alias("group"),
@@ -150,8 +149,9 @@ class UserShards:
         return copies.repartitionById(self._n_shards * self._n_lanes, "group")
 
     def __enter__(self) -> UserShards:
-        # A cached shard that is lost with its executor is packed again from the stored ratings.
-        self._shards.persist()
+        # A cached shard that is lost with its executor is packed again from the stored ratings. Spark
+        # shares one cache among equal plans, so the tag keeps two fits from releasing each other's.
+        self._shards = self._shards.withColumn("tag", F.lit(uuid.uuid4().hex)).persist()
         return self
 
     def __exit__(self, *_) -> None:
@@ -229,29 +229,37 @@ class UserShards:
         def merge(group: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield _sums_row(group, *_add_up(partials))
 
+        def result(job: int, movie_ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+            return arrays.record_batch(job=np.full(len(movie_ids), job), movie_id=movie_ids, vector=finish(sums, job))
+
         def conclude(key: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            (movie_ids, sums), job = _add_up(partials), key // n_blocks
-            yield arrays.record_batch(job=np.full(len(movie_ids), job), movie_id=movie_ids, vector=finish(sums, job))
+            yield result(key // n_blocks, *_add_up(partials))
+
+        def conclude_alone(shard: Shard, own_vectors: np.ndarray, job: int) -> Iterator[pa.RecordBatch]:
+            yield result(job, shard.movie_ids, contribute(shard, own_vectors, job))
 
         small = isinstance(vectors, SmallVectors)
+        keep = _collected if small else _stored
+        if self._n_shards == 1:
+            with self.visit(vectors, conclude_alone, _RESULT_SCHEMA, n_jobs) as results:
+                return keep(results)
         partial_bytes = self._n_shards * n_movies * sum(widths) * BYTES_PER_NUMBER
         with self.visit(vectors, partial_sums, _SUMS_SCHEMA, n_jobs) as partials:
+            if small and n_keys == 1 and partial_bytes <= _DIRECT_SUM_SHARE * self._limits.broadcast_bytes:
+                return SmallVectors.from_batch(result(0, *_add_up(arrays.single_batch(partials.toArrow()))))
             merged = merge_shards(partials, merge, _SUMS_SCHEMA, n_keys, self._n_shards, down_to=self._limits.fan_in)
-            by_key = merged.selectExpr(f"`group` % {n_keys} AS `group`", "movie_ids", "sums")
-            if small and partial_bytes <= _DIRECT_SUM_SHARE * self._limits.broadcast_bytes:
-                groups = arrays.split_by(arrays.single_batch(by_key.toArrow()), "group")
-                batches = [batch for rows in groups for batch in conclude(rows["group"][0].as_py(), rows)]
-                return _side_by_side(pa.Table.from_batches(batches))
-            results = apply_to_groups(conclude, _RESULT_SCHEMA, n_keys, partials=by_key)
-            return _side_by_side(results.toArrow()) if small else _stored_side_by_side(results)
+            by_key = merged.withColumn("group", F.col("group") % n_keys)
+            return keep(apply_to_groups(conclude, _RESULT_SCHEMA, n_keys, partials=by_key))
 
 
-def _side_by_side(results: pa.Table) -> SmallVectors:
-    jobs = [SmallVectors.from_batch(rows) for rows in arrays.split_by(arrays.single_batch(results), "job")]
+def _collected(results: DataFrame) -> SmallVectors:
+    """The jobs' vectors side by side, for results within the broadcast limit."""
+    jobs = [SmallVectors.from_batch(rows) for rows in arrays.split_by(arrays.single_batch(results.toArrow()), "job")]
     return SmallVectors(jobs[0].ids, np.hstack([job.matrix for job in jobs]))
 
 
-def _stored_side_by_side(results: DataFrame) -> LargeVectors:
+def _stored(results: DataFrame) -> LargeVectors:
+    """The jobs' vectors side by side, for results of any size."""
     in_job_order = F.sort_array(F.collect_list(F.struct("job", "vector")))
     rows = materialize(results.groupBy("movie_id").agg(F.flatten(in_job_order["vector"]).alias("vector")))
     return LargeVectors(rows, len(rows.first().vector))

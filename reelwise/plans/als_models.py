@@ -14,6 +14,7 @@ from reelwise.functions.splits import TEST, TRAIN, VALIDATION
 from reelwise.operators import als, cleaning, matching, tuning
 from reelwise.operators.als import STANDARD_SETTINGS, AlsModel, AlsSettings
 from reelwise.operators.matrix import RatingMatrix
+from reelwise.operators.partitioning import concurrently
 from reelwise.plans import inputs
 from reelwise.sources.folders import new_output, next_numbered, resumable_output, write_table
 from reelwise.sources.models import ALS_SETTINGS_SCHEMA, AlsStore
@@ -214,16 +215,17 @@ def als_warm_retrain(
     store = AlsStore(spark, resumable_output(spark, output, "als_warm_retrain"))
     if not store.next_version():
         store.save(als.fit(inputs.read_matrix(spark, source), settings, seed))
-    old = store.load()
+    old, merged = store.load(), inputs.stored_matrix(inputs.read_merged(spark, source))
 
-    merged = inputs.stored_matrix(inputs.read_merged(spark, source))
-    warm = als.fit(merged, replace(old.settings, num_iterations=warm_iterations), seed, start=old)
-    store.save(warm)
-    fresh = als.fit(merged, replace(old.settings, num_iterations=settings.num_iterations), seed)
-    rows = [
-        (method, merged.n_ratings, model.users.count(), model.movies.count(), model.objective(merged.ratings))
-        for method, model in (("warm", warm), ("fresh", fresh))
-    ]
+    def retrain(method: str, num_iterations: int, start: AlsModel | None) -> tuple:
+        model = als.fit(merged, replace(old.settings, num_iterations=num_iterations), seed, start)
+        if start:
+            store.save(model)
+        return method, merged.n_ratings, model.users.count(), model.movies.count(), model.objective(merged.ratings)
+
+    rows = concurrently(
+        spark, lambda: retrain("warm", warm_iterations, old), lambda: retrain("fresh", settings.num_iterations, None)
+    )
     schema = "method string, n_ratings bigint, n_users bigint, n_movies bigint, objective double"
     return small_table(spark, rows, schema)
 

@@ -83,7 +83,7 @@ def approx_distance_quantiles(
 
 
 def approx_similar_users(
-    spark: SparkSession, source: str, *, n: int = 10, n_tables: int = 4, leaf_size: int = 512, seed: int = DEFAULT_SEED
+    spark: SparkSession, source: str, *, n: int = 10, n_tables: int = 3, leaf_size: int = 256, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Find ``n`` like-minded users for every user, at a cost that grows only in step with the users.
 

@@ -12,6 +12,7 @@ from reelwise.operators import als, baselines, evaluation, matching, neighbours,
 from reelwise.operators.cleaning import PAIR
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.movie_space import MovieSpace, euclidean
+from reelwise.operators.partitioning import concurrently
 from reelwise.operators.similarity import DISTANCE_THRESHOLD
 from reelwise.plans import inputs
 from reelwise.sources.folders import materialize, new_output
@@ -54,9 +55,14 @@ def rolling_backtest(spark: SparkSession, source: str, *, period_days: int = 90)
 def _predictions_of_all(train: RatingMatrix, held_out: DataFrame) -> DataFrame:
     """Held-out ratings whose user and movie occur in train, with one column per approach."""
     voted = neighbours.votes(MovieSpace.of(train), held_out, euclidean(), [DISTANCE_THRESHOLD])
-    rows = voted.select(*PAIR, "label", F.col("prediction").cast("double").alias("vote"))
-    rows = svd.fit(train).reconstruct(train.ratings, rows).withColumnRenamed("prediction", "svd")
-    return als.fit(train, als.STANDARD_SETTINGS).predict(rows).withColumnRenamed("prediction", "als")
+    rows, svd_model, als_model = concurrently(
+        train.spark,
+        lambda: materialize(voted.select(*PAIR, "label", F.col("prediction").cast("double").alias("vote"))),
+        lambda: svd.fit(train),
+        lambda: als.fit(train, als.STANDARD_SETTINGS),
+    )
+    rows = svd_model.reconstruct(train.ratings, rows).withColumnRenamed("prediction", "svd")
+    return als_model.predict(rows).withColumnRenamed("prediction", "als")
 
 
 def same_holdout_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

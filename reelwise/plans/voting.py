@@ -115,4 +115,4 @@ def neighbour_recommendations(
     folder = new_output(spark, output, "neighbour_recommendations")
     matrix = inputs.read_matrix(spark, source)
     closest = similarity.most_correlated(matrix, n_neighbours)
-    return write_table(neighbours.recommend(matrix.ratings, closest, n), folder)
+    return write_table(neighbours.recommend(matrix, closest, n), folder)

@@ -13,6 +13,7 @@ from reelwise.sources.reports import small_table
 from reelwise.sources.versioned import SNAPSHOT, VersionedTable
 
 ALS_SETTINGS_SCHEMA = "num_iterations int, regularization double, rank int"
+_SPECTRUM_SCHEMA = "component int, singular_value double"
 
 
 class AlsStore:
@@ -60,7 +61,7 @@ class AlsStore:
 def save_svd(model: SvdModel, folder: str) -> None:
     """Write movie factors and singular values to a new folder."""
     write_table(model.movies, f"{folder}/movie_factors")
-    values = small_table(model.movies.sparkSession, enumerate(model.singular_values, 1), "component int, singular_value double")
+    values = small_table(model.movies.sparkSession, enumerate(model.singular_values, 1), _SPECTRUM_SCHEMA)
     write_table(values.coalesce(1), f"{folder}/singular_values")
 
 

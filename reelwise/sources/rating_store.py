@@ -13,6 +13,8 @@ from reelwise.sources.folders import materialize
 from reelwise.sources.tables import RATING_SCHEMA, SCHEMAS
 from reelwise.sources.versioned import VersionedTable
 
+_QUARANTINE_SCHEMA = f"{SCHEMAS['rating_feed']}, fault string"
+
 
 def label_change(power: int = 1) -> Column:
     """What a changed rating adds to a sum of labels raised to ``power``."""
@@ -28,7 +30,7 @@ class RatingStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = VersionedTable(spark, f"{folder}/ratings", f"{RATING_SCHEMA}, previous_label int", tuple(PAIR))
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{SCHEMAS['rating_feed']}, fault string", ("event_id",))
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, ("event_id",))
 
     def create(self, ratings: DataFrame) -> None:
         """Start as the current ones among raw ratings, unless the store is already there."""

@@ -88,7 +88,10 @@ def job_result(request, spark):
     tests = [test for test in request.session.items if test.module is request.module]
     wanted = [test.callspec.params for test in tests if "job_result" in test.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
-    results = {(p["name"], p["folder"]): pool.submit(run, p["name"], request.getfixturevalue(p["folder"])) for p in wanted}
+    results = {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in wanted
+    }
     yield lambda name, folder: results[name, folder].result()
     pool.shutdown(cancel_futures=True)
 

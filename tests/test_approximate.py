@@ -105,7 +105,7 @@ def test_repeating_rows_changes_no_estimate(spark, tmp_path):
     assert estimates[0] == estimates[1] == pytest.approx((90_000, 3, 90_000), rel=0.05)
 
 
-@pytest.mark.parametrize("folder, leaf_size", [("sample", 512), ("odd", 64)])
+@pytest.mark.parametrize("folder, leaf_size", [("sample", 256), ("odd", 64)])
 def test_similar_users_come_close_to_the_true_best(spark, request, folder, leaf_size):
     source = request.getfixturevalue(folder)
     matrix = Dense(current(source).query("label > 0"))

@@ -22,6 +22,7 @@ from reelwise.sources.reports import small_table
 from tests.brute_force import assert_best_listed
 
 RATINGS = "user_id bigint, movie_id bigint, label int"
+FACTORS = "id bigint, factors array<double>"
 
 
 @settings(deadline=None, database=None)
@@ -109,7 +110,7 @@ def test_best_matches_are_exact_with_ties_to_the_smaller_id(spark, tighten, tigh
     queries, items = draw.integers(-2, 3, (200, 3)), draw.integers(-2, 3, (400, 3)) * draw.integers(1, 6, (400, 1))
     scores, barred = (queries @ items.T).astype(float), draw.random((200, 400)) < 0.05
     barred[0], barred[1, 3:] = True, True
-    sides = [small_table(spark, enumerate(side.tolist()), "id bigint, factors array<double>") for side in (queries, items)]
+    sides = [small_table(spark, enumerate(side.tolist()), FACTORS) for side in (queries, items)]
     excluded = small_table(spark, np.argwhere(barred).tolist(), "query_id bigint, item_id bigint")
     found = matching.best_matches(*sides, excluded, 5).toPandas().sort_values(["query_id", "place"])
     assert_best_listed(scores, barred, (found.query_id.to_numpy(), found.item_id.to_numpy()), found.score, 5, 0)

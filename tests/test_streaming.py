@@ -117,7 +117,8 @@ def test_refreshed_model_follows_the_feed(spark, run_with_failure, odd, output):
     latest = lists[lists.model_version == 2]
     users, movies = merged.cells(latest)
     rows, positions = np.unique(users, return_inverse=True)
-    assert_best_listed(model.users[rows] @ model.movies.T, merged.rated[rows], (positions, movies), latest.score, 10, 1e-8)
+    scores = model.users[rows] @ model.movies.T
+    assert_best_listed(scores, merged.rated[rows], (positions, movies), latest.score, 10, 1e-8)
     renewed = merged.rated[rows].any(axis=0)
     exact = ridge_rows(merged.labels.T, merged.rated.T, model.users, settings.regularization)
     np.testing.assert_allclose(model.movies[renewed], exact[renewed], atol=1e-9)

@@ -84,7 +84,8 @@ def test_similar_movies_have_the_highest_cosines(spark, source):
     matrix = Dense(current(source))
     values, basis = matrix.svd(10)
     lengths = np.linalg.norm(basis * values, axis=1)
-    movies, directions = matrix.movies[lengths >= 1e-6], (basis * values)[lengths >= 1e-6] / lengths[lengths >= 1e-6, None]
+    kept = lengths >= 1e-6
+    movies, directions = matrix.movies[kept], (basis * values)[kept] / lengths[kept, None]
     lists = svd_models.svd_similar_movies(spark, source).toPandas()
     assert lists.movie_id.isin(movies).all() and lists.neighbour_id.isin(movies).all()
     cells = movies.get_indexer(lists.movie_id), movies.get_indexer(lists.neighbour_id)
