@@ -36,6 +36,11 @@ def lowest_error(errors: Mapping[Candidate, float | None]) -> Candidate:
     return min(reversed(list(errors)), key=lambda name: math.inf if errors[name] is None else errors[name])
 
 
+def size_class(count: str) -> Column:
+    """The largest power of two that does not exceed a positive count."""
+    return F.expr(f"shiftleft(1L, length(bin({count})) - 1)")
+
+
 def dot(left: str, right: str, length: int) -> Column:
     """The dot product of two array columns, unrolled so that it stays in generated code."""
     return sum((F.col(left)[i] * F.col(right)[i] for i in range(length)), F.lit(0.0))

@@ -1,6 +1,8 @@
 """Assignment of ratings and users to train, validation and test.
 
-A row's split depends on its ids only, so it is the same on every run and needs no shuffle.
+A row's split depends on its ids only, so it is the same on every run and needs no shuffle. Without a
+``seed`` it follows a fixed formula that any SQL engine can repeat; each seed gives another,
+unrelated random split with the same shares.
 """
 
 from __future__ import annotations
@@ -12,53 +14,41 @@ from reelwise.functions.randomness import uniform
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
-# The split hash: (5761 * user_id + 503 * movie_id) mod 10000, cut at 64% and 80%.
-USER_MULTIPLIER = 5761
-MOVIE_MULTIPLIER = 503
+# The fixed formula: (5761 * user_id + 503 * movie_id) mod 10000, cut at 64% and 80%.
+MULTIPLIERS = {"user_id": 5761, "movie_id": 503}
 BUCKETS = 10_000
 VALIDATION_FROM = 6_400
 TEST_FROM = 8_000
 
-HELD_OUT_SHARE = 0.2
 
-
-def _term(column: str, multiplier: int) -> Column:
-    """Reducing the id first keeps the product from overflowing."""
-    return F.pmod(column, F.lit(BUCKETS)) * multiplier
-
-
-def _rating_bucket() -> Column:
-    return (_term("user_id", USER_MULTIPLIER) + _term("movie_id", MOVIE_MULTIPLIER)) % BUCKETS
+def _bucket(seed: int | None, ids: tuple[str, ...] = ("user_id", "movie_id")) -> Column:
+    if seed is not None:
+        return F.floor(uniform(seed, F.lit("split"), *ids) * BUCKETS)
+    # Reducing each id first keeps its product from overflowing.
+    terms = " + ".join(f"{MULTIPLIERS[name]} * pmod({name}, {BUCKETS})" for name in ids)
+    return F.expr(f"({terms}) % {BUCKETS}")
 
 
 def _three_way(bucket: Column) -> Column:
     return F.when(bucket < VALIDATION_FROM, TRAIN).when(bucket < TEST_FROM, VALIDATION).otherwise(TEST)
 
 
-def by_rating() -> Column:
-    """The 64/16/20 split of single ratings."""
-    return _three_way(_rating_bucket())
+def by_rating(seed: int | None = None) -> Column:
+    """The 64/16/20 split of single ratings: 80/20, with the larger side split 80/20 again."""
+    return _three_way(_bucket(seed))
 
 
-def by_user() -> Column:
+def by_user(seed: int | None = None) -> Column:
     """The 64/16/20 split of whole users."""
-    return _three_way(_term("user_id", USER_MULTIPLIER) % BUCKETS)
+    return _three_way(_bucket(seed, ("user_id",)))
 
 
-def train_or_test() -> Column:
+def train_or_test(seed: int | None = None) -> Column:
     """The 80/20 split of single ratings: `by_rating` with validation counted as train."""
-    return F.when(_rating_bucket() < TEST_FROM, TRAIN).otherwise(TEST)
+    return F.when(_bucket(seed) < TEST_FROM, TRAIN).otherwise(TEST)
 
 
-def fold(n_folds: int) -> Column:
+def fold(n_folds: int, seed: int | None = None) -> Column:
     """The cross-validation fold of a train rating of the 80/20 split; null for a test rating."""
-    return F.when(_rating_bucket() < TEST_FROM, _rating_bucket() % n_folds).cast("int")
-
-
-def at_random(seed: int) -> Column:
-    """A random 80/20 split whose larger side is split 80/20 again."""
-
-    def held_out(stage: str) -> Column:
-        return uniform(seed, F.lit(stage), "user_id", "movie_id") < HELD_OUT_SHARE
-
-    return F.when(held_out(TEST), TEST).when(held_out(VALIDATION), VALIDATION).otherwise(TRAIN)
+    bucket = _bucket(seed)
+    return F.when(bucket < TEST_FROM, bucket % n_folds).cast("int")

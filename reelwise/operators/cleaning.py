@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import validity
 from reelwise.functions.validity import LABELS, RATING_COLUMNS
+from reelwise.operators.partitioning import attach
+from reelwise.sources.folders import materialize
 
 PAIR = ["user_id", "movie_id"]
 
@@ -41,6 +43,22 @@ def current_with_counts(ratings: DataFrame) -> DataFrame:
     return winners.select(*PAIR, "winner.label", "winner.rated_at", "n_rows", "n_versions")
 
 
+def dense_core(ratings: DataFrame, per_user: int, per_movie: int) -> DataFrame:
+    """The largest subset of current ratings with at least so many for each of its users and movies.
+
+    Dropping a user can leave a movie short, and the other way about, so this repeats until stable.
+    """
+    core = materialize(ratings)
+    while True:
+        size = core.count()
+        for key, fewest in (("user_id", per_user), ("movie_id", per_movie)):
+            enough = core.groupBy(key).count().where(F.col("count") >= fewest).select(key)
+            core = attach(core, enough, key, "left_semi")
+        core = materialize(core.select(*ratings.columns))
+        if core.count() == size:
+            return core
+
+
 def invalid(ratings: DataFrame) -> DataFrame:
     """The rows that `current` sets aside, with the ``fault`` of each."""
     return ratings.withColumn("fault", validity.fault()).where(F.col("fault").isNotNull())

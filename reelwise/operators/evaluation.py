@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions import arrays, metrics
 from reelwise.functions.randomness import hash_bucket
+from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.partitioning import apply_to_groups
 from reelwise.sources.folders import materialize
 
@@ -58,6 +60,47 @@ def bootstrap_rmse(predictions: DataFrame, confidence: float, n_resamples: int,
     )
 
 
+def paired_differences(predictions: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For every two prediction columns, the difference of their mean squared errors on the same rows.
+
+    Its standard error treats users, not ratings, as the independent draws.
+    """
+
+    def contrast(a: str, b: str) -> Column:
+        return F.struct(F.lit(a).alias("approach_a"), F.lit(b).alias("approach_b"), (F.col(a) - F.col(b)).alias("d"))
+
+    users = predictions.groupBy("user_id").agg(
+        F.count("*").alias("n"), *[F.sum(metrics.squared_error(name)).alias(name) for name in names]
+    )
+    n, d, n_users = F.col("n").cast("double"), F.col("d"), F.count("*")
+    difference = F.sum(d) / F.sum(n)
+    scatter = F.greatest(F.sum(d * d) - 2 * difference * F.sum(d * n) + difference**2 * F.sum(n * n), F.lit(0.0))
+    return (
+        users.select("n", F.inline(F.array(*[contrast(a, b) for a, b in combinations(names, 2)])))
+        .groupBy("approach_a", "approach_b")
+        .agg(
+            n_users.alias("n_users"),
+            F.count_if(metrics.comparable(d) < 0).alias("n_users_better_with_a"),
+            F.count_if(metrics.comparable(d) > 0).alias("n_users_better_with_b"),
+            difference.alias("mse_difference"),
+            (F.sqrt(F.try_divide(scatter * n_users, n_users - 1)) / F.sum(n)).alias("standard_error"),
+        )
+    )
+
+
+def list_coverage(lists: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """One row: how much of the matrix's movies ranked lists use, and how evenly."""
+    movies = lists.groupBy("movie_id").agg(F.count("*").alias("n"), F.count_if(F.col("place") == 1).alias("n_first"))
+    n = F.col("n").cast("double")
+    return movies.join(matrix.movies, "movie_id").agg(
+        F.coalesce(F.sum("n_first"), F.lit(0)).alias("n_users"),
+        F.count("*").alias("n_movies"),
+        F.try_divide(F.count("*"), F.lit(matrix.n_movies)).alias("coverage"),
+        (F.sum(n) * F.exp(-F.sum(n * F.log(n)) / F.sum(n))).alias("effective_movies"),
+        (F.sum(n * F.col("n_ratings")) / F.sum(n)).alias("mean_popularity"),
+    )
+
+
 def list_quality(lists: DataFrame, liked: DataFrame, n: int) -> DataFrame:
     """One row: precision, recall and hit rate of top-``n`` lists, over the users in ``liked``."""
     pair = ["user_id", "movie_id"]

@@ -18,7 +18,7 @@ from reelwise.operators.partitioning import concurrently
 from reelwise.plans import inputs
 from reelwise.sources.folders import new_output, next_numbered, resumable_output, write_table
 from reelwise.sources.models import ALS_SETTINGS_SCHEMA, AlsStore
-from reelwise.sources.reports import small_table, write_csv
+from reelwise.sources.reports import small_table, stacked, write_csv
 from reelwise.sources.tables import read_table
 from reelwise.sources.versioned import VersionedTable
 
@@ -45,11 +45,8 @@ def als_factors(
     """Train the latent-factor model on all ratings, store it, and return its factors as loaded."""
     folder = new_output(spark, output, "als_factors")
     model = _fit_and_store(inputs.read_matrix(spark, source), settings, seed, folder)
-    users, movies = (
-        factors.select(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id"), "n_ratings", "factors")
-        for side, factors in (("user", model.users), ("movie", model.movies))
-    )
-    return users.unionByName(movies)
+    users, movies = model.users.withColumnRenamed("user_id", "id"), model.movies.withColumnRenamed("movie_id", "id")
+    return stacked("side", {"user": users, "movie": movies})
 
 
 def als_test_predictions(
@@ -230,20 +227,25 @@ def als_warm_retrain(
     return small_table(spark, rows, schema)
 
 
+def _recorded(records: VersionedTable, seed: int) -> dict[AlsSettings, Row]:
+    """The finished fits with this seed."""
+    rows = records.read().where(F.col("seed") == seed).drop("seed").collect()
+    return {AlsSettings(row.num_iterations, row.regularization, row.rank): row for row in rows}
+
+
 def _search_attempt(
     matrix: RatingMatrix, grid: list[AlsSettings], seed: int, records: VersionedTable, n_steps: int | None
 ) -> None:
     """Fit the settings that have no record yet, rank by rank, recording each step as it ends."""
-    recorded = records.read().collect()
-    done = {AlsSettings(row.num_iterations, row.regularization, row.rank) for row in recorded}
-    attempt = 1 + max((row.attempt for row in recorded), default=0)
+    done = _recorded(records, seed)
+    attempt = 1 + max((row.attempt for row in done.values()), default=0)
     missing = sorted((settings for settings in grid if settings not in done), key=lambda settings: settings.rank)
     for _, step in islice(groupby(missing, key=lambda settings: settings.rank), n_steps):
         rows = [
-            (*astuple(settings), attempt, on[VALIDATION].count, on[VALIDATION].rmse)
+            (seed, *astuple(settings), attempt, on[VALIDATION].count, on[VALIDATION].rmse)
             for settings, on in tuning.validate(matrix, list(step), seed).items()
         ]
-        records.write(records.next_version(), small_table(matrix.spark, rows, _RECORD_SCHEMA).coalesce(1))
+        records.write(records.next_version(), small_table(matrix.spark, rows, records.schema).coalesce(1))
 
 
 def als_grid_resume(
@@ -265,11 +267,13 @@ def als_grid_resume(
     finishes. Every run that finishes writes the complete CSV report, to ``report_1`` and onwards.
     """
     folder = resumable_output(spark, output, "als_grid_resume")
-    records = VersionedTable(spark, f"{folder}/records", _RECORD_SCHEMA)
+    records = VersionedTable(spark, f"{folder}/records", f"seed bigint, {_RECORD_SCHEMA}")
     matrix, grid = inputs.read_matrix(spark, source), als.grid(iterations, regularizations, ranks)
     if pause_after and not records.next_version():
         _search_attempt(matrix, grid, seed, records, pause_after)
     _search_attempt(matrix, grid, seed, records, None)
 
-    write_csv(records.read(), next_numbered(spark, folder, "report"), SETTINGS_HEADER | {"validation_rmse": "RMSE"})
-    return records.read()
+    done = _recorded(records, seed)
+    report = small_table(spark, [done[settings] for settings in grid], _RECORD_SCHEMA)
+    write_csv(report, next_numbered(spark, folder, "report"), SETTINGS_HEADER | {"validation_rmse": "RMSE"})
+    return report

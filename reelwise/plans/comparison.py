@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions import metrics, splits
 from reelwise.functions.splits import TEST, VALIDATION
-from reelwise.operators import als, baselines, evaluation, matching, neighbours, regression, svd
+from reelwise.operators import als, baselines, evaluation, matching, neighbours, regression, similarity, svd
 from reelwise.operators.cleaning import PAIR
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.movie_space import MovieSpace, euclidean
-from reelwise.operators.partitioning import concurrently
+from reelwise.operators.partitioning import attach, concurrently
 from reelwise.operators.similarity import DISTANCE_THRESHOLD
 from reelwise.plans import inputs
 from reelwise.sources.folders import materialize, new_output
-from reelwise.sources.reports import small_table, with_all_keys, write_csv
+from reelwise.sources.reports import small_table, stacked, with_all_keys, write_csv
 
 APPROACHES = ("vote", "svd", "als")
 SECONDS_PER_DAY = 86_400
@@ -65,20 +65,42 @@ def _predictions_of_all(train: RatingMatrix, held_out: DataFrame) -> DataFrame:
     return als_model.predict(rows).withColumnRenamed("prediction", "als")
 
 
+def _errors_of_all() -> list[Column]:
+    return [F.count("*").alias("n_scored"), *[metrics.rmse(name).alias(f"{name}_rmse") for name in APPROACHES]]
+
+
 def same_holdout_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Compare the three approaches fairly: the same train ratings and the same scored ones for each.
 
     Each runs with its standard settings. The one row of errors is also written as CSV.
     """
     folder = new_output(spark, output, "same_holdout_comparison")
-    errors = _predictions_of_all(*inputs.train_and_test(inputs.read_matrix(spark, source))).agg(
-        F.count("*").alias("n_scored"), *[metrics.rmse(name).alias(f"{name}_rmse") for name in APPROACHES]
-    )
+    errors = _predictions_of_all(*inputs.train_and_test(inputs.read_matrix(spark, source))).agg(*_errors_of_all())
     report = small_table(spark, errors.collect(), errors.schema)
     write_csv(report, folder)
     return report
 
 
+def paired_comparison(spark: SparkSession, source: str) -> DataFrame:
+    """Tell whether one approach really beats another, by comparing them user by user on the same ratings.
+
+    A negative ``mse_difference`` favours ``approach_a``. One within two ``standard_error`` of 0 may
+    well be chance.
+    """
+    predictions = _predictions_of_all(*inputs.train_and_test(inputs.read_matrix(spark, source)))
+    return evaluation.paired_differences(predictions, APPROACHES)
+
+
+def error_by_popularity(spark: SparkSession, source: str) -> DataFrame:
+    """Show which approach suits rare movies and which popular ones.
+
+    Movies are classed by their number of train ratings, in powers of two starting at ``ratings_from``.
+    """
+    train, test = inputs.train_and_test(inputs.read_matrix(spark, source))
+    classes = train.movies.select("movie_id", metrics.size_class("n_ratings").alias("ratings_from"))
+    return attach(_predictions_of_all(train, test), classes, "movie_id").groupBy("ratings_from").agg(*_errors_of_all())
+
+
 def blend_recommenders(spark: SparkSession, source: str) -> DataFrame:
     """Learn a linear blend of the three approaches on validation, and test whether it beats each alone.
 
@@ -115,11 +137,28 @@ def ranking_quality(
     model = svd.fit(train, rank)
     users = materialize(model.project(seen))
 
-    def quality(method: str, user_factors: DataFrame, movie_factors: DataFrame) -> DataFrame:
-        lists = matching.recommend_movies(user_factors, movie_factors, seen, n)
-        return evaluation.list_quality(lists, liked, n).select(F.lit(method).alias("method"), "*")
+    def quality(user_factors: DataFrame, movie_factors: DataFrame) -> DataFrame:
+        return evaluation.list_quality(matching.recommend_movies(user_factors, movie_factors, seen, n), liked, n)
 
     # Popularity is a model with one factor, which is 1 for every user.
     popularity = materialize(train.movies.withColumn("factors", F.array(F.col("n_ratings").cast("double"))))
-    popular = quality("popular", users.withColumn("factors", F.array(F.lit(1.0))), popularity)
-    return popular.unionByName(quality("svd", users, model.movies))
+    popular = quality(users.withColumn("factors", F.array(F.lit(1.0))), popularity)
+    return stacked("method", {"popular": popular, "svd": quality(users, model.movies)})
+
+
+def recommendation_coverage(spark: SparkSession, source: str, *, n: int = 10, n_neighbours: int = 20) -> DataFrame:
+    """Show whether each recommender's top-``n`` lists use the catalogue or repeat a few movies.
+
+    ``coverage`` is the share of rated movies that are listed for anyone. ``effective_movies`` is how
+    many movies, listed equally often, would give the same variety, and ``mean_popularity`` is the
+    mean number of ratings of a listed movie.
+    """
+    matrix = inputs.read_matrix(spark, source)
+    svd_model, als_model = concurrently(spark, lambda: svd.fit(matrix), lambda: als.fit(matrix, als.STANDARD_SETTINGS))
+    projected = materialize(svd_model.project(matrix.ratings))
+    lists = {
+        "neighbours": neighbours.recommend(matrix, similarity.most_correlated(matrix, n_neighbours), n),
+        "svd": matching.recommend_movies(projected, svd_model.movies, matrix.ratings, n),
+        "als": matching.recommend_movies(als_model.users, als_model.movies, matrix.ratings, n),
+    }
+    return stacked("method", {method: evaluation.list_coverage(rows, matrix) for method, rows in lists.items()})

@@ -49,9 +49,9 @@ def read_requests(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "score_requests").select("request_id", *PAIR).distinct()
 
 
-def train_and_test(matrix: RatingMatrix) -> tuple[RatingMatrix, DataFrame]:
+def train_and_test(matrix: RatingMatrix, split_seed: int | None = None) -> tuple[RatingMatrix, DataFrame]:
     """The 80/20 split of a matrix's ratings."""
-    train, test = (matrix.ratings.where(splits.train_or_test() == name) for name in (TRAIN, TEST))
+    train, test = (matrix.ratings.where(splits.train_or_test(split_seed) == name) for name in (TRAIN, TEST))
     return RatingMatrix(train), test
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions import validity
+from reelwise.functions.metrics import size_class
 from reelwise.operators import matrix
 from reelwise.operators.cleaning import PAIR
 from reelwise.operators.genres import per_genre
@@ -63,7 +64,7 @@ def activity_histogram(spark: SparkSession, source: str) -> DataFrame:
         .select(F.inline(F.array(*sides)))
         .groupBy("side", "id")
         .count()
-        .groupBy("side", F.expr("shiftleft(1L, length(bin(count)) - 1)").alias("size_from"))
+        .groupBy("side", size_class("count").alias("size_from"))
         .agg(
             F.count("*").alias("n_ids"),
             F.sum(n).alias("n_ratings"),

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions import splits
 from reelwise.functions.randomness import DEFAULT_SEED
-from reelwise.operators.cleaning import PAIR
+from reelwise.operators.cleaning import PAIR, dense_core
 from reelwise.operators.matrix import histories
-from reelwise.operators.partitioning import attach
+from reelwise.operators.partitioning import attach, top_per_group
 from reelwise.plans import inputs
 from reelwise.sources.folders import materialize, new_output, write_table
 from reelwise.sources.reports import small_table, write_csv
+from reelwise.sources.tables import table_path
 
 # What training knows of a test rating, by (user known, movie known).
 SITUATIONS = {
@@ -63,11 +64,46 @@ def seeded_random_split(
     split under ``ratings``, and the seed to ``settings``.
     """
     folder = new_output(spark, output, "seeded_random_split")
-    ratings = _write_splits(spark, source, folder, splits.at_random(seed))
+    ratings = _write_splits(spark, source, folder, splits.by_rating(seed))
     write_csv(small_table(spark, [(seed,)], "seed bigint"), f"{folder}/settings")
     return ratings.select(*PAIR, "label", "split")
 
 
+def split_by_recency(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Hold out each user's latest rating for test, and the one before it for validation.
+
+    A model is then judged on what a user did next, which a random split cannot show. Users with
+    fewer than three ratings stay whole in train; of ratings in the same second the larger movie id
+    counts as later. Writes one folder per split under ``ratings``, and their sizes to ``split_sizes``.
+    """
+    folder = new_output(spark, output, "split_by_recency")
+    current = materialize(inputs.read_current(spark, source))
+    last_three = top_per_group(current, ["user_id"], [F.desc("rated_at"), F.desc("movie_id")], 3)
+    held_out = (
+        last_three.withColumn("n", F.count("*").over(Window.partitionBy("user_id")))
+        .where((F.col("n") == 3) & (F.col("place") < 3))
+        .select(*PAIR, F.when(F.col("place") == 1, splits.TEST).otherwise(splits.VALIDATION).alias("split"))
+    )
+    assigned = current.join(held_out, PAIR, "left").fillna(splits.TRAIN, ["split"])
+    ratings = write_table(assigned, f"{folder}/ratings", partition_by="split")
+    inputs.report_split_sizes(ratings, folder, "ratings")
+    return ratings.select(*PAIR, "label", "split")
+
+
+def dense_core_ratings(
+    spark: SparkSession, source: str, output: str | None = None, *, per_user: int = 20, per_movie: int = 5
+) -> DataFrame:
+    """Keep the largest set of ratings in which every user and every movie has enough of them.
+
+    Published recommender results are mostly measured on such a core, without the casual users and
+    rare movies that dominate a live service. It is written as ``ratings.parquet``, so ``output`` can
+    be the input of any job that reads only ratings.
+    """
+    folder = new_output(spark, output, "dense_core_ratings")
+    core = dense_core(inputs.read_current(spark, source), per_user, per_movie)
+    return write_table(core, table_path(folder, "ratings"))
+
+
 def kfold_sizes(spark: SparkSession, source: str, output: str | None = None, *, n_folds: int = 10) -> DataFrame:
     """Cut the training ratings into folds, and show how much of each a model of the others can score.
 

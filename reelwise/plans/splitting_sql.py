@@ -12,6 +12,13 @@ by_user AS (SELECT user_id, label, 5761 * CAST(user_id AS HUGEINT) % 10000 AS bu
 SELECT user_id, {_SPLIT} AS split, count(*) AS n_ratings, count(*) FILTER (label > 0) AS n_scorable
 FROM by_user GROUP BY ALL"""
 
+SPLIT_BY_RECENCY = f"""WITH {LATEST}
+SELECT user_id, movie_id, label,
+    CASE WHEN count(*) OVER (PARTITION BY user_id) < 3 THEN 'train'
+         WHEN row_number() OVER newest_first = 1 THEN 'test'
+         WHEN row_number() OVER newest_first = 2 THEN 'validation' ELSE 'train' END AS split
+FROM latest WINDOW newest_first AS (PARTITION BY user_id ORDER BY rated_at DESC, movie_id DESC)"""
+
 KFOLD_SIZES = f"""WITH {TRAIN_AND_TEST},
 folds AS (SELECT CAST(unnest(range(10)) AS INTEGER) AS fold),
 held_out AS (SELECT *, bucket % 10 AS fold FROM train),

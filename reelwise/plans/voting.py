@@ -10,6 +10,7 @@ from reelwise.functions.randomness import DEFAULT_SEED
 from reelwise.operators import evaluation, neighbours, similarity
 from reelwise.operators.features import CORRELATED_NEIGHBOURS
 from reelwise.operators.genres import per_genre
+from reelwise.operators.hashing import BUCKET_LENGTH, N_HASH_TABLES, MovieHasher
 from reelwise.operators.movie_space import MovieSpace, euclidean
 from reelwise.operators.similarity import DISTANCE_THRESHOLD
 from reelwise.plans import inputs
@@ -21,6 +22,10 @@ from reelwise.sources.tables import read_table
 HISTORY_CLASSES = (1, 5, 20, 150)
 
 
+def _with_errors(votes: DataFrame) -> DataFrame:
+    return votes.drop("dist_thr", "mean").withColumn("squared_error", metrics.squared_error())
+
+
 def vote_predictions(spark: SparkSession, source: str, *, threshold: int = DISTANCE_THRESHOLD) -> DataFrame:
     """Predict every test rating by the vote of exact movie neighbours, and show its error.
 
@@ -28,8 +33,26 @@ def vote_predictions(spark: SparkSession, source: str, *, threshold: int = DISTA
     threshold, or of all their train labels if none is. Users without train ratings are left out.
     """
     train, test = inputs.train_and_test(inputs.read_matrix(spark, source))
-    voted = neighbours.votes(MovieSpace.of(train), test, euclidean(), [threshold])
-    return voted.drop("dist_thr", "mean").withColumn("squared_error", metrics.squared_error())
+    return _with_errors(neighbours.votes(MovieSpace.of(train), test, euclidean(), [threshold]))
+
+
+def lsh_vote_predictions(
+    spark: SparkSession,
+    source: str,
+    *,
+    threshold: int = DISTANCE_THRESHOLD,
+    bucket_length: float = BUCKET_LENGTH,
+    n_tables: int = N_HASH_TABLES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Predict every test rating by the vote of hashed movie neighbours, and show its error.
+
+    Rows and columns are those of `vote_predictions`, but a voter must also share a bucket with the
+    movie. Joining the two shows which predictions hashing changes.
+    """
+    train, test = inputs.train_and_test(inputs.read_matrix(spark, source))
+    hasher = MovieHasher.fit(train, bucket_length, n_tables, seed)
+    return _with_errors(neighbours.votes(hasher.space(train), test, hasher.distance, [threshold]))
 
 
 def vote_threshold_sweep(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def stacked(key: str, parts: dict[str, DataFrame]) -> DataFrame:
+    """Tables with the same columns as one, with each part's name in a first column ``key``."""
+    named = [rows.select(F.lit(name).alias(key), "*") for name, rows in parts.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
 def with_all_keys(report: DataFrame, key: str, values: Iterable, counts: list[str]) -> DataFrame:
     """Give a report a row for each of ``values``; in added rows ``counts`` are 0, the rest null."""
     keys = small_table(report.sparkSession, [(value,) for value in values], StructType([report.schema[key]]))

@@ -10,6 +10,7 @@ from reelwise.operators import als, matching, online_als
 from reelwise.operators.als import STANDARD_SETTINGS, AlsSettings
 from reelwise.operators.hashing import BUCKET_LENGTH, HASHER_SCHEMA, N_HASH_TABLES, MovieHasher
 from reelwise.operators.matrix import RatingMatrix
+from reelwise.plans import inputs
 from reelwise.sources.folders import materialize, resumable_output
 from reelwise.sources.models import AlsStore
 from reelwise.sources.rating_store import RatingStore, label_change
@@ -42,14 +43,15 @@ def stream_bucket_refresh(
     """Keep the movies' hash buckets current as ratings arrive, without rebuilding the index.
 
     A projection is linear in the labels, so each changed rating moves it by a known amount, and the
-    ``index`` stays exactly what a rebuild with the stored ``hasher`` would give. The hashing
-    parameters count on the first start only.
+    ``index`` stays exactly what a rebuild with the stored ``hasher`` would give. The first start
+    fixes the hasher, with directions of unit length over the users seen until then.
     """
     folder = resumable_output(spark, output, "stream_bucket_refresh")
     store, settings = RatingStore(spark, folder), VersionedTable(spark, f"{folder}/hasher", HASHER_SCHEMA)
     index = VersionedTable(spark, f"{folder}/index", _INDEX_SCHEMA, ("movie_id", "hash_table"))
     store.create(read_table(spark, source, "ratings"))
-    settings.create(lambda: MovieHasher.fit(RatingMatrix(store.read(0)), bucket_length, n_tables, seed).as_table(spark))
+    everyone = RatingMatrix(inputs.read_merged(spark, source))
+    settings.create(lambda: MovieHasher.fit(everyone, bucket_length, n_tables, seed).as_table(spark))
     hasher = MovieHasher.from_table(settings.read())
     index.create(lambda: _index_increments(store.read(0).withColumn("previous_label", F.lit(None)), hasher))
 

@@ -8,7 +8,7 @@ import pytest
 from reelwise.operators import evaluation
 from reelwise.plans import comparison, feature_sets, voting
 from reelwise.plans.inputs_sql import LATEST, correlation_features, movie_pairs
-from reelwise.plans.voting_sql import VOTE_PREDICTIONS
+from reelwise.plans.voting_sql import NEIGHBOUR_RECOMMENDATIONS, VOTE_PREDICTIONS
 from tests.brute_force import Dense, current, rmse
 from tests.support import read_parquet, read_report, run_sql
 
@@ -45,6 +45,45 @@ def test_blend_is_the_least_squares_fit_on_validation(spark, odd):
     assert report.validation_rmse.iloc[-1] <= min(*report.validation_rmse, validation.label.std(ddof=0))
 
 
+def test_paired_comparison(spark, odd):
+    train = Dense(current(odd).query("bucket < 8000"))
+    test = train.warm(current(odd).query("bucket >= 8000"))
+    predictions = dict(zip(comparison.APPROACHES, three_predictors(train)(test), strict=True))
+    report = comparison.paired_comparison(spark, odd).collect()
+    assert {row[:2] for row in report} == {("vote", "svd"), ("vote", "als"), ("svd", "als")}
+    for a, b, *figures in report:
+        differences = (test.label - predictions[a]) ** 2 - (test.label - predictions[b]) ** 2
+        by_user = differences.groupby(test.user_id).sum()
+        centred = (differences - differences.mean()).groupby(test.user_id).sum()
+        standard_error = np.sqrt((centred**2).sum() * len(by_user) / (len(by_user) - 1)) / len(test)
+        expected = [len(by_user), (by_user < 0).sum(), (by_user > 0).sum(), differences.mean(), standard_error]
+        assert figures == pytest.approx(expected, rel=0.05 if b == "als" else 1e-8)
+
+
+def test_error_by_popularity(spark, odd):
+    train = Dense(current(odd).query("bucket < 8000"))
+    test = train.warm(current(odd).query("bucket >= 8000"))
+    classes, predict = 2 ** np.floor(np.log2(train.rated.sum(axis=0)[train.cells(test)[1]])), three_predictors(train)
+    report = comparison.error_by_popularity(spark, odd).collect()
+    assert {row.ratings_from for row in report} == set(classes)
+    for ratings_from, n_scored, *errors in report:
+        part = test[classes == ratings_from]
+        assert n_scored == len(part)
+        assert errors == pytest.approx([rmse(part.label - prediction) for prediction in predict(part)], rel=0.02)
+
+
+def test_coverage_describes_the_published_lists(spark, odd):
+    report = {row.method: row for row in comparison.recommendation_coverage(spark, odd).collect()}
+    lists, popularity = run_sql(NEIGHBOUR_RECOMMENDATIONS, odd).to_pandas(), current(odd).movie_id.value_counts()
+    shares = lists.movie_id.value_counts(normalize=True)
+    variety, coverage = np.exp(-(shares * np.log(shares)).sum()), len(shares) / len(popularity)
+    expected = (lists.user_id.nunique(), len(shares), coverage, variety, lists.movie_id.map(popularity).mean())
+    assert report["neighbours"][1:] == pytest.approx(expected)
+    for method in ("svd", "als"):
+        assert report[method].n_users == current(odd).user_id.nunique()
+        assert 10 <= report[method].effective_movies <= report[method].n_movies
+
+
 def test_ranking_quality(spark, source):
     train = Dense(current(source).query("bucket < 8000"))
     liked = current(source).query("bucket >= 8000 and label >= 4")

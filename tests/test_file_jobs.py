@@ -6,11 +6,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
+from reelwise.functions import splits
 from reelwise.operators.cleaning import CorruptRatingsError
 from reelwise.operators.hashing import MovieHasher
 from reelwise.operators.matrix import RatingMatrix
-from reelwise.plans import file_jobs
+from reelwise.plans import file_jobs, voting
 from tests import made_up
 from tests.brute_force import Dense, current, rmse, user_bucket
 from tests.support import read_parquet, read_report
@@ -138,6 +140,36 @@ def test_lsh_voting(spark, source, output):
     assert (header, line[:3]) == (["BucketLen", "N_HashTables", "DistThr", "RMSE"], ["4.0", "5", "70"])
 
 
+def test_hashed_votes_rating_by_rating(spark, odd):
+    train = current(odd).query("bucket < 8000")
+    matrix = Dense(train)
+    close = matrix.squared_distances() < 70**2
+    votes = voting.lsh_vote_predictions(spark, odd, bucket_length=0.5, n_tables=2).toPandas()
+    predictions, n_voters = matrix.votes(votes, close & share_bucket(spark, train, 0.5, 2))
+    assert len(votes) == current(odd).query("bucket >= 8000").user_id.isin(matrix.users).sum()
+    assert (votes.prediction.tolist(), votes.n_voters.tolist()) == (predictions.tolist(), n_voters.tolist())
+    assert n_voters.sum() < matrix.votes(votes, close)[1].sum()
+
+
+def test_a_split_seed_gives_every_job_that_random_split(spark, odd):
+    ratings = spark.createDataFrame(current(odd, "lines"))
+    ratings = ratings.withColumns({"split": splits.by_rating(7), "user_split": splits.by_user(7)}).toPandas()
+    train, test = Dense(ratings.query("split != 'test'")), ratings.query("split == 'test'")
+    assert 0.1 < (test.bucket >= 8000).mean() < 0.3
+    one_setting = {"split_seed": 7, "iterations": (1,), "regularizations": (0.8,), "ranks": (2,)}
+    tuned = file_jobs.als_tuning_job(spark, odd, **one_setting).first()
+    validation = Dense(ratings.query("split == 'train'")).warm(ratings.query("split == 'validation'"))
+    assert (tuned.n_validation, tuned.n_test) == (len(validation), len(train.warm(test)))
+    assert file_jobs.lsh_voting_job(spark, odd, split_seed=7).first().n_scored == test.user_id.isin(train.users).sum()
+    n_test = file_jobs.svd_tuning_job(spark, odd, split_seed=7, ranks=(1,)).first().n_test
+    assert n_test == len(ratings.query("user_split == 'test' and label > 0"))
+
+
+def test_feature_sets_can_be_written_for_mllib(spark, odd, output):
+    file_jobs.pearson_feature_job(spark, odd, output, n_neighbours=3, ml_vectors=True)
+    assert LinearRegression().fit(spark.read.parquet(f"{output}/features_nn_3")).numFeatures == 3
+
+
 def test_lsh_features(spark, source, output):
     ratings = current(source, "lines")
     matrix = Dense(ratings)

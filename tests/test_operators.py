@@ -17,7 +17,9 @@ from reelwise.operators.co_ratings import Tiling
 from reelwise.operators.components import connected_components
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.movie_space import MovieSpace, euclidean
+from reelwise.operators.movie_vectors import SmallVectors
 from reelwise.operators.partitioning import replicate
+from reelwise.operators.user_shards import UserShards
 from reelwise.sources.reports import small_table
 from tests.brute_force import assert_best_listed
 
@@ -70,6 +72,15 @@ def test_no_task_gets_much_of_a_hot_movie_or_a_hot_user(spark, tighten):
     assert max(load.values()) < 0.1 * sum(load.values())
 
 
+def test_two_fits_of_one_matrix_do_not_release_each_others_shards(spark):
+    matrix = RatingMatrix(small_table(spark, [(1, 1, 5), (2, 1, 3)], RATINGS))
+    with UserShards(matrix) as longer:
+        with UserShards(matrix):
+            pass
+        with longer.visit(SmallVectors(np.array([1]), np.ones((1, 1))), lambda *_: [], "n int") as rows:
+            assert "InMemoryRelation" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_vote_is_rounded_down_and_needs_a_strictly_smaller_distance(spark):
     # Movie 3 is at distance 5 from movie 1, and farther from movie 2.
     train = RatingMatrix(small_table(spark, [(1, 1, 4), (1, 2, 5), (2, 3, 3)], RATINGS))

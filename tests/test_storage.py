@@ -20,6 +20,10 @@ from tests.brute_force import current
 from tests.support import assert_same_rows, read_parquet, read_report, run_sql
 
 
+def group_sizes(ratings, key: str):
+    return ratings.groupby(key).label.transform("size")
+
+
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, output):
@@ -148,6 +152,15 @@ def test_splits_get_a_folder_and_a_size_each(spark, odd, output, job):
     assert reported == sizes | {"total": sum(sizes.values())}
 
 
+def test_dense_core_is_the_fixed_point_and_a_valid_input(spark, sample, output):
+    core, steps = current(sample).drop(columns="bucket"), 0
+    while not (kept := (group_sizes(core, "user_id") >= 20) & (group_sizes(core, "movie_id") >= 5)).all():
+        core, steps = core[kept], steps + 1
+    assert len(core) and steps > 2
+    assert sorted(splitting.dense_core_ratings(spark, sample, output).collect()) == sorted(core.itertuples(index=False))
+    assert ingestion.integrity_report(spark, output).first() == (len(core), 0, 0, 0, 0, 0, 0, True)
+
+
 def test_random_split_is_fair_and_depends_on_the_seed_alone(spark, tmp_path, output):
     rows = [(user, movie, (user + movie) % 6, 0) for user in range(1, 21) for movie in range(1, 1001)]
 
