@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import SparkSession
 
 SETTING_PREFIX = "spark.reelwise."
+MOST_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to keep all cores busy and give none more rows than a shard has ratings."""
+    return max(cores(spark), min(pieces(n_rows, Limits.of(spark).ratings_per_shard), max_tasks(spark)))
+
+
 def max_tasks(spark: SparkSession) -> int:
-    """Most tasks that one stage is cut into."""
-    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Most tasks that one stage is cut into; ``spark.sql.shuffle.partitions`` can raise it."""
+    return max(MOST_TASKS_PER_CORE * cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -102,11 +102,12 @@ class Tiling:
         Both sides are partitioned once, by user and panel, and then listed and joined in place.
         """
         meeting = ["user_id", "panel"] if self.panels > 1 else ["user_id"]
+        n_tasks = min(max(self.shards * self.n_tiles, cores(targets.sparkSession)), max_tasks(targets.sparkSession))
         entry = F.struct("movie_id", *[F.col(name).cast("tinyint").alias(name) for name in values])
 
         def lists(rows: DataFrame, side: str, keys: list[str]) -> DataFrame:
             return (
-                rows.repartition(max_tasks(rows.sparkSession), *meeting)
+                rows.repartition(n_tasks, *meeting)
                 .groupBy(*keys)
                 .agg(F.collect_list(entry).alias("entries"))
                 .selectExpr(*keys, *[f"entries.{name} AS {side}_{name}" for name in ["movie_id", *values]])

@@ -17,7 +17,7 @@ from reelwise.operators.partitioning import apply_to_groups
 from reelwise.sources.folders import materialize
 
 # A fixed number, so that the draws do not depend on the size of the cluster.
-_BOOTSTRAP_GROUPS = 64
+_BOOTSTRAP_GROUPS = 32
 
 
 def bootstrap_rmse(predictions: DataFrame, confidence: float, n_resamples: int, seed: int) -> DataFrame:

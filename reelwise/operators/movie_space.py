@@ -19,7 +19,7 @@ from reelwise.functions import arrays
 from reelwise.functions.metrics import DECIMALS
 from reelwise.operators.co_ratings import SUMMED_COLUMNS, Pairings, Tiling, multiply, tiled_products
 from reelwise.operators.matrix import RatingMatrix
-from reelwise.operators.partitioning import apply_to_groups
+from reelwise.operators.partitioning import apply_to_groups, attach
 from reelwise.sources.folders import materialize
 
 
@@ -163,6 +163,13 @@ class MovieSpace:
         products = materialize(tiled_products(self.pairings, self.tiling, self.sums))
         return replace(self, movies=materialize(self.movies), products=products)
 
+    def for_users(self, users: DataFrame) -> MovieSpace:
+        """A `stored` space with only the histories of some users, and as few shards as they need."""
+        if self.products is None:
+            raise ValueError("the space must be stored before it is narrowed")
+        matrix = RatingMatrix(materialize(attach(self.matrix.ratings, users, "user_id", "left_semi")))
+        return replace(self, matrix=matrix, tiling=replace(self.tiling, shards=Tiling.of(matrix).shards))
+
     def _tiles(self) -> tuple[dict[str, DataFrame], Callable[..., Tile]]:
         """What tiles are made of, grouped by tile, and the function that makes one inside a task."""
         sums, multiplied = self.sums, self.products is not None

@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
 from reelwise.functions.metrics import comparable, rmse
-from reelwise.limits import max_tasks
+from reelwise.limits import tasks_for
+from reelwise.operators.cleaning import PAIR
 from reelwise.operators.co_ratings import Pairings
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.movie_space import Closeness, MovieSpace, Tile, pearson
 from reelwise.operators.partitioning import attach, top_per_group
 from reelwise.sources.folders import materialize
 
-TARGET = ["user_id", "movie_id", "label"]
+TARGET = [*PAIR, "label"]
 TARGET_SCHEMA = "user_id bigint, movie_id bigint, label int"
 
 # What `closest_rated` can list about each neighbour, with the type of its entries.
 NEIGHBOUR_LISTS = {"keys": "double", "neighbour_ids": "bigint", "labels": "tinyint", "scores": "double"}
 
-# Passing ratings on to neighbours multiplies the rows, so that stage gets more tasks than usual.
-_TASKS_PER_PARTITION = 4
+# Passing ratings on to their neighbours multiplies the rows by about this much.
+_ROWS_PER_RATING = 32
 
 
 class _Lookup:
@@ -100,11 +101,13 @@ def vote_summary() -> list[Column]:
 
 
 def with_votes(space: MovieSpace, rows: DataFrame, distance: Closeness, threshold: int) -> DataFrame:
-    """Add ``n_voters`` and ``prediction`` to rows whose ids may repeat, be null or be unknown."""
-    pair = ["user_id", "movie_id"]
-    targets = rows.select(*pair).dropna().distinct().withColumn("label", F.lit(0))
-    answers = votes(space, targets, distance, [threshold]).select(*pair, "n_voters", "prediction")
-    return attach(rows, answers, pair, "left").fillna(0, ["n_voters"])
+    """Add ``n_voters`` and ``prediction`` to a batch of rows whose ids may repeat, be null or be unknown.
+
+    The space must be stored. Only the histories of the batch's own users are shuffled.
+    """
+    targets = rows.select(*PAIR).dropna().distinct().withColumn("label", F.lit(0))
+    answers = votes(space.for_users(rows.select("user_id").distinct()), targets, distance, [threshold])
+    return attach(rows, answers.select(*PAIR, "n_voters", "prediction"), PAIR, "left").fillna(0, ["n_voters"])
 
 
 def closest_rated(space: MovieSpace, targets: DataFrame, closeness: Closeness, k: int, lists: list[str]) -> DataFrame:
@@ -180,7 +183,7 @@ def recommend(matrix: RatingMatrix, closest: DataFrame, n: int) -> DataFrame:
     seen = F.array(F.struct("movie_id", F.lit(None).cast("double").alias("weight")))
     weight = F.col("weight")
     scores = (
-        matrix.ratings.repartition(_TASKS_PER_PARTITION * max_tasks(matrix.spark), "user_id")
+        matrix.ratings.repartition(tasks_for(matrix.spark, matrix.n_ratings * _ROWS_PER_RATING), "user_id")
         .join(offers, "movie_id", "left")
         .select("user_id", "label", F.inline(F.coalesce(F.concat("offers", seen), seen)))
         .groupBy("user_id", "movie_id")

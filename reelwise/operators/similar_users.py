@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
 from reelwise.functions.randomness import hash_bucket, uniform
-from reelwise.limits import Limits, cores, max_tasks, pieces
+from reelwise.limits import Limits, cores, pieces, tasks_for
 from reelwise.operators.matrix import RatingMatrix, histories
 from reelwise.operators.partitioning import apply_to_groups, attach
 from reelwise.sources.folders import materialize
@@ -117,7 +117,7 @@ def similar_users(matrix: RatingMatrix, k: int, n_tables: int, leaf_size: int, s
         yield _best_distinct(found, k)
 
     spark, ratings = matrix.spark, matrix.ratings.where(F.col("label") > 0)
-    vectors = histories(ratings.repartition(max_tasks(spark), "user_id"), "rated")
+    vectors = histories(ratings.repartition(tasks_for(spark, matrix.n_ratings), "user_id"), "rated")
     picked = materialize(_with_picks(vectors, n_tables, seed))
     members = _with_leaves(picked, pieces(matrix.n_movies, _MOVIES_PER_ZONE), leaf_size)
     n_groups = max(cores(spark), pieces(matrix.n_ratings * n_tables * k, 4 * Limits.of(spark).ratings_per_shard))

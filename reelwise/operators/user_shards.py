@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,10 @@ _SHARD_SCHEMA = (
 _SUMS_SCHEMA = "group bigint, movie_ids array<bigint>, sums binary"
 _RESULT_SCHEMA = "job bigint, movie_id bigint, vector array<double>"
 
-# Partial sums skip the shuffle if all of them together take at most this share of the broadcast limit.
+# As shares of the broadcast limit: the most that all partial sums together may take to skip the
+# shuffle, and the most that one task holds back to combine them.
 _DIRECT_SUM_SHARE = 0.25
+_COMBINING_SHARE = 3
 
 
 class Runs:
@@ -115,6 +117,20 @@ def _add_up(partials: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return movie_ids, total
 
 
+def _combined(partials: Iterator[pa.RecordBatch], n_keys: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Add up the partial sums of the shards that one task handles, as far as memory allows."""
+    held: dict[int, pa.RecordBatch] = {}
+    for row in partials:
+        group = row["group"][0].as_py()
+        if (key := group % n_keys) in held:
+            row = _sums_row(group, *_add_up(arrays.single_batch(pa.Table.from_batches([held[key], row]))))
+        held[key] = row
+        if sum(sums.nbytes for sums in held.values()) > max_bytes:
+            yield from held.values()
+            held.clear()
+    yield from held.values()
+
+
 class UserShards:
     """The ratings of a matrix in cached shards; use it in a ``with`` block.
 
@@ -168,10 +184,12 @@ class UserShards:
         function: Callable[[Shard, np.ndarray, int], Iterable[pa.RecordBatch]],
         schema: str,
         n_jobs: int = 1,
+        combine: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
     ) -> Iterator[DataFrame]:
         """The rows that ``function(shard, its movies' vectors, job)`` yields for all shards and jobs.
 
         They must be consumed inside the ``with`` block, at whose end the vectors are released.
+        Where vectors are broadcast, ``combine`` may shrink all rows of a task before they leave it.
         """
         n_lanes = self._n_lanes
 
@@ -199,7 +217,7 @@ class UserShards:
                     yield from run(group, batch.slice(row, 1), SmallVectors(*shared.value))
 
         try:
-            yield self._shards.mapInArrow(run_all, schema)
+            yield self._shards.mapInArrow(lambda batches: combine(run_all(batches)), schema)
         finally:
             shared.destroy()
 
@@ -244,7 +262,8 @@ class UserShards:
             with self.visit(vectors, conclude_alone, _RESULT_SCHEMA, n_jobs) as results:
                 return keep(results)
         partial_bytes = self._n_shards * n_movies * sum(widths) * BYTES_PER_NUMBER
-        with self.visit(vectors, partial_sums, _SUMS_SCHEMA, n_jobs) as partials:
+        combine = partial(_combined, n_keys=n_keys, max_bytes=_COMBINING_SHARE * self._limits.broadcast_bytes)
+        with self.visit(vectors, partial_sums, _SUMS_SCHEMA, n_jobs, combine) as partials:
             if small and n_keys == 1 and partial_bytes <= _DIRECT_SUM_SHARE * self._limits.broadcast_bytes:
                 return SmallVectors.from_batch(result(0, *_add_up(arrays.single_batch(partials.toArrow()))))
             merged = merge_shards(partials, merge, _SUMS_SCHEMA, n_keys, self._n_shards, down_to=self._limits.fan_in)

@@ -95,12 +95,12 @@ def _scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
     """Give a block its own scratch folder, and remove it, with all `materialize` put there, at the end."""
     folder = _make_scratch_folder(spark)
     token = _scoped_scratch.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _scoped_scratch.reset(token)
         file_system, location = _locate(spark, folder)

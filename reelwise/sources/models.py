@@ -49,13 +49,14 @@ class AlsStore:
         self._movies.write(version, small_table(self._spark, [], MOVIE_FACTOR_SCHEMA) if movies is None else movies)
         self._publish(version, settings)
 
-    def load(self, version: int | None = None) -> AlsModel:
-        """A stored version, by default the latest."""
+    def load(self, version: int | None = None, only_users: DataFrame | None = None) -> AlsModel:
+        """A stored version, by default the latest, with all users or just the listed ``user_id`` values."""
         version = self.next_version() - 1 if version is None else version
         if not 0 <= version < self.next_version():
             raise FileNotFoundError(f"no such model in {self._folder}")
         settings = AlsSettings(*self._settings.read(version).first())
-        return AlsModel(settings, self._users.read(version), self._movies.read(version))
+        users = self._users.read(version) if only_users is None else self._users.lookup(only_users, version)
+        return AlsModel(settings, users, self._movies.read(version))
 
 
 def save_svd(model: SvdModel, folder: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from reelwise.sources.folders import materialize
 from reelwise.sources.tables import RATING_SCHEMA, SCHEMAS
 from reelwise.sources.versioned import VersionedTable
 
+_PRECEDENCE = ("rated_at", "label")
+_STORED_SCHEMA = f"{RATING_SCHEMA}, previous_label int"
 _QUARANTINE_SCHEMA = f"{SCHEMAS['rating_feed']}, fault string"
 
 
@@ -21,41 +25,53 @@ def label_change(power: int = 1) -> Column:
     return (F.pow("label", power) - F.pow(F.coalesce("previous_label", F.lit(0)), power)).cast("int")
 
 
+def _without_past(ratings: DataFrame) -> DataFrame:
+    return cleaning.current(ratings).withColumn("previous_label", F.lit(None))
+
+
 class RatingStore:
     """Current ratings under ``<folder>/ratings``, and refused events under ``<folder>/quarantine``.
 
-    A merge writes only the ratings that it changes, each with the label it replaces. Tables derived
-    from the ratings follow these change sets instead of being rebuilt.
+    An event wins only if it is later than the stored rating, or as late and higher, so stale and
+    redelivered events change nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, f"{folder}/ratings", f"{RATING_SCHEMA}, previous_label int", tuple(PAIR))
+        self._table = VersionedTable(spark, f"{folder}/ratings", _STORED_SCHEMA, tuple(PAIR), _PRECEDENCE)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, ("event_id",))
 
     def create(self, ratings: DataFrame) -> None:
         """Start as the current ones among raw ratings, unless the store is already there."""
-        self._table.create(lambda: cleaning.current(widen(ratings, *PAIR)).withColumn("previous_label", F.lit(None)))
+        self._table.create(lambda: _without_past(widen(ratings, *PAIR)))
 
     def next_version(self) -> int:
-        """The version that the next merge should get."""
+        """The version that the next upsert or merge should get."""
         return self._table.next_version()
 
+    def _commit(self, events: DataFrame, version: int, ratings: Callable[[], DataFrame]) -> None:
+        self.quarantine.commit(version, lambda: cleaning.invalid(events).distinct())
+        self._table.commit(version, ratings)
+
+    def upsert(self, events: DataFrame, version: int) -> None:
+        """Store feed events as ``version``, at most once, without reading the table.
+
+        The cost follows the events alone; which rating of a pair wins is settled on reading.
+        """
+        self._commit(events, version, lambda: _without_past(events))
+
     def merge(self, events: DataFrame, version: int) -> DataFrame:
-        """Upsert feed events as ``version``, at most once, and return that version's `changes`.
+        """Like `upsert`, but store only the events that win, and return them as `changes`.
 
-        An event wins only if it is later than the stored rating, or as late and higher, so stale and
-        redelivered events change nothing.
+        That takes one scan of the table, and lets derived tables follow without being rebuilt.
         """
 
         def winners() -> DataFrame:
-            offered = materialize(cleaning.current(events))
-            stored = self._table.lookup(offered.select(*PAIR), version - 1)
-            stored = stored.select(*PAIR, F.struct("rated_at", "label").alias("stored"))
-            wins = F.col("stored").isNull() | (F.struct("rated_at", "label") > F.col("stored"))
+            offered, rank = materialize(cleaning.current(events)), F.struct(*_PRECEDENCE)
+            stored = self._table.lookup(offered.select(*PAIR), version - 1).select(*PAIR, rank.alias("stored"))
+            wins = F.col("stored").isNull() | (rank > F.col("stored"))
             return offered.join(stored, PAIR, "left").where(wins).withColumn("previous_label", F.col("stored.label"))
 
-        self.quarantine.commit(version, lambda: cleaning.invalid(events).distinct())
-        self._table.commit(version, winners)
+        self._commit(events, version, winners)
         return self.changes(version)
 
     def changes(self, version: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -15,8 +16,18 @@ from pyspark.sql.types import StructType
 from reelwise.sources import folders
 from reelwise.sources.reports import small_table
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
-CHANGE_SETS_PER_SNAPSHOT = 32
+SNAPSHOT, CHANGES, DIGEST = KINDS = ("snapshot", "changes", "digest")
+
+# Every this many change sets are summed up in a digest, every this many digests in a larger one, and so on.
+DIGEST_EVERY = 8
+
+
+def _digest_span(version: int) -> int:
+    """How many versions the digest written at ``version`` covers; 1 if none is due."""
+    span = 1
+    while version and version % (span * DIGEST_EVERY) == 0:
+        span *= DIGEST_EVERY
+    return span
 
 
 @dataclass(frozen=True)
@@ -24,31 +35,34 @@ class VersionedTable:
     """A table kept as folders named ``<version>-<attempt>-<kind>``, for one writer at a time.
 
     A snapshot holds the whole table. A change set holds rows that replace earlier ones with the
-    same ``keys``, or that are appended if the table has no keys. A folder counts once Spark has
-    marked it ``_SUCCESS``, so half-written ones are ignored. Nothing is renamed or deleted.
+    same ``keys``, or that are appended if the table has no keys. Digests keep the number of folders
+    to read small without ever rewriting a snapshot. A folder counts once Spark has marked it
+    ``_SUCCESS``, so half-written ones are ignored. Nothing is renamed or deleted.
+
+    Of two rows with the same keys the one with the greater ``precedence`` columns counts, and if
+    those are equal, the newer one.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...] = ()
+    precedence: tuple[str, ...] = ()
 
     def next_version(self) -> int:
         """The version after the latest complete one; 0 for a table that is not there yet."""
         return next((version + 1 for version, _, _ in self._complete_folders()), 0)
 
     def write(self, version: int, rows: DataFrame, kind: str = CHANGES) -> None:
-        """Write a version; it supersedes any earlier attempt at the same version.
-
-        Now and then a snapshot follows a change set, so that readers never have many to apply.
-        """
+        """Write a version; it supersedes any earlier attempt at the same version."""
         prefix = f"{version:010d}-"
         attempt = sum(name.startswith(prefix) for name in folders.children(self.spark, self.path))
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)])
         writer = typed.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{prefix}{attempt:04d}-{kind}")
-        if self.keys and kind == CHANGES and version and version % CHANGE_SETS_PER_SNAPSHOT == 0:
-            self.write(version, self.read(version), SNAPSHOT)
+        if self.keys and kind == CHANGES and (span := _digest_span(version)) > 1:
+            recent = {found: folder for found, folder in self._parts(version)[1].items() if found > version - span}
+            self.write(version, self._winners(recent), DIGEST)
 
     def create(self, rows: Callable[[], DataFrame]) -> None:
         """Write version 0, unless the table is already there."""
@@ -79,38 +93,41 @@ class VersionedTable:
         raise FileNotFoundError(f"{self.path} has no change set {version}")
 
     def changed_since(self, version: int) -> DataFrame:
-        """The newest row of every key that a change set after ``version`` holds."""
+        """One row for every key that a change set after ``version`` holds."""
         later = takewhile(lambda entry: entry[0] > version, self._complete_folders())
-        return self._newest({found: folder for found, kind, folder in reversed(list(later)) if kind == CHANGES})
+        return self._winners({found: folder for found, kind, folder in reversed(list(later)) if kind == CHANGES})
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the latest."""
+        """The table as of a version, by default the latest. Only changed keys are aggregated."""
         snapshot, change_sets = self._parts(version)
         if not self.keys or len(snapshot) + len(change_sets) < 2:
             return self._scan([*snapshot.values(), *change_sets.values()])
-        changed_keys = self._scan(list(change_sets.values())).select(*self.keys)
-        unchanged = self._scan(list(snapshot.values())).join(changed_keys, list(self.keys), "left_anti")
-        return unchanged.unionByName(self._newest(change_sets))
+        changed = self._scan(list(change_sets.values())).select(*self.keys)
+        unchanged = self._scan(list(snapshot.values())).join(changed, list(self.keys), "left_anti")
+        contested = self._winners(snapshot | change_sets, changed) if self.precedence else self._winners(change_sets)
+        return unchanged.unionByName(contested)
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows whose key columns match ``wanted``, which may hold only some of the keys."""
         snapshot, change_sets = self._parts(version)
-        return self._newest(snapshot | change_sets, lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
+        return self._winners(snapshot | change_sets, wanted)
 
     def _complete_folders(self, last: int | None = None) -> Iterator[tuple[int, str, str]]:
         """``(version, kind, folder)`` up to version ``last``, newest first."""
         for name in reversed(folders.children(self.spark, self.path)):
-            match, folder = re.fullmatch(rf"(\d+)-\d+-({SNAPSHOT}|{CHANGES})", name), f"{self.path}/{name}"
+            match, folder = re.fullmatch(rf"(\d+)-\d+-({'|'.join(KINDS)})", name), f"{self.path}/{name}"
             if match and (last is None or int(match[1]) <= last) and folders.exists(self.spark, f"{folder}/_SUCCESS"):
                 yield int(match[1]), match[2], folder
 
     def _parts(self, last: int | None) -> tuple[dict[int, str], dict[int, str]]:
-        """By version, the folder of the newest snapshot, if any, and those of later change sets."""
+        """By version, the folder of the newest snapshot, if any, and the fewest that hold all later changes."""
         change_sets: dict[int, str] = {}
+        needed = math.inf
         for version, kind, folder in self._complete_folders(last):
             if kind == SNAPSHOT and version not in change_sets:
                 return {version: folder}, change_sets
-            change_sets.setdefault(version, folder)
+            if version <= needed:
+                change_sets[version], needed = folder, version - (_digest_span(version) if kind == DIGEST else 1)
         return {}, change_sets
 
     def _scan(self, paths: list[str]) -> DataFrame:
@@ -118,11 +135,14 @@ class VersionedTable:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _newest(self, parts: dict[int, str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Per key, the row of the highest version among those that ``narrow`` lets through."""
-        if len(parts) < 2:
-            return narrow(self._scan(list(parts.values())))
+    def _winners(self, parts: dict[int, str], wanted: DataFrame | None = None) -> DataFrame:
+        """The row that counts for each key in some folders, or for each that matches ``wanted``."""
         scans = [self._scan([folder]).withColumn("version", F.lit(version)) for version, folder in parts.items()]
-        rows = narrow(reduce(DataFrame.unionByName, scans))
-        values = [name for name in rows.columns if name not in (*self.keys, "version")]
-        return rows.groupBy(*self.keys).agg(*[F.max_by(name, "version").alias(name) for name in values])
+        rows = reduce(DataFrame.unionByName, scans or [self._scan([])])
+        if wanted is not None:
+            rows = rows.join(wanted, wanted.columns, "left_semi")
+        if len(parts) < 2:
+            return rows.drop("version")
+        values = F.struct(*[name for name in rows.columns if name not in (*self.keys, "version")])
+        winners = rows.groupBy(*self.keys).agg(F.max_by(values, F.struct(*self.precedence, "version")).alias("winner"))
+        return winners.select(*self.keys, "winner.*")

@@ -56,5 +56,5 @@ def stream_upsert_ratings(
     folder = resumable_output(spark, output, "stream_upsert_ratings")
     store = RatingStore(spark, folder)
     store.create(read_table(spark, source, "ratings"))
-    runner.run(stream_table(spark, source, "rating_feed", pace.source_options), folder, store.merge, pace)
+    runner.run(stream_table(spark, source, "rating_feed", pace.source_options), folder, store.upsert, pace)
     return store.read()

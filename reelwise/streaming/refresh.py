@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.randomness import DEFAULT_SEED
 from reelwise.operators import als, matching, online_als
-from reelwise.operators.als import STANDARD_SETTINGS, AlsSettings
+from reelwise.operators.als import STANDARD_SETTINGS, AlsModel, AlsSettings
 from reelwise.operators.hashing import BUCKET_LENGTH, HASHER_SCHEMA, N_HASH_TABLES, MovieHasher
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.plans import inputs
@@ -89,8 +89,11 @@ class _LiveModel:
             self._refit(histories, version)
         self.lists.commit(version, lambda: self._recommend(histories, version, n))
 
+    def _model_for(self, histories: DataFrame, version: int) -> AlsModel:
+        return self.models.load(version, only_users=histories.select("user_id").distinct())
+
     def _refit(self, histories: DataFrame, version: int) -> None:
-        old = self.models.load(version - 1)
+        old = self._model_for(histories, version - 1)
         users, rank = als.fold_in(old, RatingMatrix(histories)), old.settings.rank
         before = histories.where(F.col("previous_label").isNotNull()).withColumn("label", F.col("previous_label"))
         outgoing, incoming = online_als.equations(before, old.users, rank), online_als.equations(histories, users, rank)
@@ -98,9 +101,8 @@ class _LiveModel:
         self.models.update(users, online_als.solve(self.equations.changes(version), old.settings))
 
     def _recommend(self, histories: DataFrame, version: int, n: int) -> DataFrame:
-        model = self.models.load(version)
-        users = materialize(model.users.join(histories.select("user_id").distinct(), "user_id", "left_semi"))
-        best = matching.recommend_movies(users, materialize(model.movies), histories, n)
+        model = self._model_for(histories, version)
+        best = matching.recommend_movies(materialize(model.users), materialize(model.movies), histories, n)
         movies = F.sort_array(F.collect_list(F.struct("place", "movie_id", "score")))
         return best.groupBy("user_id").agg(movies.alias("movies")).withColumn("model_version", F.lit(version))
 

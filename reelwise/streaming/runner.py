@@ -78,14 +78,18 @@ def run(
     After a failure the last batch comes again with the same rows and version, so ``apply`` must
     commit under that version. Progress and state are kept in ``<folder>/checkpoint``.
     """
+    spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with folders.scratch_scope(batch.sparkSession):
-            apply(folders.materialize(batch), batch_id + 1)
+        # Storing the batch advances the stream's state exactly once. It is read back in the caller's
+        # session, because the stream's own may have adaptive execution turned off.
+        with folders.scratch_scope(spark) as scratch:
+            batch.write.parquet(f"{scratch}/batch")
+            apply(spark.read.schema(batch.schema).parquet(f"{scratch}/batch"), batch_id + 1)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _state_on_disk(spark):
         query = writer.foreachBatch(handle).start()
     try:
         query.awaitTermination()

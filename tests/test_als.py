@@ -33,7 +33,11 @@ def dense_fit(spark, matrix: Dense, settings: AlsSettings) -> Factors:
     return matrix.als(settings.regularization, settings.rank, settings.num_iterations, start)
 
 
-@pytest.mark.parametrize("limits", [None, {"broadcast_bytes": 40_000}, {}], ids=["small", "tree-summed", "joined"])
+@pytest.mark.parametrize(
+    "limits",
+    [None, *[{"broadcast_bytes": size, "ratings_per_shard": 40, "fan_in": 8} for size in (100_000, 25_000)], {}],
+    ids=["small", "combined", "partly-combined", "joined"],
+)
 def test_iterations_equal_the_dense_solver_however_they_are_cut(spark, odd, tighten, limits):
     if limits is not None:
         tighten(tile_cells=2000, **limits)

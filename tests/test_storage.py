@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -61,13 +62,23 @@ class TestVersionedTable:
         table.write(1, rows({2: 20}))
         assert dict(table.read().collect()) == {1: 10, 2: 20}
 
-    def test_snapshots_keep_reads_short(self, table, rows, monkeypatch):
-        monkeypatch.setattr(versioned, "CHANGE_SETS_PER_SNAPSHOT", 2)
-        table.commit(1, lambda: rows({1: 10, 2: 20}))
-        table.commit(2, lambda: rows({2: 21}))
-        assert all(SNAPSHOT in path for path in table.read().inputFiles())
-        assert dict(table.read().collect()) == {1: 10, 2: 21}
-        assert table.changes(2).collect() == [(2, 21)]
+    def test_digests_keep_reads_short_without_rewriting_the_snapshot(self, table, rows, monkeypatch):
+        monkeypatch.setattr(versioned, "DIGEST_EVERY", 2)
+        table.create(lambda: rows({0: 0, 9: 0}))
+        for version in range(1, 8):
+            table.write(version, rows({0: version, version: version}))
+        read = {Path(path).parent.name[9:] for path in table.read().inputFiles()}
+        assert read == {"0-0000-snapshot", "4-0001-digest", "6-0001-digest", "7-0000-changes"}
+        for version in (3, 7):
+            assert dict(table.read(version).collect()) == {n: n for n in range(1, version + 1)} | {0: version, 9: 0}
+        assert dict(table.changes(4).collect()) == {0: 4, 4: 4}
+
+    def test_precedence_lets_an_older_row_win(self, table, rows):
+        table = replace(table, precedence=("total",))
+        table.create(lambda: rows({1: 10, 2: 20, 3: 30}))
+        table.write(1, rows({1: 5, 2: 25, 4: 40}))
+        table.write(2, rows({2: 21, 4: 41}))
+        assert dict(table.read().collect()) == {1: 10, 2: 25, 3: 30, 4: 41}
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
