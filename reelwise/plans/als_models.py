@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import astuple, replace
 from itertools import groupby, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions import metrics

@@ -36,17 +36,18 @@ SELECT user_id, movie_id, label,
     (SELECT avg(label) FROM train) + coalesce(u.shift, 0) + coalesce(m.shift, 0) AS prediction
 FROM test LEFT JOIN users_10 u USING (user_id) LEFT JOIN movies_10 m USING (movie_id)"""
 
-_PAST = "ORDER BY period RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 ROLLING_BACKTEST = f"""WITH {LATEST},
 dated AS (SELECT *, rated_at // 7776000 AS period FROM latest),
+past AS (
+    SELECT p.period, user_id, movie_id, label
+    FROM (SELECT DISTINCT period FROM dated) p JOIN dated ON dated.period < p.period),
 known AS (
-    SELECT period, label, avg(label) OVER ({_PAST}) AS overall,
-        avg(label) OVER (PARTITION BY user_id {_PAST}) AS user_mean,
-        avg(label) OVER (PARTITION BY movie_id {_PAST}) AS movie_mean
-    FROM dated)
+    SELECT period, label, overall, user_mean, movie_mean FROM dated
+    JOIN (SELECT period, avg(label) AS overall FROM past GROUP BY ALL) USING (period)
+    LEFT JOIN (SELECT period, user_id, avg(label) AS user_mean FROM past GROUP BY ALL) USING (period, user_id)
+    LEFT JOIN (SELECT period, movie_id, avg(label) AS movie_mean FROM past GROUP BY ALL) USING (period, movie_id))
 SELECT period, count(*) AS n_scored, count(*) - count(user_mean) AS n_cold_user,
     count(*) - count(movie_mean) AS n_cold_movie,
     sqrt(avg(pow(label - coalesce(user_mean, overall), 2))) AS user_rmse,
     sqrt(avg(pow(label - coalesce(movie_mean, overall), 2))) AS movie_rmse
-FROM known WHERE overall IS NOT NULL GROUP BY period"""
+FROM known GROUP BY period"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.limits import cores
 from reelwise.sources import folders
 
 MICROS_PER_SECOND = 1_000_000
@@ -16,6 +18,8 @@ MICROS_PER_SECOND = 1_000_000
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -58,16 +62,21 @@ def once(stream: DataFrame, kind: str, timestamp: str, max_delay: str | None) ->
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in this block keep their state in RocksDB, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Have streams started in this block keep state in RocksDB, in one partition per core.
+
+    Whatever the session has set for either stays as it is.
+    """
+    defaults = {_STATE_STORE: _ROCKSDB, "spark.sql.shuffle.partitions": str(cores(spark))}
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def run(
@@ -89,7 +98,7 @@ def run(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         query = writer.foreachBatch(handle).start()
     try:
         query.awaitTermination()
