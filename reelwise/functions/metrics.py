@@ -43,7 +43,7 @@ def size_class(count: str) -> Column:
 
 def dot(left: str, right: str, length: int) -> Column:
     """The dot product of two array columns, unrolled so that it stays in generated code."""
-    return sum((F.col(left)[i] * F.col(right)[i] for i in range(length)), F.lit(0.0))
+    return F.expr(" + ".join(["0D", *[f"{left}[{i}] * {right}[{i}]" for i in range(length)]]))
 
 
 def comparable(score: Column) -> Column:

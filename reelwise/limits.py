@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,7 @@ class Limits:
 
     Attributes:
         ratings_per_shard: Ratings of the users that one task handles at a time.
+        ratings_per_user: Ratings beyond which a user is split over many tasks.
         panel_movies: Columns in one tile of the movie-by-movie matrix.
         tile_cells: Cells in one tile of that matrix, or in one block of per-movie sums.
         vectors_per_block: Factor vectors per side in one task of a best-match search.
@@ -26,6 +27,7 @@ class Limits:
     """
 
     ratings_per_shard: int = 4_000_000
+    ratings_per_user: int = 100_000
     panel_movies: int = 8192
     tile_cells: int = 2_000_000
     vectors_per_block: int = 131_072
@@ -33,10 +35,9 @@ class Limits:
     fan_in: int = 16
 
     def __post_init__(self) -> None:
-        if min(self.ratings_per_shard, self.panel_movies, self.tile_cells, self.vectors_per_block) < 1:
-            raise ValueError(f"sizes must be positive: {self}")
-        if self.fan_in < 2:
-            raise ValueError(f"fan_in must be at least 2, not {self.fan_in}")
+        for name, value in asdict(self).items():
+            if value < (least := {"broadcast_bytes": 0, "fan_in": 2}.get(name, 1)):
+                raise ValueError(f"{SETTING_PREFIX}{name} must be at least {least}, not {value}")
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from itertools import accumulate, product
+from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from reelwise.functions import arrays, metrics
 from reelwise.functions.randomness import DEFAULT_SEED, gaussian_vector
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.movie_vectors import MovieVectors, movie_vectors
-from reelwise.operators.user_shards import Runs, Shard, UserShards
+from reelwise.operators.shard import Rule, Runs, Visit
+from reelwise.operators.user_shards import UserShards, columns_of
 from reelwise.sources.folders import materialize
 from reelwise.sources.reports import small_table
 
@@ -89,116 +90,57 @@ class AlsModel:
 
 
 @dataclass(frozen=True)
-class Trial:
-    """A model to be judged: its settings, and the parts of the ratings that it must not see."""
-
-    settings: AlsSettings
-    held_out: tuple[int, ...] = ()
-
+class Ridge(Rule):
+    """Regularized least squares of an owner's labels on the other side's factors.
 
-@dataclass(frozen=True)
-class Score:
-    """How a model does on the ``count`` ratings of a part whose user and movie it has seen."""
-
-    count: int = 0
-    rmse: float | None = None
-    objective: float | None = None
+    A vector holds the factors, then the number of ratings. The sums are the normal equations: the
+    upper triangle of their matrix row by row, their right-hand side, then the number of ratings.
+    """
 
+    rank: int
+    regularization: float
+    held_out: tuple[int, ...] = ()
 
-def equation_width(rank: int) -> int:
-    """Numbers in a movie's normal equations: an upper triangle, a right-hand side and a count."""
-    return rank * (rank + 1) // 2 + rank + 1
-
-
-def solve_movies(equations: np.ndarray, settings: AlsSettings) -> np.ndarray:
-    """From each movie's summed equations, its factors followed by its number of ratings."""
-    rank, counts = settings.rank, equations[:, -1:]
-    position = np.zeros((rank, rank), int)
-    position[np.triu_indices(rank)] = np.arange(rank * (rank + 1) // 2)
-    systems = equations.take(np.maximum(position, position.T), axis=1)
-    systems[:, np.arange(rank), np.arange(rank)] += settings.regularization * np.maximum(counts, 1)
-    return np.hstack([np.linalg.solve(systems, equations[:, -1 - rank : -1, None])[..., 0], counts])
-
-
-def _solve_users(by_user: Runs, movie_factors: np.ndarray, regularization: float) -> np.ndarray:
-    rank = movie_factors.shape[1]
-    factors = np.zeros((len(by_user.sizes), rank))
-    for users, rated, labels in by_user.gather(movie_factors):
-        transposed, labels, size = rated.swapaxes(1, 2), labels[..., None], min(rank, rated.shape[1])
-        ridge = regularization * by_user.sizes[users, None, None] * np.eye(size)
-        if rated.shape[1] == 1:
-            factors[users] = (rated * labels / (np.sum(rated**2, axis=2, keepdims=True) + ridge))[:, 0]
-        elif size < rank:
-            # Most users have fewer ratings than factors; the dual system is then the smaller one.
-            factors[users] = (transposed @ np.linalg.solve(rated @ transposed + ridge, labels))[..., 0]
-        else:
-            factors[users] = np.linalg.solve(transposed @ rated + ridge, transposed @ labels)[..., 0]
-    return factors
-
-
-def _movie_equations(by_movie: Runs, user_factors: np.ndarray) -> np.ndarray:
-    rank = user_factors.shape[1]
-    rows, columns = np.triu_indices(rank)
-    equations = np.zeros((len(by_movie.sizes), equation_width(rank)))
-    for movies, raters, labels in by_movie.gather(user_factors):
-        equations[movies, : len(rows)] = (raters.swapaxes(1, 2) @ raters)[:, rows, columns]
-        equations[movies, len(rows) : -1] = (labels[:, None, :] @ raters)[:, 0]
-    equations[:, -1] = by_movie.sizes
-    return equations
-
-
-class _Models:
-    """Several models whose movie factors, each followed by a rating count, lie side by side."""
-
-    def __init__(self, trials: Sequence[Trial]):
-        self.trials = list(trials)
-        *self._starts, self.width = accumulate((trial.settings.rank + 1 for trial in trials), initial=0)
-
-    def columns(self, job: int) -> slice:
-        return slice(self._starts[job], self._starts[job] + self.trials[job].settings.rank + 1)
-
-    def _user_factors(self, shard: Shard, vectors: np.ndarray, job: int) -> np.ndarray:
-        trial = self.trials[job]
-        by_user, _ = shard.runs(trial.held_out)
-        return _solve_users(by_user, vectors[:, self.columns(job)][:, :-1], trial.settings.regularization)
-
-    def _equations(self, shard: Shard, vectors: np.ndarray, job: int) -> np.ndarray:
-        _, by_movie = shard.runs(self.trials[job].held_out)
-        return _movie_equations(by_movie, self._user_factors(shard, vectors, job))
-
-    def _movie_vectors(self, equations: np.ndarray, job: int) -> np.ndarray:
-        return solve_movies(equations, self.trials[job].settings)
-
-    def _error_sums(self, shard: Shard, vectors: np.ndarray, job: int) -> Iterator[pa.RecordBatch]:
-        users, movies = self._user_factors(shard, vectors, job), vectors[:, self.columns(job)]
-        by_user, _ = shard.runs(self.trials[job].held_out)
-        seen = (by_user.sizes[shard.users] > 0) & (movies[shard.movies, -1] > 0)
-        user, movie, part, movies = shard.users[seen], shard.movies[seen], shard.parts[seen], movies[:, :-1]
-        predictions = sum(x[user] * y[movie] for x, y in zip(users.T.copy(), movies.T.copy(), strict=True))
-        lengths = (users**2).sum(axis=1)[user] + (movies**2).sum(axis=1)[movie]
-        if seen.any():
-            counts = np.bincount(part)
-            yield arrays.record_batch(
-                job=np.full(len(counts), job),
-                part=np.arange(len(counts)),
-                n=counts,
-                squared_errors=np.bincount(part, (shard.labels[seen] - predictions) ** 2),
-                lengths=np.bincount(part, lengths),
-            )
-
-    def iterate(self, shards: UserShards, vectors: MovieVectors) -> MovieVectors:
-        """One iteration of every model."""
-        widths = [equation_width(trial.settings.rank) for trial in self.trials]
-        return shards.sum_by_movie(vectors, self._equations, widths, self._movie_vectors)
-
-    def score(self, shards: UserShards, vectors: MovieVectors) -> Iterator[tuple[Trial, int, Score]]:
-        """Every model's score on every part in which it can score something."""
-        schema = "job bigint, part bigint, n bigint, squared_errors double, lengths double"
-        with shards.visit(vectors, self._error_sums, schema, len(self.trials)) as sums:
-            totals = sums.where(F.col("n") > 0).groupBy("job", "part").sum("n", "squared_errors", "lengths").collect()
-        for job, part, count, squared_errors, lengths in totals:
-            objective = (squared_errors + self.trials[job].settings.regularization * lengths) / count
-            yield self.trials[job], part, Score(count, metrics.root_mean(squared_errors, count), objective)
+    @property
+    def width(self) -> int:
+        return self.rank + 1
+
+    @property
+    def sum_width(self) -> int:
+        return self.rank * (self.rank + 1) // 2 + self.width
+
+    def sums(self, runs: Runs, others: np.ndarray) -> np.ndarray:
+        rows, columns = np.triu_indices(self.rank)
+        equations = np.zeros((len(runs.sizes), self.sum_width))
+        for owners, factors, labels in runs.gather(others[:, :-1]):
+            equations[owners, : len(rows)] = (factors.swapaxes(1, 2) @ factors)[:, rows, columns]
+            equations[owners, len(rows) : -1] = (labels[:, None, :] @ factors)[:, 0]
+        equations[:, -1] = runs.sizes
+        return equations
+
+    def solve(self, sums: np.ndarray) -> np.ndarray:
+        counts, diagonal = sums[:, -1:], np.arange(self.rank)
+        position = np.zeros((self.rank, self.rank), int)
+        position[np.triu_indices(self.rank)] = np.arange(self.sum_width - self.width)
+        systems = sums.take(np.maximum(position, position.T), axis=1)
+        systems[:, diagonal, diagonal] += self.regularization * np.maximum(counts, 1)
+        return np.hstack([np.linalg.solve(systems, sums[:, -self.width : -1, None])[..., 0], counts])
+
+    def apply(self, runs: Runs, others: np.ndarray) -> np.ndarray:
+        """Most users have fewer ratings than there are factors, and are solved in the smaller dual form."""
+        vectors = np.zeros((len(runs.sizes), self.width))
+        for owners, factors, labels in runs.gather(others[:, :-1]):
+            transposed, labels, n_rated = factors.swapaxes(1, 2), labels[..., None], factors.shape[1]
+            ridge = self.regularization * runs.sizes[owners, None, None] * np.eye(min(self.rank, n_rated))
+            if n_rated == 1:
+                solved = transposed * labels / (np.sum(factors**2, axis=2, keepdims=True) + ridge)
+            elif n_rated < self.rank:
+                solved = transposed @ np.linalg.solve(factors @ transposed + ridge, labels)
+            else:
+                solved = np.linalg.solve(transposed @ factors + ridge, transposed @ labels)
+            vectors[owners, :-1] = solved[..., 0]
+        vectors[:, -1] = runs.sizes
+        return vectors
 
 
 def starting_factors(rank: int, seed: int = DEFAULT_SEED) -> Column:
@@ -208,27 +150,22 @@ def starting_factors(rank: int, seed: int = DEFAULT_SEED) -> Column:
 
 
 def _start(
-    matrix: RatingMatrix, models: _Models, seed: int, max_width: int, known: DataFrame | None = None
+    matrix: RatingMatrix, rules: Sequence[Ridge], seed: int, max_width: int, known: DataFrame | None = None
 ) -> MovieVectors:
-    """Starting vectors for all models, taken from ``known`` movie factors where there are any."""
-    rank = max(trial.settings.rank for trial in models.trials)
+    """Starting vectors for all rules, taken from ``known`` movie factors where there are any."""
+    rank = max(rule.rank for rule in rules)
     movies, factors = matrix.movies, starting_factors(rank, seed)
     if known is not None:
         movies = movies.join(known.select("movie_id", "factors"), "movie_id", "left")
         factors = F.coalesce("factors", factors)
-    rows = movies.select("movie_id", F.array_append(factors, F.col("n_ratings").cast("double")).alias("vector"))
-    columns = [column for trial in models.trials for column in (*range(trial.settings.rank), rank)]
+    rows = movies.select("movie_id", F.array_append(factors, F.col("n_ratings").cast("double")))
+    columns = [column for rule in rules for column in (*range(rule.rank), rank)]
     return movie_vectors(rows, matrix.n_movies, rank + 1, max_width).map(lambda start: start[:, columns])
 
 
-def _user_table(shards: UserShards, vectors: MovieVectors, settings: AlsSettings) -> DataFrame:
-    def factors(shard: Shard, movies: np.ndarray, _: int) -> Iterator[pa.RecordBatch]:
-        by_user, _ = shard.runs()
-        solved = _solve_users(by_user, movies[:, :-1], settings.regularization)
-        yield arrays.record_batch(user_id=shard.user_ids, n_ratings=by_user.sizes, factors=solved)
-
-    with shards.visit(vectors, factors, USER_FACTOR_SCHEMA) as users:
-        return materialize(users)
+def _factor_table(vectors: DataFrame, key: str, rank: int) -> DataFrame:
+    n_ratings, factors = F.element_at("vector", -1).cast("bigint"), F.slice("vector", 1, rank)
+    return vectors.toDF(key, "vector").select(key, n_ratings.alias("n_ratings"), factors.alias("factors"))
 
 
 def fit(
@@ -237,21 +174,15 @@ def fit(
     """Factorise a matrix, continuing from the movie factors of ``start`` if that is given."""
     if start and start.settings.rank != settings.rank:
         raise ValueError(f"cannot continue a model of rank {start.settings.rank} with rank {settings.rank}")
-    spark = matrix.spark
+    spark, rule = matrix.spark, Ridge(settings.rank, settings.regularization)
     if not matrix.n_ratings:
         return AlsModel(settings, *[small_table(spark, [], side) for side in (USER_FACTOR_SCHEMA, MOVIE_FACTOR_SCHEMA)])
-    models = _Models([Trial(settings)])
-    vectors = _start(matrix, models, seed, models.width, start.movies if start else None)
+    vectors = _start(matrix, [rule], seed, rule.width, start.movies if start else None)
     with UserShards(matrix) as shards:
         for _ in range(settings.num_iterations):
-            vectors = models.iterate(shards, vectors)
-        users = _user_table(shards, vectors, settings)
-    movies = vectors.table(spark).select(
-        "movie_id",
-        F.element_at("vector", -1).cast("bigint").alias("n_ratings"),
-        F.slice("vector", 1, settings.rank).alias("factors"),
-    )
-    return AlsModel(settings, users, materialize(movies))
+            vectors = shards.step(vectors, [rule])
+        users, movies = shards.user_vectors(vectors, rule), materialize(vectors.table(spark))
+    return AlsModel(settings, _factor_table(users, "user_id", rule.rank), _factor_table(movies, "movie_id", rule.rank))
 
 
 def fold_in(model: AlsModel, matrix: RatingMatrix) -> DataFrame:
@@ -261,9 +192,61 @@ def fold_in(model: AlsModel, matrix: RatingMatrix) -> DataFrame:
     """
     if not matrix.n_ratings:
         return small_table(matrix.spark, [], USER_FACTOR_SCHEMA)
-    models = _Models([Trial(model.settings)])
+    rule = Ridge(model.settings.rank, model.settings.regularization)
+    movies = _start(matrix, [rule], DEFAULT_SEED, rule.width, model.movies)
     with UserShards(matrix) as shards:
-        return _user_table(shards, _start(matrix, models, DEFAULT_SEED, models.width, model.movies), model.settings)
+        return _factor_table(shards.user_vectors(movies, rule), "user_id", rule.rank)
+
+
+@dataclass(frozen=True)
+class Trial:
+    """A model to be scored: its settings, and the parts of the ratings that it must not see."""
+
+    settings: AlsSettings
+    held_out: tuple[int, ...] = ()
+
+    @property
+    def rule(self) -> Ridge:
+        """The same for trials that differ in their iterations only, which are stages of one fit."""
+        return Ridge(self.settings.rank, self.settings.regularization, self.held_out)
+
+
+@dataclass(frozen=True)
+class Score:
+    """How a model does on the ``count`` ratings of a part whose user and movie it has seen."""
+
+    count: int = 0
+    rmse: float | None = None
+    objective: float | None = None
+
+
+def _error_sums(visit: Visit) -> Iterator[pa.RecordBatch]:
+    """Per part of a shard, the ratings that a model can score, their squared errors and their penalty."""
+    shard, users, movies = visit.shard, visit.user_vectors(), visit.movie_vectors
+    seen = (users[shard.users, -1] > 0) & (movies[shard.movies, -1] > 0)
+    if not seen.any():
+        return
+    user, movie, part = shard.users[seen], shard.movies[seen], shard.parts[seen]
+    user_factors, movie_factors = users[:, :-1].T.copy(), movies[:, :-1].T.copy()
+    predictions = sum(x[user] * y[movie] for x, y in zip(user_factors, movie_factors, strict=True))
+    lengths = (user_factors**2).sum(axis=0)[user] + (movie_factors**2).sum(axis=0)[movie]
+    counts = np.bincount(part)
+    yield arrays.record_batch(
+        trial=np.full(len(counts), visit.index),
+        part=np.arange(len(counts)),
+        n=counts,
+        squared_errors=np.bincount(part, (shard.labels[seen] - predictions) ** 2),
+        penalty=visit.rule.regularization * np.bincount(part, lengths),
+    )
+
+
+def _score(shards: UserShards, vectors: MovieVectors, trials: list[Trial]) -> Iterator[tuple[Trial, int, Score]]:
+    """Every trial's score on every part in which it can score something."""
+    schema = "trial bigint, part bigint, n bigint, squared_errors double, penalty double"
+    sums = shards.measure(vectors, [trial.rule for trial in trials], _error_sums, schema)
+    totals = sums.where(F.col("n") > 0).groupBy("trial", "part").sum("n", "squared_errors", "penalty")
+    for index, part, n, squared_errors, penalty in totals.collect():
+        yield trials[index], part, Score(n, metrics.root_mean(squared_errors, n), (squared_errors + penalty) / n)
 
 
 def evaluate(
@@ -271,31 +254,32 @@ def evaluate(
 ) -> dict[Trial, dict[int, Score]]:
     """Fit all trials in the same passes, and score each on every part of the ratings.
 
-    ``part`` numbers the parts from 0. Trials that differ in their iterations only are stages of one
-    fit, so the passes are as many as the most iterations, however large the grid.
+    ``part`` numbers the parts from 0. The passes are as many as the most iterations that a trial
+    asks for, however large the grid.
     """
     scores: dict[Trial, dict[int, Score]] = {trial: defaultdict(Score) for trial in trials}
     if not trials or not matrix.n_ratings:
         return scores
+    # Rules that hold out the same parts lie together, so that a task prepares those ratings once.
+    trials = sorted(scores, key=lambda trial: trial.held_out)
+    rules = list(dict.fromkeys(trial.rule for trial in trials))
+    columns = dict(zip(rules, columns_of(rules), strict=True))
+    max_width = min(sum(trial.rule.width for trial in trials), sum(rule.width for rule in rules) + _SCORING_WIDTH)
+    vectors = _start(matrix, rules, seed, max_width)
     longest = max(trial.settings.num_iterations for trial in trials)
-    full_fit = {trial: replace(trial, settings=replace(trial.settings, num_iterations=longest)) for trial in trials}
-    models = _Models(sorted(dict.fromkeys(full_fit.values()), key=lambda trial: trial.held_out))
-    job_of = {trial: models.trials.index(full_fit[trial]) for trial in scores}
-    vectors = _start(matrix, models, seed, min(_Models(trials).width, models.width + _SCORING_WIDTH))
-
-    with UserShards(matrix, part, len(models.trials)) as shards:
-        waiting: list[Trial] = []
-        snapshots = None
+
+    with UserShards(matrix, part, len(rules)) as shards:
+        waiting, snapshots = [], None
         for iteration in range(1, longest + 1):
-            vectors = models.iterate(shards, vectors)
-            due = sorted((trial for trial in scores if trial.settings.num_iterations == iteration), key=job_of.get)
+            vectors = shards.step(vectors, rules)
+            due = [trial for trial in trials if trial.settings.num_iterations == iteration]
             if not due:
                 continue
-            columns = np.r_[tuple(models.columns(job_of[trial]) for trial in due)]
-            snapshot = vectors.map(lambda rows, columns=columns: rows[:, columns])
+            chosen = np.r_[tuple(columns[trial.rule] for trial in due)]
+            snapshot = vectors.map(lambda rows, chosen=chosen: rows[:, chosen])
             waiting, snapshots = waiting + due, snapshots.beside(snapshot) if waiting else snapshot
             if iteration == longest or snapshots.width >= _SCORING_WIDTH:
-                for trial, number, score in _Models(waiting).score(shards, snapshots):
+                for trial, number, score in _score(shards, snapshots, waiting):
                     scores[trial][number] = score
                 waiting = []
     return scores

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions import arrays
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.movie_vectors import movie_vectors
 from reelwise.operators.partitioning import attach
-from reelwise.operators.user_shards import Shard, UserShards
+from reelwise.operators.shard import Rule, Runs
+from reelwise.operators.user_shards import UserShards
 from reelwise.sources.folders import materialize
 
 MEAN_PREDICTORS = ("global_mean", "movie_mean", "user_mean", "user_mean_floor")
@@ -43,6 +42,25 @@ def mean_predictions(train: RatingMatrix, test: DataFrame) -> DataFrame:
     return joined.where(overall.isNotNull()).select(*test.columns, F.inline(F.array(*predictions)))
 
 
+@dataclass(frozen=True)
+class _DampedMean(Rule):
+    """An offset: what the mean and the other side's offsets leave unexplained, shrunk towards 0."""
+
+    mean: float
+    damping: float
+    width = 1
+    sum_width = 2
+
+    def sums(self, runs: Runs, others: np.ndarray) -> np.ndarray:
+        unexplained = -self.mean * runs.sizes
+        for owners, offsets, labels in runs.gather(others):
+            unexplained[owners] += (labels - offsets[..., 0]).sum(axis=1)
+        return np.column_stack([unexplained, runs.sizes])
+
+    def solve(self, sums: np.ndarray) -> np.ndarray:
+        return sums[:, :1] / (sums[:, 1:] + self.damping)
+
+
 def offset_predictions(train: RatingMatrix, test: DataFrame, sweeps: int, damping: float) -> DataFrame:
     """Add a ``prediction`` made of the train mean, a movie offset and a user offset.
 
@@ -55,29 +73,16 @@ def offset_predictions(train: RatingMatrix, test: DataFrame, sweeps: int, dampin
     if mean is None:
         return test.withColumn("prediction", F.lit(None).cast("double"))
 
-    def user_offsets(shard: Shard, movie_offsets: np.ndarray) -> np.ndarray:
-        unexplained = shard.labels - mean - movie_offsets[shard.movies, 0]
-        return np.bincount(shard.users, unexplained) / (np.bincount(shard.users) + damping)
-
-    def movie_sums(shard: Shard, movie_offsets: np.ndarray, _: int) -> np.ndarray:
-        unexplained = shard.labels - mean - user_offsets(shard, movie_offsets)[shard.users]
-        return np.column_stack([np.bincount(shard.movies, unexplained), np.bincount(shard.movies)])
-
-    def damped_means(sums_and_counts: np.ndarray, _: int) -> np.ndarray:
-        return sums_and_counts[:, :1] / (sums_and_counts[:, 1:] + damping)
-
-    def user_rows(shard: Shard, movie_offsets: np.ndarray, _: int) -> Iterator[pa.RecordBatch]:
-        yield arrays.record_batch(user_id=shard.user_ids, user_offset=user_offsets(shard, movie_offsets))
-
     # User offsets start at 0, so the first movie offsets follow from the movies' own sums.
     first = (F.col("label_sum") - mean * F.col("n_ratings")) / (F.col("n_ratings") + damping)
-    offsets = movie_vectors(train.movies.select("movie_id", F.array(first).alias("vector")), train.n_movies, 1, 1)
+    offsets = movie_vectors(train.movies.select("movie_id", F.array(first)), train.n_movies, width=1, max_width=1)
+    rule = _DampedMean(mean, damping)
     with UserShards(train) as shards:
         for _ in range(sweeps - 1):
-            offsets = shards.sum_by_movie(offsets, movie_sums, [2], damped_means)
-        with shards.visit(offsets, user_rows, "user_id bigint, user_offset double") as users:
-            joined = attach(test, users, "user_id", "left")
-    movies = offsets.table(train.spark).select("movie_id", F.col("vector")[0].alias("movie_offset"))
+            offsets = shards.step(offsets, [rule])
+        users = shards.user_vectors(offsets, rule).select("user_id", F.col("vector")[0].alias("user_offset"))
+    movies = offsets.table(train.spark).select(F.col("id").alias("movie_id"), F.col("vector")[0].alias("movie_offset"))
+    joined = test.join(users, "user_id", "left")
     joined = attach(joined, movies, "movie_id", "left").fillna(0.0, ["user_offset", "movie_offset"])
     return joined.select(*test.columns, (mean + F.col("user_offset") + F.col("movie_offset")).alias("prediction"))
 

@@ -1,4 +1,4 @@
-"""Judging recommenders beyond a single RMSE: its uncertainty, and the quality of ranked lists."""
+"""Assessing recommenders beyond a single RMSE: its uncertainty, and the quality of ranked lists."""
 
 from __future__ import annotations
 

@@ -7,6 +7,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from reelwise.limits import Limits
+from reelwise.sources.folders import materialize
+
 # Users in one block of a movie's vector.
 VECTOR_BLOCK = 65_536
 
@@ -14,8 +17,8 @@ VECTOR_BLOCK = 65_536
 class RatingMatrix:
     """The utility matrix in long form, with its sizes measured on first use.
 
-    ``ratings`` holds at most one row per user and movie. It is scanned several times, so it should
-    be a stored table or a filter of one.
+    ``ratings`` holds at most one row per user and movie, with a whole label from 0 to 5. It is
+    scanned several times, so it should be a stored table or a filter of one.
     """
 
     def __init__(self, ratings: DataFrame):
@@ -46,6 +49,17 @@ class RatingMatrix:
         """Users with a rating."""
         return self.users.count()
 
+    @cached_property
+    def oversized_users(self) -> DataFrame:
+        """``(user_id, n_ratings)`` of the users with too many ratings to be kept together."""
+        limit = Limits.of(self.spark).ratings_per_user
+        return materialize(self.users.where(F.col("n_ratings") > limit).select("user_id", "n_ratings"))
+
+    @cached_property
+    def n_oversized_users(self) -> int:
+        """How many `oversized_users` there are. Nobody has more ratings than there are movies."""
+        return self.oversized_users.count() if self.n_movies > Limits.of(self.spark).ratings_per_user else 0
+
     @property
     def n_movies(self) -> int:
         """Movies with a rating."""

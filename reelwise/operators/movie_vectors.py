@@ -18,7 +18,7 @@ from reelwise.functions import arrays
 from reelwise.limits import Limits
 from reelwise.sources.folders import materialize
 
-VECTOR_SCHEMA = "movie_id bigint, vector array<double>"
+VECTOR_SCHEMA = "id bigint, vector array<double>"
 BYTES_PER_NUMBER = 8
 
 RowFunction = Callable[[np.ndarray], np.ndarray]
@@ -33,19 +33,25 @@ class SmallVectors:
 
     @classmethod
     def from_batch(cls, rows: pa.RecordBatch) -> SmallVectors:
-        """From ``(movie_id, vector)`` rows in any order."""
-        ids = rows["movie_id"].to_numpy()
+        """From ``(id, vector)`` rows in any order."""
+        ids = rows["id"].to_numpy()
         order = np.argsort(ids)
         return cls(ids[order], arrays.stacked(rows["vector"])[order])
 
+    @classmethod
+    def side_by_side(cls, rows: DataFrame) -> SmallVectors:
+        """From ``(rule, id, vector)`` rows, with each id's vectors joined in order of rule."""
+        parts = [cls.from_batch(part) for part in arrays.split_by(arrays.single_batch(rows.toArrow()), "rule")]
+        return cls(parts[0].ids, np.hstack([part.matrix for part in parts]))
+
     @property
     def width(self) -> int:
         """Numbers in each vector."""
         return self.matrix.shape[1]
 
-    def rows_of(self, movie_ids: np.ndarray) -> np.ndarray:
-        """The vectors of some of the movies."""
-        return self.matrix[np.searchsorted(self.ids, movie_ids)]
+    def select(self, ids: np.ndarray, columns: slice) -> np.ndarray:
+        """Some columns of some movies' vectors."""
+        return self.matrix[np.searchsorted(self.ids, ids), columns]
 
     def map(self, function: RowFunction) -> SmallVectors:
         """Transform the vectors by a function of a matrix that treats each row on its own."""
@@ -60,8 +66,8 @@ class SmallVectors:
         return self.matrix.T @ other.matrix
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """The ``(movie_id, vector)`` rows."""
-        rows = arrays.record_batch(movie_id=self.ids, vector=self.matrix)
+        """The ``(id, vector)`` rows."""
+        rows = arrays.record_batch(id=self.ids, vector=self.matrix)
         return spark.createDataFrame(pa.table(rows), VECTOR_SCHEMA)
 
 
@@ -72,12 +78,19 @@ class LargeVectors:
     rows: DataFrame
     width: int
 
+    @classmethod
+    def side_by_side(cls, rows: DataFrame) -> LargeVectors:
+        """From ``(rule, id, vector)`` rows, with each id's vectors joined in order of rule."""
+        in_order = F.sort_array(F.collect_list(F.struct("rule", "vector")))
+        joined = materialize(rows.groupBy("id").agg(F.flatten(in_order["vector"]).alias("vector")))
+        return cls(joined, len(joined.first().vector))
+
     def map(self, function: RowFunction) -> LargeVectors:
         """Transform the vectors by a function of a matrix that treats each row on its own."""
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield arrays.record_batch(movie_id=batch["movie_id"], vector=function(arrays.stacked(batch["vector"])))
+                yield arrays.record_batch(id=batch["id"], vector=function(arrays.stacked(batch["vector"])))
 
         width = function(np.ones((1, self.width))).shape[1]
         return LargeVectors(materialize(self.rows.mapInArrow(apply, VECTOR_SCHEMA)), width)
@@ -85,11 +98,11 @@ class LargeVectors:
     def _joined(self, other: LargeVectors) -> DataFrame:
         if other is self:
             return self.rows.withColumn("other", F.col("vector"))
-        return self.rows.join(other.rows.toDF("movie_id", "other"), "movie_id")
+        return self.rows.join(other.rows.toDF("id", "other"), "id")
 
     def beside(self, other: LargeVectors) -> LargeVectors:
         """Each movie's two vectors joined into one."""
-        rows = self._joined(other).select("movie_id", F.concat("vector", "other").alias("vector"))
+        rows = self._joined(other).select("id", F.concat("vector", "other").alias("vector"))
         return LargeVectors(materialize(rows), self.width + other.width)
 
     def inner(self, other: LargeVectors) -> np.ndarray:
@@ -105,7 +118,7 @@ class LargeVectors:
         return cells.sort_by("cell")["product"].to_numpy().reshape(shape)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """The ``(movie_id, vector)`` rows."""
+        """The ``(id, vector)`` rows."""
         return self.rows
 
 
@@ -113,7 +126,8 @@ MovieVectors = SmallVectors | LargeVectors
 
 
 def movie_vectors(rows: DataFrame, n_movies: int, width: int, max_width: int) -> MovieVectors:
-    """Hold ``(movie_id, vector)`` rows in the form that suits vectors growing up to ``max_width``."""
+    """Hold ``(id, vector)`` rows in the form that suits vectors growing up to ``max_width``."""
+    rows = rows.toDF("id", "vector")
     if n_movies * (max_width + 1) * BYTES_PER_NUMBER <= Limits.of(rows.sparkSession).broadcast_bytes:
         return SmallVectors.from_batch(arrays.single_batch(rows.toArrow()))
     return LargeVectors(materialize(rows), width)

@@ -1,4 +1,4 @@
-"""Neighbourhood methods: judge a movie by what the same user thought of movies close to it."""
+"""Neighbourhood methods: predict a rating from what the same user thought of nearby movies."""
 
 from __future__ import annotations
 
@@ -174,17 +174,20 @@ def recommend(matrix: RatingMatrix, closest: DataFrame, n: int) -> DataFrame:
     """The ``n`` unseen movies that each user's ratings, passed on to ``closest`` movies, favour most.
 
     ``closest`` holds ``(movie_id, neighbour_id, score)``, a few rows per movie. A rating adds label
-    times score to each neighbour of its movie. Ratings are partitioned by user before they are
-    multiplied, so the far larger table of contributions is summed and ranked without a shuffle.
+    times score to each neighbour of its movie. Unless some user is too large for that, ratings are
+    partitioned by user before they are multiplied, so the far larger table of contributions is summed
+    and ranked without a shuffle.
     """
     offer = F.struct(F.col("neighbour_id").alias("movie_id"), F.col("score").alias("weight"))
     offers = materialize(closest.groupBy("movie_id").agg(F.collect_list(offer).alias("offers")))
     # A rating also names its own movie, without a weight, which marks that movie as seen.
     seen = F.array(F.struct("movie_id", F.lit(None).cast("double").alias("weight")))
     weight = F.col("weight")
+    ratings = matrix.ratings
+    if not matrix.n_oversized_users:
+        ratings = ratings.repartition(tasks_for(matrix.spark, matrix.n_ratings * _ROWS_PER_RATING), "user_id")
     scores = (
-        matrix.ratings.repartition(tasks_for(matrix.spark, matrix.n_ratings * _ROWS_PER_RATING), "user_id")
-        .join(offers, "movie_id", "left")
+        ratings.join(offers, "movie_id", "left")
         .select("user_id", "label", F.inline(F.coalesce(F.concat("offers", seen), seen)))
         .groupBy("user_id", "movie_id")
         .agg(F.sum(F.col("label") * weight).alias("score"), F.bool_or(weight.isNull()).alias("seen"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
-from reelwise.operators.als import MOVIE_FACTOR_SCHEMA, AlsSettings, solve_movies
+from reelwise.operators.als import MOVIE_FACTOR_SCHEMA, AlsSettings, Ridge
 
 EQUATION_SCHEMA = "movie_id bigint, term int, total double"
 
@@ -23,15 +23,14 @@ EQUATION_SCHEMA = "movie_id bigint, term int, total double"
 def equations(ratings: DataFrame, users: DataFrame, rank: int) -> DataFrame:
     """The movies' normal equations over some ratings, one row per movie and ``term``.
 
-    Terms are numbered in the order that `als.solve_movies` expects.
+    Terms are numbered in the order that `Ridge` expects.
     """
-    factors = F.col("factors")
     terms = [
-        *[factors[i] * factors[j] for i, j in combinations_with_replacement(range(rank), 2)],
-        *[factors[i] * F.col("label") for i in range(rank)],
-        F.lit(1.0),
+        *[f"sum(factors[{i}] * factors[{j}])" for i, j in combinations_with_replacement(range(rank), 2)],
+        *[f"sum(factors[{i}] * label)" for i in range(rank)],
+        "double(count(*))",
     ]
-    sums = ratings.join(users, "user_id").groupBy("movie_id").agg(F.array(*map(F.sum, terms)).alias("sums"))
+    sums = ratings.join(users, "user_id").groupBy("movie_id").agg(F.expr(f"array({', '.join(terms)}) AS sums"))
     return sums.select("movie_id", F.posexplode("sums").alias("term", "total"))
 
 
@@ -46,7 +45,7 @@ def solve(terms: DataFrame, settings: AlsSettings) -> DataFrame:
 
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            solved = solve_movies(arrays.stacked(batch["sums"]), settings)
+            solved = Ridge(settings.rank, settings.regularization).solve(arrays.stacked(batch["sums"]))
             n_ratings = solved[:, -1].astype(np.int64)
             yield arrays.record_batch(movie_id=batch["movie_id"], n_ratings=n_ratings, factors=solved[:, :-1])
 

@@ -20,7 +20,8 @@ from reelwise.functions.randomness import DEFAULT_SEED, gaussian_vector
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.movie_vectors import MovieVectors, movie_vectors
 from reelwise.operators.partitioning import attach
-from reelwise.operators.user_shards import Shard, UserShards
+from reelwise.operators.shard import Rule, Runs
+from reelwise.operators.user_shards import UserShards
 from reelwise.sources.folders import materialize
 
 DEFAULT_RANK = 10
@@ -31,9 +32,14 @@ GRID_RANKS = (3, 5, 10, 20)
 # Singular values below this share of the largest count as 0.
 RANK_TOLERANCE = 1e-6
 
+# A block holds this many vectors beyond those asked for, which speeds up the last of them. When the
+# search space has grown to so many blocks, its better half is kept.
 _EXTRA_VECTORS = 14
 _BLOCKS_BEFORE_RESTART = 10
 _MAX_PASSES = 500
+
+# A vector is final once its residual is this share of its eigenvalue, or is rounding noise, which is
+# taken as a share of the largest eigenvalue.
 _RESIDUAL_TOLERANCE = 1e-10
 _NOISE = 1e-13
 
@@ -116,12 +122,17 @@ def _orthonormal(vectors: MovieVectors, basis: MovieVectors | None = None) -> Mo
     return vectors
 
 
-def _gram_product(shards: UserShards, vectors: MovieVectors) -> MovieVectors:
-    def multiply(shard: Shard, movies: np.ndarray, _: int) -> np.ndarray:
-        by_user, by_movie = shard.runs()
-        return by_movie.weighted_sums(by_user.weighted_sums(movies))
+class _Product(Rule):
+    """Multiplication by the utility matrix; from movies to users and back it makes ``AᵀA``."""
+
+    def __init__(self, width: int):
+        self.width = self.sum_width = width
 
-    return shards.sum_by_movie(vectors, multiply, [vectors.width])
+    def sums(self, runs: Runs, others: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(runs.sizes), self.width))
+        for owners, vectors, labels in runs.gather(others):
+            sums[owners] = (labels[:, None, :] @ vectors)[:, 0]
+        return sums
 
 
 def _leading_eigenvectors(matrix: RatingMatrix, shards: UserShards, rank: int) -> tuple[np.ndarray, MovieVectors]:
@@ -130,7 +141,7 @@ def _leading_eigenvectors(matrix: RatingMatrix, shards: UserShards, rank: int) -
     full = _BLOCKS_BEFORE_RESTART * block
     start = matrix.movies.select("movie_id", gaussian_vector(DEFAULT_SEED, block, "movie_id").alias("vector"))
     basis = _orthonormal(movie_vectors(start, matrix.n_movies, block, max_width=2 * (full + block)))
-    image = _gram_product(shards, basis)
+    image = shards.step(basis, [_Product(basis.width)])
     for _ in range(_MAX_PASSES):
         projected = basis.inner(image)
         values, rotation = np.linalg.eigh((projected + projected.T) / 2)
@@ -148,7 +159,7 @@ def _leading_eigenvectors(matrix: RatingMatrix, shards: UserShards, rank: int) -
             break
         if basis.width >= full:
             basis, image = _times(basis, rotation[:, : full // 2]), _times(image, rotation[:, : full // 2])
-        basis, image = basis.beside(fresh), image.beside(_gram_product(shards, fresh))
+        basis, image = basis.beside(fresh), image.beside(shards.step(fresh, [_Product(fresh.width)]))
     raise ArithmeticError(f"the leading {rank} singular vectors did not converge")
 
 
@@ -165,7 +176,7 @@ def fit(matrix: RatingMatrix, rank: int = DEFAULT_RANK) -> SvdModel:
         return SvdModel((), materialize(matrix.movies.select("movie_id", no_factors.alias("factors"))))
     with UserShards(matrix) as shards:
         values, vectors = _leading_eigenvectors(matrix, shards, rank)
-    unsigned = vectors.table(matrix.spark)
+    unsigned = vectors.table(matrix.spark).toDF("movie_id", "vector")
     entries = unsigned.select("movie_id", F.posexplode("vector").alias("component", "entry"))
     largest = F.max_by("entry", F.struct(metrics.comparable(F.abs("entry")), -F.col("movie_id")))
     signs = dict(entries.groupBy("component").agg(F.signum(largest)).collect())

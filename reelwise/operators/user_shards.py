@@ -1,17 +1,19 @@
 """Repeated passes over the ratings, for solvers that iterate.
 
-Ratings are shuffled once, into shards of whole users, and cached. A pass sends the movie vectors to
-the shards, where each user is worked out on the spot, and brings back one partial sum per shard and
+Ratings are shuffled once, into shards by user, and cached. A pass sends the movie vectors to the
+shards, where each user is worked out on the spot, and brings back one partial sum per shard and
 movie. Nothing that grows with the number of users moves again, and a movie that everybody rates
-costs no more than any other.
+costs no more than any other. A user with too many ratings for one shard is split over all of them,
+and is summed up like a movie before each pass.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property, partial
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,146 +25,49 @@ from reelwise.functions.randomness import hash_bucket
 from reelwise.limits import Limits, cores, pieces
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.movie_vectors import BYTES_PER_NUMBER, LargeVectors, MovieVectors, SmallVectors
-from reelwise.operators.partitioning import apply_to_groups, merge_shards, replicate
+from reelwise.operators.partitioning import apply_to_groups, replicate
+from reelwise.operators.shard import PACKED_SCHEMA, Rule, Shard, Visit, pack
+from reelwise.operators.vector_sums import PARTIAL_SCHEMA, SOLVED_SCHEMA, VectorSums, add_up
 from reelwise.sources.folders import materialize
 
-_SHARD_SCHEMA = (
-    "group bigint, user_ids array<bigint>, movie_ids array<bigint>, movie_hashes array<bigint>, "
-    "user_sizes array<int>, movies array<int>, labels array<tinyint>, parts array<smallint>"
-)
-_SUMS_SCHEMA = "group bigint, movie_ids array<bigint>, sums binary"
-_RESULT_SCHEMA = "job bigint, movie_id bigint, vector array<double>"
-
-# As shares of the broadcast limit: the most that all partial sums together may take to skip the
-# shuffle, and the most that one task holds back to combine them.
+# Partial sums skip the shuffle if all together take at most this share of the broadcast limit.
 _DIRECT_SUM_SHARE = 0.25
-_COMBINING_SHARE = 3
-
-
-class Runs:
-    """A shard's ratings grouped by owner (user or movie), each pointing to the other side."""
-
-    def __init__(self, owners: np.ndarray, n_owners: int, others: np.ndarray, labels: np.ndarray):
-        self.sizes = np.bincount(owners, minlength=n_owners)
-        order = np.argsort(owners.astype(np.min_scalar_type(n_owners)), kind="stable")
-        others, labels = others[order], labels[order].astype(float)
-        self._rectangles = [
-            (runs, np.where(filled, others[positions], -1), labels[positions] * filled)
-            for runs, positions, filled in arrays.padded_runs(arrays.starts_of(self.sizes), self.sizes)
-        ]
-
-    def gather(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """``(owners, vectors, labels)`` for some owners at a time, padded with zeros to equal length."""
-        padded = np.vstack([vectors, np.zeros(vectors.shape[1])])
-        for owners, others, labels in self._rectangles:
-            yield owners, padded.take(others, axis=0), labels
-
-    def weighted_sums(self, vectors: np.ndarray) -> np.ndarray:
-        """Per owner, the sum of label times the other side's vector."""
-        sums = np.zeros((len(self.sizes), vectors.shape[1]))
-        for owners, gathered, labels in self.gather(vectors):
-            sums[owners] = (labels[:, None, :] @ gathered)[:, 0]
-        return sums
-
-
-class Shard:
-    """One shard inside a task. ``users`` and ``movies`` index ``user_ids`` and ``movie_ids``."""
-
-    def __init__(self, number: int, row: pa.RecordBatch):
-        self.number = number
-        self.user_ids, self.movie_ids = arrays.flat(row["user_ids"]), arrays.flat(row["movie_ids"])
-        self.movie_hashes = arrays.flat(row["movie_hashes"])
-        self.users = np.repeat(np.arange(len(self.user_ids), dtype=np.int32), arrays.flat(row["user_sizes"]))
-        self.movies, self.labels, self.parts = (arrays.flat(row[name]) for name in ("movies", "labels", "parts"))
-        self._last_runs: dict[tuple[int, ...], tuple[Runs, Runs]] = {}
-
-    def runs(self, held_out: tuple[int, ...] = ()) -> tuple[Runs, Runs]:
-        """The ratings outside the ``held_out`` parts, by user and by movie."""
-        if held_out not in self._last_runs:
-            kept = ~np.isin(self.parts, held_out)
-            users, movies, labels = self.users[kept], self.movies[kept], self.labels[kept]
-            by_user = Runs(users, len(self.user_ids), movies, labels)
-            self._last_runs = {held_out: (by_user, Runs(movies, len(self.movie_ids), users, labels))}
-        return self._last_runs[held_out]
-
-
-def _pack(group: int, ratings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    ratings = ratings.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-    user_ids, user_sizes = np.unique(ratings["user_id"].to_numpy(), return_counts=True)
-    movie_ids, first, movies = np.unique(ratings["movie_id"].to_numpy(), return_index=True, return_inverse=True)
-    columns = {
-        "user_ids": user_ids,
-        "movie_ids": movie_ids,
-        "movie_hashes": ratings["movie_hash"].to_numpy()[first],
-        "user_sizes": user_sizes.astype(np.int32),
-        "movies": movies.astype(np.int32),
-        "labels": ratings["label"].to_numpy().astype(np.int8),
-        "parts": ratings["part"].to_numpy().astype(np.int16),
-    }
-    yield arrays.record_batch(group=[group], **{name: values[None, :] for name, values in columns.items()})
-
-
-def _sums_row(group: int, movie_ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    """The sums travel as one block of bytes, which Spark copies without looking inside."""
-    return arrays.record_batch(group=[group], movie_ids=movie_ids[None, :], sums=[sums.tobytes()])
-
-
-def _add_up(partials: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    movie_ids, positions = np.unique(arrays.flat(partials["movie_ids"]), return_inverse=True)
-    sizes = arrays.lengths(partials["movie_ids"])
-    blocks = [np.frombuffer(partials["sums"][i].as_buffer()).reshape(size, -1) for i, size in enumerate(sizes)]
-    total = np.zeros((len(movie_ids), blocks[0].shape[1]))
-    for rows, block in zip(np.split(positions, np.cumsum(sizes)[:-1]), blocks, strict=True):
-        total[rows] += block
-    return movie_ids, total
-
-
-def _combined(partials: Iterator[pa.RecordBatch], n_keys: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Add up the partial sums of the shards that one task handles, as far as memory allows."""
-    held: dict[int, pa.RecordBatch] = {}
-    for row in partials:
-        group = row["group"][0].as_py()
-        if (key := group % n_keys) in held:
-            row = _sums_row(group, *_add_up(arrays.single_batch(pa.Table.from_batches([held[key], row]))))
-        held[key] = row
-        if sum(sums.nbytes for sums in held.values()) > max_bytes:
-            yield from held.values()
-            held.clear()
-    yield from held.values()
+
+Batches = Iterable[pa.RecordBatch]
+
+
+def columns_of(rules: Sequence[Rule]) -> list[slice]:
+    """Where each rule's numbers lie in vectors that hold those of all rules side by side."""
+    return [slice(*ends) for ends in pairwise(accumulate((rule.width for rule in rules), initial=0))]
 
 
 class UserShards:
     """The ratings of a matrix in cached shards; use it in a ``with`` block.
 
-    A pass can do several *jobs*, such as one step of each model in a grid. When there are fewer
-    shards than cores, each shard is copied to several *lanes* that divide the jobs among them.
+    A pass can apply several rules, such as one for each model of a grid. When there are fewer shards
+    than cores, each shard is copied to several *lanes* that divide the rules among them.
 
     Args:
         matrix: The ratings.
-        part: A small number for each rating, such as its fold, by which jobs can hold ratings out.
-        n_jobs: Jobs in a typical pass.
+        part: A small number for each rating, such as its fold, by which rules can hold ratings out.
+        n_rules: Rules in a typical pass.
     """
 
-    def __init__(self, matrix: RatingMatrix, part: Column | None = None, n_jobs: int = 1):
+    def __init__(self, matrix: RatingMatrix, part: Column | None = None, n_rules: int = 1):
         self._matrix, self._limits = matrix, Limits.of(matrix.spark)
-        by_size = pieces(matrix.n_ratings, self._limits.ratings_per_shard)
-        self._n_shards = max(by_size, cores(matrix.spark) // n_jobs)
-        self._n_lanes = min(n_jobs, pieces(cores(matrix.spark), self._n_shards))
-        self._ratings = matrix.ratings.select(
-            hash_bucket(self._n_shards, "user_id").alias("group"),
+        self._n_shards = max(pieces(matrix.n_ratings, self._limits.ratings_per_shard), cores(matrix.spark) // n_rules)
+        self._n_lanes = min(n_rules, pieces(cores(matrix.spark), self._n_shards))
+
+        ratings, is_split = matrix.ratings, F.lit(False)
+        if matrix.n_oversized_users:
+            ratings, is_split = ratings.join(matrix.oversized_users, "user_id", "left"), F.col("n_ratings").isNotNull()
+        self._ratings = ratings.select(
+            hash_bucket(self._n_shards, "user_id", F.when(is_split, F.col("movie_id"))).alias("group"),
             *matrix.ratings.columns,
-            F.xxhash64("movie_id").alias("movie_hash"),
+            is_split.alias("is_split"),
             (F.lit(0) if part is None else part).alias("part"),
         )
-        self._shards = self._in_every_lane(apply_to_groups(_pack, _SHARD_SCHEMA, self._n_shards, ratings=self._ratings))
-
-    def _in_every_lane(self, rows: DataFrame) -> DataFrame:
-        """Copy rows grouped by shard to the groups ``shard * lanes + lane``, one task for each."""
-        if self._n_lanes == 1:
-            return rows
-        group = (F.col("group") * self._n_lanes + F.col("lane")).cast("int")
-        copies = replicate(rows, self._n_lanes, "lane").withColumn("group", group).drop("lane")
-        return copies.repartitionById(self._n_shards * self._n_lanes, "group")
+        self._shards = self._in_every_lane(apply_to_groups(pack, PACKED_SCHEMA, self._n_shards, ratings=self._ratings))
 
     def __enter__(self) -> UserShards:
         # A cached shard that is lost with its executor is packed again from the stored ratings. Spark
@@ -173,112 +78,122 @@ class UserShards:
     def __exit__(self, *_) -> None:
         self._shards.unpersist()
 
+    def step(self, movies: MovieVectors, rules: Sequence[Rule]) -> MovieVectors:
+        """New movie vectors: each rule gives the users' from its columns of ``movies``, and these from those."""
+        return self._solve(movies, self._split_users(movies, rules), rules, Visit.movie_sums, self._matrix.n_movies)
+
+    def user_vectors(self, movies: MovieVectors, rule: Rule) -> DataFrame:
+        """The stored ``(user_id, vector)`` rows that a rule derives from movie vectors."""
+
+        def whole_users(visit: Visit) -> Batches:
+            whole = np.delete(np.arange(len(visit.shard.user_ids)), visit.shard.split_users)
+            yield arrays.record_batch(user_id=visit.shard.user_ids[whole], vector=visit.user_vectors()[whole])
+
+        split_users = self._split_users(movies, [rule])
+        with self._visit(movies, split_users, [rule], whole_users, "user_id bigint, vector array<double>") as users:
+            return materialize(users.union(split_users.table(self._matrix.spark)) if split_users else users)
+
+    def measure(
+        self, movies: MovieVectors, rules: Sequence[Rule], function: Callable[[Visit], Batches], schema: str
+    ) -> DataFrame:
+        """The stored rows that ``function`` yields for every shard and rule."""
+        with self._visit(movies, self._split_users(movies, rules), rules, function, schema) as rows:
+            return materialize(rows)
+
+    def _in_every_lane(self, rows: DataFrame) -> DataFrame:
+        """Copy rows grouped by shard to the groups ``shard * lanes + lane``, one task for each."""
+        if self._n_lanes == 1:
+            return rows
+        group = (F.col("group") * self._n_lanes + F.col("lane")).cast("int")
+        copies = replicate(rows, self._n_lanes, "lane").withColumn("group", group).drop("lane")
+        return copies.repartitionById(self._n_shards * self._n_lanes, "group")
+
     @cached_property
     def _routes(self) -> DataFrame:
-        return materialize(self._in_every_lane(self._ratings.select("group", "movie_id").distinct()))
+        """``(group, is_user, id)`` for every movie and split user whose vector a group needs."""
+        movies = self._ratings.select("group", F.lit(False).alias("is_user"), F.col("movie_id").alias("id"))
+        users = self._ratings.where("is_split").select("group", F.lit(True), "user_id")
+        return materialize(self._in_every_lane(movies.union(users).distinct()))
+
+    def _routed(self, vectors: MovieVectors, of_users: bool) -> DataFrame:
+        routes = self._routes.where(F.col("is_user") == of_users).drop("is_user")
+        return routes.join(vectors.table(self._matrix.spark), "id")
 
     @contextmanager
-    def visit(
+    def _visit(
         self,
-        vectors: MovieVectors,
-        function: Callable[[Shard, np.ndarray, int], Iterable[pa.RecordBatch]],
+        movies: MovieVectors,
+        split_users: MovieVectors | None,
+        rules: Sequence[Rule],
+        function: Callable[[Visit], Batches],
         schema: str,
-        n_jobs: int = 1,
-        combine: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+        combine: Callable[[Batches], Batches] = iter,
     ) -> Iterator[DataFrame]:
-        """The rows that ``function(shard, its movies' vectors, job)`` yields for all shards and jobs.
+        """Bring vectors to the shards, by broadcast or by join, and run ``function`` for each rule.
 
-        They must be consumed inside the ``with`` block, at whose end the vectors are released.
-        Where vectors are broadcast, ``combine`` may shrink all rows of a task before they leave it.
+        The rows must be consumed inside the ``with`` block, at whose end a broadcast is released.
+        With a broadcast, ``combine`` may shrink all rows of a task before they leave it.
         """
-        n_lanes = self._n_lanes
+        n_lanes, columns = self._n_lanes, columns_of(rules)
 
-        def run(group: int, row: pa.RecordBatch, known: SmallVectors) -> Iterator[pa.RecordBatch]:
+        def run(group: int, row: pa.RecordBatch, movies: SmallVectors, users: SmallVectors | None = None) -> Batches:
             shard = Shard(group // n_lanes, row)
-            own_vectors = known.rows_of(shard.movie_ids)
-            for job in np.array_split(np.arange(n_jobs), n_lanes)[group % n_lanes]:
-                yield from function(shard, own_vectors, int(job))
-
-        if isinstance(vectors, LargeVectors):
-            yield apply_to_groups(
-                lambda group, shard, routed: run(group, shard, SmallVectors.from_batch(routed)),
-                schema,
-                self._n_shards * n_lanes,
-                shard=self._shards,
-                routed=self._routes.join(vectors.rows, "movie_id"),
-            )
+            for index in np.array_split(np.arange(len(rules)), n_lanes)[group % n_lanes].tolist():
+                of_users = users.matrix[:, columns[index]] if users else None
+                of_movies = movies.select(shard.movie_ids, columns[index])
+                yield from function(Visit(shard, index, rules[index], of_movies, of_users))
+
+        def run_joined(group: int, shard: pa.RecordBatch, **routed: pa.RecordBatch) -> Batches:
+            return run(group, shard, **{side: SmallVectors.from_batch(rows) for side, rows in routed.items()})
+
+        if isinstance(movies, LargeVectors) or split_users:
+            sides = {"movies": movies, "users": split_users}
+            routed = {side: self._routed(vectors, side == "users") for side, vectors in sides.items() if vectors}
+            yield apply_to_groups(run_joined, schema, self._n_shards * n_lanes, shard=self._shards, **routed)
             return
 
-        shared = self._matrix.spark.sparkContext.broadcast((vectors.ids, vectors.matrix))
+        shared = self._matrix.spark.sparkContext.broadcast((movies.ids, movies.matrix))
 
-        def run_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run_broadcast(batches: Batches) -> Batches:
             for batch in batches:
                 for row, group in enumerate(batch["group"].to_pylist()):
                     yield from run(group, batch.slice(row, 1), SmallVectors(*shared.value))
 
         try:
-            yield self._shards.mapInArrow(lambda batches: combine(run_all(batches)), schema)
+            yield self._shards.mapInArrow(lambda batches: combine(run_broadcast(batches)), schema)
         finally:
             shared.destroy()
 
-    def sum_by_movie(
+    def _split_users(self, movies: MovieVectors, rules: Sequence[Rule]) -> MovieVectors | None:
+        """The vectors of the users who are split over the shards, if there are any."""
+        n_users = self._matrix.n_oversized_users
+        return self._solve(movies, None, rules, Visit.split_user_sums, n_users) if n_users else None
+
+    def _solve(
         self,
-        vectors: MovieVectors,
-        contribute: Callable[[Shard, np.ndarray, int], np.ndarray],
-        widths: list[int],
-        finish: Callable[[np.ndarray, int], np.ndarray] = lambda sums, job: sums,
+        movies: MovieVectors,
+        split_users: MovieVectors | None,
+        rules: Sequence[Rule],
+        sums_of: Callable[[Visit], tuple[np.ndarray, np.ndarray]],
+        n_ids: int,
     ) -> MovieVectors:
-        """One pass that turns movie vectors into new ones.
-
-        For each job, ``contribute(shard, its movies' vectors, job)`` gives ``widths[job]`` numbers
-        per movie of the shard, and ``finish(sums, job)`` turns their sums over all shards into a
-        vector per movie. The result holds the jobs' vectors side by side.
-        """
-        n_jobs, n_movies = len(widths), self._matrix.n_movies
-        n_blocks = pieces(n_movies * max(widths), self._limits.tile_cells)
-        n_keys = n_jobs * n_blocks
-
-        def partial_sums(shard: Shard, own_vectors: np.ndarray, job: int) -> Iterator[pa.RecordBatch]:
-            sums, blocks = contribute(shard, own_vectors, job), shard.movie_hashes % n_blocks
-            for block in np.unique(blocks):
-                group = shard.number * n_keys + job * n_blocks + int(block)
-                yield _sums_row(group, shard.movie_ids[blocks == block], sums[blocks == block])
-
-        def merge(group: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            yield _sums_row(group, *_add_up(partials))
-
-        def result(job: int, movie_ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-            return arrays.record_batch(job=np.full(len(movie_ids), job), movie_id=movie_ids, vector=finish(sums, job))
+        """Add up ``sums_of`` over all shards, and solve them for the vectors of ``n_ids`` ids."""
+        widest = max(rule.sum_width for rule in rules)
+        sums = VectorSums(rules, pieces(n_ids * widest, self._limits.tile_cells), self._limits)
+        small = isinstance(movies, SmallVectors) and n_ids <= self._matrix.n_movies
+        side_by_side = SmallVectors.side_by_side if small else LargeVectors.side_by_side
 
-        def conclude(key: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            yield result(key // n_blocks, *_add_up(partials))
+        def solve_at_once(visit: Visit) -> Batches:
+            yield sums.solved(visit.index, *sums_of(visit))
 
-        def conclude_alone(shard: Shard, own_vectors: np.ndarray, job: int) -> Iterator[pa.RecordBatch]:
-            yield result(job, shard.movie_ids, contribute(shard, own_vectors, job))
+        def partial(visit: Visit) -> Batches:
+            return sums.partial(visit.shard.number, visit.index, *sums_of(visit))
 
-        small = isinstance(vectors, SmallVectors)
-        keep = _collected if small else _stored
         if self._n_shards == 1:
-            with self.visit(vectors, conclude_alone, _RESULT_SCHEMA, n_jobs) as results:
-                return keep(results)
-        partial_bytes = self._n_shards * n_movies * sum(widths) * BYTES_PER_NUMBER
-        combine = partial(_combined, n_keys=n_keys, max_bytes=_COMBINING_SHARE * self._limits.broadcast_bytes)
-        with self.visit(vectors, partial_sums, _SUMS_SCHEMA, n_jobs, combine) as partials:
-            if small and n_keys == 1 and partial_bytes <= _DIRECT_SUM_SHARE * self._limits.broadcast_bytes:
-                return SmallVectors.from_batch(result(0, *_add_up(arrays.single_batch(partials.toArrow()))))
-            merged = merge_shards(partials, merge, _SUMS_SCHEMA, n_keys, self._n_shards, down_to=self._limits.fan_in)
-            by_key = merged.withColumn("group", F.col("group") % n_keys)
-            return keep(apply_to_groups(conclude, _RESULT_SCHEMA, n_keys, partials=by_key))
-
-
-def _collected(results: DataFrame) -> SmallVectors:
-    """The jobs' vectors side by side, for results within the broadcast limit."""
-    jobs = [SmallVectors.from_batch(rows) for rows in arrays.split_by(arrays.single_batch(results.toArrow()), "job")]
-    return SmallVectors(jobs[0].ids, np.hstack([job.matrix for job in jobs]))
-
-
-def _stored(results: DataFrame) -> LargeVectors:
-    """The jobs' vectors side by side, for results of any size."""
-    in_job_order = F.sort_array(F.collect_list(F.struct("job", "vector")))
-    rows = materialize(results.groupBy("movie_id").agg(F.flatten(in_job_order["vector"]).alias("vector")))
-    return LargeVectors(rows, len(rows.first().vector))
+            with self._visit(movies, split_users, rules, solve_at_once, SOLVED_SCHEMA) as solved:
+                return side_by_side(solved)
+        partial_bytes = self._n_shards * n_ids * widest * BYTES_PER_NUMBER
+        with self._visit(movies, split_users, rules, partial, PARTIAL_SCHEMA, sums.combine) as partials:
+            if small and sums.n_keys == 1 and partial_bytes <= _DIRECT_SUM_SHARE * self._limits.broadcast_bytes:
+                return SmallVectors.from_batch(sums.solved(0, *add_up(arrays.single_batch(partials.toArrow()))))
+            return side_by_side(sums.reduce(partials, self._n_shards))

@@ -127,7 +127,7 @@ def blend_recommenders(spark: SparkSession, source: str) -> DataFrame:
 def ranking_quality(
     spark: SparkSession, source: str, *, n: int = 10, liked_from: int = 4, rank: int = svd.DEFAULT_RANK
 ) -> DataFrame:
-    """Judge top-``n`` lists by the test movies that users liked, for latent factors against popularity.
+    """Score top-``n`` lists by the test movies that users liked, for latent factors against popularity.
 
     Users count if they have a train rating and a test rating of at least ``liked_from``.
     """

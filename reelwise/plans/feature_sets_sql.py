@@ -15,14 +15,14 @@ FROM nearest GROUP BY ALL"""
 
 FEATURE_SKIP_REASONS = f"""WITH {LATEST}, {movie_pairs("latest")},
 outcomes AS (SELECT unnest(['too_few_movies', 'undefined_correlation', 'kept']) AS outcome),
-judged AS (
+classified AS (
     SELECT t.user_id, t.movie_id,
         CASE WHEN count(p.b) < 150 THEN 'too_few_movies'
              WHEN count(p.correlation) < 150 THEN 'undefined_correlation' ELSE 'kept' END AS outcome
     FROM latest t JOIN latest h USING (user_id) LEFT JOIN pairs p ON p.a = t.movie_id AND p.b = h.movie_id
     GROUP BY t.user_id, t.movie_id)
 SELECT outcome, count(user_id) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies
-FROM outcomes LEFT JOIN judged USING (outcome) GROUP BY outcome"""
+FROM outcomes LEFT JOIN classified USING (outcome) GROUP BY outcome"""
 
 HOLDOUT_PEARSON_FEATURES = f"""WITH {TRAIN_AND_TEST}, {movie_pairs("train")}, {correlation_features("latest", "train")}
 SELECT user_id, movie_id, CASE WHEN bucket < 8000 THEN 'train' ELSE 'test' END AS split, label, features

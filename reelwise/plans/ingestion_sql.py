@@ -6,13 +6,13 @@ PARSE_RATING_LINES = f"""WITH {PARSED_LINES}
 SELECT line_id, user_id, movie_id, label, rated_at, status FROM parsed"""
 
 LOAD_AND_CHECK_RATINGS = f"""WITH {PARSED_LINES},
-judged AS (SELECT *, status IN ('field_count', 'not_integer') AS malformed FROM parsed),
+classified AS (SELECT *, status IN ('field_count', 'not_integer') AS malformed FROM parsed),
 files AS (
     SELECT file_name, count(*) FILTER (status <> 'blank') AS n_lines, count(*) FILTER (malformed) AS n_malformed,
         count(*) FILTER (NOT malformed AND label NOT BETWEEN 0 AND 5) AS n_bad_label,
         count(*) FILTER (NOT malformed AND rated_at < 0) AS n_bad_time,
         count(*) FILTER (NOT malformed AND (user_id < 1 OR movie_id < 1)) AS n_bad_id
-    FROM judged GROUP BY file_name)
+    FROM classified GROUP BY file_name)
 SELECT *, n_malformed + n_bad_label + n_bad_time = 0 AS accepted, CASE WHEN accepted THEN n_lines ELSE 0 END AS n_loaded
 FROM files"""
 

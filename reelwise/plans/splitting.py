@@ -72,7 +72,7 @@ def seeded_random_split(
 def split_by_recency(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Hold out each user's latest rating for test, and the one before it for validation.
 
-    A model is then judged on what a user did next, which a random split cannot show. Users with
+    A model is then scored on what a user did next, which a random split cannot show. Users with
     fewer than three ratings stay whole in train; of ratings in the same second the larger movie id
     counts as later. Writes one folder per split under ``ratings``, and their sizes to ``split_sizes``.
     """

@@ -35,13 +35,13 @@ FROM folds f"""
 COLD_START_REPORT = f"""WITH {TRAIN_AND_TEST},
 situations(situation, user_known, movie_known) AS (
     VALUES ('warm', true, true), ('cold_user', false, true), ('cold_movie', true, false), ('cold_both', false, false)),
-judged AS (
+classified AS (
     SELECT *, user_id IN (SELECT user_id FROM train) AS user_known,
         movie_id IN (SELECT movie_id FROM train) AS movie_known
     FROM test)
 SELECT situation, count(label) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
     avg(label) AS mean_label, count(label) / nullif((SELECT count(*) FROM test), 0) AS share
-FROM situations LEFT JOIN judged USING (user_known, movie_known) GROUP BY situation"""
+FROM situations LEFT JOIN classified USING (user_known, movie_known) GROUP BY situation"""
 
 HOLDOUT_HISTORIES = f"""WITH {TRAIN_AND_TEST}
 SELECT * FROM (

@@ -3,13 +3,13 @@
 from reelwise.plans.inputs_sql import CORRUPT, LATEST, VALID, votes, winners
 
 STREAM_INTEGRITY_MONITOR = f"""WITH
-judged AS (SELECT DISTINCT *, {CORRUPT} AS corrupt FROM rating_feed)
+classified AS (SELECT DISTINCT *, {CORRUPT} AS corrupt FROM rating_feed)
 SELECT CAST(arrived_at AS DATE) AS arrival_date, CAST(hour(arrived_at) AS INTEGER) AS arrival_hour,
     count(*) AS n_events, count(*) FILTER (corrupt) AS n_corrupt,
     count(*) FILTER (NOT corrupt AND (user_id < 1 OR movie_id < 1)) AS n_bad_id,
     count(*) FILTER (NOT corrupt AND rated_at < epoch(date_trunc('second', arrived_at)) - 3600) AS n_late,
     NOT bool_or(corrupt) AS passed
-FROM judged GROUP BY arrival_date, arrival_hour"""
+FROM classified GROUP BY arrival_date, arrival_hour"""
 
 STREAM_MOVIE_STATS = f"""WITH {winners("latest", "rating_feed")}
 SELECT movie_id, count(*) AS n_ratings, avg(label) AS mean_label, CAST(sum(label * label) AS BIGINT) AS squared_norm

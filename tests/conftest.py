@@ -15,6 +15,7 @@ from tests import made_up
 # Limits so small that the made-up tables need several shards, panels, blocks and merge steps.
 TIGHT_LIMITS = {
     "ratings_per_shard": 700,
+    "ratings_per_user": 160,
     "panel_movies": 90,
     "tile_cells": 6000,
     "vectors_per_block": 150,

@@ -27,6 +27,7 @@ CUT_BY_SIZE = [
     "movie_correlation",
     "movie_pairs_within",
     "nearest_movies",
+    "neighbour_recommendations",
     "pearson_knn_predictions",
     "vote_predictions",
 ]

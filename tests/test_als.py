@@ -33,11 +33,18 @@ def dense_fit(spark, matrix: Dense, settings: AlsSettings) -> Factors:
     return matrix.als(settings.regularization, settings.rank, settings.num_iterations, start)
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [None, *[{"broadcast_bytes": size, "ratings_per_shard": 40, "fan_in": 8} for size in (100_000, 25_000)], {}],
-    ids=["small", "combined", "partly-combined", "joined"],
-)
+MANY_SHARDS = {"ratings_per_shard": 40, "ratings_per_user": 1000, "fan_in": 8}
+WAYS_TO_CUT = {
+    "small": None,
+    "combined": MANY_SHARDS | {"broadcast_bytes": 100_000},
+    "partly-combined": MANY_SHARDS | {"broadcast_bytes": 12_000},
+    "split-users": {"broadcast_bytes": 10**6},
+    "joined": {"ratings_per_user": 1000},
+    "joined-split-users": {},
+}
+
+
+@pytest.mark.parametrize("limits", WAYS_TO_CUT.values(), ids=list(WAYS_TO_CUT))
 def test_iterations_equal_the_dense_solver_however_they_are_cut(spark, odd, tighten, limits):
     if limits is not None:
         tighten(tile_cells=2000, **limits)

@@ -114,7 +114,7 @@ def test_labels_of_zero_alone_give_no_vectors(spark, tmp_path):
 
 
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_factors(spark, tmp_path, tighten):
-    tighten(ratings_per_shard=200, tile_cells=300)
+    tighten(ratings_per_shard=200, ratings_per_user=20, tile_cells=300)
     source = made_up.write_tables(tmp_path, ratings=[row for row in made_up.sound_ratings() if row[1] <= 30])
     matrix = Dense(current(source))
     factors = svd_models.svd_movie_factors(spark, source, rank=3).toPandas()
