@@ -55,6 +55,50 @@ JOB_MODULES = (
     refresh,
 )
 
+OPTION_HELP = {
+    "block_size": "users in one block of a movie's vector",
+    "bucket_length": "width of a hash bucket along its direction",
+    "bucket_lengths": "bucket widths to compare",
+    "confidence": "share of resamples that the interval covers",
+    "damping": "added to the number of ratings, to shrink offsets with little support",
+    "dimension": "values in a usable embedding",
+    "every": 'keep running and look for new files at this interval, such as "1 minute"',
+    "files_per_batch": "most input files in one micro-batch",
+    "iterations": "numbers of iterations to try",
+    "late_after_seconds": "delay beyond which an event counts as late",
+    "leaf_size": "users who are compared with each other exactly",
+    "liked_from": "lowest label that counts as liking a movie",
+    "max_delay": 'how late a row can be delivered, such as "3 days"; bounds the state, and later rows are dropped',
+    "ml_vectors": "write features as MLlib vectors instead of arrays",
+    "model": "folder of a stored model to use instead of fitting one",
+    "n": "length of each list",
+    "n_folds": "number of folds",
+    "n_neighbours": "neighbouring movies to use",
+    "n_resamples": "number of bootstrap resamples",
+    "n_tables": "number of hash tables",
+    "num_iterations": "iterations of the fit",
+    "output": "folder to write to; without it, a new one under spark.checkpoint.dir",
+    "pause_after": "ranks after which the first attempt ends; 0 for no pause",
+    "per_movie": "fewest ratings that a movie must keep",
+    "per_user": "fewest ratings that a user must keep",
+    "period_days": "length of a period",
+    "quantiles": "quantiles to estimate",
+    "rank": "number of latent factors",
+    "ranks": "numbers of latent factors to try",
+    "recall": "chance with which a close pair must be found",
+    "regularization": "penalty on factor lengths, per rating",
+    "regularizations": "penalties to try",
+    "seed": "seed of the job's random choices",
+    "split_seed": "split at random with this seed instead of by the fixed formula",
+    "strict": "stop before any output if a file fails the integrity check",
+    "sweeps": "times that movie and user offsets are renewed",
+    "table_counts": "numbers of hash tables to compare",
+    "threshold": "distance below which two vectors are neighbours",
+    "thresholds": "neighbour distances to compare",
+    "warm_iterations": "iterations that continue the stored model",
+    "within_hours": "how long after a request a rating still answers it",
+}
+
 
 def all_jobs() -> dict[str, Job]:
     """The public functions of the job modules, by name."""
@@ -76,15 +120,16 @@ def _add_options(parser: argparse.ArgumentParser, owner: object, defaults: dict[
     """One option per parameter of ``owner``; a group of settings contributes one per field."""
     hints = typing.get_type_hints(owner)
     for name, default in defaults.items():
-        flag, hint = "--" + name.replace("_", "-"), hints[name]
+        flag, hint, text = "--" + name.replace("_", "-"), hints[name], OPTION_HELP.get(name, "")
         if dataclasses.is_dataclass(default):
             _add_options(parser, hint, dataclasses.asdict(default))
         elif hint is bool:
-            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+            parser.add_argument(flag, action="store_true", help=text)
         else:
             value_type = next(iter(typing.get_args(hint)), hint)
             nargs = "+" if typing.get_origin(hint) is tuple else None
-            parser.add_argument(flag, type=value_type, nargs=nargs, default=default, help="default: %(default)s")
+            text += "" if default is None else " (default: %(default)s)"
+            parser.add_argument(flag, type=value_type, nargs=nargs, default=default, help=text)
 
 
 def _arguments(job: Job, options: dict[str, object]) -> dict[str, object]:

@@ -3,4 +3,7 @@
 Each job keeps its checkpoint and its tables in ``output``. Started again with the same folder, it
 carries on where it stopped: a micro-batch is stored under its own number, so a batch that is
 replayed after a failure is not applied twice.
+
+Jobs that drop redeliveries remember every id for good, so that no row is ever too late. Given a
+``max_delay`` such as ``"3 days"``, they forget older ids and drop rows that come later than that.
 """

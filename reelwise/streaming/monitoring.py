@@ -37,8 +37,7 @@ def stream_integrity_monitor(
     """Run the integrity check on the live feed, and keep one verdict per UTC hour in ``verdicts``.
 
     A verdict is revised whenever events of its hour come, in whatever order. ``n_late`` counts sound
-    events that arrived more than ``late_after_seconds`` after they were rated. For ``max_delay`` see
-    `runner.once`.
+    events that arrived more than ``late_after_seconds`` after they were rated.
     """
     folder = resumable_output(spark, output, "stream_integrity_monitor")
     verdicts = VersionedTable(spark, f"{folder}/verdicts", _HOUR_SCHEMA, ("arrival_date", "arrival_hour"))

@@ -32,8 +32,7 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer a stream of requests by neighbour voting on the stored ratings, each once in ``answers``.
 
-    The prediction is null if an id is null or the user has rated no other movie. For ``max_delay``
-    see `runner.once`.
+    The prediction is null if an id is null or the user has rated no other movie.
     """
     folder = resumable_output(spark, output, "stream_score_requests")
     answers = VersionedTable(spark, f"{folder}/answers", _ANSWER_SCHEMA)
@@ -59,8 +58,8 @@ def stream_request_outcomes(
     """Match requests with the ratings of the same user and movie that follow ``within_hours``.
 
     This gives live predictions their ground truth. Each match is appended once to ``outcomes``,
-    whichever side comes first. With ``max_delay`` (see `runner.once`) the join also forgets rows that
-    can no longer find a partner.
+    whichever side comes first. With ``max_delay`` the join forgets rows that can no longer find a
+    partner.
     """
     folder = resumable_output(spark, output, "stream_request_outcomes")
     outcomes = VersionedTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
