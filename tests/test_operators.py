@@ -17,7 +17,6 @@ from reelwise.operators.co_ratings import Tiling
 from reelwise.operators.components import connected_components
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.movie_space import MovieSpace, euclidean
-from reelwise.operators.movie_vectors import SmallVectors
 from reelwise.operators.partitioning import replicate
 from reelwise.operators.user_shards import UserShards
 from reelwise.sources.reports import small_table
@@ -77,8 +76,8 @@ def test_two_fits_of_one_matrix_do_not_release_each_others_shards(spark):
     with UserShards(matrix) as longer:
         with UserShards(matrix):
             pass
-        with longer.visit(SmallVectors(np.array([1]), np.ones((1, 1))), lambda *_: [], "n int") as rows:
-            assert "InMemoryRelation" in rows._jdf.queryExecution().optimizedPlan().toString()
+        assert longer._shards.storageLevel.useMemory
+    assert not longer._shards.storageLevel.useMemory
 
 
 def test_a_vote_is_rounded_down_and_needs_a_strictly_smaller_distance(spark):
