@@ -12,6 +12,7 @@ from pyspark.ml.recommendation import ALS
 from reelwise.functions.randomness import DEFAULT_SEED
 from reelwise.operators import als, tuning
 from reelwise.operators.als import AlsSettings
+from reelwise.operators.user_shards import UserShards
 from reelwise.plans import als_models, inputs
 from reelwise.sources.models import AlsStore
 from tests.brute_force import Dense, Factors, assert_best_listed, current, factor_matrix, ridge_rows, rmse
@@ -70,6 +71,20 @@ def test_models_fitted_together_equal_models_fitted_alone(spark, odd, tighten, l
                 assert score.rmse == pytest.approx(alone.rmse(held_out), rel=1e-9)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_shards(spark, odd, monkeypatch):
+    step = UserShards.step
+
+    def step_and_lose_cache(*arguments):
+        vectors = step(*arguments)
+        spark.catalog.clearCache()
+        return vectors
+
+    monkeypatch.setattr(UserShards, "step", step_and_lose_cache)
+    matrix = Dense(current(odd))
+    found = Factors.of(matrix, als.fit(inputs.read_matrix(spark, odd), SHORT_FIT))
+    np.testing.assert_allclose(found.users, dense_fit(spark, matrix, SHORT_FIT).users, atol=1e-9)
+
+
 class TestStoredModel:
     @pytest.fixture(scope="class", params=["sample", "odd"])
     @staticmethod
