@@ -2,9 +2,9 @@
 
 Ratings are shuffled once, into shards by user, and cached. A pass sends the movie vectors to the
 shards, where each user is worked out on the spot, and brings back one partial sum per shard and
-movie. Nothing that grows with the number of users moves again, and a movie that everybody rates
-costs no more than any other. A user with too many ratings for one shard is split over all of them,
-and is summed up like a movie before each pass.
+movie, so a movie that everybody rates costs no more than any other. A user with too many ratings
+for one shard is split over all of them, and is summed up like a movie before each pass. Vectors are
+broadcast where they fit; otherwise they meet the packed shards in a shuffle.
 """
 
 from __future__ import annotations
