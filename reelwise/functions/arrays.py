@@ -64,6 +64,30 @@ def starts_of(sizes: np.ndarray) -> np.ndarray:
     return np.cumsum(sizes) - sizes
 
 
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of every run, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(starts - starts_of(sizes), sizes)
+
+
+def run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each run of ``values``; 0 for an empty run."""
+    dtype = np.int64 if values.dtype == bool else values.dtype
+    sums = np.zeros((len(sizes), *values.shape[1:]), dtype)
+    sums[sizes > 0] = np.add.reduceat(values, starts_of(sizes)[sizes > 0], dtype=dtype)
+    return sums
+
+
+def smallest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For every node below ``n_nodes``, the smallest node that the links ``a[i] - b[i]`` lead to."""
+    roots = np.arange(n_nodes)
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots = onward
+    return roots
+
+
 def padded_runs(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Lay runs of a flat array out as rectangles, so that numpy can treat many runs at once.
 

@@ -23,6 +23,7 @@ class Limits:
         tile_cells: Cells in one tile of that matrix, or in one block of per-movie sums.
         vectors_per_block: Factor vectors per side in one task of a best-match search.
         broadcast_bytes: Largest table of movie vectors that is broadcast; larger ones are joined.
+        links_per_task: Links of a graph that one task resolves into components.
         fan_in: Partial results that one task merges, and copies that one task makes.
     """
 
@@ -32,6 +33,7 @@ class Limits:
     tile_cells: int = 2_000_000
     vectors_per_block: int = 131_072
     broadcast_bytes: int = 128 * 1024 * 1024
+    links_per_task: int = 1_000_000
     fan_in: int = 16
 
     def __post_init__(self) -> None:

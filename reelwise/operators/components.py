@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.arrays import numbered, record_batch, smallest_reachable
+from reelwise.limits import Limits
 from reelwise.operators.partitioning import attach
-from reelwise.sources.folders import materialize
+from reelwise.sources.folders import materialize, release
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -15,7 +19,23 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     def ranked(node: str):
         return F.struct(F.xxhash64(F.lit(step), node).alias("priority"), F.col(node).alias("id"))
 
-    return edges.groupBy("a").agg(F.min(F.least(ranked("a"), ranked("b")))["id"]).toDF("node", "leader")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("lower"))
+    return ends.groupBy("node").agg(F.min_by("lower.id", "lower.priority").alias("leader"))
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct links between different leaders."""
+    merged = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
+    apart = merged.where(F.col("new_a") != F.col("new_b"))
+    return apart.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
+
+
+def _resolve(batches):
+    """Every node of a graph that fits one task, with the smallest node of its component."""
+    if batches := list(batches):
+        edges = pa.Table.from_batches(batches)
+        nodes, ends = numbered(np.r_[edges["a"].to_numpy(), edges["b"].to_numpy()])
+        yield record_batch(node=nodes, leader=nodes[smallest_reachable(len(nodes), *np.split(ends, 2))])
 
 
 def _follow(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -24,28 +44,41 @@ def _follow(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     return onward.select("node", F.coalesce("next_leader", "leader").alias("leader"))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``(node, group_id, group_size)``, where a group is named after its smallest node.
+def component_roots(links: DataFrame) -> DataFrame:
+    """``(node, root)``, stored, for every node linked to another; the root is the component's smallest node.
 
-    ``nodes`` has one column of ids and ``links`` two. Each step merges every node into a neighbour,
-    which shrinks the graph by a constant factor, so a chain of any length takes logarithmically
-    many steps.
+    ``links`` has two columns of ids. Each step merges every node into a neighbour, which shrinks the
+    graph by a constant factor, so a chain of any length takes logarithmically many steps. One task
+    finishes the last ``links_per_task`` links.
     """
-    links = links.toDF("a", "b")
-    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = materialize(links.where(F.col("a") != F.col("b")).select(F.inline(both_ways)))
+    ends = links.toDF("a", "b").select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
+    edges = materialize(ends.where(F.col("a") != F.col("b")))
     steps: list[DataFrame] = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, len(steps)))
-        steps.append(leaders)
-        merged = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-        edges = materialize(merged.select("new_a", "new_b").toDF("a", "b").where(F.col("a") != F.col("b")).distinct())
+    while edges.count() > Limits.of(links.sparkSession).links_per_task:
+        steps.append(materialize(_leaders(edges, len(steps))))
+        edges, superseded = materialize(_contract(edges, steps[-1])), edges
+        release(superseded)
+    members = last = materialize(edges.coalesce(1).mapInArrow(_resolve, "node bigint, leader bigint"))
+    release(edges)
+    if not steps:
+        return members.toDF("node", "root")
 
     # Later steps are the smaller ones, so they are chained first.
-    steps.insert(0, nodes.toDF("node").withColumn("leader", F.col("node")))
-    members = steps.pop()
-    while steps:
-        members = _follow(steps.pop(), members)
+    for step in reversed(steps):
+        members = _follow(step, members)
     members = materialize(members)
-    groups = members.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return attach(members, groups, "leader").drop("leader")
+    smallest = materialize(members.groupBy("leader").agg(F.min("node").alias("root")))
+    roots = materialize(members.join(smallest, "leader").select("node", "root"))
+    release(*steps, last, members, smallest)
+    return roots
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, group_id, group_size)``, where a group is named after its smallest node.
+
+    ``nodes`` has one column of ids and ``links`` two.
+    """
+    rooted = nodes.toDF("node").join(component_roots(links), "node", "left")
+    members = materialize(rooted.select("node", F.coalesce("root", "node").alias("group_id")))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return attach(members, sizes, "group_id").select("node", "group_id", "group_size")

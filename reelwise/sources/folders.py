@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ log = logging.getLogger(__name__)
 
 _application_scratch: dict[str, str] = {}
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -94,6 +96,11 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _application_scratch[application]
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A path in the scratch folder that nothing else uses."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[str]:
     """Give a block its own scratch folder, and remove it, with all `materialize` put there, at the end."""
@@ -119,4 +126,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result has no lineage, outlives any executor, and has a size that the optimizer knows.
     """
-    return write_table(rows, f"{_scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
+    path = scratch_path(rows.sparkSession)
+    table = write_table(rows, path)
+    _scratch_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that `materialize` returned and that nothing will read again.
+
+    Any other table is left alone.
+    """
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            file_system, location = _locate(table.sparkSession, path)
+            file_system.delete(location, True)

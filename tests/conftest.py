@@ -20,6 +20,7 @@ TIGHT_LIMITS = {
     "tile_cells": 6000,
     "vectors_per_block": 150,
     "broadcast_bytes": 0,
+    "links_per_task": 6,
     "fan_in": 2,
 }
 
@@ -54,6 +55,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample(request) -> str:
     """The folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
 
 
