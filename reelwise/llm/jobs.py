@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm import language_id, packing, quality, secret_scan
+from reelwise.llm import chat, language_id, packing, quality, secret_scan, web_archive
+from reelwise.llm.cross_entropy import cross_entropy_difference
 from reelwise.llm.near_duplicates import ChosenPath, near_duplicate_components
+from reelwise.llm.pivot_search import PivotIndex, quantized
+from reelwise.llm.segmentation import sample_segmentations
 from reelwise.llm.tables import read_table, tokenizer_file
 from reelwise.llm.tokenization import token_pieces
+from reelwise.sources.folders import new_output, scratch_path
 
 SEQUENCE_TOKENS = 2048
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def secret_report(spark: SparkSession, source: str) -> DataFrame:
@@ -72,3 +77,32 @@ def language_report(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its group of near duplicates, at 85% similarity of three-word shingles."""
     return near_duplicate_components(read_table(spark, source, "documents"), ChosenPath(shingle_words=3, percent=85))
+
+
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Per conversation, digests of its turns and of the text under the loss mask, read back after formatting."""
+    return chat.digest_conversations(chat.format_conversations(turns))
+
+
+def target_likeness(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, how much it resembles those labelled as good and not toxic."""
+    good = read_table(spark, source, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0))
+    return cross_entropy_difference(read_table(spark, source, "documents"), good)
+
+
+def archive_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Archive all pages and list the records as read back. The archive only lasts if ``output`` names a folder."""
+    folder = new_output(spark, output, "archive_report") if output else scratch_path(spark)
+    web_archive.archive_pages(read_table(spark, source, "pages"), folder)
+    return web_archive.archive_inventory(spark, folder)
+
+
+def sampled_segmentations(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, three distinct random SentencePiece segmentations, each checked by decoding it."""
+    return sample_segmentations(read_table(spark, source, "documents"), tokenizer_file(PIECE_MODEL, tokenizers))
+
+
+def best_matches(spark: SparkSession, source: str, k: int = 5, query_period: int = 50) -> DataFrame:
+    """For each embedding whose id ``query_period`` divides, the ``k`` others with the highest inner product."""
+    vectors = read_table(spark, source, "embeddings").select("vec_id", quantized("embedding", 256).alias("vector"))
+    return PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_period == 0), k)
