@@ -6,9 +6,10 @@
    its members by short sketches; a large one branches again. Only ids and sketches are shuffled.
 3. What the trees bring together is gathered into cells, so that a text travels about once however many
    partners it has, and is compared there on full shingle sets. A cell returns a spanning forest, not pairs.
-4. A node that is still large at the greatest depth holds near copies, which no token separates. Its cell
-   is cut into blocks that share a few anchors. Blocks are only compared with each other for the members
-   that this leaves outside the cell's main component, so a huge group of near copies costs linear work.
+4. A large node of near copies, which no token would separate, goes to a cell whole, as does any node that is
+   still large at the greatest depth. A large cell is cut into blocks that share a few anchors. Blocks are
+   only compared with each other for the members that this leaves outside the cell's main component, so a
+   huge group of near copies costs linear work.
 
 No link is ever false. A true link is missed only if no tree keeps its ends together.
 """
@@ -43,6 +44,8 @@ _SIGNED = ", ".join(f"{name} bigint" for name in ["doc_id", "n_shingles", *_FING
 # What a document counts for in a block on top of its text, which bounds the documents in a block.
 _MEMBER_BYTES = 4096
 _ANCHORS = 8
+# A node is not branched further if its members' mean similarity is at most this far below the threshold.
+_DENSE_MARGIN = 0.1
 
 
 @dataclass(frozen=True)
@@ -144,23 +147,37 @@ def _likely_pairs(members: DataFrame, signed: DataFrame, settings: ChosenPath) -
     return pairs.select(F.col("a.doc_id").alias("first"), "b.doc_id")
 
 
+def _node_similarities(members: DataFrame, signed: DataFrame) -> DataFrame:
+    """``(node, similarity)``, stored: an estimate of the mean similarity of two members, without forming pairs.
+
+    If a share ``p`` of the members have a sketch bit set, ``(2p - 1)²`` estimates that similarity.
+    """
+    bits = members.select("node", "doc_id").join(signed.select("doc_id", "low_0"), "doc_id")
+    squares = " + ".join(f"pow(2 * sum(getbit(low_0, {bit})) / count(*) - 1, 2)" for bit in range(64))
+    return materialize(bits.groupBy("node").agg(F.expr(f"({squares}) / 64").alias("similarity")))
+
+
 def _candidates(signed: DataFrame, settings: ChosenPath) -> DataFrame:
     """``(first, doc_id)``, stored: groups of documents to confirm, each named after its smallest member."""
     roots = F.array(*[F.xxhash64(F.lit(settings.seed), F.lit(tree)) for tree in range(settings.trees)])
-    signatures = signed.select("doc_id", "signature")
-    frontier, levels, is_small = signatures.withColumn("nodes", roots), [], F.col("size") <= settings.small_node
-    for _ in range(settings.rounds):
+    signatures, is_small = signed.select("doc_id", "signature"), F.col("size") <= settings.small_node
+    frontier, levels, dense = signatures.withColumn("nodes", roots), [], []
+    while True:
         paths = _descend(frontier, settings)
         nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
         levels.append(materialize(attach(paths, nodes.where(F.col("size") > 1), "node")))
-        large = levels[-1].where(~is_small)
-        if large.isEmpty():
+        dense.append(large := levels[-1].where(~is_small))
+        if len(levels) == settings.rounds or large.isEmpty():
+            break
+        loose = _node_similarities(large, signed).where(F.col("similarity") < settings.percent / 100 - _DENSE_MARGIN)
+        if loose.isEmpty():
             break
-        frontier = large.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")).join(signatures, "doc_id")
+        dense[-1], onward = (large.join(loose, "node", how) for how in ("left_anti", "left_semi"))
+        frontier = onward.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")).join(signatures, "doc_id")
 
     pairs = _likely_pairs(reduce(DataFrame.union, levels).where(is_small), signed, settings)
-    groups = pairs.union(large.select("first", "doc_id"))
-    groups = materialize(groups.select("first", F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct())
+    pairs = reduce(DataFrame.union, [members.select("first", "doc_id") for members in dense], pairs).distinct()
+    groups = materialize(pairs.select("first", F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct())
     release(*levels)
     return groups
 
