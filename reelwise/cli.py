@@ -12,6 +12,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
@@ -59,11 +60,14 @@ OPTION_HELP = {
     "block_size": "users in one block of a movie's vector",
     "bucket_length": "width of a hash bucket along its direction",
     "bucket_lengths": "bucket widths to compare",
+    "cells_per_vector": "cells that each vector joins",
     "confidence": "share of resamples that the interval covers",
+    "cutoff": "UTC time before which feed events are trained on; later ones decide",
     "damping": "added to the number of ratings, to shrink offsets with little support",
     "dimension": "values in a usable embedding",
     "every": 'keep running and look for new files at this interval, such as "1 minute"',
     "files_per_batch": "most input files in one micro-batch",
+    "index": "folder of a stored hash index to search instead of building one",
     "iterations": "numbers of iterations to try",
     "late_after_seconds": "delay beyond which an event counts as late",
     "leaf_size": "users who are compared with each other exactly",
@@ -72,8 +76,10 @@ OPTION_HELP = {
     "ml_vectors": "write features as MLlib vectors instead of arrays",
     "model": "folder of a stored model to use instead of fitting one",
     "n": "length of each list",
+    "n_cells": "number of cells that vectors are dealt into",
     "n_folds": "number of folds",
     "n_neighbours": "neighbouring movies to use",
+    "n_reasons": "ratings named for each recommendation",
     "n_resamples": "number of bootstrap resamples",
     "n_tables": "number of hash tables",
     "num_iterations": "iterations of the fit",
@@ -85,17 +91,20 @@ OPTION_HELP = {
     "quantiles": "quantiles to estimate",
     "rank": "number of latent factors",
     "ranks": "numbers of latent factors to try",
-    "recall": "chance with which a close pair must be found",
     "regularization": "penalty on factor lengths, per rating",
     "regularizations": "penalties to try",
     "seed": "seed of the job's random choices",
     "split_seed": "split at random with this seed instead of by the fixed formula",
+    "state_partitions": "partitions of the state, fixed at the first start",
     "strict": "stop before any output if a file fails the integrity check",
+    "svd_ranks": "numbers of singular factors to try",
     "sweeps": "times that movie and user offsets are renewed",
     "table_counts": "numbers of hash tables to compare",
     "threshold": "distance below which two vectors are neighbours",
     "thresholds": "neighbour distances to compare",
+    "tuned": "folder with the outputs of the three tuning jobs, to use instead of tuning again",
     "warm_iterations": "iterations that continue the stored model",
+    "widest_angle": "degrees between two vectors up to which the cells are relied on",
     "within_hours": "how long after a request a rating still answers it",
 }
 
@@ -143,11 +152,11 @@ def _arguments(job: Job, options: dict[str, object]) -> dict[str, object]:
     return {name: value(name, default) for name, default in _defaults(job).items()}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="reelwise", description="Train, compare and serve movie recommenders.")
+def build_parser(jobs: dict[str, Job] | None = None, program: str = "reelwise") -> argparse.ArgumentParser:
+    """The parser with a command for each job, by default for `all_jobs`."""
+    parser = argparse.ArgumentParser(prog=program, description=import_module(program).__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(
             name,
@@ -161,12 +170,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None, program: str = "reelwise") -> int:
     """Run one job. Returns 1 if it refused its input or output, else 0."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs, program).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelwise").setLevel(logging.INFO)
-    job, spark = all_jobs()[options["job"]], build_session(options["job"])
+    job, spark = (jobs or all_jobs())[options["job"]], build_session(options["job"])
     try:
         destination = options["result"] and folders.new_output(spark, options["result"], options["job"])
         rows = job(spark, options["input"], **_arguments(job, options))

@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a URI with its file system, so that other libraries find the place that Spark would."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, sorted; none if the folder is missing."""
     file_system, location = _locate(spark, path)
