@@ -73,17 +73,22 @@ def _running_totals(numbers: Column) -> Column:
     return F.aggregate(doublings, numbers, double)
 
 
-def _spans_of(text: Column, kind: str, pattern: str, counts: Callable[[Column], Column] | None = None) -> Column:
-    """The leftmost non-overlapping matches of a pattern as spans, leaving out those that ``counts`` refuses."""
+def _spans_of(
+    text: Column, kind: str, pattern: str, counts: Callable[[Column], Column] | None = None, group: int = 0
+) -> Column:
+    """A span for each leftmost non-overlapping match of a pattern, unless ``counts`` refuses its secret.
+
+    The secret is the ``group`` with which the match ends.
+    """
+
+    def span(match: Column, end: Column) -> Column:
+        secret = F.regexp_extract(match, pattern, group) if group else match
+        found = F.struct(end - F.length(secret), F.lit(KINDS.index(kind)), end)
+        return F.when(counts(secret), found) if counts else found
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = _running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-
-        def span(match: Column, end: Column) -> Column:
-            found = F.struct(end - F.length(match), F.lit(KINDS.index(kind)), end)
-            return F.when(counts(match), found) if counts else found
-
         spans = F.array_compact(F.zip_with(matches, ends, span)).cast(_SPANS)
         return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(_SPANS))
 
@@ -189,16 +194,13 @@ def secret_spans(text: Column, levels: dict[str, int]) -> Column:
     def is_random(token: Column) -> Column:
         return F.coalesce(_regularity(token) < F.try_element_at(level_of, _token_class(token)), F.lit(True))
 
-    def has_long_value(match: Column) -> Column:
-        return F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= MIN_ASSIGNED_CHARS
-
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["kind"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     text = F.coalesce(text, F.lit(""))
     spans = F.concat(
-        _spans_of(text, "assign", ASSIGNMENT, has_long_value),
+        _spans_of(text, "assign", ASSIGNMENT, lambda value: F.length(value) >= MIN_ASSIGNED_CHARS, group=2),
         _spans_of(text, "access", ACCESS_KEY),
         _spans_of(text, "hex", HEX_RUN),
         _spans_of(text, "random", LONG_TOKEN, is_random),
@@ -209,9 +211,9 @@ def secret_spans(text: Column, levels: dict[str, int]) -> Column:
 def scan(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """``doc_id`` and ``spans`` for every row of ``docs``, repeated rows and null ids included.
 
-    A span has a ``kind``, and a ``start`` and an exclusive ``end`` in code points. Spans of different
-    kinds may overlap. A null or empty ``text`` has none; other columns are ignored; an empty table gives
-    an empty result.
+    A span has a ``kind``, and a ``start`` and an exclusive ``end`` in code points; that of an assignment
+    covers the value only. Spans of different kinds may overlap. A null or empty ``text`` has none; other
+    columns are ignored; an empty table gives an empty result.
     """
     return docs.select("doc_id", secret_spans(F.col("text"), dismissal_levels(docs, rate)).alias("spans"))
 

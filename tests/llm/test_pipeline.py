@@ -32,7 +32,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark):
     tokenizer, packed = Tokenizer.from_file(tokenizer_file(jobs.WORD_TOKENIZER)), {}
     for row in docs.orderBy("piece").collect():
         packed.setdefault(row.doc_id, []).extend(array("I", row.ids))
-    expected = clean | with_footer | {500: f"{prose(500, 50)} [REDACTED] end", 600: prose(600, 50)}
+    expected = clean | with_footer | {500: f"{prose(500, 50)} password=[REDACTED] end", 600: prose(600, 50)}
     assert packed == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for i, text in expected.items()}
 
 

@@ -35,13 +35,10 @@ STRUCTURED = [
 
 
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
-    patterns = {
-        "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-        "access": ("AKIA[A-Z0-9]+", 0, 20),
-        "hex": ("[0-9a-f]+", 0, 24),
-    }
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    patterns = {"assign": (assignment, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, (pattern, group, shortest) in patterns.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -117,7 +114,7 @@ def test_redaction_replaces_each_covered_stretch_once(spark):
     texts = {1: f'😀 token = "{HEX}" and {OPAQUE}', 2: f"{HEX} {HEX}.", 3: prose(3, 20), 4: None, 5: ""}
     docs = with_clashing_columns(documents(spark, texts), "spans")
     redacted = secret_scan.redact(docs, "#")
-    expected = texts | {1: '😀 #" and #', 2: "# #."}
+    expected = texts | {1: '😀 token = "#" and #', 2: "# #."}
     assert redacted.dtypes == docs.dtypes
     assert {row.doc_id: (row.text, row.n_chars) for row in redacted.collect()} == {
         i: (text, len(text or "")) for i, text in expected.items()
