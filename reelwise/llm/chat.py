@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -42,9 +42,7 @@ def _text_span(template: Template, turns: list[Turn], place: int, rendered: str)
 
     Both ends are None if the template drops or repeats that text, or lets it change the rest.
     """
-    marker = ""
-    while marker in rendered:
-        marker += ""
+    marker = next(own for own in (f"\ue000{number}\ue001" for number in count()) if own not in rendered)
     around = template([*turns[:place], (turns[place][0], marker), *turns[place + 1 :]]).split(marker)
     start, end = len(around[0]), len(rendered) - len(around[-1])
     if len(around) == 2 and start <= end and rendered.startswith(around[0]) and rendered.endswith(around[1]):
@@ -155,7 +153,8 @@ def digest_conversations(examples: DataFrame) -> DataFrame:
                 n_chars += len(example["text"])
                 n_examples += 1
                 n_rewritten += example["rewrites_history"]
-            yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), n_chars, n_examples, n_rewritten > 0
+            read_back = n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest()
+            yield conv_id, *read_back, n_chars, n_examples, n_rewritten > 0
 
     ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
     return _map_rows(ordered, digests, _DIGEST)

@@ -101,7 +101,8 @@ class _Block:
         rows = single_batch(rows)
         is_document = lengths(rows["tokens"]) > 0
         documents = rows.filter(is_document)
-        self.doc_ids, self.tokens, self.sizes = documents["doc_id"], flat(documents["tokens"]), lengths(documents["tokens"])
+        self.doc_ids = documents["doc_id"]
+        self.tokens, self.sizes = flat(documents["tokens"]), lengths(documents["tokens"])
         in_target = pc.is_in(self.doc_ids, rows["doc_id"].filter(~is_document), skip_nulls=True)
         self.in_target = in_target.to_numpy(zero_copy_only=False)
 
@@ -195,7 +196,9 @@ def _losses(rows: pa.Table, answers: pa.Table, settings: NgramSettings, n_shards
     )
 
 
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, settings: NgramSettings = NgramSettings()) -> DataFrame:
+def cross_entropy_difference(
+    docs: DataFrame, target: DataFrame, settings: NgramSettings = NgramSettings()
+) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) by its likeness to those whose ``doc_id`` is in ``target``.
 
     Returns ``doc_id``, ``in_target``, ``n_tokens`` (the words and the end of the text), ``target_loss`` and

@@ -79,6 +79,11 @@ def near_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicate_components(read_table(spark, source, "documents"), ChosenPath(shingle_words=3, percent=85))
 
 
+def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """The conversations as training examples in the standard template, with the span of every turn."""
+    return chat.format_conversations(read_table(spark, source, "conversations"))
+
+
 def chat_report(turns: DataFrame) -> DataFrame:
     """Per conversation, digests of its turns and of the text under the loss mask, read back after formatting."""
     return chat.digest_conversations(chat.format_conversations(turns))

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.arrays import ranges, record_batch, run_sums, starts_of
@@ -169,18 +169,18 @@ def _inverse_frequencies(labelled: DataFrame, n_documents: int, order: int) -> n
     return (1 + np.log((1 + n_documents) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], settings: TrainingSettings) -> pa.Table:
-    """Each language's share of the sample, as whole texts in a random order that only the rows decide."""
-    quota = max(1, settings.sample_documents // len(sizes))
+def _sample(labelled: DataFrame, languages: list[Row], settings: TrainingSettings) -> pa.Table:
+    """Each language's share of the sample, as whole texts in the order of their ``draw``; at least one."""
+    quota, chars = max(1, settings.sample_documents // len(languages)), settings.sample_chars // len(languages)
     # Thinning first keeps the texts of a large language out of the shuffle.
-    odds = F.create_map(*[F.lit(x) for name, size in sizes.items() for x in (name, (2 * quota + 30) / size)])
-    drawn = labelled.withColumn("draw", uniform(settings.seed, "doc_id", "text"))
-    thinned = drawn.where(F.col("draw") < odds[F.col("lang")]).select("lang", "draw", "text").distinct()
+    limits = {own.lang: max((2 * quota + 30) / own.size, own.lowest_draw) for own in languages}
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang")]
+    thinned = labelled.where(F.col("draw") <= limit).distinct()
     order = Window.partitionBy("lang").orderBy("draw")
     ranked = thinned.withColumns(
         {"place": F.row_number().over(order), "before": F.sum(F.length("text")).over(order) - F.length("text")}
     )
-    chosen = ranked.where((F.col("place") <= quota) & (F.col("before") <= settings.sample_chars // len(sizes)))
+    chosen = ranked.where((F.col("place") <= quota) & (F.col("before") <= chars))
     return chosen.select("lang", "place", "text").toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
 
 
@@ -242,14 +242,16 @@ def train(docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> L
     ``doc_id`` only helps to draw the sample, and may be null or repeated. Without such rows the model
     knows no language. Raises if there are more than `MAX_LANGUAGES`.
     """
-    labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").head(MAX_LANGUAGES + 1))
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.select("lang", "text", uniform(settings.seed, "doc_id", "text").alias("draw"))
+    by_language = labelled.groupBy("lang").agg(F.count("*").alias("size"), F.min("draw").alias("lowest_draw"))
+    sizes = by_language.orderBy("lang").head(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
     if not sizes:
         return LanguageModel((), settings.order, np.empty(0), np.empty(0), 1.0)
 
-    idf = _inverse_frequencies(labelled, sum(sizes.values()), settings.order)
+    idf = _inverse_frequencies(labelled, sum(own.size for own in sizes), settings.order)
     sample = _sample(labelled, sizes, settings)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     texts = _with_excerpts(sample["text"].to_pylist(), np.random.default_rng(settings.seed))

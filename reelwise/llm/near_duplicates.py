@@ -85,8 +85,8 @@ class ChosenPath:
 
     def _differences(self) -> np.ndarray:
         """The chance that a pair at the threshold differs in 0, 1, 2, ... minwise tokens."""
-        same = self.percent / 100
-        return np.array([math.comb(N_HASHES, d) * (1 - same) ** d * same ** (N_HASHES - d) for d in range(N_HASHES + 1)])
+        same, n = self.percent / 100, N_HASHES
+        return np.array([math.comb(n, d) * (1 - same) ** d * same ** (n - d) for d in range(n + 1)])
 
     @property
     def max_differences(self) -> int:
@@ -183,7 +183,7 @@ def _candidates(signed: DataFrame, settings: ChosenPath) -> DataFrame:
 
 
 def _cells(groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(cell, doc_id, text, weight)``, stored. Each group lies in one cell, and groups that overlap mostly share it."""
+    """``(cell, doc_id, text, weight)``, stored. Each group lies in one cell, and overlapping ones mostly share it."""
     leads = groups.groupBy("doc_id").agg(F.min("first").alias("lead"))
     homes = groups.join(leads, "doc_id").groupBy("first").agg(F.min("lead").alias("cell"))
     members = attach(groups, homes, "first").groupBy("doc_id").agg(F.collect_set("cell").alias("cells"))
@@ -221,7 +221,8 @@ def _anchored_blocks(cells: DataFrame, split: DataFrame) -> DataFrame:
 
 def _strays(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members outside the largest component of their cell."""
-    rooted = members.join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    rooted = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
     counted = rooted.groupBy("cell", "root").count()
     main = counted.groupBy("cell").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     return attach(rooted, main, "cell").where(F.col("root") != F.col("main")).select(*members.columns)

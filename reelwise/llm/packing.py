@@ -120,12 +120,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces with ``ids``: ``sequence_id``, ``length``, ``ids``, ``doc_ids``, ``offsets``.
+    """Join packed pieces with ``ids`` into sequences: ``sequence_id``, ``length``, ``ids``, ``doc_ids``, ``offsets``.
 
     The last two tell a trainer where to reset attention. A group holds at most one sequence's tokens.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    return placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order).select(
+    sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order)
+    return sequences.select(
         "sequence_id",
         "length",
         F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

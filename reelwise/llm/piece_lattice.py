@@ -78,7 +78,8 @@ class Vocabulary:
         known = ids.flatten().fill_null(-1).to_numpy().astype(np.uint64).clip(max=len(self.surfaces))
         spelled = pa.concat_arrays([self.surfaces, pa.array([b""])]).take(known)
         texts = pc.binary_join(as_lists(spelled, lengths(ids.fill_null([]))), b"").to_pylist()
-        return [own.removeprefix(b" ") if valid else None for own, valid in zip(texts, ids.is_valid().to_pylist(), strict=True)]
+        is_null = ids.is_null().to_pylist()
+        return [None if null else own.removeprefix(b" ") for own, null in zip(texts, is_null, strict=True)]
 
 
 def _suffixes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

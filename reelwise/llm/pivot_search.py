@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.arrays import flat, lengths, ranges, record_batch, single_batch, stacked
 from reelwise.functions.randomness import DEFAULT_SEED, hash_bucket
 from reelwise.operators.partitioning import top_per_group
-from reelwise.sources.folders import materialize
+from reelwise.sources.folders import materialize, release
 
 # Inner products of vectors shorter than this fit 64 bits.
 MAX_LENGTH = 2.0**31
@@ -119,6 +119,12 @@ def _fit_pivots(points: np.ndarray, n_pivots: int) -> np.ndarray:
     return pivots
 
 
+def _with_key(batch: pa.RecordBatch, distances: np.ndarray, /, **more: np.ndarray) -> pa.RecordBatch:
+    """Vectors with their nearest pivot and their distance from it."""
+    pivot, distance = distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)
+    return record_batch(vec_id=batch["vec_id"], vector=batch["vector"], pivot=pivot, distance=distance, **more)
+
+
 def _dealt(keyed: DataFrame, sphere: _Sphere, size: int, name: str) -> DataFrame:
     """The rows, stored, with the number of their run of about ``size`` in key order.
 
@@ -131,8 +137,8 @@ def _dealt(keyed: DataFrame, sphere: _Sphere, size: int, name: str) -> DataFrame
     counts = binned.groupBy("bin").count().toArrow().sort_by("bin")
     sizes = counts["count"].to_numpy()
     stretches = keyed.sparkSession.createDataFrame(counts.append_column("before", pa.array(np.cumsum(sizes) - sizes)))
-    place = F.col("before") + hash_bucket(F.col("count"), "vec_id")
-    return materialize(binned.join(F.broadcast(stretches), "bin").select(*keyed.columns, F.floor(place / size).alias(name)))
+    run = F.floor((F.col("before") + hash_bucket(F.col("count"), "vec_id")) / size)
+    return materialize(binned.join(F.broadcast(stretches), "bin").select(*keyed.columns, run.alias(name)))
 
 
 def _best_of(found: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +152,8 @@ def search_segment(
     queries: pa.Table, segment: pa.Table, sphere: _Sphere, k: int, annulus_vectors: int, skip_self: bool
 ) -> tuple[pa.Table, int]:
     """Each query's ``k`` best matches in a segment that reach its ``floor``, and the products this took."""
-    segment, queries = (single_batch(own.sort_by([("pivot", "ascending"), ("distance", "ascending")])) for own in (segment, queries))
+    key_order = [("pivot", "ascending"), ("distance", "ascending")]
+    segment, queries = single_batch(segment.sort_by(key_order)), single_batch(queries.sort_by(key_order))
     ids, pivot, distance = (segment[name].to_numpy() for name in ("vec_id", "pivot", "distance"))
     vectors = _matrix(segment["vector"], sphere.width)
     starts = np.flatnonzero((np.arange(len(ids)) - np.searchsorted(pivot, pivot)) % annulus_vectors == 0)
@@ -184,11 +191,16 @@ def search_segment(
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Integer vectors with their ``pivot``, ``distance`` and ``segment``, stored in the shared folder."""
+    """An index whose two tables are stored in the shared folder.
+
+    ``vectors`` has every vector with its ``pivot``, ``distance`` and ``segment``. ``directory`` has, for each
+    segment and pivot in it, the ``inner`` and the ``outer`` distance.
+    """
 
     sphere: _Sphere
     pivots: np.ndarray
     vectors: DataFrame
+    directory: DataFrame
     settings: IndexSettings
 
     @classmethod
@@ -211,8 +223,10 @@ class PivotIndex:
                 to_pivots = _distances(sphere.lift(_matrix(batch["vector"], sphere.width)), pivots)
                 yield _with_key(batch, to_pivots)
 
-        keyed = usable.mapInArrow(key, _KEYED)
-        return cls(sphere, pivots, _dealt(keyed, sphere, settings.segment_vectors, "segment"), settings)
+        keyed = _dealt(usable.mapInArrow(key, _KEYED), sphere, settings.segment_vectors, "segment")
+        release(usable)
+        extent = F.min("distance").alias("inner"), F.max("distance").alias("outer")
+        return cls(sphere, pivots, keyed, materialize(keyed.groupBy("segment", "pivot").agg(*extent)), settings)
 
     def keyed_queries(self, queries: DataFrame) -> DataFrame:
         """The queries, keyed like vectors, with their distances ``to_pivots``, their ``factor`` and their ``block``."""
@@ -230,11 +244,32 @@ class PivotIndex:
     def _visit(self, visits: DataFrame, blocks: DataFrame, k: int, skip_self: bool) -> DataFrame:
         """The best matches from each ``(block, segment)``."""
         sphere, annulus_vectors = self.sphere, self.settings.annulus_vectors
+
+        def search(queries: pa.Table, segment: pa.Table) -> pa.Table:
+            return search_segment(queries, segment, sphere, k, annulus_vectors, skip_self)[0]
+
         asking = blocks.join(visits, "block").groupBy("block", "segment")
         asked = self.vectors.join(visits.toDF("visitor", "visited"), F.col("segment") == F.col("visited"))
-        return asking.cogroup(asked.groupBy("visitor", "visited")).applyInArrow(
-            lambda queries, segment: search_segment(queries, segment, sphere, k, annulus_vectors, skip_self)[0], _MATCHES
-        )
+        return asking.cogroup(asked.groupBy("visitor", "visited")).applyInArrow(search, _MATCHES)
+
+    def _gaps(self, wanted: DataFrame, near: Column | str, far: Column | str) -> DataFrame:
+        """``(block, pivot, segment, gap)``: by how much the distances that a block wants miss those of a segment."""
+        spans = wanted.groupBy("block", "pivot").agg(F.min(near).alias("near"), F.max(far).alias("far"))
+        gap = F.greatest(F.col("inner") - F.col("far"), F.col("near") - F.col("outer"), F.lit(0.0))
+        return spans.join(self.directory, "pivot").select("block", "pivot", "segment", gap.alias("gap"))
+
+    def _home_segments(self, blocks: DataFrame) -> DataFrame:
+        """``(block, segment)`` for the segments that a block's own keys fall into, or come nearest to."""
+        gaps = self._gaps(blocks, "distance", "distance")
+        gaps = gaps.withColumn("least", F.min("gap").over(Window.partitionBy("block", "pivot")))
+        return gaps.where("gap = least").select("block", "segment").distinct()
+
+    def _reached_segments(self, blocks: DataFrame) -> DataFrame:
+        """``(block, segment)`` for the segments that could hold a vector that reaches some query's ``floor``."""
+        reach, away = self.sphere.reach(F.col("factor"), F.col("floor")), F.col("away")
+        rings = blocks.select("block", "distance", "factor", "floor", F.posexplode("to_pivots").alias("pivot", "away"))
+        reached = rings.where(away - F.col("distance") <= 2 * reach)
+        return self._gaps(reached, away - reach, away + reach).where("gap = 0").select("block", "segment")
 
     def search(self, queries: DataFrame, k: int, skip_self: bool = True) -> DataFrame:
         """For each row of ``queries`` (``vec_id``, ``vector``), the ``k`` highest inner products, or all if fewer.
@@ -242,35 +277,16 @@ class PivotIndex:
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id. With
         ``skip_self``, the indexed vector with the query's own id is no candidate.
         """
-        blocks = self.keyed_queries(queries)
-        extent = F.min("distance").alias("inner"), F.max("distance").alias("outer")
-        directory = materialize(self.vectors.groupBy("segment", "pivot").agg(*extent))
-        order = [F.desc("score"), "vec_id"]
-
-        def gaps(wanted: DataFrame) -> DataFrame:
-            """How far the distances ``near`` to ``far`` that a block wants of a pivot miss each segment's."""
-            spans = wanted.groupBy("block", "pivot").agg(F.min("near").alias("near"), F.max("far").alias("far"))
-            return spans.join(directory, "pivot").withColumn("gap", F.expr("greatest(`inner` - far, near - `outer`, 0)"))
-
-        own_keys = gaps(blocks.withColumns({"near": F.col("distance"), "far": F.col("distance")}))
-        nearest = own_keys.withColumn("least", F.min("gap").over(Window.partitionBy("block", "pivot")))
-        home = materialize(nearest.where("gap = least").select("block", "segment").distinct())
+        blocks, order = self.keyed_queries(queries), [F.desc("score"), "vec_id"]
+        home = materialize(self._home_segments(blocks))
         at_home = self._visit(home, blocks.withColumn("floor", F.lit(_NO_FLOOR)), k, skip_self)
         at_home = materialize(top_per_group(at_home, ["query_id"], order, k))
 
-        floors = at_home.where(F.col("place") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
-        blocks = materialize(blocks.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR))))
-        reach = self.sphere.reach(F.col("factor"), F.col("floor"))
-        rings = blocks.select("block", "distance", reach.alias("reach"), F.posexplode("to_pivots").alias("pivot", "away"))
-        reached = rings.where("away - distance <= 2 * reach").selectExpr("*", "away - reach AS near", "away + reach AS far")
-        abroad = materialize(gaps(reached).where("gap = 0").select("block", "segment").subtract(home))
+        floors = at_home.where(F.col("place") == k).select("query_id", "score").toDF("vec_id", "floor")
+        blocks = blocks.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
+        blocks = materialize(blocks)
+        abroad = materialize(self._reached_segments(blocks).subtract(home))
 
         matches = at_home.drop("place").union(self._visit(abroad, blocks, k, skip_self))
         best = top_per_group(matches, ["query_id"], order, k)
         return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
-
-
-def _with_key(batch: pa.RecordBatch, distances: np.ndarray, /, **more: np.ndarray) -> pa.RecordBatch:
-    """Vectors with their nearest pivot and their distance from it."""
-    pivot, distance = distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)
-    return record_batch(vec_id=batch["vec_id"], vector=batch["vector"], pivot=pivot, distance=distance, **more)

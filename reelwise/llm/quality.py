@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.arrays import as_lists, record_batch, run_sums
@@ -120,6 +120,10 @@ def _boilerplate(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     return frequent.where(F.col("documents") > rules.line_share * F.col("host_documents")).select("host", "line")
 
 
+def _key(host: str) -> Column:
+    return row_key("doc_id", host, "text").cast("struct<id: bigint, content: bigint>")
+
+
 def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     """The result of `assess`, with the row's ``key`` in place of its id."""
     keyed = docs.select(_key(host).alias("key"), F.xxhash64(host, F.col(host).isNull()).alias("host"), "text")
@@ -146,10 +150,6 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     )
 
 
-def _key(host: str):
-    return row_key("doc_id", host, "text").cast("struct<id: bigint, content: bigint>")
-
-
 def assess(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """Judge every row of ``docs``, which has ``doc_id``, ``text`` and the column named by ``host``.
 
@@ -175,5 +175,6 @@ def clean(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "so
     touched = _verdicts(docs, rules, host).where(~F.col("kept") | (F.size("removed_lines") > 0))
     changes = touched.select("key", "kept", "removed_lines").distinct()
     rows = attach(boxed(docs, _key(host).alias("key")), changes, "key", "left").where(F.coalesce("kept", F.lit(True)))
-    lines = F.filter(F.split("row.text", "\n"), lambda _, number: ~F.array_contains("removed_lines", number))
-    return unboxed(rows, F.when(F.col("kept"), F.array_join(lines, "\n")).otherwise(F.col("row.text")))
+    rows, lines = rows.withColumn("lines", F.when(F.col("kept"), F.split("row.text", "\n"))), F.col("lines")
+    staying = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines"), lambda n: lines[n])
+    return unboxed(rows, F.when(F.col("kept"), F.array_join(staying, "\n")).otherwise(F.col("row.text")))

@@ -3,7 +3,7 @@
 Reading packs whole files into partitions, since a file can only be entered safely at its start. Predicates
 on header columns are pushed down: a record's header is parsed first, and its block is only touched if the
 record is wanted and a column needs it. Writing stages each task's files and publishes them when all tasks
-have succeeded, so a retried task leaves no record twice.
+have succeeded, so a retried task leaves no record twice; what a lost attempt wrote stays hidden in ``_staging``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import operator
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelwise.llm.warc_format import DAMAGE, CorruptArchive, Record, encode_record, gzip_member, read_records
+from reelwise.sources.folders import qualified
 
 # The header fields that have a column of their own.
 FIELDS = {
@@ -81,7 +83,7 @@ def _evaluate(predicate: api.Filter, row: dict) -> bool | None:
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path) if ":/" in path else os.path.abspath(path))
 
 
 def _split_block(record: Record) -> dict:
@@ -244,9 +246,9 @@ def read_warc(
     """
     register(spark)
     options = {"partition_bytes": partition_bytes, "min_partitions": spark.sparkContext.defaultParallelism}
-    reader = spark.read.format("warc").schema(_schema([*columns, "file"])).options(report_damage=report_damage, **options)
+    reader = spark.read.format("warc").schema(_schema([*columns, "file"])).options(**options)
     # Spark keeps the last pushed predicates until it pushes others, so every query is given one.
-    return reader.load(path).where("file IS NOT NULL").select(*columns)
+    return reader.load(qualified(spark, path), report_damage=report_damage).where("file IS NOT NULL").select(*columns)
 
 
 def write_warc(records: DataFrame, path: str, gzip_level: int = 1, file_bytes: int = 1 << 27) -> None:
@@ -256,4 +258,4 @@ def write_warc(records: DataFrame, path: str, gzip_level: int = 1, file_bytes: i
     """
     register(records.sparkSession)
     writer = records.select("headers", *BLOCK_COLUMNS).write.format("warc").mode("append")
-    writer.options(gzip_level=gzip_level, file_bytes=file_bytes).save(path)
+    writer.options(gzip_level=gzip_level, file_bytes=file_bytes).save(qualified(records.sparkSession, path))

@@ -79,7 +79,8 @@ def archive_inventory(spark: SparkSession, path: str) -> DataFrame:
         return read_warc(spark, path, ["record_type", "headers", *columns]).where(F.col("record_type") == record_type)
 
     figures = F.length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
-    responses = materialize(records("response", "record_id", "payload").select(page_id, *figures, "record_type", "record_id"))
+    responses = records("response", "record_id", "payload")
+    responses = materialize(responses.select(page_id, *figures, "record_type", "record_id"))
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     revisits = records("revisit", "refers_to").select(page_id, "record_type", F.col("refers_to").alias("record_id"))
     resolved = attach(revisits, originals, "record_id", "left")

@@ -38,7 +38,7 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 def documents(spark: SparkSession, texts: dict | list, lang: str | None = "aa", source: str | None = "s") -> DataFrame:
     """A documents table from ``{doc_id: text}`` or a list of such pairs."""
     pairs = texts.items() if isinstance(texts, dict) else texts
-    return small_table(spark, [(i, text, lang, source, text and len(text) or 0) for i, text in pairs], SCHEMAS["documents"])
+    return small_table(spark, [(i, text, lang, source, len(text or "")) for i, text in pairs], SCHEMAS["documents"])
 
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:

@@ -35,7 +35,8 @@ def test_spans_follow_an_unknown_template_that_changes_the_texts():
 
     text, rewritten, spans = chat.locate_turns(numbered, [("user", " user "), ("assistant", "ß")])
     assert not rewritten
-    assert [(text[a:b], text[c:d]) for a, b, c, d in spans] == [("9. user: USER\n", "USER"), ("10. assistant: SS\n", "SS")]
+    assert [text[start:end] for start, end, _, _ in spans] == ["9. user: USER\n", "10. assistant: SS\n"]
+    assert [text[start:end] for _, _, start, end in spans] == ["USER", "SS"]
 
 
 def test_a_template_that_rewrites_history_is_flagged_and_located_in_its_final_output(spark):
@@ -52,8 +53,8 @@ def test_a_template_that_rewrites_history_is_flagged_and_located_in_its_final_ou
 
 def test_digests_of_odd_and_very_long_conversations(spark):
     rows = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "</s>[INST] ok [/INST]")]
-    rows += [(2, None, "assistant", "last"), (2, 5, None, None), (2, 5, "user", "b"), (2, 5, "user", "a"), (2, -1, "tool", "")]
-    rows += [(None, 0, "assistant", prose(1, 50_000)), (None, 0, "assistant", prose(1, 50_000)), (3, 10**15, "user", "é")]
+    rows += [(2, None, "assistant", "last"), (2, 5, None, None), (2, 5, "user", "b"), (2, 5, "user", "a")]
+    rows += [(2, -1, "tool", ""), (3, 10**15, "user", "é")] + [(None, 0, "assistant", prose(1, 50_000))] * 2
     rows += [(4, 1000 * i, ("user", "assistant")[i % 2], prose(i, 3)) for i in range(3000)] + [(4, None, "user", "end")]
     rows += [(5, 0, "assistant", "again")] * 200
     turns = with_clashing_columns(small_table(spark, rows, SCHEMAS["conversations"]), "section", "part", "n")

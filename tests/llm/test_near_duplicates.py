@@ -51,7 +51,7 @@ def test_large_groups_that_hover_around_the_threshold_are_split_into_blocks_and_
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
-    pairs = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (7, text.upper()), (None, text), (8, None), (9, None)]
+    pairs = [(5, text), *[(3, edited(text, 1, 1))] * 2, (7, text.upper()), (None, text), (8, None), (9, None)]
     docs = with_clashing_columns(documents(spark, pairs), "root")
     assert Counter(drop_near_duplicates(docs).collect()) == Counter(docs.collect()[i] for i in (1, 4, 5, 6))
 

@@ -23,7 +23,7 @@ from tests.support import read_parquet
 
 PIECES = "doc_id bigint, piece int, length bigint"
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 4), max_size=5)
-FRAGMENTS = [*"aJIİΣß1.,!'_ \t\n\x1c\x85  ̸̌̇😀<=", "'s", "'LL", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aJIİΣß1.,!'_ \t\n\x1c\x85  \u0338\u030c\u0307😀<=", "'s", "'LL", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")

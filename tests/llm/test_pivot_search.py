@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -28,7 +29,7 @@ def clustered(n: int, scale: int = 1) -> list[list[int]]:
 def best_by_scoring_all(vectors: dict, queries: dict, k: int) -> list[tuple]:
     rows = []
     for query_id, query in queries.items():
-        scores = [(-sum(a * b for a, b in zip(query, own, strict=False)), i) for i, own in vectors.items() if i != query_id]
+        scores = [(-sum(map(mul, query, own)), i) for i, own in vectors.items() if i != query_id]
         rows += [(query_id, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], 1)]
     return sorted(rows)
 

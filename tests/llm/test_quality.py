@@ -29,7 +29,7 @@ def base_statistics(text: str | None) -> tuple:
 def test_statistics_of_the_sample(spark, sample):
     docs = read_parquet(f"{sample}/documents.parquet")
     rows = jobs.quality_report(spark, sample).collect()
-    assert {row.doc_id: row[1:7] for row in rows} == dict(zip(docs.doc_id, map(base_statistics, docs.text), strict=True))
+    assert {row.doc_id: row[1:7] for row in rows} == docs.set_index("doc_id").text.map(base_statistics).to_dict()
     assert not any(row.kept and row.base_failed for row in rows)
     assert sum(row.kept for row in rows) >= 0.97 * sum(not row.base_failed for row in rows)
 
@@ -37,7 +37,8 @@ def test_statistics_of_the_sample(spark, sample):
 def test_statistics_of_odd_rows(spark):
     run = " ".join(f"r{i}" for i in range(15))
     texts = [*ODD_TEXTS, "a\na\n\n\na \na\r\n<#>", "la " * 9, prose(1, 150_000), f"{run} {prose(2, 70)} {run}"]
-    pairs = [*enumerate(texts), (3, texts[3]), (None, prose(3, 19)), (None, prose(3, 20)), (4, f"{run} {prose(2, 69)} {run}")]
+    pairs = [*enumerate(texts), (3, texts[3]), (None, prose(3, 19)), (None, prose(3, 20))]
+    pairs.append((4, f"{run} {prose(2, 69)} {run}"))
     rows = quality.assess(with_clashing_columns(documents(spark, pairs, None, None), "n_words", "host")).collect()
     assert Counter(row[:7] for row in rows) == Counter((i, *base_statistics(text)) for i, text in pairs)
     assert all(row.kept != row.base_failed for row in rows)

@@ -64,7 +64,7 @@ def test_samples_are_drawn_without_replacement_and_their_weights_are_unbiased(sp
     second = first * (np.sum(first / (1 - first)) - first / (1 - first))
     for place, chances in enumerate([first, second]):
         seen = Counter(map(tuple, rows.ids[rows["sample"] == place]))
-        chi_squared = sum((seen[ids] - n * own) ** 2 / (n * own) for ids, own in zip(distribution, chances, strict=True))
+        chi_squared = np.sum(([seen[ids] for ids in distribution] - n * chances) ** 2 / (n * chances))
         assert chi_squared < len(first) + 4 * np.sqrt(2 * len(first))
     weights = np.exp(rows.log_prob - rows.log_inclusion)
     mean_length = sum(len(ids) * chance for ids, chance in distribution.items())
@@ -80,14 +80,15 @@ def test_odd_rows_round_trip_and_samples_depend_on_the_key_alone(spark, model):
     assert [(row.doc_id, row.ids, row.log_prob) for row in rows if row.doc_id in (0, 1)] == [(0, [], 0), (1, [], 0)]
 
     alone = [row.ids for row in sample_segmentations(documents(spark, {13: texts[13]}), model).collect()]
-    assert [row.ids for row in rows if row.doc_id == 13] == 2 * alone != 2 * [row.ids for row in rows if row.doc_id == 99]
+    assert [row.ids for row in rows if row.doc_id == 13] == 2 * alone
+    assert [row.ids for row in rows if row.doc_id == 99] != alone
 
 
 def test_decoding_agrees_with_the_library_and_survives_bad_ids(spark, model, library):
     ids = library.encode("Hello,  wörld\n😀")
     lists = small_table(spark, [(ids,), ([1, *ids, None, -1, 10**6, 2],), (None,), ([],), ([258],)], "ids array<int>")
     texts = [row[0] for row in lists.select(decoded(spark, "ids", model)).collect()]
-    assert texts == [library.decode(ids), library.decode(ids), None, "", "�"]
+    assert texts == [library.decode(ids), library.decode(ids), None, "", "\ufffd"]
 
 
 def test_tables_without_text(spark, model):

@@ -7,6 +7,7 @@ import hashlib
 import io
 import random
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -30,7 +31,11 @@ def record(record_type: str, uri: str | None, payload: bytes) -> bytes:
     return encode_record(fields.items(), b"HTTP/1.1 200 OK\r\n\r\n" + payload)
 
 
-RECORDS = [HANDWRITTEN, record("response", "http://a.example/1", HANDWRITTEN), record("request", "http://b.example/2", b"")]
+RECORDS = [
+    HANDWRITTEN,
+    record("response", "http://a.example/1", HANDWRITTEN),
+    record("request", "http://b.example/2", b""),
+]
 
 
 def rows_of(reader: WarcReader) -> list[tuple]:
@@ -111,7 +116,7 @@ def test_an_unwanted_payload_is_never_inflated(tmp_path):
     assert rows_of(reader) == [(HANDWRITTEN,)]
 
 
-@pytest.mark.parametrize("pack", [bytes, gzip.compress, lambda own: gzip_member(own, 6)], ids=["plain", "gzip", "sized"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, partial(gzip_member, level=6)], ids=["plain", "gzip", "sized"])
 def test_a_file_that_is_cut_short_raises_or_is_reported(tmp_path, pack):
     content = pack(RECORDS[0]) + pack(RECORDS[1])[:-30]
     with pytest.raises(DAMAGE):
