@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import arrays, metrics
 from reelwise.functions.randomness import DEFAULT_SEED, gaussian_vector
+from reelwise.limits import Limits
 from reelwise.operators.matrix import RatingMatrix
-from reelwise.operators.movie_vectors import MovieVectors, movie_vectors
+from reelwise.operators.movie_vectors import BYTES_PER_NUMBER, MovieVectors, movie_vectors
 from reelwise.operators.shard import Rule, Runs, Visit
 from reelwise.operators.user_shards import UserShards, columns_of
 from reelwise.sources.folders import materialize
@@ -180,7 +181,7 @@ def fit(
     vectors = _start(matrix, [rule], seed, rule.width, start.movies if start else None)
     with UserShards(matrix) as shards:
         for _ in range(settings.num_iterations):
-            vectors = shards.step(vectors, [rule])
+            vectors = shards.step(vectors, [rule]).settled(vectors)
         users, movies = shards.user_vectors(vectors, rule), materialize(vectors.table(spark))
     return AlsModel(settings, _factor_table(users, "user_id", rule.rank), _factor_table(movies, "movie_id", rule.rank))
 
@@ -249,37 +250,66 @@ def _score(shards: UserShards, vectors: MovieVectors, trials: list[Trial]) -> It
         yield trials[index], part, Score(n, metrics.root_mean(squared_errors, n), (squared_errors + penalty) / n)
 
 
+def _peak_width(trials: list[Trial]) -> int:
+    """The most numbers per movie that fitting and scoring these trials together sends out at once."""
+    fitted = sum(rule.width for rule in {trial.rule for trial in trials})
+    return min(sum(trial.rule.width for trial in trials), fitted + _SCORING_WIDTH)
+
+
+def trial_groups(matrix: RatingMatrix, trials: Iterable[Trial]) -> list[list[Trial]]:
+    """The trials in groups whose vectors fit the broadcast limit; where not even one's do, of bounded width."""
+    room = Limits.of(matrix.spark).broadcast_bytes // (matrix.n_movies * BYTES_PER_NUMBER) - 1
+    stages: dict[Ridge, list[Trial]] = defaultdict(list)
+    # Rules that hold out the same parts lie together, so that a task prepares those ratings once.
+    for trial in sorted(trials, key=lambda trial: trial.held_out):
+        stages[trial.rule].append(trial)
+    if any(_peak_width(own) > room for own in stages.values()):
+        room = _SCORING_WIDTH
+    groups: list[list[Trial]] = []
+    for own in stages.values():
+        if groups and _peak_width(groups[-1] + own) <= room:
+            groups[-1] += own
+        else:
+            groups.append(own)
+    return groups
+
+
+def _fit_together(
+    shards: UserShards, matrix: RatingMatrix, trials: list[Trial], seed: int
+) -> Iterator[tuple[Trial, int, Score]]:
+    """Fit some trials in the same passes, and score each when it has had its iterations."""
+    rules = list(dict.fromkeys(trial.rule for trial in trials))
+    columns = dict(zip(rules, columns_of(rules), strict=True))
+    vectors = _start(matrix, rules, seed, _peak_width(trials))
+    longest = max(trial.settings.num_iterations for trial in trials)
+    waiting, snapshots = [], []
+    for iteration in range(1, longest + 1):
+        vectors = shards.step(vectors, rules).settled(vectors)
+        due = [trial for trial in trials if trial.settings.num_iterations == iteration]
+        if not due:
+            continue
+        chosen = np.r_[tuple(columns[trial.rule] for trial in due)]
+        latest = vectors.map(lambda rows, chosen=chosen: rows[:, chosen])
+        waiting, snapshots = waiting + due, [(snapshots[0].beside(latest) if waiting else latest).settled(*snapshots)]
+        if iteration == longest or snapshots[0].width >= _SCORING_WIDTH:
+            yield from _score(shards, snapshots[0], waiting)
+            waiting = []
+
+
 def evaluate(
     matrix: RatingMatrix, part: Column, trials: Sequence[Trial], seed: int = DEFAULT_SEED
 ) -> dict[Trial, dict[int, Score]]:
-    """Fit all trials in the same passes, and score each on every part of the ratings.
+    """Fit all trials, and score each on every part of the ratings, which ``part`` numbers from 0.
 
-    ``part`` numbers the parts from 0. The passes are as many as the most iterations that a trial
-    asks for, however large the grid.
+    The trials of one of the `trial_groups` share their passes, which are as many as the most iterations
+    that one of them asks for. All groups use the same shards.
     """
     scores: dict[Trial, dict[int, Score]] = {trial: defaultdict(Score) for trial in trials}
     if not trials or not matrix.n_ratings:
         return scores
-    # Rules that hold out the same parts lie together, so that a task prepares those ratings once.
-    trials = sorted(scores, key=lambda trial: trial.held_out)
-    rules = list(dict.fromkeys(trial.rule for trial in trials))
-    columns = dict(zip(rules, columns_of(rules), strict=True))
-    max_width = min(sum(trial.rule.width for trial in trials), sum(rule.width for rule in rules) + _SCORING_WIDTH)
-    vectors = _start(matrix, rules, seed, max_width)
-    longest = max(trial.settings.num_iterations for trial in trials)
-
-    with UserShards(matrix, part, len(rules)) as shards:
-        waiting, snapshots = [], None
-        for iteration in range(1, longest + 1):
-            vectors = shards.step(vectors, rules)
-            due = [trial for trial in trials if trial.settings.num_iterations == iteration]
-            if not due:
-                continue
-            chosen = np.r_[tuple(columns[trial.rule] for trial in due)]
-            snapshot = vectors.map(lambda rows, chosen=chosen: rows[:, chosen])
-            waiting, snapshots = waiting + due, snapshots.beside(snapshot) if waiting else snapshot
-            if iteration == longest or snapshots.width >= _SCORING_WIDTH:
-                for trial, number, score in _score(shards, snapshots, waiting):
-                    scores[trial][number] = score
-                waiting = []
+    groups = trial_groups(matrix, scores)
+    with UserShards(matrix, part, len({trial.rule for trial in groups[0]})) as shards:
+        for group in groups:
+            for trial, number, score in _fit_together(shards, matrix, group, seed):
+                scores[trial][number] = score
     return scores

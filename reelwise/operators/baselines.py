@@ -79,7 +79,7 @@ def offset_predictions(train: RatingMatrix, test: DataFrame, sweeps: int, dampin
     rule = _DampedMean(mean, damping)
     with UserShards(train) as shards:
         for _ in range(sweeps - 1):
-            offsets = shards.step(offsets, [rule])
+            offsets = shards.step(offsets, [rule]).settled(offsets)
         users = shards.user_vectors(offsets, rule).select("user_id", F.col("vector")[0].alias("user_offset"))
     movies = offsets.table(train.spark).select(F.col("id").alias("movie_id"), F.col("vector")[0].alias("movie_offset"))
     joined = test.join(users, "user_id", "left")

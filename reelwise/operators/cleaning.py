@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import validity
 from reelwise.functions.validity import LABELS, RATING_COLUMNS
-from reelwise.operators.partitioning import attach
-from reelwise.sources.folders import materialize
+from reelwise.sources.folders import materialize, release
 
 PAIR = ["user_id", "movie_id"]
 
@@ -50,11 +49,12 @@ def dense_core(ratings: DataFrame, per_user: int, per_movie: int) -> DataFrame:
     """
     core = materialize(ratings)
     while True:
-        size = core.count()
+        size, superseded = core.count(), [core]
         for key, fewest in (("user_id", per_user), ("movie_id", per_movie)):
-            enough = core.groupBy(key).count().where(F.col("count") >= fewest).select(key)
-            core = attach(core, enough, key, "left_semi")
+            superseded.append(materialize(core.groupBy(key).count().where(F.col("count") >= fewest).select(key)))
+            core = core.join(superseded[-1], key, "left_semi")
         core = materialize(core.select(*ratings.columns))
+        release(*superseded)
         if core.count() == size:
             return core
 

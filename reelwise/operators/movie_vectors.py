@@ -11,12 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
 from reelwise.limits import Limits
-from reelwise.sources.folders import materialize
+from reelwise.operators.partitioning import merge_shards
+from reelwise.sources.folders import materialize, release
 
 VECTOR_SCHEMA = "id bigint, vector array<double>"
 BYTES_PER_NUMBER = 8
@@ -65,6 +67,10 @@ class SmallVectors:
         """The inner products of these columns with the other's, summed over movies."""
         return self.matrix.T @ other.matrix
 
+    def settled(self, *superseded: MovieVectors) -> SmallVectors:
+        """The vectors, computed; nothing that they were made of is needed any longer."""
+        return self
+
     def table(self, spark: SparkSession) -> DataFrame:
         """The ``(id, vector)`` rows."""
         rows = arrays.record_batch(id=self.ids, vector=self.matrix)
@@ -73,53 +79,73 @@ class SmallVectors:
 
 @dataclass(frozen=True)
 class LargeVectors:
-    """Vectors beyond the broadcast limit, as a stored table. Operations match `SmallVectors`."""
+    """Vectors beyond the broadcast limit: a ``view`` of a table's rows. Operations match `SmallVectors`.
+
+    They only compose functions and plans. Nothing is written until `settled` is called, and views of one
+    table are combined without a join.
+    """
 
     rows: DataFrame
-    width: int
+    row_width: int
+    view: RowFunction = np.asarray
 
     @classmethod
-    def side_by_side(cls, rows: DataFrame) -> LargeVectors:
+    def side_by_side(cls, rows: DataFrame, widths: list[int]) -> LargeVectors:
         """From ``(rule, id, vector)`` rows, with each id's vectors joined in order of rule."""
-        in_order = F.sort_array(F.collect_list(F.struct("rule", "vector")))
-        joined = materialize(rows.groupBy("id").agg(F.flatten(in_order["vector"]).alias("vector")))
-        return cls(joined, len(joined.first().vector))
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("rule", "vector")))["vector"]).alias("vector")
+        return cls(rows.groupBy("id").agg(in_order) if len(widths) > 1 else rows.drop("rule"), sum(widths))
+
+    @property
+    def width(self) -> int:
+        """Numbers in each vector."""
+        return self.view(np.ones((1, self.row_width))).shape[1]
 
     def map(self, function: RowFunction) -> LargeVectors:
         """Transform the vectors by a function of a matrix that treats each row on its own."""
-
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield arrays.record_batch(id=batch["id"], vector=function(arrays.stacked(batch["vector"])))
-
-        width = function(np.ones((1, self.width))).shape[1]
-        return LargeVectors(materialize(self.rows.mapInArrow(apply, VECTOR_SCHEMA)), width)
-
-    def _joined(self, other: LargeVectors) -> DataFrame:
-        if other is self:
-            return self.rows.withColumn("other", F.col("vector"))
-        return self.rows.join(other.rows.toDF("id", "other"), "id")
+        view = self.view
+        return LargeVectors(self.rows, self.row_width, lambda rows: function(view(rows)))
 
     def beside(self, other: LargeVectors) -> LargeVectors:
         """Each movie's two vectors joined into one."""
-        rows = self._joined(other).select("id", F.concat("vector", "other").alias("vector"))
-        return LargeVectors(materialize(rows), self.width + other.width)
+        left, right, cut = self.view, other.view, self.row_width
+        if other.rows is self.rows:
+            return LargeVectors(self.rows, cut, lambda rows: np.hstack([left(rows), right(rows)]))
+        joined = self.rows.join(other.rows.toDF("id", "other"), "id")
+        joined, width = joined.select("id", F.concat("vector", "other").alias("vector")), cut + other.row_width
+        return LargeVectors(joined, width, lambda rows: np.hstack([left(rows[:, :cut]), right(rows[:, cut:])]))
 
     def inner(self, other: LargeVectors) -> np.ndarray:
         """The inner products of these columns with the other's, summed over movies."""
-        shape = (self.width, other.width)
+        both, shape = self.beside(other), (self.width, other.width)
+        view, schema = both.view, "group bigint, products array<double>"
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum((arrays.stacked(b["vector"]).T @ arrays.stacked(b["other"]) for b in batches), np.zeros(shape))
-            yield arrays.record_batch(cell=np.arange(total.size), product=total.ravel())
+            sides = (np.split(view(arrays.stacked(batch["vector"])), shape[:1], axis=1) for batch in batches)
+            total = sum((left.T @ right for left, right in sides), np.zeros(shape))
+            yield arrays.record_batch(group=[TaskContext.get().partitionId()], products=total.reshape(1, -1))
+
+        def add(group: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            yield arrays.record_batch(group=[group], products=arrays.stacked(partials["products"]).sum(axis=0)[None])
+
+        n_tasks, fan_in = both.rows.rdd.getNumPartitions(), Limits.of(self.rows.sparkSession).fan_in
+        last = merge_shards(both.rows.mapInArrow(multiply, schema), add, schema, 1, n_tasks, down_to=fan_in).toArrow()
+        return arrays.stacked(arrays.single_batch(last)["products"]).sum(axis=0).reshape(shape)
 
-        partials = self._joined(other).mapInArrow(multiply, "cell bigint, product double")
-        cells = partials.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-        return cells.sort_by("cell")["product"].to_numpy().reshape(shape)
+    def settled(self, *superseded: MovieVectors) -> LargeVectors:
+        """The vectors as one stored table. The tables of the ``superseded`` vectors are freed."""
+        stored = LargeVectors(materialize(self.table(self.rows.sparkSession)), self.width)
+        release(*(vectors.rows for vectors in superseded))
+        return stored
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The ``(id, vector)`` rows."""
-        return self.rows
+        view = self.view
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield arrays.record_batch(id=batch["id"], vector=view(arrays.stacked(batch["vector"])))
+
+        return self.rows if view is np.asarray else self.rows.mapInArrow(apply, VECTOR_SCHEMA)
 
 
 MovieVectors = SmallVectors | LargeVectors

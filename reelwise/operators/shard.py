@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ class Runs:
     def __init__(self, owners: np.ndarray, n_owners: int, others: np.ndarray, labels: np.ndarray):
         self.sizes = np.bincount(owners, minlength=n_owners)
         order = np.argsort(owners.astype(np.min_scalar_type(n_owners)), kind="stable")
-        others, labels = others[order], labels[order].astype(float)
+        self._others, self._labels = others, labels = others[order], labels[order].astype(float)
         self._rectangles = [
             (runs, np.where(filled, others[positions], -1), labels[positions] * filled)
             for runs, positions, filled in arrays.padded_runs(arrays.starts_of(self.sizes), self.sizes)
@@ -35,6 +36,19 @@ class Runs:
         for owners, others, labels in self._rectangles:
             yield owners, padded.take(others, axis=0), labels
 
+    def listed(self, owners: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """One row for each rating of the marked owners, owner by owner: the other side's vector, then the label."""
+        chosen = np.repeat(owners, self.sizes)
+        return np.column_stack([vectors[self._others[chosen]], self._labels[chosen]])
+
+
+class Evidence(NamedTuple):
+    """Some owners' ids, their ratings in one shard, and the vectors of the other side."""
+
+    ids: np.ndarray
+    runs: Runs
+    others: np.ndarray
+
 
 class Rule(ABC):
     """How a user's vector follows from those of their movies, and a movie's from those of its users.
@@ -130,11 +144,11 @@ class Visit:
             vectors[self.shard.split_users] = self.split_user_vectors
         return vectors
 
-    def movie_sums(self) -> tuple[np.ndarray, np.ndarray]:
-        """The shard's movie ids, and what it adds to the sums of each."""
-        return self.shard.movie_ids, self.rule.sums(self.shard.runs(self.rule.held_out)[1], self.user_vectors())
+    def movie_evidence(self) -> Evidence:
+        """What the shard knows of its movies."""
+        return Evidence(self.shard.movie_ids, self.shard.runs(self.rule.held_out)[1], self.user_vectors())
 
-    def split_user_sums(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the shard's split users, and what it adds to the sums of each."""
-        sums = self.rule.sums(self.shard.split_user_runs(self.rule.held_out), self.movie_vectors)
-        return self.shard.user_ids[self.shard.split_users], sums
+    def split_user_evidence(self) -> Evidence:
+        """What the shard knows of its split users."""
+        ids = self.shard.user_ids[self.shard.split_users]
+        return Evidence(ids, self.shard.split_user_runs(self.rule.held_out), self.movie_vectors)

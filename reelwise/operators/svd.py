@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions import metrics
@@ -43,6 +43,9 @@ _MAX_PASSES = 500
 _RESIDUAL_TOLERANCE = 1e-10
 _NOISE = 1e-13
 
+# A direction is new to the search space if it keeps this share of its squared length.
+_INDEPENDENT = 1e-10
+
 
 @dataclass(frozen=True)
 class SvdModel:
@@ -56,6 +59,10 @@ class SvdModel:
         """Singular vectors held; fewer than were asked for if the matrix has no more."""
         return len(self.singular_values)
 
+    def truncated(self, rank: int) -> SvdModel:
+        """The model of the leading ``rank`` singular vectors."""
+        return SvdModel(self.singular_values[:rank], self.movies.withColumn("factors", F.slice("factors", 1, rank)))
+
     def _with_movie_factors(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self.movies.toDF("movie_id", "movie_factors"), "movie_id", how)
 
@@ -83,6 +90,25 @@ class SvdModel:
         prediction = metrics.dot("user_factors", "movie_factors", self.rank)
         return joined.select(*pairs.columns, prediction.alias("prediction"))
 
+    def reasons(self, ratings: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+        """For each row of ``(user_id, place, movie_id, score)``, the user's ``k`` ratings that add most to its score.
+
+        A rating's ``contribution`` is its label times the dot product of the two movies' factors. A user's list
+        is short and is copied to their ratings, which are never gathered.
+        """
+        entry = F.struct("place", "movie_id", "score", F.col("movie_factors").alias("listed_factors"))
+        listed = self._with_movie_factors(lists, "inner").groupBy("user_id").agg(F.collect_list(entry).alias("entries"))
+        rated = self._with_movie_factors(ratings, "inner")
+        rated = rated.withColumnsRenamed({"movie_id": "reason_movie_id", "label": "reason_label"})
+        contribution = F.col("reason_label") * metrics.dot("movie_factors", "listed_factors", self.rank)
+        pairs = attach(rated, listed, "user_id").select(*rated.columns, F.inline("entries"))
+        pairs = pairs.withColumn("contribution", metrics.without_noise(contribution))
+        strongest = Window.partitionBy("user_id", "place").orderBy(
+            metrics.comparable(F.col("contribution")).desc(), "reason_movie_id"
+        )
+        best = pairs.withColumn("reason_place", F.row_number().over(strongest)).where(F.col("reason_place") <= k)
+        return best.select(*lists.columns, "reason_place", "reason_movie_id", "reason_label", "contribution")
+
     def leave_one_out(self, ratings: DataFrame, ranks: Sequence[int]) -> DataFrame:
         """Predict every nonzero rating from its user's others, once for each ``rank``.
 
@@ -108,18 +134,11 @@ def _times(vectors: MovieVectors, weights: np.ndarray) -> MovieVectors:
     return vectors.map(lambda rows: rows @ weights)
 
 
-def _orthonormal(vectors: MovieVectors, basis: MovieVectors | None = None) -> MovieVectors:
-    """Orthonormal columns that span what ``vectors`` adds to ``basis``.
-
-    Done twice, since the second time removes what rounding left over from the first.
-    """
-    for _ in range(2):
-        if basis is not None:
-            vectors = _times(vectors.beside(basis), np.vstack([np.eye(vectors.width), -basis.inner(vectors)]))
-        lengths, directions = np.linalg.eigh(vectors.inner(vectors))
-        independent = lengths > _NOISE * lengths.max(initial=1.0)
-        vectors = _times(vectors, directions[:, independent] / np.sqrt(lengths[independent]))
-    return vectors
+def _whitening(gram: np.ndarray) -> np.ndarray:
+    """Weights that turn columns with these inner products into orthonormal ones, leaving out dependent ones."""
+    lengths, directions = np.linalg.eigh(gram)
+    independent = lengths > _INDEPENDENT * lengths.max(initial=1.0)
+    return directions[:, independent] / np.sqrt(lengths[independent])
 
 
 class _Product(Rule):
@@ -136,30 +155,46 @@ class _Product(Rule):
 
 
 def _leading_eigenvectors(matrix: RatingMatrix, shards: UserShards, rank: int) -> tuple[np.ndarray, MovieVectors]:
-    """Up to ``rank`` nonzero eigenvalues of ``AᵀA``, descending, with their vectors."""
+    """Up to ``rank`` nonzero eigenvalues of ``AᵀA``, descending, with their vectors.
+
+    The ``space`` holds each basis vector next to its image, in even and odd columns. The basis need only be
+    roughly orthonormal, since its inner products are measured along with the projection.
+    """
     block = rank + _EXTRA_VECTORS
     full = _BLOCKS_BEFORE_RESTART * block
+
+    def with_images(vectors: MovieVectors) -> MovieVectors:
+        interleaved = np.arange(2 * vectors.width).reshape(2, -1).T.ravel()
+        return vectors.beside(shards.step(vectors, [_Product(vectors.width)])).map(lambda rows: rows[:, interleaved])
+
     start = matrix.movies.select("movie_id", gaussian_vector(DEFAULT_SEED, block, "movie_id").alias("vector"))
-    basis = _orthonormal(movie_vectors(start, matrix.n_movies, block, max_width=2 * (full + block)))
-    image = shards.step(basis, [_Product(basis.width)])
+    start = movie_vectors(start, matrix.n_movies, block, max_width=2 * (full + block))
+    space = with_images(_times(start, _whitening(start.inner(start)))).settled(start)
     for _ in range(_MAX_PASSES):
-        projected = basis.inner(image)
+        basis = space.map(lambda rows: np.ascontiguousarray(rows[:, ::2]))
+        products = basis.inner(space)
+        unit = _whitening(products[:, ::2])
+        projected = unit.T @ products[:, 1::2] @ unit
         values, rotation = np.linalg.eigh((projected + projected.T) / 2)
-        values, rotation = values[::-1][:block], rotation[:, ::-1]
+        values, rotation = values[::-1][:block], unit @ rotation[:, ::-1]
         best = rotation[:, :block]
-        residuals = _times(image.beside(basis), np.vstack([best, -best * values]))
-        errors = np.sqrt(np.diag(residuals.inner(residuals)))
+        residuals = _times(space, np.kron(best, [[0], [1]]) - np.kron(best * values, [[1], [0]]))
+        gram, on_basis = np.split(residuals.inner(residuals.beside(basis)), [len(values)], axis=1)
+        errors = np.sqrt(np.diag(gram))
         unsettled = errors > _RESIDUAL_TOLERANCE * np.abs(values) + _NOISE * values[0]
         if not unsettled[:rank].any():
             found = np.count_nonzero(values[:rank] > RANK_TOLERANCE**2 * values[0])
             # Read off the image, a movie without any nonzero label gets exact zeros.
-            return values[:found], _times(image, best[:, :found] / values[:found])
-        fresh = _orthonormal(_times(residuals, np.eye(len(errors))[:, unsettled] / errors[unsettled]), basis)
-        if not fresh.width:
+            return values[:found], _times(space, np.kron(best[:, :found] / values[:found], [[0], [1]])).settled(space)
+
+        scaled = np.eye(len(errors))[:, unsettled] / errors[unsettled]
+        known = unit.T @ on_basis.T @ scaled
+        weights = np.vstack([scaled, -unit @ known]) @ _whitening(scaled.T @ gram @ scaled - known.T @ known)
+        if not weights.size:
             break
-        if basis.width >= full:
-            basis, image = _times(basis, rotation[:, : full // 2]), _times(image, rotation[:, : full // 2])
-        basis, image = basis.beside(fresh), image.beside(shards.step(fresh, [_Product(fresh.width)]))
+        fresh = _times(residuals.beside(basis), weights).settled()
+        kept = _times(space, np.kron(rotation[:, : full // 2], np.eye(2))) if basis.width >= full else space
+        space = kept.beside(with_images(fresh)).settled(space, fresh)
     raise ArithmeticError(f"the leading {rank} singular vectors did not converge")
 
 

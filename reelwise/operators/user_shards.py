@@ -4,7 +4,7 @@ Ratings are shuffled once, into shards by user, and cached. A pass sends the mov
 shards, where each user is worked out on the spot, and brings back one partial sum per shard and
 movie, so a movie that everybody rates costs no more than any other. A user with too many ratings
 for one shard is split over all of them, and is summed up like a movie before each pass. Vectors are
-broadcast where they fit; otherwise they meet the packed shards in a shuffle.
+broadcast where they fit; otherwise each is sent to the shards that need it, which stay where they are.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -22,17 +22,19 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
 from reelwise.functions.randomness import hash_bucket
-from reelwise.limits import Limits, cores, pieces
+from reelwise.limits import Limits, cores, max_tasks, pieces
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.movie_vectors import BYTES_PER_NUMBER, LargeVectors, MovieVectors, SmallVectors
 from reelwise.operators.partitioning import apply_to_groups, replicate
-from reelwise.operators.shard import PACKED_SCHEMA, Rule, Shard, Visit, pack
-from reelwise.operators.vector_sums import PARTIAL_SCHEMA, SOLVED_SCHEMA, VectorSums, add_up
-from reelwise.sources.folders import materialize
+from reelwise.operators.shard import PACKED_SCHEMA, Evidence, Rule, Shard, Visit, pack
+from reelwise.operators.vector_sums import PARTIAL_SCHEMA, VectorSums, add_up
+from reelwise.sources.folders import materialize, release
 
 # Partial sums skip the shuffle if all together take at most this share of the broadcast limit.
 _DIRECT_SUM_SHARE = 0.25
 
+_FEWEST_SHARDS = 2
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -55,8 +57,10 @@ class UserShards:
 
     def __init__(self, matrix: RatingMatrix, part: Column | None = None, n_rules: int = 1):
         self._matrix, self._limits = matrix, Limits.of(matrix.spark)
-        self._n_shards = max(pieces(matrix.n_ratings, self._limits.ratings_per_shard), cores(matrix.spark) // n_rules)
+        needed = pieces(matrix.n_ratings, self._limits.ratings_per_shard)
+        self._n_shards = max(needed, cores(matrix.spark) // n_rules, _FEWEST_SHARDS)
         self._n_lanes = min(n_rules, pieces(cores(matrix.spark), self._n_shards))
+        self._n_tasks = min(self._n_shards * self._n_lanes, max_tasks(matrix.spark))
 
         ratings, is_split = matrix.ratings, F.lit(False)
         if matrix.n_oversized_users:
@@ -67,7 +71,8 @@ class UserShards:
             is_split.alias("is_split"),
             (F.lit(0) if part is None else part).alias("part"),
         )
-        self._shards = self._in_every_lane(apply_to_groups(pack, PACKED_SCHEMA, self._n_shards, ratings=self._ratings))
+        packed = apply_to_groups(pack, PACKED_SCHEMA, self._n_shards, ratings=self._ratings)
+        self._shards = self._placed(self._in_every_lane(packed))
 
     def __enter__(self) -> UserShards:
         # A cached shard that is lost with its executor is packed again from the stored ratings. Spark
@@ -77,10 +82,16 @@ class UserShards:
 
     def __exit__(self, *_) -> None:
         self._shards.unpersist()
+        if "_routes" in vars(self):
+            release(self._routes)
 
     def step(self, movies: MovieVectors, rules: Sequence[Rule]) -> MovieVectors:
-        """New movie vectors: each rule gives the users' from its columns of ``movies``, and these from those."""
-        return self._solve(movies, self._split_users(movies, rules), rules, Visit.movie_sums, self._matrix.n_movies)
+        """New movie vectors: each rule gives the users' from its columns of ``movies``, and these from those.
+
+        Call ``settled`` on the result, or on what is made of it, before the ``with`` block ends.
+        """
+        split_users = self._split_users(movies, rules)
+        return self._solve(movies, split_users, rules, Visit.movie_evidence, self._matrix.n_movies)
 
     def user_vectors(self, movies: MovieVectors, rule: Rule) -> DataFrame:
         """The stored ``(user_id, vector)`` rows that a rule derives from movie vectors."""
@@ -101,12 +112,14 @@ class UserShards:
             return materialize(rows)
 
     def _in_every_lane(self, rows: DataFrame) -> DataFrame:
-        """Copy rows grouped by shard to the groups ``shard * lanes + lane``, one task for each."""
-        if self._n_lanes == 1:
-            return rows
-        group = (F.col("group") * self._n_lanes + F.col("lane")).cast("int")
-        copies = replicate(rows, self._n_lanes, "lane").withColumn("group", group).drop("lane")
-        return copies.repartitionById(self._n_shards * self._n_lanes, "group")
+        """Copy rows grouped by shard to the groups ``shard * lanes + lane``."""
+        group = F.col("group") * self._n_lanes + F.col("lane")
+        return replicate(rows, self._n_lanes, "lane").withColumn("group", group).drop("lane")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows in the partition of their group, which is the same for shards and for what is sent to them."""
+        task = (F.col("group") % self._n_tasks).cast("int")
+        return rows.withColumn("task", task).repartitionById(self._n_tasks, "task")
 
     @cached_property
     def _routes(self) -> DataFrame:
@@ -116,8 +129,7 @@ class UserShards:
         return materialize(self._in_every_lane(movies.union(users).distinct()))
 
     def _routed(self, vectors: MovieVectors, of_users: bool) -> DataFrame:
-        routes = self._routes.where(F.col("is_user") == of_users).drop("is_user")
-        return routes.join(vectors.table(self._matrix.spark), "id")
+        return self._routes.where(F.col("is_user") == of_users).join(vectors.table(self._matrix.spark), "id")
 
     @contextmanager
     def _visit(
@@ -143,21 +155,26 @@ class UserShards:
                 of_movies = movies.select(shard.movie_ids, columns[index])
                 yield from function(Visit(shard, index, rules[index], of_movies, of_users))
 
-        def run_joined(group: int, shard: pa.RecordBatch, **routed: pa.RecordBatch) -> Batches:
-            return run(group, shard, **{side: SmallVectors.from_batch(rows) for side, rows in routed.items()})
-
-        if isinstance(movies, LargeVectors) or split_users:
-            sides = {"movies": movies, "users": split_users}
-            routed = {side: self._routed(vectors, side == "users") for side, vectors in sides.items() if vectors}
-            yield apply_to_groups(run_joined, schema, self._n_shards * n_lanes, shard=self._shards, **routed)
+        def run_joined(shard: pa.Table, sent: pa.Table) -> pa.Table:
+            is_user = sent["is_user"].to_numpy()
+            sides = [arrays.single_batch(sent.filter(own)) for own in (~is_user, is_user) if own.any()]
+            vectors = map(SmallVectors.from_batch, sides)
+            rows = list(run(shard["group"][0].as_py(), arrays.single_batch(shard), *vectors))
+            return pa.Table.from_batches(rows) if rows else pa.table({})
+
+        sides = [movies, split_users] if split_users else [movies]
+        if any(isinstance(vectors, LargeVectors) for vectors in sides):
+            routed = [self._routed(vectors, of_users=vectors is split_users) for vectors in sides]
+            sent = self._placed(reduce(DataFrame.union, routed)).groupBy("task", "group")
+            yield self._shards.groupBy("task", "group").cogroup(sent).applyInArrow(run_joined, schema)
             return
 
-        shared = self._matrix.spark.sparkContext.broadcast((movies.ids, movies.matrix))
+        shared = self._matrix.spark.sparkContext.broadcast([(vectors.ids, vectors.matrix) for vectors in sides])
 
         def run_broadcast(batches: Batches) -> Batches:
             for batch in batches:
                 for row, group in enumerate(batch["group"].to_pylist()):
-                    yield from run(group, batch.slice(row, 1), SmallVectors(*shared.value))
+                    yield from run(group, batch.slice(row, 1), *(SmallVectors(*own) for own in shared.value))
 
         try:
             yield self._shards.mapInArrow(lambda batches: combine(run_broadcast(batches)), schema)
@@ -167,33 +184,31 @@ class UserShards:
     def _split_users(self, movies: MovieVectors, rules: Sequence[Rule]) -> MovieVectors | None:
         """The vectors of the users who are split over the shards, if there are any."""
         n_users = self._matrix.n_oversized_users
-        return self._solve(movies, None, rules, Visit.split_user_sums, n_users) if n_users else None
+        return self._solve(movies, None, rules, Visit.split_user_evidence, n_users) if n_users else None
 
     def _solve(
         self,
         movies: MovieVectors,
         split_users: MovieVectors | None,
         rules: Sequence[Rule],
-        sums_of: Callable[[Visit], tuple[np.ndarray, np.ndarray]],
+        evidence: Callable[[Visit], Evidence],
         n_ids: int,
     ) -> MovieVectors:
-        """Add up ``sums_of`` over all shards, and solve them for the vectors of ``n_ids`` ids."""
+        """Add up the evidence of all shards, and solve it for the vectors of ``n_ids`` ids."""
         widest = max(rule.sum_width for rule in rules)
         sums = VectorSums(rules, pieces(n_ids * widest, self._limits.tile_cells), self._limits)
-        small = isinstance(movies, SmallVectors) and n_ids <= self._matrix.n_movies
-        side_by_side = SmallVectors.side_by_side if small else LargeVectors.side_by_side
-
-        def solve_at_once(visit: Visit) -> Batches:
-            yield sums.solved(visit.index, *sums_of(visit))
 
         def partial(visit: Visit) -> Batches:
-            return sums.partial(visit.shard.number, visit.index, *sums_of(visit))
+            return sums.partial(visit.shard.number, visit.index, evidence(visit))
 
-        if self._n_shards == 1:
-            with self._visit(movies, split_users, rules, solve_at_once, SOLVED_SCHEMA) as solved:
-                return side_by_side(solved)
         partial_bytes = self._n_shards * n_ids * widest * BYTES_PER_NUMBER
         with self._visit(movies, split_users, rules, partial, PARTIAL_SCHEMA, sums.combine) as partials:
+            small = isinstance(movies, SmallVectors) and n_ids <= self._matrix.n_movies
             if small and sums.n_keys == 1 and partial_bytes <= _DIRECT_SUM_SHARE * self._limits.broadcast_bytes:
-                return SmallVectors.from_batch(sums.solved(0, *add_up(arrays.single_batch(partials.toArrow()))))
-            return side_by_side(sums.reduce(partials, self._n_shards))
+                totals = add_up(rules[0], arrays.single_batch(partials.toArrow()))
+                return SmallVectors.from_batch(sums.solved(0, *totals))
+            solved = sums.reduce(partials, self._n_shards, self._n_tasks)
+            if small:
+                return SmallVectors.side_by_side(solved)
+            large = LargeVectors.side_by_side(solved, [rule.width for rule in rules])
+            return large if isinstance(movies, LargeVectors) else large.settled()

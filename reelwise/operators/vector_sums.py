@@ -1,7 +1,8 @@
 """Adding up the sums that shards produce for each movie, and solving them for new vectors.
 
 Spark has no sum over arrays, and a row per number would multiply the rows by hundreds. So the sums
-of a block of ids travel as one row of bytes, which Spark copies without looking inside.
+of a block of ids travel as one row of bytes, which Spark copies without looking inside. A movie with
+so few ratings in a shard that they take less room than its sums sends the ratings, with their raters' vectors.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from reelwise.functions import arrays
 from reelwise.limits import Limits
 from reelwise.operators.partitioning import apply_to_groups, merge_shards
-from reelwise.operators.shard import Rule
+from reelwise.operators.shard import Evidence, Rule, Runs
 
-PARTIAL_SCHEMA = "group bigint, ids array<bigint>, sums binary"
+# The last of the ``ids`` have ``sizes`` rows each in ``ratings``; those before them have a row in ``sums``.
+PARTIAL_SCHEMA = "group bigint, ids binary, sums binary, sizes binary, ratings binary"
 SOLVED_SCHEMA = "rule bigint, id bigint, vector array<double>"
 
 # A task holds back partial sums of up to this many times the broadcast limit, to combine them.
@@ -29,18 +31,24 @@ _COMBINING_ROOM = 3
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _row(group: int, ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    return arrays.record_batch(group=[group], ids=ids[None, :], sums=[sums.tobytes()])
+def _row(group: int, ids: np.ndarray, sums: np.ndarray, sizes: bytes = b"", ratings: bytes = b"") -> pa.RecordBatch:
+    fields = {"group": group, "ids": ids.tobytes(), "sums": sums.tobytes(), "sizes": sizes, "ratings": ratings}
+    return pa.RecordBatch.from_pylist([fields])
 
 
-def add_up(partials: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def add_up(rule: Rule, partials: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ids in some partial rows of one rule, ascending, and the total of each."""
-    ids, positions = arrays.numbered(arrays.flat(partials["ids"]))
-    sizes = arrays.lengths(partials["ids"])
-    blocks = [np.frombuffer(partials["sums"][i].as_buffer()).reshape(size, -1) for i, size in enumerate(sizes)]
-    total = np.zeros((len(ids), blocks[0].shape[1]))
-    for rows, block in zip(np.split(positions, np.cumsum(sizes)[:-1]), blocks, strict=True):
-        total[rows] += block
+
+    def column(name: str, dtype: type) -> list[np.ndarray]:
+        return [np.frombuffer(value.as_buffer(), dtype) for value in partials[name]]
+
+    ids, positions = arrays.numbered(np.concatenate(named := column("ids", np.int64)))
+    positions, sizes = np.split(positions, np.cumsum([len(own) for own in named])[:-1]), column("sizes", np.int64)
+    owners = np.concatenate([np.repeat(own[len(own) - len(n) :], n) for own, n in zip(positions, sizes, strict=True)])
+    ratings = np.concatenate(column("ratings", float)).reshape(-1, rule.width + 1)
+    total = rule.sums(Runs(owners, len(ids), np.arange(len(owners)), ratings[:, -1]), ratings[:, :-1])
+    for own, n, sums in zip(positions, sizes, column("sums", float), strict=True):
+        total[own[: len(own) - len(n)]] += sums.reshape(-1, rule.sum_width)
     return ids, total
 
 
@@ -57,11 +65,19 @@ class VectorSums:
         """Keys in all."""
         return len(self.rules) * self.n_blocks
 
-    def partial(self, shard: int, rule: int, ids: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """One shard's sums for one rule as rows of `PARTIAL_SCHEMA`."""
+    def _total(self, group: int, partials: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return add_up(self.rules[group % self.n_keys // self.n_blocks], partials)
+
+    def partial(self, shard: int, number: int, evidence: Evidence) -> Iterator[pa.RecordBatch]:
+        """What one shard adds under one rule, as rows of `PARTIAL_SCHEMA`."""
+        (ids, runs, others), rule = evidence, self.rules[number]
+        sums, is_rare = rule.sums(runs, others), runs.sizes * (rule.width + 1) < rule.sum_width
         blocks = (ids.astype(np.uint64) * _GOLDEN >> np.uint64(32)).astype(np.int64) % self.n_blocks
         for block in np.unique(blocks).tolist():
-            yield _row(shard * self.n_keys + rule * self.n_blocks + block, ids[blocks == block], sums[blocks == block])
+            summed, rare = (blocks == block) & ~is_rare, (blocks == block) & is_rare
+            listed = runs.sizes[rare].tobytes(), runs.listed(rare, others).tobytes()
+            group = shard * self.n_keys + number * self.n_blocks + block
+            yield _row(group, np.r_[ids[summed], ids[rare]], sums[summed], *listed)
 
     def combine(self, partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up the partial rows of one task before they are shuffled, as far as memory allows."""
@@ -69,7 +85,7 @@ class VectorSums:
         for row in partials:
             group = row["group"][0].as_py()
             if (key := group % self.n_keys) in held:
-                row = _row(group, *add_up(arrays.single_batch(pa.Table.from_batches([held[key], row]))))
+                row = _row(group, *self._total(group, arrays.single_batch(pa.Table.from_batches([held[key], row]))))
             held[key] = row
             if sum(sums.nbytes for sums in held.values()) > _COMBINING_ROOM * self.limits.broadcast_bytes:
                 yield from held.values()
@@ -80,15 +96,15 @@ class VectorSums:
         """Complete sums of one rule, solved, as rows of `SOLVED_SCHEMA`."""
         return arrays.record_batch(rule=np.full(len(ids), rule), id=ids, vector=self.rules[rule].solve(sums))
 
-    def reduce(self, partials: DataFrame, n_shards: int) -> DataFrame:
+    def reduce(self, partials: DataFrame, n_shards: int, n_tasks: int) -> DataFrame:
         """Merge the partial rows of all shards in a tree, and solve each key where it ends."""
 
         def merge(group: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            yield _row(group, *add_up(partials))
+            yield _row(group, *self._total(group, partials))
 
         def solve(key: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            yield self.solved(key // self.n_blocks, *add_up(partials))
+            yield self.solved(key // self.n_blocks, *self._total(key, partials))
 
         merged = merge_shards(partials, merge, PARTIAL_SCHEMA, self.n_keys, n_shards, down_to=self.limits.fan_in)
         by_key = merged.withColumn("group", F.col("group") % self.n_keys)
-        return apply_to_groups(solve, SOLVED_SCHEMA, self.n_keys, partials=by_key)
+        return apply_to_groups(solve, SOLVED_SCHEMA, min(self.n_keys, n_tasks), partials=by_key)
