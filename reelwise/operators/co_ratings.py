@@ -8,11 +8,13 @@ tiles, users into shards, and one task adds up one shard's contribution to one t
 * a *panel* is a wider hashed set that makes up its columns;
 * a *pairing* is what one user has in one tile: targets in the strip and history in the panel.
 
-A popular movie is spread over all shards, and a very active user over all tiles.
+A popular movie is spread over many shards, and a very active user over all tiles. Tiles are sparse:
+their number, and the work in each, follow the pairs of ratings, not the square of the catalogue.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,12 +28,16 @@ from reelwise.functions.randomness import hash_bucket
 from reelwise.limits import Limits, cores, max_tasks, pieces
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.partitioning import apply_to_groups, merge_shards, replicate
+from reelwise.sources.folders import materialize
 
 # Each sum, and the rating column whose products it adds up. ``rated`` is 1 for every rating.
 SUMMED_COLUMNS = {"dot": "label", "n_common": "rated"}
 
 _FEWEST_ROWS_PER_TILE = 64
 
+# A task lays a tile out in full if that takes at most this many cells for each that it would touch.
+CELLS_PER_TOUCH = 4
+
 # A user who touches more than this share of a tile's cells is cheaper to multiply densely.
 _DENSE_FROM_SHARE = 0.001
 _DENSE_USERS_AT_ONCE = 1024
@@ -39,47 +45,38 @@ _DENSE_USERS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class Tiling:
-    """How movies and users are cut up. A ``diagonal`` tiling pairs each strip only with itself."""
+    """How movies are cut up, and the most ``shards`` that the users of one strip are cut into."""
 
     strips: int
     panels: int
     shards: int
-    diagonal: bool = False
 
     @classmethod
-    def of(cls, matrix: RatingMatrix) -> Tiling:
-        """The coarsest tiling that respects the size limits and keeps all cores busy."""
-        limits = Limits.of(matrix.spark)
-        shards = pieces(matrix.n_ratings, limits.ratings_per_shard)
-        panels = pieces(matrix.n_movies, limits.panel_movies)
-        strips = pieces(matrix.n_movies * pieces(matrix.n_movies, panels), limits.tile_cells)
-        busy = min(pieces(cores(matrix.spark), shards * panels), pieces(matrix.n_movies, _FEWEST_ROWS_PER_TILE))
-        return cls(max(strips, busy), panels, shards)
+    def of(cls, matrix: RatingMatrix, all_pairs: bool = False) -> Tiling:
+        """The coarsest tiling that respects the size limits and keeps all cores busy.
 
-    @classmethod
-    def sample(cls, matrix: RatingMatrix, n_pairs: int) -> Tiling:
-        """A tiling that covers about ``n_pairs`` or more movie pairs, each equally likely."""
-        all_pairs = matrix.n_movies * (matrix.n_movies - 1) // 2
-        blocks = max(1, min(all_pairs // n_pairs, matrix.n_movies // _FEWEST_ROWS_PER_TILE))
-        return cls(blocks, blocks, cls.of(matrix).shards, diagonal=True)
+        Only cells with a common rater count towards a tile's size, unless the result may hold ``all_pairs``.
+        """
+        limits, side = Limits.of(matrix.spark), matrix.n_movies
+        if not all_pairs and side**2 > limits.tile_cells * cores(matrix.spark):
+            side = min(side, math.isqrt(matrix.n_history_pairs))
+        shards, fewest = pieces(matrix.n_ratings, limits.ratings_per_shard), pieces(matrix.n_movies, limits.tile_cells)
+        panels = max(pieces(side, limits.panel_movies), fewest)
+        strips = pieces(side * pieces(side, panels), limits.tile_cells)
+        busy = min(pieces(cores(matrix.spark), panels), pieces(matrix.n_movies, _FEWEST_ROWS_PER_TILE))
+        return cls(max(strips, fewest, busy), panels, shards)
 
     @property
     def n_tiles(self) -> int:
         """Tiles in all."""
-        return self.strips if self.diagonal else self.strips * self.panels
+        return self.strips * self.panels
 
     def _tile(self) -> Column:
-        return F.col("strip") if self.diagonal else F.col("strip") * self.panels + F.col("panel")
+        return F.col("strip") * self.panels + F.col("panel")
 
     def _as_rows(self, movies: DataFrame) -> DataFrame:
-        """Each movie with its own ``strip``, once for every ``panel`` that this strip meets."""
-        placed = movies.withColumn("strip", hash_bucket(self.strips, "movie_id"))
-        return placed.withColumn("panel", F.col("strip")) if self.diagonal else replicate(placed, self.panels, "panel")
-
-    def _as_columns(self, movies: DataFrame) -> DataFrame:
-        """Each movie with its own ``panel``, once for every ``strip`` that this panel meets."""
-        placed = movies.withColumn("panel", hash_bucket(self.panels, "movie_id"))
-        return placed.withColumn("strip", F.col("panel")) if self.diagonal else replicate(placed, self.strips, "strip")
+        """Each movie with its own ``strip``, once for every ``panel``."""
+        return replicate(movies.withColumn("strip", hash_bucket(self.strips, "movie_id")), self.panels, "panel")
 
     def tile_rows(self, movies: DataFrame) -> DataFrame:
         """Each movie once for every tile (``group``) in which it is a row."""
@@ -87,16 +84,33 @@ class Tiling:
 
     def tile_columns(self, movies: DataFrame) -> DataFrame:
         """Each movie once for every tile (``group``) in which it is a column."""
-        return self._as_columns(movies).select(self._tile().alias("group"), *movies.columns)
+        placed = replicate(movies.withColumn("panel", hash_bucket(self.panels, "movie_id")), self.strips, "strip")
+        return placed.select(self._tile().alias("group"), *movies.columns)
 
-    def for_every_shard(self, tile_data: DataFrame) -> DataFrame:
-        """Copy rows grouped by tile to the groups in which that tile meets each shard."""
+    def strip_shards(self, targets: DataFrame, history: DataFrame) -> DataFrame | None:
+        """``(strip, n_shards)``: as many shards as the pairings of each strip fill; None if one always does."""
         if self.shards == 1:
+            return None
+        met = targets.groupBy("user_id", hash_bucket(self.strips, "movie_id").alias("strip")).count()
+        sizes = history.groupBy("user_id").agg((F.count("*") / self.panels).alias("per_panel"))
+        needed = F.ceil(F.sum(F.col("count") + F.col("per_panel")) / Limits.of(targets.sparkSession).ratings_per_shard)
+        strips = met.join(sizes, "user_id").groupBy("strip")
+        return materialize(strips.agg(F.least(needed, F.lit(self.shards)).alias("n_shards")))
+
+    def for_every_shard(self, tile_data: DataFrame, strip_shards: DataFrame | None) -> DataFrame:
+        """Copy rows grouped by tile to the groups in which that tile meets each of its strip's shards.
+
+        A tile is only copied again for a full shard of pairings, so the copies never outweigh those.
+        """
+        if strip_shards is None:
             return tile_data
-        copies = replicate(tile_data, self.shards, "shard")
-        return copies.withColumn("group", F.col("shard") * self.n_tiles + F.col("group")).drop("shard")
+        sized = tile_data.withColumn("strip", F.expr(f"`group` DIV {self.panels}")).join(strip_shards, "strip")
+        copies = replicate(sized, self.shards, "shard", at_most=F.col("n_shards"))
+        return copies.withColumn("group", F.col("shard") * self.n_tiles + F.col("group")).select(*tile_data.columns)
 
-    def pairings(self, targets: DataFrame, history: DataFrame, values: list[str]) -> DataFrame:
+    def pairings(
+        self, targets: DataFrame, history: DataFrame, values: list[str], strip_shards: DataFrame | None = None
+    ) -> DataFrame:
         """One row per user and tile in which the user has both targets and history.
 
         Both sides are partitioned once, by user and panel, and then listed and joined in place.
@@ -115,8 +129,11 @@ class Tiling:
 
         in_strips = lists(self._as_rows(targets), "target", ["user_id", "panel", "strip"])
         in_panels = lists(history.withColumn("panel", hash_bucket(self.panels, "movie_id")), "history", meeting)
-        group = hash_bucket(self.shards, "user_id") * self.n_tiles + self._tile()
-        return in_strips.join(in_panels.hint("merge"), meeting).withColumn("group", group).drop("strip", "panel")
+        paired, group = in_strips.join(in_panels.hint("merge"), meeting), self._tile()
+        if self.shards > 1:
+            paired = paired.join(self.strip_shards(targets, history) if strip_shards is None else strip_shards, "strip")
+            group += hash_bucket(F.col("n_shards"), "user_id") * self.n_tiles
+        return paired.withColumn("group", group).drop("strip", "panel", "n_shards")
 
 
 class Pairings:
@@ -127,6 +144,7 @@ class Pairings:
         self.n_targets = arrays.lengths(batch["target_movie_id"])
         self.n_history = arrays.lengths(batch["history_movie_id"])
         self.user_ids = np.repeat(batch["user_id"].to_numpy(), self.n_targets)
+        self.n_pairs = int(self.n_targets @ self.n_history)
 
     def target(self, name: str) -> np.ndarray:
         """A column of the targets."""
@@ -155,88 +173,112 @@ def _dense_rows(sizes: np.ndarray, chosen: np.ndarray, columns: np.ndarray, valu
 
 
 class _TileSums:
-    """Running sums for the cells of one tile."""
+    """Running sums for the cells of one tile, to which ``n_terms`` numbers each will be added.
 
-    def __init__(self, row_movies: np.ndarray, column_movies: np.ndarray, names: list[str]):
+    The terms go straight into a full grid if that is small for their number; else they are listed.
+    """
+
+    def __init__(self, row_movies: np.ndarray, column_movies: np.ndarray, names: list[str], n_terms: int):
         self.row_ids, self.rows = arrays.numbered(row_movies)
         self.column_ids, self.columns = arrays.numbered(column_movies)
-        self.sums = {name: np.zeros(len(self.row_ids) * len(self.column_ids), np.int64) for name in names}
-
-    def add(self, name: str, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> None:
-        """Add values to cells, which may repeat."""
-        np.add.at(self.sums[name], (rows * len(self.column_ids) + columns).ravel(), values.astype(np.int64).ravel())
-
-    def add_products(self, name: str, users: Pairings) -> None:
+        self._names, self._size = names, len(self.row_ids) * len(self.column_ids)
+        self._grid = np.zeros((len(names), self._size), np.int64) if self._size <= CELLS_PER_TOUCH * n_terms else None
+        self._listed: list[tuple[np.ndarray, ...]] = []
+
+    def add(self, rows: np.ndarray, columns: np.ndarray, terms: list[np.ndarray]) -> None:
+        """Add a term for each sum to some cells, which may repeat."""
+        cells, terms = (rows * len(self.column_ids) + columns).ravel(), [own.astype(np.int64).ravel() for own in terms]
+        if self._grid is None:
+            self._listed.append((cells, *terms))
+        else:
+            for total, own in zip(self._grid, terms, strict=True):
+                np.add.at(total, cells, own)
+
+    def add_products(self, users: Pairings) -> None:
         """Add the products of every user's targets and history.
 
-        Most users touch few cells, which are updated one by one. The few active users who account
-        for most products go through a dense matrix product instead.
+        Most users touch few cells, which are updated one by one. In a full grid, the few active users who
+        account for most products go through a dense matrix product instead.
         """
-        own, other = users.target(SUMMED_COLUMNS[name]), users.history(SUMMED_COLUMNS[name])
-        active = users.n_targets * users.n_history > _DENSE_FROM_SHARE * len(self.sums[name])
+        sides = [(users.target(SUMMED_COLUMNS[name]), users.history(SUMMED_COLUMNS[name])) for name in self._names]
+        active = (users.n_targets * users.n_history > _DENSE_FROM_SHARE * self._size) & (self._grid is not None)
         for targets, history, filled in users.rectangles(~active):
-            products = own[targets, None] * other[history] * filled
-            self.add(name, self.rows[targets, None], self.columns[history], products)
-        left = _dense_rows(users.n_targets, np.flatnonzero(active), self.rows, own)
-        right = _dense_rows(users.n_history, np.flatnonzero(active), self.columns, other)
-        for targets, history in zip(left, right, strict=True):
-            self.sums[name] += (targets.T @ history).astype(np.int64).ravel()
-
-    def sparse_rows(self, group: int) -> pa.RecordBatch:
-        """One row per movie, listing the other movies for which some sum is not 0."""
-        used = self.row_ids[:, None] != self.column_ids
-        used &= np.any([total != 0 for total in self.sums.values()], axis=0).reshape(used.shape)
-        cells, sizes = np.flatnonzero(used), used.sum(axis=1)
+            products = [own[targets, None] * other[history] * filled for own, other in sides]
+            self.add(self.rows[targets, None], self.columns[history], products)
+        for number, (own, other) in enumerate(sides):
+            left = _dense_rows(users.n_targets, np.flatnonzero(active), self.rows, own)
+            right = _dense_rows(users.n_history, np.flatnonzero(active), self.columns, other)
+            for targets, history in zip(left, right, strict=True):
+                self._grid[number] += (targets.T @ history).astype(np.int64).ravel()
+
+    def _totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The cells in which some sum is not 0, ascending, and a row for each sum."""
+        if self._grid is not None:
+            cells = np.flatnonzero(self._grid.any(axis=0))
+            return cells, self._grid[:, cells]
+        cells, *terms = map(np.concatenate, zip(*self._listed, strict=True))
+        cells, places = np.unique(cells, return_inverse=True)
+        totals = np.array([np.bincount(places, own) for own in terms], np.int64)
+        return cells[totals.any(axis=0)], totals[:, totals.any(axis=0)]
+
+    def sparse_rows(self, group: int, ascending: bool = False) -> pa.RecordBatch:
+        """One row per movie, listing the other movies, or only the later ones, for which some sum is not 0."""
+        cells, totals = self._totals()
+        rows, columns = np.divmod(cells, len(self.column_ids))
+        used = (np.less if ascending else np.not_equal)(self.row_ids[rows], self.column_ids[columns])
+        sizes = np.bincount(rows[used], minlength=len(self.row_ids))
         return arrays.record_batch(
             group=np.full(len(sizes), group),
             movie_id=self.row_ids,
-            other_id=arrays.as_lists(self.column_ids[cells % len(self.column_ids)], sizes),
-            **{name: arrays.as_lists(total[cells], sizes) for name, total in self.sums.items()},
+            other_id=arrays.as_lists(self.column_ids[columns[used]], sizes),
+            **{name: arrays.as_lists(total[used], sizes) for name, total in zip(self._names, totals, strict=True)},
         )
 
 
-def multiply(group: int, pairings: pa.RecordBatch, sums: list[str]) -> pa.RecordBatch:
+def multiply(group: int, pairings: pa.RecordBatch, sums: list[str], ascending: bool = False) -> pa.RecordBatch:
     """Inside a task: the `tiled_products` rows that some pairings of one tile add up to."""
     users = Pairings(pairings)
-    tile = _TileSums(users.target("movie_id"), users.history("movie_id"), sums)
-    for name in sums:
-        tile.add_products(name, users)
-    return tile.sparse_rows(group)
+    tile = _TileSums(users.target("movie_id"), users.history("movie_id"), sums, users.n_pairs)
+    tile.add_products(users)
+    return tile.sparse_rows(group, ascending)
+
+
+def products_schema(sums: list[str]) -> str:
+    """The columns of `tiled_products`."""
+    return ", ".join(["group bigint", "movie_id bigint", *[f"{name} array<bigint>" for name in ["other_id", *sums]]])
 
 
-def tiled_products(pairings: DataFrame, tiling: Tiling, sums: list[str]) -> DataFrame:
+def tiled_products(pairings: DataFrame, tiling: Tiling, sums: list[str], ascending: bool = False) -> DataFrame:
     """``targetsᵀ · history`` without its diagonal, for each of the `SUMMED_COLUMNS` named in ``sums``.
 
     Returns one row per tile (``group``) and ``movie_id``, with parallel lists of ``other_id`` and
-    the sums.
+    the sums. With ``ascending``, only cells above the diagonal leave their task.
     """
-    schema = ", ".join(["group bigint", "movie_id bigint", *[f"{name} array<bigint>" for name in ["other_id", *sums]]])
 
     def of_one_shard(group: int, pairings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield multiply(group, pairings, sums)
+        yield multiply(group, pairings, sums, ascending)
 
     def add(group: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tile = _TileSums(partials["movie_id"].to_numpy(), arrays.flat(partials["other_id"]), sums)
+        others = arrays.flat(partials["other_id"])
+        tile = _TileSums(partials["movie_id"].to_numpy(), others, sums, len(others))
         rows = np.repeat(tile.rows, arrays.lengths(partials["other_id"]))
-        for name in sums:
-            tile.add(name, rows, tile.columns, arrays.flat(partials[name]))
+        tile.add(rows, tile.columns, [arrays.flat(partials[name]) for name in sums])
         yield tile.sparse_rows(group)
 
-    partials = apply_to_groups(of_one_shard, schema, tiling.shards * tiling.n_tiles, pairings=pairings)
-    return merge_shards(partials, add, schema, tiling.n_tiles, tiling.shards)
+    partials = apply_to_groups(of_one_shard, products_schema(sums), tiling.shards * tiling.n_tiles, pairings=pairings)
+    return merge_shards(partials, add, products_schema(sums), tiling.n_tiles, tiling.shards)
 
 
-def _cells(left: DataFrame, right: DataFrame, tiling: Tiling) -> DataFrame:
+def _cells(left: DataFrame, right: DataFrame, tiling: Tiling, ascending: bool = False) -> DataFrame:
     """``(movie_id, other_id, n_common, dot)`` for the cells of ``leftᵀ · right`` that are not 0."""
-    products = tiled_products(tiling.pairings(left, right, ["rated", "label"]), tiling, ["n_common", "dot"])
+    products = tiled_products(tiling.pairings(left, right, ["rated", "label"]), tiling, ["n_common", "dot"], ascending)
     return products.select("movie_id", F.inline(F.arrays_zip("other_id", "n_common", "dot")))
 
 
 def pair_sums(matrix: RatingMatrix) -> DataFrame:
     """``(movie_a, movie_b, n_common, dot)`` for each two movies with a common rater, ``a < b``."""
     ratings = matrix.ratings.withColumn("rated", F.lit(1))
-    cells = _cells(ratings, ratings, Tiling.of(matrix))
-    return cells.where(F.col("movie_id") < F.col("other_id")).toDF("movie_a", "movie_b", "n_common", "dot")
+    return _cells(ratings, ratings, Tiling.of(matrix), ascending=True).toDF("movie_a", "movie_b", "n_common", "dot")
 
 
 def pair_sum_increments(ratings: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Approximate neighbour search among dense vectors, by p-stable hashing (Datar et al., 2004).
+"""Approximate neighbour search among dense vectors, by spherical filters (Andoni et al., SODA 2017).
 
-The chance that two vectors share a bucket follows from their distance alone, so the number of
-tables can be set to reach a wanted recall on any data. Hashes per table are set from a sample, to
-make the search cheapest: few for a small table, more as it grows. A bucket of any size is cut into
-chunks, and each two chunks are compared in one bounded step.
+A fixed number of random directions from the data's centre define cells, and every vector joins the few
+cells whose directions it follows best. Only cell mates are compared. Whether two vectors meet depends on
+the angle between them alone, so recall and the copies of each vector are the same for a table of any
+size. A cell of any size is cut into chunks, and each two chunks are compared in one bounded step.
+
+The vectors for which cells are not enough are searched exactly: in a join, those so near the centre that
+a partner can lie in any direction; in a neighbour search, those left with too few neighbours.
 """
 
 from __future__ import annotations
@@ -18,46 +21,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
-from reelwise.functions.randomness import hash_bucket, uniform
+from reelwise.functions.randomness import DEFAULT_SEED, hash_bucket
 from reelwise.limits import Limits, cores, pieces
-from reelwise.operators.partitioning import apply_to_groups, attach, top_per_group
+from reelwise.operators.partitioning import apply_to_groups, attach, replicate, top_per_group
 from reelwise.sources.folders import materialize
-from reelwise.sources.reports import small_table
 
 _PAIR_SCHEMA = "id bigint, other_id bigint, distance double"
-_PROBES = 200
+_CELLS_AT_ONCE = 1 << 21
+_PAIRS_AT_ONCE = 1 << 14
 
-# Hashing and shuffling one vector costs about as much as comparing this many pairs.
-_PAIRS_PER_ROW = 300
 
+@dataclass(frozen=True)
+class CellPlan:
+    """Which vectors are compared.
+
+    Two unrelated vectors share ``cells_per_vector² / n_cells`` cells on average. For a larger table, take
+    more cells and somewhat more of them per vector; where near vectors are much nearer than others, far
+    fewer per vector will do.
+
+    Attributes:
+        n_cells: Random directions.
+        cells_per_vector: Cells that each vector joins, and so the copies of it that are shuffled.
+        widest_angle: Degrees between two vectors up to which the cells are relied on. With the standard
+            cells, nine in ten pairs at this angle meet.
+        seed: Picks the directions.
+    """
 
-def _collision_chance(distance: np.ndarray, bucket_length: float) -> np.ndarray:
-    """The chance that one Gaussian projection with a random offset keeps two vectors together."""
-    ratio = bucket_length / np.maximum(distance, 1e-9 * bucket_length)
-    return np.vectorize(math.erf)(ratio / math.sqrt(2)) + np.expm1(-(ratio**2) / 2) * math.sqrt(2 / math.pi) / ratio
+    n_cells: int = 4096
+    cells_per_vector: int = 40
+    widest_angle: float = 69.0
+    seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.cells_per_vector <= self.n_cells or not 0 < self.widest_angle <= 90:
+            raise ValueError(f"need 1 to n_cells cells per vector, and an angle of up to 90 degrees: {self}")
 
-@dataclass(frozen=True)
-class HashPlan:
-    """A bucket is ``n_hashes`` projections cut at ``bucket_length``, in each of ``n_tables`` tables."""
-
-    bucket_length: float
-    n_hashes: int
-    n_tables: int
-
-    @classmethod
-    def cheapest(cls, radius: float, recall: float, n_vectors: int, typical_distances: np.ndarray) -> HashPlan:
-        """The cheapest plan that finds a pair at distance ``radius`` with chance ``recall``."""
-        if radius <= 0 or not 0 < recall < 1:
-            raise ValueError("the radius must be positive and the recall between 0 and 1")
-        costs = {}
-        for length in (2 * radius, 3 * radius, 4 * radius):
-            near, typical = _collision_chance(np.array(radius), length), _collision_chance(typical_distances, length)
-            for n_hashes in range(1, 41):
-                n_tables = math.ceil(math.log(1 - recall) / math.log1p(-(near**n_hashes)))
-                bucket_mates = n_vectors * np.mean(typical**n_hashes)
-                costs[cls(length, n_hashes, n_tables)] = n_tables * (_PAIRS_PER_ROW + bucket_mates)
-        return min(costs, key=costs.get)
+
+STANDARD_CELLS = CellPlan()
 
 
 def usable_vectors(embeddings: DataFrame, dimension: int) -> DataFrame:
@@ -79,97 +79,131 @@ def _squared_distance_bounds(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 Selector = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def _selected_pairs(left: pa.RecordBatch, right: pa.RecordBatch, select: Selector) -> pa.RecordBatch:
+def _selected_pairs(
+    left: pa.RecordBatch, right: pa.RecordBatch, select: Selector, skipped: np.ndarray | bool = False
+) -> Iterator[pa.RecordBatch]:
     """The pairs of different ids that ``select`` picks from the bounds, with exact distances."""
     ids, other_ids, points, other_points = left["id"].to_numpy(), right["id"].to_numpy(), _points(left), _points(right)
-    rows, columns = select(np.where(ids[:, None] == other_ids, np.inf, _squared_distance_bounds(points, other_points)))
-    squared = sum((x[rows] - y[columns]) ** 2 for x, y in zip(points.T, other_points.T, strict=True))
-    return arrays.record_batch(id=ids[rows], other_id=other_ids[columns], distance=np.sqrt(squared))
-
-
-def _sample(vectors: DataFrame, seed: int) -> pa.RecordBatch:
-    """A fixed number of vectors on which the search is tuned."""
-    return arrays.single_batch(vectors.orderBy(uniform(seed, "id"), "id").limit(_PROBES).toArrow())
-
-
-def _hashed(vectors: DataFrame, plan: HashPlan, seed: int) -> DataFrame:
-    """Each vector once per table, with its ``bucket``."""
-
-    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = _points(batch)
-            for table in range(plan.n_tables):
-                random = np.random.default_rng([abs(seed), table])
-                scaled = points @ random.standard_normal((points.shape[1], plan.n_hashes)) / plan.bucket_length
-                cells = np.floor(np.clip(scaled + random.random(plan.n_hashes), -1e9, 1e9)).astype(np.int64)
-                yield arrays.record_batch(id=batch["id"], vector=batch["vector"], key=np.insert(cells, 0, table, 1))
-
-    schema = f"id bigint, vector {dict(vectors.dtypes)['vector']}, key array<bigint>"
-    return vectors.mapInArrow(hash_batches, schema).select("id", "vector", F.xxhash64("key").alias("bucket"))
-
-
-def _steps(hashed: DataFrame, chunk_size: int) -> tuple[DataFrame, int]:
-    """Each hashed vector once per ``step`` that it takes part in, and how many rows that makes.
-
-    A step compares a bucket's ``chunk`` with its ``partner`` chunk, which may be itself.
+    bounds = _squared_distance_bounds(points, other_points)
+    bounds[skipped | (ids[:, None] == other_ids)] = np.inf
+    chosen = np.stack(select(bounds))
+    for first in range(0, chosen.shape[1], _PAIRS_AT_ONCE):
+        rows, columns = chosen[:, first : first + _PAIRS_AT_ONCE]
+        distance = np.linalg.norm(points[rows] - other_points[columns], axis=1)
+        yield arrays.record_batch(id=ids[rows], other_id=other_ids[columns], distance=distance)
+
+
+def _centre(vectors: DataFrame) -> np.ndarray:
+    """A mean that single huge values hardly move. Decimal sums make it the same in any order of rows."""
+    entries = vectors.select(F.posexplode("vector").alias("place", "value"))
+    means = entries.groupBy("place").agg(F.sinh(F.avg(F.asinh("value").cast("decimal(12,9)"))))
+    return np.array([mean for _, mean in sorted(means.collect())])
+
+
+def with_cells(vectors: DataFrame, plan: CellPlan) -> DataFrame:
+    """The vectors, stored, with their ``radius`` from the centre, their ``cells``, and the best as ``home``."""
+    centre, step = _centre(vectors), max(1, _CELLS_AT_ONCE // plan.n_cells)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directions = np.random.default_rng(abs(plan.seed)).standard_normal((len(centre), plan.n_cells))
+        directions /= np.linalg.norm(directions, axis=0)
+        for some in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+            offsets = _points(some) - centre
+            fit = offsets @ directions
+            yield arrays.record_batch(
+                id=some["id"],
+                vector=some["vector"],
+                radius=np.linalg.norm(offsets, axis=1),
+                cells=np.argpartition(fit, -plan.cells_per_vector, axis=1)[:, -plan.cells_per_vector :],
+                home=fit.argmax(axis=1),
+            )
+
+    schema = f"id bigint, vector {dict(vectors.dtypes)['vector']}, radius double, cells array<bigint>, home bigint"
+    return materialize(vectors.mapInArrow(assign, schema))
+
+
+def _steps(placed: DataFrame, chunk_size: int) -> tuple[DataFrame, int]:
+    """Each vector once per ``step`` that it takes part in, and how many rows that makes.
+
+    A step compares a cell's ``chunk`` with its ``partner`` chunk, which may be itself.
     """
     n_chunks, chunk, partner = F.ceil(F.col("count") / chunk_size), F.col("chunk"), F.col("partner")
-    shared = materialize(hashed.groupBy("bucket").count().where(F.col("count") > 1))
+    members = placed.select("id", "vector", "home", F.explode("cells").alias("cell"))
+    shared = materialize(members.groupBy("cell").count().where(F.col("count") > 1))
     members = (
-        hashed.join(shared, "bucket")
+        members.join(shared, "cell")
         .withColumn("chunk", hash_bucket(n_chunks, "id"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
-        .withColumn("step", F.xxhash64("bucket", F.least(chunk, partner), F.greatest(chunk, partner)))
+        .withColumn("step", F.xxhash64("cell", F.least(chunk, partner), F.greatest(chunk, partner)))
     )
-    return members.drop("bucket", "count"), shared.agg(F.sum(F.col("count") * n_chunks)).first()[0] or 0
+    return members.drop("count"), shared.agg(F.sum(F.col("count") * n_chunks)).first()[0] or 0
+
 
+def _slices(left: pa.RecordBatch, right: pa.RecordBatch, n_cells: int) -> Iterator[pa.RecordBatch]:
+    """As many of ``left`` at a time as make about ``n_cells`` pairs with ``right``; none if that is empty."""
+    step = max(1, n_cells // max(1, len(right)))
+    return (left.slice(first, step) for first in range(0, len(left) if len(right) else 0, step))
 
-def _search(
-    vectors: DataFrame, probes: pa.RecordBatch, radius: float, recall: float, seed: int, select: Selector
-) -> DataFrame:
-    """The selected pairs among bucket mates, in both directions and possibly several times."""
+
+def _search_cells(placed: DataFrame, select: Selector) -> DataFrame:
+    """The selected pairs among cell mates, in both directions and possibly several times."""
+    limits = Limits.of(placed.sparkSession)
 
     def compare(_: int, members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for step in arrays.split_by(members.sort_by("id"), "step"):
             chunks = {side["chunk"][0].as_py(): side for side in arrays.split_by(step, "chunk")}
             for side in chunks.values():
-                if (partner := side["partner"][0].as_py()) in chunks:
-                    yield _selected_pairs(side, chunks[partner], select)
-
-    limits = Limits.of(vectors.sparkSession)
-    squared = _squared_distance_bounds(_points(probes), _points(probes))[np.triu_indices(probes.num_rows, 1)]
-    plan = HashPlan.cheapest(radius, recall, vectors.count(), np.sqrt(np.maximum(squared, 0)))
-    members, n_rows = _steps(_hashed(vectors, plan, seed), math.isqrt(limits.tile_cells))
-    n_groups = max(cores(vectors.sparkSession), pieces(n_rows, limits.vectors_per_block))
+                right = chunks.get(side["partner"][0].as_py(), side.slice(0, 0))
+                for left in _slices(side, right, limits.tile_cells):
+                    # Very close vectors share most of their cells; two with one home are only paired there.
+                    homes = left["home"].to_numpy()[:, None]
+                    elsewhere = (homes == right["home"].to_numpy()) & (homes != left["cell"][0].as_py())
+                    yield from _selected_pairs(left, right, select, elsewhere)
+
+    members, n_rows = _steps(placed, limits.vectors_per_block // 8 + 1)
+    n_groups = max(cores(placed.sparkSession), pieces(n_rows, limits.vectors_per_block))
     members = members.withColumn("group", hash_bucket(n_groups, "step"))
     return apply_to_groups(compare, _PAIR_SCHEMA, n_groups, members=members)
 
 
-def similarity_join(vectors: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
-    """``(id_a, id_b, distance)``: pairs closer than ``threshold``, each found with chance ``recall`` or more."""
-    vectors = materialize(vectors)
-    probes = _sample(vectors, seed)
-    if probes.num_rows < 2:
-        pairs = small_table(vectors.sparkSession, [], _PAIR_SCHEMA)
-    else:
-        pairs = _search(vectors, probes, threshold, recall, seed, lambda squared: np.nonzero(squared < threshold**2))
-    close = pairs.where((F.col("id") < F.col("other_id")) & (F.col("distance") < threshold))
-    return close.distinct().toDF("id_a", "id_b", "distance")
+def _with_exact_search(pairs: DataFrame, queries: DataFrame, vectors: DataFrame, select: Selector) -> DataFrame:
+    """The pairs, and those selected from comparing some queries, in blocks, with all the given vectors."""
+    limits, queries = Limits.of(pairs.sparkSession), materialize(queries.select("id", "vector"))
+    if not (n_queries := queries.count()):
+        return pairs
+
+    def compare(_: int, asking: pa.RecordBatch, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        asked = asked.sort_by("id")
+        for some in _slices(asking, asked, limits.tile_cells):
+            yield from _selected_pairs(some, asked, select)
 
+    n_rows = pieces(n_queries, limits.vectors_per_block)
+    n_columns = max(pieces(vectors.count(), limits.vectors_per_block), cores(pairs.sparkSession) // n_rows)
+    group = (F.col("row") * n_columns + F.col("column")).alias("group")
+    asking = replicate(queries.withColumn("row", hash_bucket(n_rows, "id")), n_columns, "column")
+    asked = replicate(vectors.withColumn("column", hash_bucket(n_columns, "id")), n_rows, "row")
+    sides = {"asking": asking.select(group, "id", "vector"), "asked": asked.select(group, "id", "vector")}
+    return pairs.union(apply_to_groups(compare, _PAIR_SCHEMA, n_rows * n_columns, **sides))
 
-def _neighbour_radius(vectors: DataFrame, probes: pa.RecordBatch, select: Selector, k: int, share: float) -> float:
-    """The distance within which a ``share`` of the probes' exact, unequal nearest neighbours lie."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _selected_pairs(probes, batch, select)
+def similarity_join(vectors: DataFrame, threshold: float, plan: CellPlan = STANDARD_CELLS) -> DataFrame:
+    """``(id_a, id_b, distance)``: pairs closer than ``threshold``. None is false, and all equal ones are found."""
 
-    nearest = top_per_group(vectors.mapInArrow(scan, _PAIR_SCHEMA), ["id"], ["distance", "other_id"], k)
-    return nearest.where(F.col("distance") > 0).agg(F.percentile("distance", share)).first()[0] or 1.0
+    def select(squared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.nonzero(squared < threshold**2)
 
+    # Two close vectors that are both this far out span no more than the widest angle.
+    safe_radius = threshold / (2 * math.sin(math.radians(plan.widest_angle) / 2))
+    placed = with_cells(vectors, plan)
+    central, in_their_reach = (placed.where(F.col("radius") < safe_radius + more) for more in (0, threshold))
+    pairs = _search_cells(placed.where(F.col("radius") >= safe_radius), select)
+    pairs = _with_exact_search(pairs, central, in_their_reach, select).where(F.col("distance") < threshold)
+    ends = F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b")
+    return pairs.groupBy(*ends).agg(F.min("distance").alias("distance"))
 
-def nearest_neighbours(vectors: DataFrame, k: int, recall: float, seed: int) -> DataFrame:
-    """``(id, place, neighbour_id, distance)``: up to ``k`` near vectors for each, nearest first.
+
+def nearest_neighbours(vectors: DataFrame, k: int, plan: CellPlan = STANDARD_CELLS) -> DataFrame:
+    """``(id, place, neighbour_id, distance)``: ``k`` near vectors for each, or all others if fewer, nearest first.
 
     Of equal vectors only the ``k + 1`` with the smallest ids can be anyone's neighbours, so only
     those are searched. The other copies take their neighbours from among them, at distance 0.
@@ -178,17 +212,18 @@ def nearest_neighbours(vectors: DataFrame, k: int, recall: float, seed: int) ->
     def select(squared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return arrays.smallest_per_row(squared, k)
 
-    leading = materialize(top_per_group(vectors, ["vector"], ["id"], k + 1))
-    searched = leading.drop("place")
-    crowded = leading.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).where(F.size("ids") > k)
-    pairs = (
+    def best(pairs: DataFrame) -> DataFrame:
+        distinct = pairs.repartition("id").groupBy("id", "other_id").agg(F.min("distance").alias("distance"))
+        return top_per_group(distinct, ["id"], ["distance", "other_id"], k)
+
+    searched = materialize(top_per_group(vectors, ["vector"], ["id"], k + 1).drop("place"))
+    crowded = searched.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).where(F.size("ids") > k)
+    of_copies = (
         attach(vectors, crowded, "vector")
         .where(F.col("id") > F.element_at("ids", -1))
         .select("id", F.explode(F.slice("ids", 1, k)).alias("other_id"), F.lit(0.0).alias("distance"))
     )
-    probes = _sample(searched, seed)
-    if probes.num_rows > 1:
-        radius = _neighbour_radius(searched, probes, select, k, recall)
-        pairs = pairs.unionByName(_search(searched, probes, radius, recall, seed, select).distinct())
-    nearest = top_per_group(pairs, ["id"], ["distance", "other_id"], k)
+    found = materialize(best(_search_cells(with_cells(searched, plan), select)))
+    short = searched.join(found.where(F.col("place") == k), "id", "left_anti")
+    nearest = best(_with_exact_search(found.drop("place").union(of_copies), short, searched, select))
     return nearest.select("id", "place", F.col("other_id").alias("neighbour_id"), "distance")

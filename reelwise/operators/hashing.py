@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.randomness import DEFAULT_SEED, gaussian
 from reelwise.operators.matrix import RatingMatrix
-from reelwise.operators.movie_space import Closeness, MovieSpace, hashed_euclidean
+from reelwise.operators.movie_space import Closeness, MovieSpace, euclidean
+from reelwise.operators.partitioning import attach
+from reelwise.sources.folders import materialize
 from reelwise.sources.reports import small_table
 
 # The standard hashing setting for neighbour voting.
@@ -75,7 +77,7 @@ class MovieHasher:
     @property
     def distance(self) -> Closeness:
         """Distance among movies that share a bucket, for use in `space`."""
-        return hashed_euclidean(self.bucket_length, self.n_tables)
+        return euclidean((self.bucket_length, self.n_tables))
 
     def unscaled_projections(self, label: Column) -> Column:
         """Aggregate over a movie's ratings: one whole number per table, linear in ``label``."""
@@ -96,13 +98,40 @@ class MovieHasher:
         rows = movies.select("movie_id", "norm", F.posexplode("sums").alias("hash_table", "unscaled"))
         return self.with_buckets(rows).select("movie_id", "hash_table", "norm", "projection", "bucket")
 
-    def space(self, matrix: RatingMatrix) -> MovieSpace:
+    def projections(self) -> Column:
+        """Aggregate over a movie's ratings: its ``projections``, one per table."""
+        unscaled, lengths = self.unscaled_projections(F.col("label")), F.lit(list(self.lengths))
+        return F.zip_with(unscaled, lengths, lambda total, length: total / length).alias("projections")
+
+    def space(self, matrix: RatingMatrix, all_pairs: bool = False) -> MovieSpace:
         """The space of a matrix's movies, with their projections.
 
         Over many users nearly all projections are close to 0, so the two buckets beside 0 each hold
         about half of the movies. A join on the bucket would list all their pairs in two tasks per
-        table. Buckets are therefore compared inside the tiles, whose size is bounded.
+        table. Buckets are therefore matched inside the tiles, whose size is bounded.
+        """
+        projections = matrix.ratings.groupBy("movie_id").agg(self.projections())
+        return MovieSpace.of(matrix, projections=projections, all_pairs=all_pairs)
+
+
+@dataclass(frozen=True)
+class HashIndex:
+    """Hashed movies: how they were hashed, their rows of `MovieHasher.buckets`, and their label vectors."""
+
+    hasher: MovieHasher
+    buckets: DataFrame
+    matrix: RatingMatrix
+
+    def space_for(self, probes: DataFrame) -> MovieSpace:
+        """The space in which the movies of some stored ratings meet the indexed ones, which are not hashed again.
+
+        The label of a user whom the index does not know counts as 0.
         """
-        unscaled = self.unscaled_projections(F.col("label"))
-        scaled = F.zip_with(unscaled, F.lit(list(self.lengths)), lambda total, length: total / length)
-        return MovieSpace.of(matrix, projections=matrix.ratings.groupBy("movie_id").agg(scaled.alias("projections")))
+        known = self.matrix.users.select("user_id", F.lit(1).alias("weight"))
+        ratings = attach(probes, known, "user_id", "left").fillna(0, ["weight"])
+        ratings = materialize(ratings.select("user_id", "movie_id", (F.col("label") * F.col("weight")).alias("label")))
+        squared_norm = F.sum(F.col("label") * F.col("label")).alias("squared_norm")
+        movies = ratings.groupBy("movie_id").agg(squared_norm, self.hasher.projections())
+        in_order = F.sort_array(F.collect_list(F.struct("hash_table", "projection")))["projection"]
+        indexed = self.buckets.groupBy("movie_id").agg(in_order.alias("projections"))
+        return MovieSpace.of(self.matrix, projections=indexed, all_pairs=True, probes=(movies, ratings))

@@ -45,9 +45,18 @@ class RatingMatrix:
         return self.movies.agg(F.count("*").alias("n_movies"), *sums).first()
 
     @cached_property
+    def _user_totals(self) -> Row:
+        return self.users.agg(F.count("*").alias("n_users"), F.sum(F.pow("n_ratings", 2)).alias("n_pairs")).first()
+
+    @property
     def n_users(self) -> int:
         """Users with a rating."""
-        return self.users.count()
+        return self._user_totals.n_users
+
+    @property
+    def n_history_pairs(self) -> int:
+        """Ordered pairs of ratings by one user. No more pairs of movies than this have a common rater."""
+        return int(self._user_totals.n_pairs or 0)
 
     @cached_property
     def oversized_users(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Both follow from each movie's own sums and the dot products of `co_ratings`, so the movie vectors,
 which are as long as there are users, are never assembled, and the movie-by-movie matrix is never
-held in one place.
+held in one place. A job names the cells that it needs, and only those are evaluated.
 """
 
 from __future__ import annotations
@@ -17,53 +17,164 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
 from reelwise.functions.metrics import DECIMALS
-from reelwise.operators.co_ratings import SUMMED_COLUMNS, Pairings, Tiling, multiply, tiled_products
+from reelwise.operators.co_ratings import CELLS_PER_TOUCH, SUMMED_COLUMNS, Pairings, Tiling, multiply, tiled_products
 from reelwise.operators.matrix import RatingMatrix
-from reelwise.operators.partitioning import apply_to_groups, attach
+from reelwise.operators.partitioning import apply_to_groups, attach, narrowed_to
 from reelwise.sources.folders import materialize
 
+# The length of a hash bucket, and how many of the hash tables count.
+Buckets = tuple[float, int]
+
 
 class Tile:
-    """One tile inside a task. Rows and columns are movies in ascending order of id."""
+    """One tile inside a task. Rows and columns are movies in ascending order of id.
+
+    Its methods pick `Cells`; those that return a flat list of them give it row by row, in ascending order.
+    """
 
     def __init__(self, rows: pa.RecordBatch, columns: pa.RecordBatch, products: pa.RecordBatch):
-        self._rows, self._columns, self._products = rows.sort_by("movie_id"), columns.sort_by("movie_id"), products
+        self._rows, self._columns, self._products = (own.sort_by("movie_id") for own in (rows, columns, products))
         self.row_ids = self._rows["movie_id"].to_numpy()
         self.column_ids = self._columns["movie_id"].to_numpy()
+        self.width, self.size = len(self.column_ids), len(self.row_ids) * len(self.column_ids)
+        others = self._products["other_id"]
+        starts = np.searchsorted(self.row_ids, self._products["movie_id"].to_numpy()) * self.width
+        columns = arrays.positions_in(self.column_ids, arrays.flat(others))
+        self._filled = np.repeat(starts, arrays.lengths(others)) + columns
+
+    def margins(self, name: str) -> tuple[np.ndarray, np.ndarray]:
+        """One of the movies' own sums, for the rows and for the columns."""
+        return self._rows[name].to_numpy().astype(float), self._columns[name].to_numpy().astype(float)
+
+    def buckets(self, bucket_length: float, n_tables: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of the first tables, the buckets of the rows and of the columns."""
+        sides = [np.floor(arrays.stacked(own["projections"]) / bucket_length) for own in (self._rows, self._columns)]
+        return zip(*[own.T[:n_tables].copy() for own in sides], strict=False)
+
+    def sums_at(self, name: str, places: np.ndarray) -> np.ndarray:
+        """A co-rating sum at ``row * width + column``; 0 where two movies have no common rater."""
+        values = arrays.flat(self._products[name])
+        if not len(values):
+            return np.zeros(places.shape)
+        if self.size <= CELLS_PER_TOUCH * places.size:
+            grid = np.zeros(self.size)
+            grid[self._filled] = values
+            return grid[places]
+        found = np.searchsorted(self._filled, places).clip(max=len(values) - 1)
+        return np.where(self._filled[found] == places, values[found], 0.0)
+
+    def _at(self, places: np.ndarray) -> Cells:
+        return Cells(self, *np.divmod(places, self.width))
+
+    def _union(self, *places: np.ndarray) -> Cells:
+        merged = np.sort(np.concatenate([np.empty(0, np.int64), *places]))
+        return self._at(merged[np.diff(merged, prepend=-1) > 0])
+
+    def _stretches(self, order: np.ndarray, starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+        """The places of a stretch of columns, taken in the given order, for each row."""
+        return np.repeat(np.arange(len(sizes)) * self.width, sizes) + order[arrays.ranges(starts, sizes)]
+
+    def _bucket_stretches(self, buckets: Buckets) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for rows, columns in self.buckets(*buckets):
+            order = np.argsort(columns)
+            starts, ends = (np.searchsorted(columns[order], rows, side) for side in ("left", "right"))
+            yield order, starts, ends - starts
+
+    def _n_collisions(self, buckets: Buckets) -> int:
+        return sum(sizes.sum() for _, _, sizes in self._bucket_stretches(buckets))
+
+    def grid(self) -> Cells:
+        """All cells, as a matrix."""
+        return Cells(self, np.arange(len(self.row_ids))[:, None], np.arange(self.width))
+
+    def co_rated(self, n_shortest: int = 0) -> Cells:
+        """The cells with a common rater, and those of the ``n_shortest`` columns with the smallest norms."""
+        if not n_shortest:
+            return self._at(self._filled)
+        by_norm = np.argsort(self.margins("squared_norm")[1], kind="stable")
+        sizes = np.full(len(self.row_ids), min(n_shortest, self.width))
+        return self._union(self._filled, self._stretches(by_norm, 0, sizes))
+
+    def bucket_mates(self, buckets: Buckets) -> Cells:
+        """The cells whose movies share a bucket in some table."""
+        if self.size <= CELLS_PER_TOUCH * self._n_collisions(buckets):
+            return self._at(np.flatnonzero(self.grid().share_bucket(buckets)))
+        return self._union(*[self._stretches(*own) for own in self._bucket_stretches(buckets)])
+
+    def within_reach(self, threshold: float, buckets: Buckets | None = None) -> Cells:
+        """The cells that norms, and buckets if given, leave a chance to be closer than the threshold.
+
+        Without a common rater the squared distance is the sum of the squared norms, and with one the
+        distance is still at least the difference of the norms.
+        """
+        row_squares, column_squares = self.margins("squared_norm")
+        by_norm = np.argsort(column_squares)
+        n_light = np.searchsorted(column_squares[by_norm], threshold**2 - row_squares)
+        if buckets and min(self._n_collisions(buckets), self.size // 2) <= n_light.sum():
+            cells = self.bucket_mates(buckets)
+        else:
+            cells = self._union(self._filled, self._stretches(by_norm, 0, n_light))
+            cells = cells.where(cells.share_bucket(buckets)) if buckets else cells
+        gaps = np.sqrt(row_squares)[cells.rows] - np.sqrt(column_squares)[cells.columns]
+        return cells.where(np.abs(gaps) < threshold + 1e-6)
 
-    def _margins(self, name: str) -> tuple[np.ndarray, np.ndarray]:
-        return self._rows[name].to_numpy().astype(float)[:, None], self._columns[name].to_numpy().astype(float)
 
-    def sums(self, name: str) -> np.ndarray:
-        """A co-rating sum for every cell; 0 where two movies have no common rater."""
-        others = self._products["other_id"]
-        rows = np.repeat(np.searchsorted(self.row_ids, self._products["movie_id"].to_numpy()), arrays.lengths(others))
-        dense = np.zeros((len(self.row_ids), len(self.column_ids)))
-        dense[rows, arrays.positions_in(self.column_ids, arrays.flat(others))] = arrays.flat(self._products[name])
-        return dense
+@dataclass(frozen=True)
+class Cells:
+    """Some cells of a tile, as arrays of row and column numbers that broadcast against each other."""
+
+    tile: Tile
+    rows: np.ndarray
+    columns: np.ndarray
+
+    @property
+    def row_ids(self) -> np.ndarray:
+        """The movie of each cell's row."""
+        return self.tile.row_ids[self.rows]
+
+    @property
+    def column_ids(self) -> np.ndarray:
+        """The movie of each cell's column."""
+        return self.tile.column_ids[self.columns]
+
+    def where(self, chosen: np.ndarray) -> Cells:
+        """Some of a flat list of cells."""
+        return Cells(self.tile, self.rows[chosen], self.columns[chosen])
 
-    def ascending(self) -> np.ndarray:
+    def ascending(self) -> Cells:
         """The cells whose row movie has the smaller id: every unordered pair once over all tiles."""
-        return self.row_ids[:, None] < self.column_ids
+        return self.where(self.row_ids < self.column_ids)
+
+    def per_row(self) -> np.ndarray:
+        """How many of a flat list of cells lie in each row of the tile."""
+        return np.bincount(self.rows, minlength=len(self.tile.row_ids))
+
+    def _margins(self, name: str) -> tuple[np.ndarray, np.ndarray]:
+        of_rows, of_columns = self.tile.margins(name)
+        return of_rows[self.rows], of_columns[self.columns]
+
+    def _dots(self) -> np.ndarray:
+        return self.tile.sums_at("dot", self.rows * self.tile.width + self.columns)
+
+    def squared_norms(self) -> np.ndarray:
+        """The sum of both movies' squared norms, which is their squared distance if nobody rated both."""
+        return np.add(*self._margins("squared_norm"))
 
     def squared_distance(self) -> np.ndarray:
         """The squared Euclidean distance between label vectors: a whole number."""
-        row_norms, column_norms = self._margins("squared_norm")
-        return row_norms + column_norms - 2 * self.sums("dot")
+        return self.squared_norms() - 2 * self._dots()
 
     def correlation(self, n_users: int) -> np.ndarray:
         """Pearson correlation over all users, unrated counting as 0; NaN for a constant movie."""
         (row_sums, column_sums), (row_norms, column_norms) = self._margins("label_sum"), self._margins("squared_norm")
         spread = np.sqrt((n_users * row_norms - row_sums**2) * (n_users * column_norms - column_sums**2))
-        return (n_users * self.sums("dot") - row_sums * column_sums) / np.where(spread > 0, spread, np.nan)
-
-    def share_bucket(self, bucket_length: float, n_tables: int) -> np.ndarray:
-        """Whether two movies fall into the same bucket in any of the first ``n_tables`` tables."""
-        rows = np.floor(arrays.stacked(self._rows["projections"]) / bucket_length)
-        columns = np.floor(arrays.stacked(self._columns["projections"]) / bucket_length)
-        shared = np.zeros((len(rows), len(columns)), bool)
-        for row_buckets, column_buckets in zip(rows.T[:n_tables], columns.T, strict=False):
-            shared |= row_buckets[:, None] == column_buckets
+        return (n_users * self._dots() - row_sums * column_sums) / np.where(spread > 0, spread, np.nan)
+
+    def share_bucket(self, buckets: Buckets) -> np.ndarray:
+        """Whether two movies fall into the same bucket in some table."""
+        shared = np.zeros(np.broadcast_shapes(self.rows.shape, self.columns.shape), bool)
+        for of_rows, of_columns in self.tile.buckets(*buckets):
+            shared |= of_rows[self.rows] == of_columns[self.columns]
         return shared
 
 
@@ -72,41 +183,41 @@ class Closeness:
     """A measure of how close two movies are.
 
     Attributes:
-        measure: The score of every cell of a tile; NaN where two movies cannot be neighbours.
+        measure: The score of some cells; NaN where two movies cannot be neighbours.
         sign: 1 if a smaller score is closer, -1 if a larger one is.
+        buckets: If given, only movies that share one of these can be neighbours.
     """
 
-    measure: Callable[[Tile], np.ndarray]
+    measure: Callable[[Cells], np.ndarray]
     sign: int
-
-    def scores(self, tile: Tile) -> np.ndarray:
-        """The measure, with NaN where a movie meets itself."""
-        return np.where(tile.row_ids[:, None] == tile.column_ids, np.nan, self.measure(tile))
+    buckets: Buckets | None = None
+
+    def scores(self, cells: Cells) -> np.ndarray:
+        """The measure, with NaN where a movie meets itself or one that shares no bucket with it."""
+        eligible = cells.row_ids != cells.column_ids
+        if self.buckets:
+            eligible &= cells.share_bucket(self.buckets)
+        if 2 * eligible.sum() > eligible.size:
+            return np.where(eligible, self.measure(cells), np.nan)
+        scores, (rows, columns) = np.full(eligible.shape, np.nan), np.broadcast_arrays(cells.rows, cells.columns)
+        scores[eligible] = self.measure(Cells(cells.tile, rows[eligible], columns[eligible]))
+        return scores
 
     def sort_keys(self, scores: np.ndarray) -> np.ndarray:
         """Keys that put the closest first, and infinity in place of NaN."""
         return np.where(np.isnan(scores), np.inf, np.round(self.sign * scores, DECIMALS))
 
 
-def euclidean() -> Closeness:
-    """Closeness by squared distance."""
-    return Closeness(lambda tile: tile.squared_distance(), sign=1)
-
-
-def hashed_euclidean(bucket_length: float, n_tables: int) -> Closeness:
-    """Closeness by squared distance, among movies that share a random-projection bucket."""
-
-    def measure(tile: Tile) -> np.ndarray:
-        return np.where(tile.share_bucket(bucket_length, n_tables), tile.squared_distance(), np.nan)
-
-    return Closeness(measure, sign=1)
+def euclidean(buckets: Buckets | None = None) -> Closeness:
+    """Closeness by squared distance, among all movies or those that share a random-projection bucket."""
+    return Closeness(lambda cells: cells.squared_distance(), 1, buckets)
 
 
 def pearson(n_users: int, positive_only: bool = False) -> Closeness:
     """Closeness by signed correlation over ``n_users`` users."""
 
-    def measure(tile: Tile) -> np.ndarray:
-        correlation = tile.correlation(n_users)
+    def measure(cells: Cells) -> np.ndarray:
+        correlation = cells.correlation(n_users)
         return np.where(correlation > 0, correlation, np.nan) if positive_only else correlation
 
     return Closeness(measure, sign=-1)
@@ -119,19 +230,21 @@ class MovieSpace:
     Attributes:
         matrix: The ratings.
         tiling: How movies and users are cut up.
-        movies: Each movie's own sums, and its projections if it has any.
-        pairings: Every user's ratings paired with themselves.
+        rows: The movies that are compared, with their own sums, and their projections if they have any.
+        columns: The movies that they are compared with, likewise; as a rule the same.
         sums: The co-rating sums that tiles know.
         products: Those sums by tile. With a single shard there is nothing to add up across tasks, so
-            this stays None and each task multiplies its tile's pairings itself.
+            this stays None and each task multiplies its tile's ``pairings`` itself.
+        pairings: Every user's ratings of the rows, paired with those of the columns.
     """
 
     matrix: RatingMatrix
     tiling: Tiling
-    movies: DataFrame
-    pairings: DataFrame
+    rows: DataFrame
+    columns: DataFrame
     sums: list[str]
     products: DataFrame | None
+    pairings: DataFrame | None = None
 
     @classmethod
     def of(
@@ -140,35 +253,36 @@ class MovieSpace:
         *,
         projections: DataFrame | None = None,
         count_common: bool = False,
-        tiling: Tiling | None = None,
+        all_pairs: bool = False,
+        probes: tuple[DataFrame, DataFrame] | None = None,
     ) -> MovieSpace:
         """The space of a matrix's movies.
 
         Args:
             matrix: The ratings.
             projections: ``(movie_id, projections)``, for measures that use hash buckets.
-            count_common: Whether tiles also know ``n_common``.
-            tiling: In place of the one that follows from the size of the matrix.
+            count_common: Whether tiles also know ``n_common``, and so the movies that share only labels of 0.
+            all_pairs: Whether a tile may be asked for all its cells, common rater or not.
+            probes: Other movies to take the place of the rows, and their ratings.
         """
-        tiling = tiling or Tiling.of(matrix)
+        tiling = Tiling.of(matrix, all_pairs)
         movies = matrix.movies if projections is None else matrix.movies.join(projections, "movie_id")
-        ratings = matrix.ratings.withColumn("rated", F.lit(1))
+        rows, targets = probes or (movies, matrix.ratings)
         sums = ["dot", "n_common"] if count_common else ["dot"]
-        pairings = tiling.pairings(ratings, ratings, [SUMMED_COLUMNS[name] for name in sums])
+        sides = [ratings.withColumn("rated", F.lit(1)) for ratings in (targets, matrix.ratings)]
+        pairings = tiling.pairings(*sides, [SUMMED_COLUMNS[name] for name in sums])
         products = tiled_products(pairings, tiling, sums) if tiling.shards > 1 else None
-        return cls(matrix, tiling, movies, pairings, sums, products)
+        return cls(matrix, tiling, rows, movies, sums, products, pairings)
+
+    def narrowed(self, targets: DataFrame) -> MovieSpace:
+        """A stored space with only the histories and the rows that some stored targets need."""
 
-    def stored(self) -> MovieSpace:
-        """The same space computed once, for a caller that uses it many times."""
-        products = materialize(tiled_products(self.pairings, self.tiling, self.sums))
-        return replace(self, movies=materialize(self.movies), products=products)
+        def needed(table: DataFrame, key: str) -> DataFrame:
+            return attach(narrowed_to(table, targets, key), targets.select(key).distinct(), key, "left_semi")
 
-    def for_users(self, users: DataFrame) -> MovieSpace:
-        """A `stored` space with only the histories of some users, and as few shards as they need."""
-        if self.products is None:
-            raise ValueError("the space must be stored before it is narrowed")
-        matrix = RatingMatrix(materialize(attach(self.matrix.ratings, users, "user_id", "left_semi")))
-        return replace(self, matrix=matrix, tiling=replace(self.tiling, shards=Tiling.of(matrix).shards))
+        matrix = RatingMatrix(materialize(needed(self.matrix.ratings, "user_id")))
+        tiling = replace(self.tiling, shards=Tiling.of(matrix).shards)
+        return replace(self, matrix=matrix, tiling=tiling, products=needed(self.products, "movie_id"))
 
     def _tiles(self) -> tuple[dict[str, DataFrame], Callable[..., Tile]]:
         """What tiles are made of, grouped by tile, and the function that makes one inside a task."""
@@ -177,7 +291,7 @@ class MovieSpace:
         def assemble(rows: pa.RecordBatch, columns: pa.RecordBatch, cells: pa.RecordBatch) -> Tile:
             return Tile(rows, columns, cells if multiplied else multiply(0, cells, sums))
 
-        rows, columns = self.tiling.tile_rows(self.movies), self.tiling.tile_columns(self.movies)
+        rows, columns = self.tiling.tile_rows(self.rows), self.tiling.tile_columns(self.columns)
         return {"rows": rows, "columns": columns, "cells": self.products if multiplied else self.pairings}, assemble
 
     def map_tiles(self, function: Callable[[Tile], pa.RecordBatch], schema: str) -> DataFrame:
@@ -203,6 +317,7 @@ class MovieSpace:
             if pairings.num_rows:
                 yield from function(assemble(**tile), Pairings(pairings))
 
-        copies = {name: tiling.for_every_shard(rows) for name, rows in parts.items()}
-        pairings = tiling.pairings(targets, self.matrix.ratings, ["label"])
+        strip_shards = tiling.strip_shards(targets, self.matrix.ratings)
+        copies = {name: tiling.for_every_shard(rows, strip_shards) for name, rows in parts.items()}
+        pairings = tiling.pairings(targets, self.matrix.ratings, ["label"], strip_shards)
         return apply_to_groups(apply, schema, tiling.shards * tiling.n_tiles, pairings=pairings, **copies)

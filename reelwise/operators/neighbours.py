@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,9 @@ from reelwise.functions import arrays
 from reelwise.functions.metrics import comparable, rmse
 from reelwise.limits import tasks_for
 from reelwise.operators.cleaning import PAIR
-from reelwise.operators.co_ratings import Pairings
+from reelwise.operators.co_ratings import CELLS_PER_TOUCH, Pairings
 from reelwise.operators.matrix import RatingMatrix
-from reelwise.operators.movie_space import Closeness, MovieSpace, Tile, pearson
+from reelwise.operators.movie_space import Cells, Closeness, MovieSpace, Tile, pearson
 from reelwise.operators.partitioning import attach, top_per_group
 from reelwise.sources.folders import materialize
 
@@ -30,25 +31,58 @@ _ROWS_PER_RATING = 32
 
 
 class _Lookup:
-    """Finds the cells of a tile that lie between targets and their users' histories.
+    """Scores the cells of a tile that lie between targets and their users' histories.
 
-    A target movie without ratings is no row of the tile. It is sent to one spare row at the end.
+    If the users ask for about as many cells as the tile has, or more, each is evaluated once beforehand.
+    Otherwise only those that are asked for are. A target movie without ratings has no neighbours.
     """
 
-    def __init__(self, tile: Tile, users: Pairings):
+    def __init__(self, tile: Tile, users: Pairings, closeness: Closeness):
+        self._tile, self._closeness = tile, closeness
         self._user_ids, self._labels = users.user_ids, users.target("label").astype(np.int32)
         self.movie_ids, self.history_ids = users.target("movie_id"), users.history("movie_id")
         self.history_labels = users.history("label")
-        rows = arrays.positions_in(tile.row_ids, self.movie_ids)
-        self._row_starts = np.where(rows < 0, len(tile.row_ids), rows) * len(tile.column_ids)
+        self._rows = arrays.positions_in(tile.row_ids, self.movie_ids)
         self._columns = arrays.positions_in(tile.column_ids, self.history_ids)
-
-    @staticmethod
-    def with_spare_row(values: np.ndarray, filler: float) -> np.ndarray:
-        return np.pad(values, ((0, 1), (0, 0)), constant_values=filler)
-
-    def cells(self, targets: np.ndarray, history: np.ndarray) -> np.ndarray:
-        return self._row_starts[targets, None] + self._columns[history]
+        self._grid = None
+        if tile.size <= CELLS_PER_TOUCH * users.n_pairs:
+            # Unknown movies have row -1, and so find the added last one.
+            self._grid = np.pad(closeness.scores(tile.grid()), ((0, 1), (0, 0)), constant_values=np.nan)
+
+    def _places(self, targets: np.ndarray, history: np.ndarray) -> np.ndarray:
+        return self._rows[targets, None] * self._tile.width + self._columns[history]
+
+    def scores(self, targets: np.ndarray, history: np.ndarray) -> np.ndarray:
+        """For each target, the score of every rating in its row of ``history``."""
+        if self._grid is not None:
+            return self._grid.take(self._places(targets, history))
+        known, scores = self._rows[targets] >= 0, np.full(history.shape, np.nan)
+        cells = Cells(self._tile, self._rows[targets[known], None], self._columns[history[known]])
+        scores[known] = self._closeness.scores(cells)
+        return scores
+
+    @cached_property
+    def _ranks(self) -> np.ndarray:
+        """Each cell's place in its row of the grid, which leaves only small integers to sort for every target."""
+        ranks = np.empty(self._grid.shape, np.min_scalar_type(self._tile.width))
+        order = np.argsort(self._closeness.sort_keys(self._grid), axis=1, kind="stable")
+        np.put_along_axis(ranks, order, np.arange(self._tile.width), axis=1)
+        return ranks
+
+    def closest(self, targets: np.ndarray, history: np.ndarray, filled: np.ndarray, k: int) -> tuple[tuple, np.ndarray]:
+        """Where each row of ``history`` has its ``k`` closest, ties to the smaller movie id, and their scores.
+
+        Padding comes after every movie that has a score.
+        """
+        rows = np.arange(len(targets))[:, None]
+        if self._grid is not None:
+            ranks = np.where(filled, self._ranks.take(self._places(targets, history)), self._tile.width)
+            best = rows, np.argsort(ranks, axis=1, kind="stable")[:, :k]
+            return best, self.scores(targets, history[best])
+        scores = self.scores(targets, history)
+        keys = np.where(filled, self._closeness.sort_keys(scores), np.inf)
+        best = rows, np.lexsort((self._columns[history], keys), axis=1)[:, :k]
+        return best, scores[best]
 
     def describe(self, targets: np.ndarray) -> dict[str, np.ndarray]:
         return {"user_id": self._user_ids[targets], "movie_id": self.movie_ids[targets], "label": self._labels[targets]}
@@ -65,14 +99,13 @@ def votes(space: MovieSpace, targets: DataFrame, distance: Closeness, thresholds
     tallies = ["n_history", "history_sum", "n_voters", "voter_sum"]
 
     def count_votes(tile: Tile, users: Pairings) -> Iterator[pa.RecordBatch]:
-        lookup = _Lookup(tile, users)
-        squared_distances = lookup.with_spare_row(distance.scores(tile), np.nan)
+        lookup = _Lookup(tile, users, distance)
         everyone = np.arange(len(lookup.movie_ids))
         n_history, history_sum = np.zeros((2, len(everyone)), np.int64)
         n_voters, voter_sum = np.zeros((2, len(thresholds), len(everyone)), np.int64)
         for targets, history, filled in users.rectangles():
             others = filled & (lookup.history_ids[history] != lookup.movie_ids[targets, None])
-            labels, squared = lookup.history_labels[history], squared_distances.take(lookup.cells(targets, history))
+            labels, squared = lookup.history_labels[history], lookup.scores(targets, history)
             n_history[targets], history_sum[targets] = others.sum(axis=1), (labels * others).sum(axis=1)
             for i, threshold in enumerate(thresholds):
                 voters = others & (squared < threshold**2)
@@ -103,10 +136,10 @@ def vote_summary() -> list[Column]:
 def with_votes(space: MovieSpace, rows: DataFrame, distance: Closeness, threshold: int) -> DataFrame:
     """Add ``n_voters`` and ``prediction`` to a batch of rows whose ids may repeat, be null or be unknown.
 
-    The space must be stored. Only the histories of the batch's own users are shuffled.
+    The space must be stored. Only what belongs to the batch's own users and movies is shuffled.
     """
-    targets = rows.select(*PAIR).dropna().distinct().withColumn("label", F.lit(0))
-    answers = votes(space.for_users(rows.select("user_id").distinct()), targets, distance, [threshold])
+    targets = materialize(rows.select(*PAIR).dropna().distinct()).withColumn("label", F.lit(0))
+    answers = votes(space.narrowed(targets), targets, distance, [threshold])
     return attach(rows, answers.select(*PAIR, "n_voters", "prediction"), PAIR, "left").fillna(0, ["n_voters"])
 
 
@@ -120,27 +153,15 @@ def closest_rated(space: MovieSpace, targets: DataFrame, closeness: Closeness, k
     emitted = list(NEIGHBOUR_LISTS) if merging else lists
 
     def choose(tile: Tile, users: Pairings) -> Iterator[pa.RecordBatch]:
-        lookup = _Lookup(tile, users)
-        scores = lookup.with_spare_row(closeness.scores(tile), np.nan)
-        keys = closeness.sort_keys(scores)
-        # Ranking each row of the tile once leaves only small integers to sort for every target.
-        unusable = keys.shape[1]
-        ranks = np.empty(keys.shape, np.min_scalar_type(unusable))
-        np.put_along_axis(ranks, np.argsort(keys, axis=1, kind="stable"), np.arange(unusable), axis=1)
-        ranks[keys == np.inf] = unusable
+        lookup = _Lookup(tile, users, closeness)
         for targets, history, filled in users.rectangles():
-            cells = lookup.cells(targets, history)
-            candidates = np.where(filled, ranks.take(cells), unusable)
-            best = np.arange(len(targets))[:, None], np.argsort(candidates, axis=1, kind="stable")[:, :k]
-            usable = candidates[best] < unusable
-            cells, history = cells[best][usable], history[best][usable]
-            origins = {
-                "keys": (keys, cells),
-                "neighbour_ids": (lookup.history_ids, history),
-                "labels": (lookup.history_labels, history),
-                "scores": (scores, cells),
-            }
-            chosen = {name: arrays.as_lists(np.take(*origins[name]), usable.sum(axis=1)) for name in emitted}
+            best, scores = lookup.closest(targets, history, filled, k)
+            usable = filled[best] & ~np.isnan(scores)
+            history, scores = history[best][usable], scores[usable]
+            found = {"labels": lookup.history_labels[history], "scores": scores}
+            if emitted != ["labels"]:
+                found |= {"keys": closeness.sort_keys(scores), "neighbour_ids": lookup.history_ids[history]}
+            chosen = {name: arrays.as_lists(found[name], usable.sum(axis=1)) for name in emitted}
             yield arrays.record_batch(**lookup.describe(targets), **chosen)
 
     schema = ", ".join([TARGET_SCHEMA, *[f"{name} array<{NEIGHBOUR_LISTS[name]}>" for name in emitted]])

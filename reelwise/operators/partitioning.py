@@ -22,6 +22,9 @@ GroupFunction = Callable[..., Iterable[pa.RecordBatch]]
 # A scan with no more tasks than this leaves most cores idle.
 NARROW_SCAN_TASKS = 2
 
+# Most keys that are named one by one in a predicate.
+_PUSHED_KEYS = 256
+
 
 def widen(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan of one or two file splits over all cores; leave a larger one as it is."""
@@ -47,6 +50,24 @@ def attach(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str =
     return facts.join(materialize(lookup), on, how)
 
 
+def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows in order of their keys, so that once stored each key lies in few Parquet pages."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def narrowed_to(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A stored, `clustered` table without, where that is cheap, the rows whose integer ``key`` is not wanted.
+
+    A few keys go into the scan as a predicate, and Parquet skips the pages that hold none of them. For more
+    keys the table is returned whole; either way the caller still has to join.
+    """
+    values = [row[0] for row in wanted.select(key).dropna().distinct().head(_PUSHED_KEYS + 1)]
+    if len(values) > _PUSHED_KEYS:
+        return table
+    # Of a long IN list, Parquet's page index would use only the smallest and the largest value.
+    return table.where(" OR ".join([f"{key} = {int(value)}" for value in values] or ["false"]))
+
+
 def top_per_group(rows: DataFrame, group: list[str], order: list[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` counted from 1.
 
@@ -56,8 +77,8 @@ def top_per_group(rows: DataFrame, group: list[str], order: list[Column | str],
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def replicate(rows: DataFrame, copies: int, name: str) -> DataFrame:
-    """Repeat every row ``copies`` times, numbered from 0 in column ``name``.
+def replicate(rows: DataFrame, copies: int, name: str, at_most: Column | None = None) -> DataFrame:
+    """Repeat every row ``copies`` times, or its own ``at_most`` if fewer, numbered from 0 in column ``name``.
 
     Many copies are made in steps with a shuffle between, so the few tasks that hold the original
     rows do not have to write them all.
@@ -67,8 +88,9 @@ def replicate(rows: DataFrame, copies: int, name: str) -> DataFrame:
     while made < copies:
         if made > 1:
             rows = rows.repartition(max_tasks(rows.sparkSession))
-        last = min(copies, made * fan_out) - 1
-        rows = rows.withColumn(name, F.explode(F.sequence(F.col(name), F.lit(last), F.lit(made))))
+        end = F.lit(min(copies, made * fan_out))
+        end = end if at_most is None else F.least(end, at_most)
+        rows = rows.withColumn(name, F.explode(F.sequence(F.col(name), end - 1, F.lit(made))))
         made *= fan_out
     return rows
 

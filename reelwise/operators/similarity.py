@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from itertools import product
 
 import numpy as np
@@ -13,18 +15,17 @@ from pyspark.sql import functions as F
 from reelwise.functions import arrays
 from reelwise.functions.metrics import without_noise
 from reelwise.operators import co_ratings
-from reelwise.operators.co_ratings import Tiling
 from reelwise.operators.matrix import RatingMatrix
-from reelwise.operators.movie_space import Closeness, MovieSpace, Tile, euclidean, pearson
+from reelwise.operators.movie_space import Cells, Closeness, MovieSpace, Tile, euclidean, pearson
 from reelwise.operators.partitioning import top_per_group
-from reelwise.sources.folders import materialize
+from reelwise.sources.folders import materialize, release
 from reelwise.sources.reports import small_table
 
 # Movies are neighbours when their label vectors lie closer than this.
 DISTANCE_THRESHOLD = 70
 
-# With this many sampled pairs, the standard error of a quantile's rank is at most 0.0007.
-QUANTILE_SAMPLE_PAIRS = 500_000
+# Each pass of the search for a quantile settles this many bits of its squared distance.
+_BITS_PER_PASS = 16
 
 
 def cosines(matrix: RatingMatrix) -> DataFrame:
@@ -39,39 +40,45 @@ def cosines(matrix: RatingMatrix) -> DataFrame:
     )
 
 
-def _chosen_pairs(tile: Tile, chosen: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    rows, columns = np.nonzero(chosen & tile.ascending())
-    cells = {name: matrix[rows, columns] for name, matrix in values.items()}
-    return arrays.record_batch(movie_a=tile.row_ids[rows], movie_b=tile.column_ids[columns], **cells)
-
-
 def correlations(matrix: RatingMatrix) -> DataFrame:
     """``(movie_a, movie_b, correlation)`` for movies with a common rater; null if undefined."""
     n_users = matrix.n_users
-    pairs = MovieSpace.of(matrix, count_common=True).map_tiles(
-        lambda tile: _chosen_pairs(tile, tile.sums("n_common") > 0, correlation=tile.correlation(n_users)),
-        "movie_a bigint, movie_b bigint, correlation double",
-    )
-    return pairs.withColumn("correlation", F.when(~F.isnan("correlation"), without_noise(F.col("correlation"), 1e-12)))
+
+    def correlate(tile: Tile) -> pa.RecordBatch:
+        cells = tile.co_rated().ascending()
+        return arrays.record_batch(movie_a=cells.row_ids, movie_b=cells.column_ids, value=cells.correlation(n_users))
+
+    space, value = MovieSpace.of(matrix, count_common=True), F.col("value")
+    pairs = space.map_tiles(correlate, "movie_a bigint, movie_b bigint, value double")
+    return pairs.select("movie_a", "movie_b", F.when(~F.isnan(value), without_noise(value, 1e-12)).alias("correlation"))
+
+
+def _close(candidates: Cells, distance: Closeness, threshold: float) -> tuple[Cells, np.ndarray]:
+    """Those of some cells that are strictly closer than the threshold, with their squared distances."""
+    squared = distance.measure(candidates)
+    return candidates.where(squared < threshold**2), squared[squared < threshold**2].astype(np.int64)
 
 
 def pairs_within(space: MovieSpace, distance: Closeness, threshold: float) -> DataFrame:
     """``(movie_a, movie_b, squared_distance)`` for all pairs strictly closer than ``threshold``."""
 
     def close_pairs(tile: Tile) -> pa.RecordBatch:
-        squared = distance.scores(tile)
-        return _chosen_pairs(tile, squared < threshold**2, squared_distance=squared)
+        cells, squared = _close(tile.within_reach(threshold, distance.buckets).ascending(), distance, threshold)
+        return arrays.record_batch(movie_a=cells.row_ids, movie_b=cells.column_ids, squared_distance=squared)
 
-    pairs = space.map_tiles(close_pairs, "movie_a bigint, movie_b bigint, squared_distance double")
-    return pairs.withColumn("squared_distance", F.col("squared_distance").cast("bigint"))
+    return space.map_tiles(close_pairs, "movie_a bigint, movie_b bigint, squared_distance bigint")
 
 
 def neighbour_lists(space: MovieSpace, distance: Closeness, threshold: float) -> DataFrame:
     """Per movie, the ascending ``neighbours`` strictly closer than ``threshold``, itself included."""
 
     def lists(tile: Tile) -> pa.RecordBatch:
-        near = (distance.scores(tile) < threshold**2) | (tile.row_ids[:, None] == tile.column_ids)
-        neighbours = arrays.as_lists(tile.column_ids[np.nonzero(near)[1]], near.sum(axis=1))
+        candidates = tile.within_reach(threshold, distance.buckets)
+        near, _ = _close(candidates.where(candidates.row_ids != candidates.column_ids), distance, threshold)
+        own_ids, rows, columns = np.intersect1d(tile.row_ids, tile.column_ids, return_indices=True)
+        before = np.searchsorted(near.rows * tile.width + near.columns, rows * tile.width + columns)
+        sizes = near.per_row() + np.isin(tile.row_ids, own_ids)
+        neighbours = arrays.as_lists(np.insert(near.column_ids, before, own_ids), sizes)
         return arrays.record_batch(movie_id=tile.row_ids, neighbours=neighbours)
 
     found = space.map_tiles(lists, "movie_id bigint, neighbours array<bigint>")
@@ -80,25 +87,67 @@ def neighbour_lists(space: MovieSpace, distance: Closeness, threshold: float) ->
     return found.select("movie_id", F.size("neighbours").cast("bigint").alias("n_neighbours"), "neighbours")
 
 
-def closest_movies(space: MovieSpace, closeness: Closeness, k: int) -> DataFrame:
-    """``(movie_id, place, neighbour_id, score)``: each movie's ``k`` closest, ties to the smaller id."""
+def _best_per_row(cells: Cells, keys: np.ndarray, k: int) -> np.ndarray:
+    """Which of a flat list of cells have their row's ``k`` smallest finite keys; ties go to the smaller id."""
+    sizes, chosen = cells.per_row(), np.zeros(len(keys), bool)
+    for _, positions, filled in arrays.padded_runs(arrays.starts_of(sizes), sizes):
+        chosen[positions[arrays.smallest_per_row(np.where(filled, keys[positions], np.inf), k)]] = True
+    return chosen
+
+
+def _closest_movies(matrix: RatingMatrix, closeness: Closeness, k: int, n_shortest: int = 0) -> DataFrame:
+    """``(movie_id, place, neighbour_id, score)``: each movie's ``k`` closest, ties to the smaller id.
+
+    Candidates are the movies with a common rater, and the ``n_shortest`` with the smallest norms.
+    """
 
     def closest_in_tile(tile: Tile) -> pa.RecordBatch:
-        scores = closeness.scores(tile)
+        cells = tile.co_rated(n_shortest)
+        scores = closeness.scores(cells)
         keys = closeness.sort_keys(scores)
-        cells = rows, columns = arrays.smallest_per_row(keys, k)
+        best = cells.where(chosen := _best_per_row(cells, keys, k))
         return arrays.record_batch(
-            movie_id=tile.row_ids[rows], neighbour_id=tile.column_ids[columns], score=scores[cells], key=keys[cells]
+            movie_id=best.row_ids, neighbour_id=best.column_ids, score=scores[chosen], key=keys[chosen]
         )
 
-    candidates = space.map_tiles(closest_in_tile, "movie_id bigint, neighbour_id bigint, score double, key double")
+    schema = "movie_id bigint, neighbour_id bigint, score double, key double"
+    candidates = MovieSpace.of(matrix).map_tiles(closest_in_tile, schema)
     best = top_per_group(candidates, ["movie_id"], ["key", "neighbour_id"], k)
     return best.select("movie_id", "place", "neighbour_id", "score")
 
 
+def nearest(matrix: RatingMatrix, k: int) -> DataFrame:
+    """Each movie's ``k`` nearest by squared distance. Among strangers the shortest vectors are the nearest."""
+    return _closest_movies(matrix, euclidean(), k, n_shortest=k + 1)
+
+
 def most_correlated(matrix: RatingMatrix, k: int) -> DataFrame:
-    """`closest_movies` by positive Pearson correlation."""
-    return closest_movies(MovieSpace.of(matrix), pearson(matrix.n_users, positive_only=True), k)
+    """Each movie's ``k`` closest by positive Pearson correlation, which takes a common rater."""
+    return _closest_movies(matrix, pearson(matrix.n_users, positive_only=True), k)
+
+
+def search_buckets(space: MovieSpace, distance: Closeness, k: int, threshold: float) -> DataFrame:
+    """For each row of a hashed space, its bucket mates: the ``k`` nearest, and how many are under the threshold.
+
+    Returns ``movie_id``, ``neighbour_ids``, ``squared_distances`` and ``n_close``. A movie is not its own mate.
+    """
+
+    def search(tile: Tile) -> pa.RecordBatch:
+        mates = tile.bucket_mates(distance.buckets)
+        mates = mates.where(mates.row_ids != mates.column_ids)
+        squared = distance.measure(mates)
+        best = mates.where(chosen := _best_per_row(mates, squared, k))
+        return arrays.record_batch(
+            movie_id=tile.row_ids,
+            squared=arrays.as_lists(squared[chosen].astype(np.int64), best.per_row()),
+            ids=arrays.as_lists(best.column_ids, best.per_row()),
+            n_close=mates.where(squared < threshold**2).per_row(),
+        )
+
+    found = space.map_tiles(search, "movie_id bigint, squared array<bigint>, ids array<bigint>, n_close bigint")
+    overall = F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("squared", "ids")))), 1, k)
+    lists = overall["ids"].alias("neighbour_ids"), overall["squared"].alias("squared_distances")
+    return found.groupBy("movie_id").agg(*lists, F.sum("n_close").alias("n_close"))
 
 
 def hashing_recall(
@@ -108,15 +157,13 @@ def hashing_recall(
     settings = list(product(map(float, bucket_lengths), table_counts))
 
     def count_pairs(tile: Tile) -> pa.RecordBatch:
-        pairs = tile.ascending()
-        close = pairs & (tile.squared_distance() < threshold**2)
-        candidates = [pairs & tile.share_bucket(*setting) for setting in settings]
+        close, _ = _close(tile.within_reach(threshold).ascending(), euclidean(), threshold)
         return arrays.record_batch(
             bucket_len=np.array([length for length, _ in settings]),
             n_hash_tables=np.array([tables for _, tables in settings], np.int32),
-            n_true=np.full(len(settings), close.sum()),
-            n_candidates=np.array([shared.sum() for shared in candidates]),
-            n_found=np.array([(shared & close).sum() for shared in candidates]),
+            n_true=np.full(len(settings), len(close.rows)),
+            n_candidates=np.array([len(tile.bucket_mates(setting).ascending().rows) for setting in settings]),
+            n_found=np.array([close.share_bucket(setting).sum() for setting in settings]),
         )
 
     schema = "bucket_len double, n_hash_tables int, n_true bigint, n_candidates bigint, n_found bigint"
@@ -130,23 +177,65 @@ def hashing_recall(
     )
 
 
-def distance_quantiles(
-    matrix: RatingMatrix, quantiles: Sequence[float], sample_pairs: int = QUANTILE_SAMPLE_PAIRS
-) -> DataFrame:
-    """Estimated quantiles of the distance between two movies.
+def _moved_pairs(matrix: RatingMatrix) -> DataFrame:
+    """``(squared, change)``: what common raters change in the number of pairs at each squared distance."""
+
+    def moves(tile: Tile) -> pa.RecordBatch:
+        cells = tile.co_rated().ascending()
+        left, n_left = np.unique(cells.squared_norms().astype(np.int64), return_counts=True)
+        entered, n_entered = np.unique(cells.squared_distance().astype(np.int64), return_counts=True)
+        return arrays.record_batch(squared=np.r_[left, entered], change=np.r_[-n_left, n_entered])
 
-    Movies are hashed into groups and measured against their own group only. Every movie and rating
-    takes part, and every pair is equally likely, at a fraction of the cost of all pairs.
+    changes = MovieSpace.of(matrix).map_tiles(moves, "squared bigint, change bigint")
+    return changes.groupBy("squared").agg(F.sum("change").alias("change"))
+
+
+def _strangers_below(matrix: RatingMatrix) -> tuple[Callable[[int], int], int]:
+    """A function that counts the pairs whose squared norms add up to less than a number, and a bound on that sum.
+
+    It holds the distinct squared norms, of which there are at most the root of twice their sum.
     """
-    space = MovieSpace.of(matrix, tiling=Tiling.sample(matrix, sample_pairs))
-    levels = F.lit([float(level) for level in quantiles])
-    return (
-        pairs_within(space, euclidean(), np.inf)
-        .agg(F.percentile_approx("squared_distance", levels, 100_000).alias("estimates"))
-        .select(F.posexplode("estimates").alias("position", "squared_distance"))
-        .select(
-            levels[F.col("position")].alias("quantile"),
-            F.lit(matrix.n_movies * (matrix.n_movies - 1) // 2).cast("bigint").alias("n_pairs"),
-            F.sqrt("squared_distance").alias("distance"),
-        )
-    )
+    histogram = matrix.movies.groupBy("squared_norm").count().toArrow().sort_by("squared_norm")
+    norms, counts = histogram["squared_norm"].to_numpy(), histogram["count"].to_numpy()
+    before = np.r_[0, np.cumsum(counts)]
+
+    def count(limit: int) -> int:
+        return int(counts @ before[np.searchsorted(norms, limit - norms)] - counts[2 * norms < limit].sum()) // 2
+
+    return count, 2 * int(norms[-1])
+
+
+def distance_quantiles(matrix: RatingMatrix, quantiles: Sequence[float]) -> DataFrame:
+    """Exact quantiles of the distance over all pairs of movies, at the cost of the pairs with a common rater.
+
+    Every pair is first counted at the sum of its squared norms, which takes only a histogram of those, and
+    the pairs with a common rater are then moved to their true place. Each quantile is found from its leading
+    bits on, so that a pass collects a bounded number of counts.
+    """
+    schema, n_pairs = "quantile double, n_pairs bigint, distance double", math.comb(matrix.n_movies, 2)
+    if not all(0 <= level <= 1 for level in quantiles):
+        raise ValueError(f"quantiles must lie between 0 and 1: {quantiles}")
+    if not n_pairs:
+        return small_table(matrix.spark, [], schema)
+    (strangers_below, largest), moved = _strangers_below(matrix), materialize(_moved_pairs(matrix))
+
+    def refine(level: float, prefix: int, moved_before: int, changes: dict[int, int], shift: int) -> tuple[int, int]:
+        """The next longer prefix of a quantile, and the net number of pairs moved to below it."""
+        bins = range(prefix << _BITS_PER_PASS, (prefix + 1) << _BITS_PER_PASS)
+        totals = np.cumsum([moved_before, *(changes.get(own, 0) for own in bins)])
+
+        def up_to(own: int) -> int:
+            return strangers_below((own + 1) << shift) + totals[own + 1 - bins.start]
+
+        place = bisect_left(bins, max(1, math.ceil(level * n_pairs)), key=up_to)
+        return bins[place], totals[place]
+
+    found = dict.fromkeys(quantiles, (0, 0))
+    for shift in reversed(range(0, largest.bit_length(), _BITS_PER_PASS)):
+        prefixes = [prefix for prefix, _ in found.values()]
+        open_bins = moved.where(F.shiftright("squared", shift + _BITS_PER_PASS).isin(prefixes))
+        changes = dict(open_bins.groupBy(F.shiftright("squared", shift)).agg(F.sum("change")).collect())
+        found = {level: refine(level, *own, changes, shift) for level, own in found.items()}
+    release(moved)
+    rows = [(float(level), n_pairs, math.sqrt(squared)) for level, (squared, _) in found.items()]
+    return small_table(matrix.spark, rows, schema)

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.functions import validity
 from reelwise.functions.randomness import DEFAULT_SEED
 from reelwise.operators import dense_search, similarity
-from reelwise.operators.hashing import BUCKET_LENGTH, N_HASH_TABLES, MovieHasher
+from reelwise.operators.dense_search import STANDARD_CELLS, CellPlan
+from reelwise.operators.hashing import BUCKET_LENGTH, N_HASH_TABLES, HashIndex, MovieHasher
+from reelwise.operators.partitioning import attach
 from reelwise.operators.similar_users import similar_users
 from reelwise.operators.similarity import DISTANCE_THRESHOLD
 from reelwise.plans import inputs
 from reelwise.sources.folders import new_output, write_table
+from reelwise.sources.models import load_index, save_index
 from reelwise.sources.tables import read_table
 
 
@@ -26,13 +30,40 @@ def lsh_buckets(
 ) -> DataFrame:
     """Hash every movie vector into random-projection buckets, one per table.
 
-    Writes the index to ``buckets``, and to ``hasher`` all that is needed to hash later vectors alike.
+    Writes the index to ``buckets``, the hashed label vectors to ``vectors``, and to ``hasher`` all that is
+    needed to hash later vectors alike. `lsh_index_search` takes that folder.
     """
     folder = new_output(spark, output, "lsh_buckets")
     matrix = inputs.read_matrix(spark, source)
     hasher = MovieHasher.fit(matrix, bucket_length, n_tables, seed)
-    write_table(hasher.as_table(spark), f"{folder}/hasher")
-    return write_table(hasher.buckets(matrix.ratings), f"{folder}/buckets")
+    save_index(HashIndex(hasher, hasher.buckets(matrix.ratings), matrix), folder)
+    return load_index(spark, folder).buckets
+
+
+def lsh_index_search(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    index: str | None = None,
+    n: int = 2,
+    threshold: int = DISTANCE_THRESHOLD,
+) -> DataFrame:
+    """Search a stored hash index with the movies that the feed rates, as their vectors now stand.
+
+    ``index`` names a folder written by `lsh_buckets`, which is only read; without it, one is first built
+    in ``output`` from the stored ratings alone. Among the other movies that share a bucket with it, each
+    movie gets the ``n`` nearest and the number under the threshold. Users unknown to the index do not count.
+    """
+    if not index:
+        index = new_output(spark, output, "lsh_index_search")
+        lsh_buckets(spark, source, index)
+    stored = load_index(spark, index)
+    touched = read_table(spark, source, "rating_feed").where(validity.is_valid()).select("movie_id").distinct()
+    probes = attach(inputs.read_merged(spark, source), touched, "movie_id", "left_semi")
+    found = similarity.search_buckets(stored.space_for(probes), stored.hasher.distance, n, threshold)
+    indexed = stored.buckets.where(F.col("hash_table") == 0).select("movie_id", F.lit(True).alias("is_indexed"))
+    return indexed.join(found, "movie_id", "right").fillna(False, ["is_indexed"])
 
 
 def lsh_neighbour_lists(
@@ -53,7 +84,7 @@ def lsh_neighbour_lists(
     matrix = inputs.read_matrix(spark, source)
     hasher = MovieHasher.fit(matrix, bucket_length, n_tables, seed)
     write_table(hasher.as_table(spark).withColumn("threshold", F.lit(threshold)), f"{folder}/settings")
-    lists = similarity.neighbour_lists(hasher.space(matrix), hasher.distance, threshold)
+    lists = similarity.neighbour_lists(hasher.space(matrix, all_pairs=True), hasher.distance, threshold)
     return write_table(lists, f"{folder}/neighbours")
 
 
@@ -72,13 +103,16 @@ def lsh_recall_sweep(
     """
     matrix = inputs.read_matrix(spark, source)
     hasher = MovieHasher.fit(matrix, min(bucket_lengths), max(table_counts), seed)
-    return similarity.hashing_recall(hasher.space(matrix), threshold, bucket_lengths, table_counts)
+    return similarity.hashing_recall(hasher.space(matrix, all_pairs=True), threshold, bucket_lengths, table_counts)
 
 
 def approx_distance_quantiles(
     spark: SparkSession, source: str, *, quantiles: tuple[float, ...] = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95)
 ) -> DataFrame:
-    """Estimate the distribution of distances between movies, to choose a neighbour threshold."""
+    """Give the distribution of distances between movies, to choose a neighbour threshold.
+
+    Every pair of movies is counted, so the quantiles are exact.
+    """
     return similarity.distance_quantiles(inputs.read_matrix(spark, source), quantiles)
 
 
@@ -98,20 +132,19 @@ def dense_similarity_join(
     *,
     threshold: float = 1.1,
     dimension: int = 64,
-    recall: float = 0.97,
-    seed: int = DEFAULT_SEED,
+    cells: CellPlan = STANDARD_CELLS,
 ) -> DataFrame:
-    """Find close pairs among the embeddings, each with a chance of at least ``recall``.
+    """Find close pairs among the embeddings; with the standard cells, each with a chance of 90% or more.
 
     No pair is false, and equal vectors are always found.
     """
     vectors = dense_search.usable_vectors(read_table(spark, source, "embeddings"), dimension)
-    return dense_search.similarity_join(vectors, threshold, recall, seed)
+    return dense_search.similarity_join(vectors, threshold, cells)
 
 
 def dense_nearest_neighbours(
-    spark: SparkSession, source: str, *, n: int = 2, dimension: int = 64, recall: float = 0.9, seed: int = DEFAULT_SEED
+    spark: SparkSession, source: str, *, n: int = 2, dimension: int = 64, cells: CellPlan = STANDARD_CELLS
 ) -> DataFrame:
     """Find approximately the ``n`` nearest neighbours of every embedding, with exact distances."""
     vectors = dense_search.usable_vectors(read_table(spark, source, "embeddings"), dimension)
-    return dense_search.nearest_neighbours(vectors, n, recall, seed).withColumnRenamed("id", "vec_id")
+    return dense_search.nearest_neighbours(vectors, n, cells).withColumnRenamed("id", "vec_id")

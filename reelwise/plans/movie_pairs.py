@@ -45,12 +45,13 @@ def movie_pairs_within(spark: SparkSession, source: str, *, threshold: int = DIS
 
     This is the truth that hashed neighbours approximate.
     """
-    return similarity.pairs_within(MovieSpace.of(inputs.read_matrix(spark, source)), euclidean(), threshold)
+    space = MovieSpace.of(inputs.read_matrix(spark, source), all_pairs=True)
+    return similarity.pairs_within(space, euclidean(), threshold)
 
 
 def nearest_movies(spark: SparkSession, source: str, *, n: int = 10) -> DataFrame:
     """Find each movie's ``n`` nearest movies exactly, where no one threshold would suit all."""
-    nearest = similarity.closest_movies(MovieSpace.of(inputs.read_matrix(spark, source)), euclidean(), n)
+    nearest = similarity.nearest(inputs.read_matrix(spark, source), n)
     return nearest.select("movie_id", "place", "neighbour_id", F.col("score").cast("bigint").alias("squared_distance"))
 
 

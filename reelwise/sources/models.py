@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators.als import MOVIE_FACTOR_SCHEMA, USER_FACTOR_SCHEMA, AlsModel, AlsSettings
+from reelwise.operators.co_ratings import Tiling, products_schema, tiled_products
+from reelwise.operators.hashing import HashIndex, MovieHasher
+from reelwise.operators.matrix import RatingMatrix
+from reelwise.operators.movie_space import MovieSpace
 from reelwise.operators.svd import SvdModel
-from reelwise.sources.folders import write_table
+from reelwise.sources.folders import materialize, write_table
 from reelwise.sources.reports import small_table
 from reelwise.sources.versioned import SNAPSHOT, VersionedTable
 
@@ -19,7 +24,8 @@ _SPECTRUM_SCHEMA = "component int, singular_value double"
 class AlsStore:
     """The versions of one latent-factor model. Older versions stay loadable.
 
-    A version's settings are written last, and it exists only once they are.
+    A version's settings are written last, and it exists only once they are. The latest version serves,
+    unless one was chosen with `promote`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,11 +33,21 @@ class AlsStore:
         self._users = VersionedTable(spark, f"{folder}/user_factors", USER_FACTOR_SCHEMA, ("user_id",))
         self._movies = VersionedTable(spark, f"{folder}/movie_factors", MOVIE_FACTOR_SCHEMA, ("movie_id",))
         self._settings = VersionedTable(spark, f"{folder}/settings", ALS_SETTINGS_SCHEMA)
+        self._serving = VersionedTable(spark, f"{folder}/serving", "model_version bigint")
 
     def next_version(self) -> int:
         """The number of the next version; 0 while the store is empty."""
         return self._settings.next_version()
 
+    def serving_version(self) -> int:
+        """The version that `load` gives by default; -1 while the store is empty."""
+        return self._serving.read().first()[0] if self._serving.next_version() else self.next_version() - 1
+
+    def promote(self, version: int) -> None:
+        """Let a stored version serve from now on, in one step, whatever is stored later."""
+        pointer = small_table(self._spark, [(version,)], self._serving.schema)
+        self._serving.write(self._serving.next_version(), pointer, SNAPSHOT)
+
     def _publish(self, version: int, settings: AlsSettings) -> None:
         self._settings.write(version, small_table(self._spark, [astuple(settings)], ALS_SETTINGS_SCHEMA), SNAPSHOT)
 
@@ -45,13 +61,17 @@ class AlsStore:
     def update(self, users: DataFrame, movies: DataFrame | None = None) -> None:
         """Store the latest model as the next version, with some factors added or replaced."""
         version, settings = self.next_version(), self.load().settings
+        if self.serving_version() != version - 1:
+            raise ValueError(f"only the latest version can be updated, and {self._folder} serves an earlier one")
         self._users.write(version, users)
         self._movies.write(version, small_table(self._spark, [], MOVIE_FACTOR_SCHEMA) if movies is None else movies)
         self._publish(version, settings)
+        if self._serving.next_version():
+            self.promote(version)
 
     def load(self, version: int | None = None, only_users: DataFrame | None = None) -> AlsModel:
-        """A stored version, by default the latest, with all users or just the listed ``user_id`` values."""
-        version = self.next_version() - 1 if version is None else version
+        """A stored version, by default the serving one, with all users or just the listed ``user_id`` values."""
+        version = self.serving_version() if version is None else version
         if not 0 <= version < self.next_version():
             raise FileNotFoundError(f"no such model in {self._folder}")
         settings = AlsSettings(*self._settings.read(version).first())
@@ -70,3 +90,36 @@ def load_svd(spark: SparkSession, folder: str) -> SvdModel:
     """The model that `save_svd` wrote."""
     values = sorted(spark.read.parquet(f"{folder}/singular_values").collect())
     return SvdModel(tuple(value for _, value in values), spark.read.parquet(f"{folder}/movie_factors"))
+
+
+def save_index(index: HashIndex, folder: str) -> None:
+    """Write a hash index to a new folder."""
+    write_table(index.buckets, f"{folder}/buckets")
+    write_table(index.matrix.ratings, f"{folder}/vectors")
+    write_table(index.hasher.as_table(index.matrix.spark), f"{folder}/hasher")
+
+
+def load_index(spark: SparkSession, folder: str) -> HashIndex:
+    """The index that `save_index` wrote."""
+    hasher, buckets, vectors = (spark.read.parquet(f"{folder}/{name}") for name in ("hasher", "buckets", "vectors"))
+    return HashIndex(MovieHasher.from_table(hasher), buckets, RatingMatrix(vectors))
+
+
+def stored_space(spark: SparkSession, folder: str, current_ratings: Callable[[], DataFrame]) -> MovieSpace:
+    """The neighbour model kept in a folder. Whatever an earlier call did not finish is built first."""
+
+    def table(name: str, schema: str, *order: str) -> VersionedTable:
+        return VersionedTable(spark, f"{folder}/{name}", schema, order, in_key_order=bool(order))
+
+    ratings = table("ratings", "user_id bigint, movie_id bigint, label int", "user_id", "movie_id")
+    movies = table("movies", "movie_id bigint, label_sum bigint, squared_norm bigint")
+    products = table("products", products_schema(["dot"]), "movie_id", "group")
+    tiling = table("tiling", "strips bigint, panels bigint, shards bigint")
+    ratings.create(current_ratings)
+    matrix = RatingMatrix(ratings.read())
+    if not tiling.next_version():
+        space = MovieSpace.of(matrix)
+        movies.write(0, space.columns, SNAPSHOT)
+        products.write(0, materialize(tiled_products(space.pairings, space.tiling, space.sums)), SNAPSHOT)
+        tiling.write(0, small_table(spark, [astuple(space.tiling)], tiling.schema), SNAPSHOT)
+    return MovieSpace(matrix, Tiling(*tiling.read().first()), movies.read(), movies.read(), ["dot"], products.read())

@@ -37,7 +37,9 @@ class RatingStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, f"{folder}/ratings", _STORED_SCHEMA, tuple(PAIR), _PRECEDENCE)
+        self._table = VersionedTable(
+            spark, f"{folder}/ratings", _STORED_SCHEMA, tuple(PAIR), _PRECEDENCE, in_key_order=True
+        )
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, ("event_id",))
 
     def create(self, ratings: DataFrame) -> None:
@@ -62,7 +64,7 @@ class RatingStore:
     def merge(self, events: DataFrame, version: int) -> DataFrame:
         """Like `upsert`, but store only the events that win, and return them as `changes`.
 
-        That takes one scan of the table, and lets derived tables follow without being rebuilt.
+        That reads the stored ratings of the events' users, and lets derived tables follow without being rebuilt.
         """
 
         def winners() -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwise.operators.partitioning import clustered, narrowed_to
 from reelwise.sources import folders
 from reelwise.sources.reports import small_table
 
@@ -40,7 +41,8 @@ class VersionedTable:
     ``_SUCCESS``, so half-written ones are ignored. Nothing is renamed or deleted.
 
     Of two rows with the same keys the one with the greater ``precedence`` columns counts, and if
-    those are equal, the newer one.
+    those are equal, the newer one. With ``in_key_order``, snapshots and digests are stored sorted, and a
+    `lookup` of a few values of the first key reads only the pages that hold them.
     """
 
     spark: SparkSession
@@ -48,6 +50,7 @@ class VersionedTable:
     schema: str
     keys: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
+    in_key_order: bool = False
 
     def next_version(self) -> int:
         """The version after the latest complete one; 0 for a table that is not there yet."""
@@ -58,6 +61,7 @@ class VersionedTable:
         prefix = f"{version:010d}-"
         attempt = sum(name.startswith(prefix) for name in folders.children(self.spark, self.path))
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)])
+        typed = clustered(typed, *self.keys) if self.in_key_order and kind != CHANGES else typed
         writer = typed.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{prefix}{attempt:04d}-{kind}")
         if self.keys and kind == CHANGES and (span := _digest_span(version)) > 1:
@@ -140,6 +144,7 @@ class VersionedTable:
         scans = [self._scan([folder]).withColumn("version", F.lit(version)) for version, folder in parts.items()]
         rows = reduce(DataFrame.unionByName, scans or [self._scan([])])
         if wanted is not None:
+            rows = narrowed_to(rows, wanted, self.keys[0]) if self.in_key_order else rows
             rows = rows.join(wanted, wanted.columns, "left_semi")
         if len(parts) < 2:
             return rows.drop("version")

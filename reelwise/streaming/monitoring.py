@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import metrics, validity
 from reelwise.operators import neighbours
-from reelwise.operators.movie_space import MovieSpace, euclidean
+from reelwise.operators.movie_space import euclidean
 from reelwise.operators.similarity import DISTANCE_THRESHOLD
 from reelwise.plans import inputs
 from reelwise.sources.folders import resumable_output
+from reelwise.sources.models import stored_space
 from reelwise.sources.rating_store import RatingStore, label_change
 from reelwise.sources.tables import stream_table
 from reelwise.sources.versioned import VersionedTable
@@ -98,12 +99,12 @@ def stream_prediction_error(
 ) -> DataFrame:
     """Watch the daily error of neighbour voting on the stored ratings against newly arriving ones.
 
-    Every valid event counts once, revisions included, and none changes the model. ``n_cold`` counts
-    those whose user has rated no other movie. The running sums are in ``daily_errors``.
+    Every valid event counts once, revisions included, and none changes the ``model``, which the first start
+    stores. ``n_cold`` counts those whose user has rated no other movie. The running sums are in ``daily_errors``.
     """
     folder = resumable_output(spark, output, "stream_prediction_error")
     days = VersionedTable(spark, f"{folder}/daily_errors", _DAY_SCHEMA, ("arrival_date",))
-    space = MovieSpace.of(inputs.read_matrix(spark, source)).stored()
+    space = stored_space(spark, f"{folder}/model", lambda: inputs.read_current(spark, source))
 
     def score(events: DataFrame, version: int) -> None:
         increments = (

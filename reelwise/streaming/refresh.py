@@ -10,7 +10,6 @@ from reelwise.operators import als, matching, online_als
 from reelwise.operators.als import STANDARD_SETTINGS, AlsModel, AlsSettings
 from reelwise.operators.hashing import BUCKET_LENGTH, HASHER_SCHEMA, N_HASH_TABLES, MovieHasher
 from reelwise.operators.matrix import RatingMatrix
-from reelwise.plans import inputs
 from reelwise.sources.folders import materialize, resumable_output
 from reelwise.sources.models import AlsStore
 from reelwise.sources.rating_store import RatingStore, label_change
@@ -44,22 +43,29 @@ def stream_bucket_refresh(
 
     A projection is linear in the labels, so each changed rating moves it by a known amount, and the
     ``index`` stays exactly what a rebuild with the stored ``hasher`` would give. The first start
-    fixes the hasher, with directions of unit length over the users seen until then.
+    fixes the hasher, with directions of unit length over the users of the stored ratings. If there are
+    none, the first micro-batch with a valid rating does.
     """
     folder = resumable_output(spark, output, "stream_bucket_refresh")
     store, settings = RatingStore(spark, folder), VersionedTable(spark, f"{folder}/hasher", HASHER_SCHEMA)
     index = VersionedTable(spark, f"{folder}/index", _INDEX_SCHEMA, ("movie_id", "hash_table"))
     store.create(read_table(spark, source, "ratings"))
-    everyone = RatingMatrix(inputs.read_merged(spark, source))
-    settings.create(lambda: MovieHasher.fit(everyone, bucket_length, n_tables, seed).as_table(spark))
-    hasher = MovieHasher.from_table(settings.read())
-    index.create(lambda: _index_increments(store.read(0).withColumn("previous_label", F.lit(None)), hasher))
+
+    def hasher_for(ratings: DataFrame) -> MovieHasher:
+        """The stored hasher; if there is none yet, these ratings fix it, unless there are none of them either."""
+        if not settings.next_version() and ratings.isEmpty():
+            return MovieHasher(seed, bucket_length, (1.0,) * n_tables)
+        settings.create(lambda: MovieHasher.fit(RatingMatrix(ratings), bucket_length, n_tables, seed).as_table(spark))
+        return MovieHasher.from_table(settings.read())
 
     def update(events: DataFrame, version: int) -> None:
-        index.add(version, _index_increments(store.merge(events, version), hasher))
+        changes = store.merge(events, version)
+        index.add(version, _index_increments(changes, hasher_for(changes)))
 
+    first = store.read(0).withColumn("previous_label", F.lit(None))
+    index.create(lambda: _index_increments(first, hasher_for(first)))
     runner.run(stream_table(spark, source, "rating_feed", pace.source_options), folder, update, pace)
-    return hasher.with_buckets(index.read())
+    return hasher_for(first).with_buckets(index.read())
 
 
 class _LiveModel:

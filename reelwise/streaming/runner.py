@@ -7,10 +7,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.limits import cores
 from reelwise.sources import folders
 
 MICROS_PER_SECOND = 1_000_000
@@ -29,10 +29,13 @@ class Pace:
         files_per_batch: Most input files in one micro-batch.
         every: An interval such as ``"1 minute"`` at which to look for new files until stopped.
             Without it the job takes all files that are there and returns.
+        state_partitions: Partitions of a stream's state, which its first start fixes for good. Without it,
+            as many as ``spark.sql.shuffle.partitions`` says.
     """
 
     files_per_batch: int = 1000
     every: str | None = None
+    state_partitions: int | None = None
 
     @property
     def source_options(self) -> dict[str, str]:
@@ -52,31 +55,40 @@ def once(stream: DataFrame, kind: str, timestamp: str, max_delay: str | None) ->
     """Drop rows whose ``<kind>_id`` was delivered before, and add their timestamp as ``<kind>_time``.
 
     Without ``max_delay`` every id is remembered for good, so no row is ever too late. With a bound
-    such as ``"3 days"`` on how late a row can be delivered, older ids are forgotten.
+    such as ``"3 days"`` on how late a row can be delivered, older ids are forgotten. Copies are first
+    dropped within each task's own batches, so an id that comes any number of times floods no partition.
     """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.select([f"{kind}_id", timestamp]).to_pandas(integer_object_nulls=True)
+            yield batch.filter(~keys.duplicated().to_numpy())
+
     micros = (epoch_seconds(timestamp) * MICROS_PER_SECOND).cast("bigint")
-    timed = stream.withColumn(f"{kind}_time", F.timestamp_micros(micros))
+    timed = stream.mapInArrow(without_copies, stream.schema).withColumn(f"{kind}_time", F.timestamp_micros(micros))
     if max_delay:
         timed = timed.withWatermark(f"{kind}_time", max_delay)
     return timed.dropDuplicates([f"{kind}_id", f"{kind}_time"])
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in this block keep state in RocksDB, in one partition per core.
-
-    Whatever the session has set for either stays as it is.
-    """
-    defaults = {_STATE_STORE: _ROCKSDB, "spark.sql.shuffle.partitions": str(cores(spark))}
+def _state_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """Have streams started in this block keep state in RocksDB, unless the session names another store."""
+    settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+    if pace.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def run(
@@ -98,7 +110,7 @@ def run(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    with _state_settings(spark, pace):
         query = writer.foreachBatch(handle).start()
     try:
         query.awaitTermination()

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions import validity
+from reelwise.functions.randomness import hash_bucket
 from reelwise.operators import neighbours
 from reelwise.operators.cleaning import PAIR
-from reelwise.operators.movie_space import MovieSpace, euclidean
+from reelwise.operators.movie_space import euclidean
 from reelwise.operators.similarity import DISTANCE_THRESHOLD
 from reelwise.plans import inputs
 from reelwise.sources.folders import resumable_output
+from reelwise.sources.models import stored_space
 from reelwise.sources.tables import stream_table
 from reelwise.sources.versioned import VersionedTable
 from reelwise.streaming import runner
@@ -20,6 +22,9 @@ from reelwise.streaming.runner import CATCH_UP, MICROS_PER_SECOND, Pace
 _ANSWER_SCHEMA = "request_id bigint, n_voters bigint, prediction int"
 _OUTCOME_SCHEMA = "request_id bigint, event_id bigint, user_id bigint, movie_id bigint, label int, wait_seconds bigint"
 
+# The requests for one pair on one day are dealt over this many join keys, and its ratings copied to each.
+_REQUEST_SALTS = 8
+
 
 def stream_score_requests(
     spark: SparkSession,
@@ -32,11 +37,12 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer a stream of requests by neighbour voting on the stored ratings, each once in ``answers``.
 
-    The prediction is null if an id is null or the user has rated no other movie.
+    The prediction is null if an id is null or the user has rated no other movie. The first start stores the
+    ``model``, and every later one uses it.
     """
     folder = resumable_output(spark, output, "stream_score_requests")
     answers = VersionedTable(spark, f"{folder}/answers", _ANSWER_SCHEMA)
-    space = MovieSpace.of(inputs.read_matrix(spark, source)).stored()
+    space = stored_space(spark, f"{folder}/model", lambda: inputs.read_current(spark, source))
 
     def answer(requests: DataFrame, version: int) -> None:
         answers.commit(version, lambda: neighbours.with_votes(space, requests, euclidean(), threshold))
@@ -73,9 +79,11 @@ def stream_request_outcomes(
     # The time slot is part of the join key, so a much-requested pair is compared slot by slot and
     # spread over tasks. A request can be answered in its own slot or the next. The bound in whole
     # seconds is the form from which Spark learns when to forget a row; the one on the wait is exact.
+    requests = requests.withColumn("salt", hash_bucket(_REQUEST_SALTS, "request_id"))
+    events = events.withColumn("salt", F.explode(F.lit(list(range(_REQUEST_SALTS))).cast("array<bigint>")))
     matches = (
         requests.withColumn("slot", F.explode(F.array(F.floor(asked / window), F.floor(asked / window) + 1)))
-        .join(events.withColumn("slot", F.floor(rated / window)), [*PAIR, "slot"])
+        .join(events.withColumn("slot", F.floor(rated / window)), [*PAIR, "slot", "salt"])
         .where((rated >= asked) & (rated <= asked + window) & wait.between(0, window * MICROS_PER_SECOND))
         .select("request_id", "event_id", *PAIR, "label", F.floor(wait / MICROS_PER_SECOND).alias("wait_seconds"))
     )

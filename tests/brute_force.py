@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pandas as pd
 
-from reelwise.plans.inputs_sql import LATEST, MERGED, PARSED_LINES, winners
-from tests.support import run_sql
+from tests.support import read_parquet
+
+RATING = ["user_id", "movie_id", "label", "rated_at"]
+
+
+def winners(rows: pd.DataFrame) -> pd.DataFrame:
+    """Per user and movie the valid row that is latest, then highest, with its split ``bucket``."""
+    rows = rows[RATING].dropna().astype("int64")
+    valid = rows[(rows.user_id >= 1) & (rows.movie_id >= 1) & rows.label.between(0, 5) & (rows.rated_at >= 0)]
+    best = valid.sort_values(["rated_at", "label"]).drop_duplicates(RATING[:2], keep="last")
+    buckets = [(5761 * user + 503 * movie) % 10000 for user, movie in best[RATING[:2]].values.tolist()]
+    return best.assign(bucket=buckets).astype({"label": "int32"}).sort_values(RATING[:2], ignore_index=True)
 
 
 @cache
 def current(source: str, of: str = "ratings") -> pd.DataFrame:
-    """Current ratings with their split ``bucket``, of ``ratings``, ``merged`` (with the feed) or ``lines``."""
-    tables = f"{LATEST}, {MERGED}, {PARSED_LINES}, {winners('lines', 'parsed')}"
-    return run_sql(f"WITH {tables} SELECT * FROM {'latest' if of == 'ratings' else of}", source).to_pandas()
+    """The `winners` of ``ratings``, ``merged`` (with the feed) or ``lines``."""
+    if of == "lines":
+        lines = read_parquet(f"{source}/rating_lines.parquet").raw_line
+        sound = [line for line in lines if re.fullmatch("_".join(["-?[0-9]{1,18}"] * 4), line)]
+        return winners(pd.DataFrame([list(map(int, line.split("_"))) for line in sound], columns=RATING))
+    names = ["ratings", "rating_feed"] if of == "merged" else ["ratings"]
+    return winners(pd.concat([read_parquet(f"{source}/{name}.parquet")[RATING] for name in names]))
 
 
 def user_bucket(ratings: pd.DataFrame) -> pd.Series:
@@ -51,6 +66,11 @@ class Dense:
         dots = self.labels.T @ self.labels
         return np.diag(dots)[:, None] + np.diag(dots) - 2 * dots
 
+    def correlations(self) -> np.ndarray:
+        """Between every two movies; NaN with a constant one, and on the diagonal."""
+        with np.errstate(invalid="ignore", divide="ignore"):
+            return np.where(np.eye(len(self.movies)), np.nan, np.corrcoef(self.labels.T))
+
     def votes(self, pairs: pd.DataFrame, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Prediction and number of voters for pairs of known users, given which movies are near."""
         predictions, counts = [], []

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from reelwise.operators import similarity
-from reelwise.operators.co_ratings import Tiling
-from reelwise.operators.dense_search import HashPlan
+from reelwise.operators import dense_search
+from reelwise.operators.dense_search import STANDARD_CELLS, CellPlan
 from reelwise.operators.hashing import MovieHasher
 from reelwise.plans import approximate, inputs, profiling
 from reelwise.plans.profiling_sql import EXACT_GENRE_AUDIENCE
@@ -69,24 +70,47 @@ def test_neighbours_are_the_close_movies_that_share_a_bucket(spark, request, tig
         assert row.recall == row.n_found / row.n_true >= {3: 0.7, 5: 0.85}[row.n_hash_tables]
 
 
-def assert_quantiles(rows, matrix: Dense, tolerance: float) -> None:
+def assert_exact_quantiles(spark, source: str) -> None:
+    matrix, levels = Dense(current(source)), (0.0, 0.01, 0.25, 0.5, 0.95, 1.0)
     distances = np.sqrt(matrix.squared_distances()[np.triu_indices(len(matrix.movies), 1)])
-    assert rows
-    for level, n_pairs, distance in rows:
-        assert n_pairs == len(distances)
-        assert np.mean(distances < distance) <= level + tolerance
-        assert np.mean(distances <= distance) >= level - tolerance
+    expected = [(level, len(distances), np.quantile(distances, level, method="inverted_cdf")) for level in levels]
+    assert sorted(approximate.approx_distance_quantiles(spark, source, quantiles=levels).collect()) == expected
+
 
+def test_distance_quantiles_are_exact(spark, source):
+    assert_exact_quantiles(spark, source)
 
-def test_distance_quantiles(spark, source):
-    assert_quantiles(approximate.approx_distance_quantiles(spark, source).collect(), Dense(current(source)), 0.005)
 
+def test_quantiles_of_distances_that_take_two_passes(spark, tmp_path):
+    rows = [(user, movie, 5, 0) for movie in range(1, 12) for user in range(1, 12_000, movie)]
+    assert_exact_quantiles(spark, made_up.write_tables(tmp_path, ratings=rows))
 
-def test_distance_quantiles_from_a_small_share_of_the_pairs(spark, sample):
-    matrix = inputs.read_matrix(spark, sample)
-    assert Tiling.sample(matrix, 50_000).n_tiles > 1
-    rows = similarity.distance_quantiles(matrix, [0.05, 0.5, 0.95], sample_pairs=50_000).collect()
-    assert_quantiles(rows, Dense(current(sample)), 0.01)
+
+@pytest.mark.parametrize("folder, tight", [("sample", False), ("odd", True)])
+def test_a_stored_index_is_searched_with_new_vectors_and_not_changed(spark, request, tighten, output, folder, tight):
+    source = request.getfixturevalue(folder)
+    if tight:
+        tighten()
+    indexed, merged = Dense(current(source)), current(source, "merged")
+    buckets = by_table(approximate.lsh_buckets(spark, source, output).toPandas(), "bucket")
+    files = {path: path.stat().st_mtime_ns for path in Path(output).rglob("*")}
+    rows = sorted(approximate.lsh_index_search(spark, source, index=output).collect())
+    assert files == {path: path.stat().st_mtime_ns for path in Path(output).rglob("*")}
+
+    feed = read_parquet(f"{source}/rating_feed.parquet").dropna()
+    feed = feed[(feed.user_id >= 1) & (feed.movie_id >= 1) & feed.label.between(0, 5) & (feed.rated_at >= 0)]
+    assert [row.movie_id for row in rows] == sorted(set(feed.movie_id))
+    merged = merged.assign(label=merged.label * merged.user_id.isin(indexed.users))
+    hasher, probes = MovieHasher.from_table(spark.read.parquet(f"{output}/hasher")), Dense(merged)
+    probe_buckets = by_table(hasher.buckets(spark.createDataFrame(merged)).toPandas(), "bucket")
+    vectors = probes.labels[probes.users.isin(indexed.users)]
+    all_squared = (vectors**2).sum(axis=0)[:, None] + (indexed.labels**2).sum(axis=0) - 2 * vectors.T @ indexed.labels
+    for row in rows:
+        squared = all_squared[column := probes.movies.get_loc(row.movie_id)]
+        mates = np.flatnonzero((buckets == probe_buckets[column]).any(axis=1) & (indexed.movies != row.movie_id))
+        nearest = mates[np.argsort(squared[mates], kind="stable")[:2]]
+        expected = list(indexed.movies[nearest]), list(squared[nearest]), (squared[mates] < 70**2).sum()
+        assert row[1:] == (row.movie_id in indexed.movies, *expected)
 
 
 def test_genre_audience_is_close_to_the_exact_counts(spark, source):
@@ -157,6 +181,21 @@ class TestDenseVectors:
         assert (true <= np.sort(distances, axis=1)[rows, 1]).sum() >= 0.7 * 2 * len(ids)
 
 
-def test_hashing_gets_finer_as_the_table_grows():
-    plans = [HashPlan.cheapest(1.0, 0.9, size, np.array([2.0])) for size in (10**3, 10**6, 10**9)]
-    assert plans[0].n_hashes < plans[1].n_hashes < plans[2].n_hashes
+def test_nine_in_ten_pairs_at_the_widest_angle_share_a_cell_among_any_number_of_vectors(spark):
+    axes = np.linalg.qr(np.random.default_rng(0).standard_normal((2000, 64, 2)))[0]
+    angle = np.radians(STANDARD_CELLS.widest_angle)
+    points = np.vstack([axes[..., 0], axes @ [np.cos(angle), np.sin(angle)]])
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), "id bigint, vector array<float>")
+    cells = [set(row.cells) for row in sorted(dense_search.with_cells(vectors, STANDARD_CELLS).collect())]
+    assert {len(own) for own in cells} == {STANDARD_CELLS.cells_per_vector}
+    assert np.mean([bool(a & b) for a, b in zip(cells[:2000], cells[2000:], strict=True)]) >= 0.88
+
+
+def test_vectors_near_the_centre_and_vectors_without_cell_mates_are_searched_exactly(spark, tmp_path):
+    points = np.random.default_rng(0).standard_normal((80, 64)) * 0.09
+    source = made_up.write_tables(tmp_path, embeddings=list(enumerate(points.tolist())))
+    _, distances = embedding_distances(source)
+    lonely = CellPlan(cells_per_vector=1)
+    assert approximate.dense_similarity_join(spark, source, cells=lonely).count() == np.triu(distances < 1.1).sum()
+    found = sorted(approximate.dense_nearest_neighbours(spark, source, cells=lonely).collect())
+    assert [row.neighbour_id for row in found] == np.argsort(distances, axis=1)[:, :2].ravel().tolist()

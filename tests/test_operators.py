@@ -104,7 +104,9 @@ def test_a_movie_that_everybody_rates_alike_has_no_correlation(spark):
     assert outcomes == {"too_few_movies": 1, "undefined_correlation": 3, "kept": 2}
 
 
-def test_components_follow_a_long_chain(spark):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_follow_a_long_chain(spark, tighten, links_per_task):
+    tighten(links_per_task=links_per_task)
     order = np.random.default_rng(0).permutation(np.arange(10, 410)).tolist()
     links = small_table(spark, [*zip(order, order[1:], strict=False), (1, 2), (2, 1), (3, 3)], "a bigint, b bigint")
     nodes = small_table(spark, [(node,) for node in (1, 2, 3, 4, *order)], "id bigint")

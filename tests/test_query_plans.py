@@ -56,7 +56,7 @@ def test_a_lookup_is_broadcast_if_small_and_else_its_hot_key_is_split(spark, con
     assert "skew=true" in final_plan(attach(facts, facts.groupBy("key").count(), "key"))
 
 
-@pytest.mark.parametrize("tiling", [Tiling(4, 1, 1), Tiling(4, 3, 2), Tiling(3, 3, 1, diagonal=True)], ids=str)
+@pytest.mark.parametrize("tiling", [Tiling(4, 1, 1), Tiling(4, 3, 2)], ids=str)
 def test_pairings_shuffle_each_side_at_most_once(spark, odd, tiling):
     ratings = inputs.read_matrix(spark, odd).ratings
     assert final_plan(tiling.pairings(ratings, ratings, ["label"])).count("- Exchange") <= 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -101,6 +102,25 @@ def test_refreshed_buckets_equal_a_rebuild(spark, run_with_failure, odd, output)
     assert RatingStore(spark, output).quarantine.read().count() == 7
 
 
+def test_directions_are_scaled_to_the_stored_users_or_else_to_the_first_who_arrive(spark, tmp_path):
+    stored, feed = made_up.sound_ratings(), made_up.odd_tables()["rating_feed"]
+    for name, ratings, scaled_to in (("stored", stored, stored), ("empty", [], [event[2:] for event in feed])):
+        source = made_up.write_tables(tmp_path / name, ratings=ratings, rating_feed=feed)
+        refresh.stream_bucket_refresh(spark, source, f"{source}/output")
+        users = inputs.read_matrix(spark, made_up.write_tables(tmp_path / name / "users", ratings=scaled_to))
+        assert MovieHasher.from_table(spark.read.parquet(f"{source}/output/hasher/*")) == MovieHasher.fit(users)
+
+
+def test_a_restart_answers_from_the_stored_model_and_keeps_its_state_partitions(spark, tmp_path, output):
+    source = made_up.write_tables(tmp_path / "input", ratings=[(1, 1, 4, 0)])
+    serving.stream_score_requests(spark, source, output, pace=Pace(state_partitions=3))
+    made_up.add_file(source, "ratings", [(1, 1, 2, 1)])
+    made_up.add_file(source, "score_requests", [(7, made_up.FEED_START, 1, 2)] * 30_000)
+    assert serving.stream_score_requests(spark, source, output).collect() == [(7, 0, 4)]
+    assert len(list(Path(output, "checkpoint/state/0").glob("[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_refreshed_model_follows_the_feed(spark, run_with_failure, odd, output):
     settings = AlsSettings(num_iterations=6, rank=3)
     lists = run_with_failure(refresh.stream_model_refresh, "user_factors", settings=settings).toPandas()
