@@ -9,10 +9,10 @@ from reelwise.functions import validity
 from reelwise.functions.validity import RATING_COLUMNS
 from reelwise.operators import cleaning
 from reelwise.operators.cleaning import PAIR
-from reelwise.operators.partitioning import widen
+from reelwise.operators.partitioning import attach, widen
 from reelwise.plans import inputs
 from reelwise.sources import delimited
-from reelwise.sources.folders import materialize, new_output, resumable_output, write_table
+from reelwise.sources.folders import materialize, new_output, release, resumable_output, write_table
 from reelwise.sources.rating_store import RatingStore
 from reelwise.sources.tables import RATING_SCHEMA, read_table
 from reelwise.sources.versioned import VersionedTable
@@ -25,9 +25,10 @@ def parse_rating_lines(spark: SparkSession, source: str, output: str | None = No
     ``ratings``; all others go to ``quarantine`` with their file name, text and status.
     """
     folder = new_output(spark, output, "parse_rating_lines")
-    parsed, sound = inputs.read_parsed_lines(spark, source), F.col("status") == "ok"
+    parsed, sound = inputs.stored_lines(inputs.read_parsed_lines(spark, source)), F.col("status") == "ok"
     ratings = write_table(parsed.where(sound).select("line_id", *delimited.typed_columns()), f"{folder}/ratings")
     quarantine = write_table(parsed.where(~sound), f"{folder}/quarantine").select("line_id", *RATING_COLUMNS, "status")
+    release(parsed)
     return quarantine.unionByName(ratings.withColumn("status", F.lit("ok")))
 
 
@@ -36,19 +37,22 @@ def load_and_check_ratings(spark: SparkSession, source: str, output: str | None
 
     A file is refused whole for one malformed line, bad label or negative time; an id below 1 only
     warns. Returns one row per file with its counts, its verdict and the rows it has in the table.
-    A rerun with the same ``output`` adds only the files that the table does not hold yet.
+    A rerun with the same ``output`` parses and adds only the files that the table does not hold yet.
     """
     folder = resumable_output(spark, output, "load_and_check_ratings")
     table = VersionedTable(spark, f"{folder}/ratings", f"file_name string, {RATING_SCHEMA}")
-    parsed = inputs.read_parsed_lines(spark, source)
+    lines, version = delimited.read_lines(spark, source).drop("line_id"), table.next_version()
+    if version:
+        # An accepted file has all its lines in the table, so its verdict follows from there.
+        delivered = attach(table.read(), lines.select("file_name").distinct(), "file_name", "left_semi")
+        earlier = materialize(cleaning.file_verdicts(delivered.withColumn("status", F.lit("ok"))))
+        lines = lines.join(earlier, "file_name", "left_anti")
+    parsed = inputs.stored_lines(delimited.parse_lines(lines if version else widen(lines)))
     verdicts = materialize(cleaning.file_verdicts(parsed))
-
-    loaded_before = table.read().select("file_name").distinct()
-    due = materialize(verdicts.where("accepted").select("file_name").join(loaded_before, "file_name", "left_anti"))
-    table.write(table.next_version(), parsed.join(due, "file_name", "left_semi").where(F.col("status") != "blank"))
-
-    loaded = table.read().groupBy("file_name").agg(F.count("*").alias("n_loaded"))
-    return verdicts.join(loaded, "file_name", "left").fillna(0, ["n_loaded"])
+    table.write(version, parsed.join(verdicts.where("accepted"), "file_name", "left_semi").where("status != 'blank'"))
+    release(parsed)
+    verdicts = verdicts.union(earlier) if version else verdicts
+    return verdicts.withColumn("n_loaded", F.when(F.col("accepted"), F.col("n_lines")).otherwise(0))
 
 
 def integrity_report(spark: SparkSession, source: str) -> DataFrame:
@@ -93,7 +97,8 @@ def merge_rating_feed(spark: SparkSession, source: str, output: str | None = Non
 def export_delimited_ratings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the current ratings as rating files, and return the lines as read back from them.
 
-    Every rating is written. One with a number of 19 digits is more than the loading jobs accept.
+    Every rating is written. Those with a number of 19 digits, which the loading jobs do not accept, lie in
+    files of their own, so that all other files pass the integrity check.
     """
     folder = new_output(spark, output, "export_delimited_ratings")
     return delimited.write_lines(inputs.read_current(spark, source), folder).select(*PAIR, "raw_line")

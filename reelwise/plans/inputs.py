@@ -15,7 +15,7 @@ from reelwise.operators.cleaning import PAIR
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.partitioning import widen
 from reelwise.sources import delimited
-from reelwise.sources.folders import materialize, write_table
+from reelwise.sources.folders import materialize, release, write_table
 from reelwise.sources.reports import small_table, write_csv
 from reelwise.sources.tables import read_table
 
@@ -66,18 +66,25 @@ def read_parsed_lines(spark: SparkSession, source: str) -> DataFrame:
     return delimited.parse_lines(widen(delimited.read_lines(spark, source)))
 
 
+def stored_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines, stored, so that a job parses each once. A sound line's text is not kept."""
+    return materialize(parsed.withColumn("raw_line", F.when(F.col("status") != "ok", F.col("raw_line"))))
+
+
 def take_in_files(spark: SparkSession, source: str, folder: str, strict: bool) -> RatingMatrix:
     """Check rating files and return their utility matrix.
 
     Bad lines go to ``<folder>/quarantine``. With ``strict``, a file that fails the integrity check
     raises `cleaning.CorruptRatingsError` instead, before anything is written.
     """
-    parsed = read_parsed_lines(spark, source)
+    parsed = stored_lines(read_parsed_lines(spark, source))
     if strict:
         cleaning.require_integrity(parsed)
     if n_bad := write_table(cleaning.bad_lines(parsed), f"{folder}/quarantine").count():
         log.warning("%d bad line(s) set aside in %s/quarantine", n_bad, folder)
-    return stored_matrix(cleaning.current(parsed.where(F.col("status") == "ok").select(*delimited.typed_columns())))
+    matrix = stored_matrix(cleaning.current(parsed.where(F.col("status") == "ok").select(*delimited.typed_columns())))
+    release(parsed)
+    return matrix
 
 
 def report_split_sizes(rows: DataFrame, folder: str, unit: str, names: Sequence[str] = SPLITS) -> None:

@@ -106,21 +106,20 @@ def test_a_rerun_loads_only_new_files(spark, tmp_path, output):
     (files / "c").write_text("3_1_1_0\r\n")
     report = sorted(ingestion.load_and_check_ratings(spark, str(files), output).collect())
     assert [(row.accepted, row.n_loaded) for row in report] == [(True, 2), (False, 0), (True, 1)]
+    assert [row[1:6] for row in report] == [(2, 0, 0, 0, 1), (2, 0, 1, 0, 0), (1, 0, 0, 0, 0)]
     assert sorted(read_parquet(f"{output}/ratings").user_id) == [0, 1, 3]
 
 
-def test_exported_files_load_as_the_current_ratings(spark, tmp_path, output):
-    # Rating files hold numbers of up to 18 digits, so that is the extreme here.
-    rows = [tuple(10**18 - 1 if v == made_up.LARGEST else v for v in row) for row in made_up.odd_tables()["ratings"]]
-    source = made_up.write_tables(tmp_path / "input", ratings=rows)
-    ingestion.export_delimited_ratings(spark, source, output)
+def test_exported_files_load_as_the_current_ratings_that_the_format_can_hold(spark, odd, tmp_path, output):
+    ratings = current(odd)[["user_id", "movie_id", "label", "rated_at"]]
+    fits = ratings.max(axis=1) < 10**18
+    assert ingestion.export_delimited_ratings(spark, odd, output).count() == len(ratings) > fits.sum()
     verdicts = ingestion.load_and_check_ratings(spark, output, str(tmp_path / "loaded"))
-    assert all(row.accepted for row in verdicts.collect())
-    columns = ["user_id", "movie_id", "label", "rated_at"]
+    assert all(row.accepted or row.n_malformed == row.n_lines for row in verdicts.collect())
     loaded = read_parquet(str(tmp_path / "loaded" / "ratings"))
-    assert sorted(loaded[columns].values.tolist()) == sorted(current(source)[columns].values.tolist())
+    assert sorted(loaded[ratings.columns].values.tolist()) == sorted(ratings[fits].values.tolist())
     with pytest.raises(FileExistsError):
-        ingestion.export_delimited_ratings(spark, source, output)
+        ingestion.export_delimited_ratings(spark, odd, output)
 
 
 def test_every_raw_rating_is_used_or_quarantined(spark, odd, output):
