@@ -16,7 +16,7 @@ from reelwise.operators.als import STANDARD_SETTINGS, AlsModel, AlsSettings
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.partitioning import concurrently
 from reelwise.plans import inputs
-from reelwise.sources.folders import new_output, next_numbered, resumable_output, write_table
+from reelwise.sources.folders import materialize, new_output, next_numbered, resumable_output, write_table
 from reelwise.sources.models import ALS_SETTINGS_SCHEMA, AlsStore
 from reelwise.sources.reports import small_table, stacked, write_csv
 from reelwise.sources.tables import read_table
@@ -92,7 +92,7 @@ def als_recommendations(
 ) -> DataFrame:
     """Recommend ``n`` unseen movies to every user, and write them to ``recommendations``.
 
-    ``model`` names a folder written by `als_factors`; without it, one is fitted and stored too.
+    ``model`` names a model stored by `als_factors` or by a tuning job; without it, one is fitted and stored too.
     """
     folder = new_output(spark, output, "als_recommendations")
     matrix = inputs.read_matrix(spark, source)
@@ -227,6 +227,54 @@ def als_warm_retrain(
     return small_table(spark, rows, schema)
 
 
+def model_promotion_job(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    cutoff: str = "2024-01-22 00:00:00",
+    settings: AlsSettings = STANDARD_SETTINGS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Retrain on newly arrived ratings, and let the new model serve only if it predicts later ones better.
+
+    ``<output>/model`` holds the serving model; if it is empty, one is first fitted to the stored ratings. The
+    candidate also sees the feed before ``cutoff`` (UTC) and is stored as a further version. Both are loaded and
+    tried on the pairs that only the later feed rates, as far as both know user and movie. The outcome goes to
+    ``comparison_1`` and onwards. Old versions stay, and at every moment one complete model serves.
+    """
+    folder = resumable_output(spark, output, "model_promotion_job")
+    store, ratings = AlsStore(spark, f"{folder}/model"), read_table(spark, source, "ratings")
+    if not store.next_version():
+        store.save(als.fit(inputs.read_matrix(spark, source), settings, seed))
+    versions = {"incumbent": store.serving_version(), "candidate": store.next_version()}
+    store.promote(versions["incumbent"])
+
+    feed, is_early = read_table(spark, source, "rating_feed"), F.col("arrived_at") < F.lit(cutoff).cast("timestamp_ntz")
+    seen = inputs.stored_matrix(cleaning.current(ratings.union(feed.where(is_early).select(*ratings.columns))))
+    store.save(als.fit(seen, settings, seed))
+
+    models = {name: store.load(version) for name, version in versions.items()}
+    tried = trial = materialize(cleaning.current(feed.where(~is_early)).join(seen.ratings, cleaning.PAIR, "left_anti"))
+    for name, model in models.items():
+        predictions = model.predict(trial.select(*cleaning.PAIR)).withColumnRenamed("prediction", name)
+        tried = tried.join(predictions, cleaning.PAIR, "left")
+    tried, common = materialize(tried), F.col("incumbent").isNotNull() & F.col("candidate").isNotNull()
+
+    def figures(name: str) -> tuple:
+        scores = tried.agg(F.count("*"), F.count(name), F.count_if(common), metrics.rmse(F.when(common, F.col(name))))
+        return name, models[name].movies.agg(F.sum("n_ratings")).first()[0] or 0, *scores.first()
+
+    rows = [figures("candidate"), figures("incumbent")]
+    winner = metrics.lowest_error({row[0]: row[-1] for row in rows})
+    schema = "model string, n_train bigint, n_trial bigint, n_covered bigint, n_common bigint, rmse double"
+    report = small_table(spark, rows, schema).withColumn("is_serving", F.col("model") == winner)
+    write_csv(report, next_numbered(spark, folder, "comparison"))
+    if winner == "candidate":
+        store.promote(versions[winner])
+    return report
+
+
 def _recorded(records: VersionedTable, seed: int) -> dict[AlsSettings, Row]:
     """The finished fits with this seed."""
     rows = records.read().where(F.col("seed") == seed).drop("seed").collect()

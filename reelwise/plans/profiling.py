@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import validity
 from reelwise.functions.metrics import size_class
-from reelwise.operators import matrix
+from reelwise.operators import matrix, ml_vectors
 from reelwise.operators.cleaning import PAIR
 from reelwise.operators.genres import per_genre
 from reelwise.operators.partitioning import widen
 from reelwise.plans import inputs
+from reelwise.sources.folders import new_output, write_table
+from reelwise.sources.reports import stacked
 from reelwise.sources.tables import read_table
 
 # A sketch keeps the 2^14 smallest hashes: exact up to that count, then within about 0.8%.
@@ -119,3 +121,24 @@ def user_vectors(spark: SparkSession, source: str) -> DataFrame:
 def movie_vectors(spark: SparkSession, source: str, *, block_size: int = matrix.VECTOR_BLOCK) -> DataFrame:
     """Build the utility matrix by movie: sparse vectors of labels over users, in bounded blocks."""
     return matrix.by_movie(inputs.read_matrix(spark, source).ratings, block_size)
+
+
+def sparse_matrix_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Export the utility matrix by user and by movie as sparse vectors that MLlib's learners accept.
+
+    Ids are renumbered from 0 in ascending order, as listed in ``user_positions`` and ``movie_positions``. The
+    vectors go to ``by_user`` and ``by_movie``, in a column ``features``, and are returned as read back.
+    """
+    folder = new_output(spark, output, "sparse_matrix_export")
+    ratings = cells = inputs.read_matrix(spark, source).ratings
+    sizes = {}
+    for side in ("user", "movie"):
+        ids = ratings.select(f"{side}_id").distinct()
+        positions = write_table(ml_vectors.positions(ids), f"{folder}/{side}_positions")
+        cells, sizes[side] = cells.join(positions.toDF(f"{side}_id", side), f"{side}_id"), positions.count()
+
+    def export(side: str, other: str) -> DataFrame:
+        entries = cells.select(f"{side}_id", side, other, "label").toDF("id", "position", "index", "label")
+        return ml_vectors.unpacked(write_table(ml_vectors.sparse_vectors(entries, sizes[other]), f"{folder}/by_{side}"))
+
+    return stacked("side", {"user": export("user", "movie"), "movie": export("movie", "user")})

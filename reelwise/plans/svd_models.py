@@ -72,7 +72,7 @@ def svd_score_requests(
 ) -> DataFrame:
     """Answer requests from the low-rank reconstruction, flagging unknown users and movies.
 
-    ``model`` names a folder written by `svd_movie_factors`; without it, one is fitted.
+    ``model`` names a model stored by `svd_movie_factors` or by the tuning job; without it, one is fitted.
     """
     matrix, requests = inputs.read_matrix(spark, source), inputs.read_requests(spark, source)
     basis = load_svd(spark, model) if model else svd.fit(matrix, rank)
@@ -92,7 +92,7 @@ def svd_recommendations(
 ) -> DataFrame:
     """Recommend ``n`` unseen movies to every user from the low-rank reconstruction, as a table.
 
-    ``model`` names a folder written by `svd_movie_factors`; without it, one is fitted.
+    ``model`` names a model stored by `svd_movie_factors` or by the tuning job; without it, one is fitted.
     """
     folder = new_output(spark, output, "svd_recommendations")
     matrix = inputs.read_matrix(spark, source)
@@ -101,6 +101,28 @@ def svd_recommendations(
     return write_table(matching.recommend_movies(users, basis.movies, matrix.ratings, n), folder)
 
 
+def recommendation_reasons(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    n: int = 10,
+    n_reasons: int = 3,
+    rank: int = DEFAULT_RANK,
+    model: str | None = None,
+) -> DataFrame:
+    """Explain each of the `svd_recommendations` by the user's own ratings that add most to its score.
+
+    A score is the sum of what all the user's ratings contribute. The ``n_reasons`` highest contributions are
+    written as a table, even if they are not positive. ``model`` is as in `svd_recommendations`.
+    """
+    folder = new_output(spark, output, "recommendation_reasons")
+    matrix = inputs.read_matrix(spark, source)
+    basis = load_svd(spark, model) if model else svd.fit(matrix, rank)
+    lists = matching.recommend_movies(materialize(basis.project(matrix.ratings)), basis.movies, matrix.ratings, n)
+    return write_table(basis.reasons(matrix.ratings, lists, n_reasons), folder)
+
+
 def svd_similar_movies(spark: SparkSession, source: str, *, n: int = 10, rank: int = DEFAULT_RANK) -> DataFrame:
     """List each movie's ``n`` most similar movies, by the cosine of factors times singular values."""
     model = svd.fit(inputs.read_matrix(spark, source), rank)

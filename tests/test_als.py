@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.recommendation import ALS
 
@@ -15,7 +17,8 @@ from reelwise.operators.als import AlsSettings
 from reelwise.operators.user_shards import UserShards
 from reelwise.plans import als_models, inputs
 from reelwise.sources.models import AlsStore
-from tests.brute_force import Dense, Factors, assert_best_listed, current, factor_matrix, ridge_rows, rmse
+from tests import made_up
+from tests.brute_force import Dense, Factors, assert_best_listed, current, factor_matrix, ridge_rows, rmse, winners
 from tests.support import assert_ranked, read_parquet, read_report
 
 SHORT_FIT = AlsSettings(num_iterations=2, regularization=0.1, rank=4)
@@ -43,6 +46,12 @@ WAYS_TO_CUT = {
     "joined": {"ratings_per_user": 1000},
     "joined-split-users": {},
 }
+WAYS_TO_SHARE = {
+    "small": None,
+    "in-groups": {"broadcast_bytes": 16_000},
+    "joined": {},
+    "joined-lanes": {"ratings_per_shard": 10**6},
+}
 
 
 @pytest.mark.parametrize("limits", WAYS_TO_CUT.values(), ids=list(WAYS_TO_CUT))
@@ -56,7 +65,7 @@ def test_iterations_equal_the_dense_solver_however_they_are_cut(spark, odd, tigh
     np.testing.assert_allclose(found.users, expected.users, atol=1e-9)
 
 
-@pytest.mark.parametrize("limits", [None, {}, {"ratings_per_shard": 10**6}], ids=["small", "joined", "joined-lanes"])
+@pytest.mark.parametrize("limits", WAYS_TO_SHARE.values(), ids=list(WAYS_TO_SHARE))
 def test_models_fitted_together_equal_models_fitted_alone(spark, odd, tighten, limits):
     if limits is not None:
         tighten(**limits)
@@ -172,6 +181,45 @@ def test_regularization_search_stores_the_best_model(spark, sample, output):
     assert stored.rmse(validation) == pytest.approx(best.validation_rmse)
 
 
+def test_the_best_regularization_clearly_beats_the_mean_once_there_are_enough_ratings(spark, sample):
+    report = als_models.als_regularization_search(spark, str(Path(sample).with_name("sf0.01")))
+    best = report.where("is_best").first()
+    assert best.n_validation >= 2000 and best.validation_rmse <= 0.95 * best.baseline_rmse
+
+
+@pytest.mark.parametrize("winner", ["candidate", "incumbent"])
+def test_a_candidate_only_serves_if_it_predicts_later_ratings_better(spark, odd, output, winner):
+    # Regularization this heavy makes a model predict nearly 0 everywhere.
+    poor, good = AlsSettings(1, 50.0, 2), AlsSettings(2, 0.3, 2)
+    old, new = (poor, good) if winner == "candidate" else (good, poor)
+    als_models.als_factors(spark, odd, f"{output}/model", settings=old)
+    cutoff = made_up.FEED_START + timedelta(hours=20)
+    rows = als_models.model_promotion_job(spark, odd, output, cutoff=str(cutoff), settings=new).collect()
+
+    stored, feed = (read_parquet(f"{odd}/{name}.parquet") for name in ("ratings", "rating_feed"))
+    fitted = [Dense(winners(own)) for own in (stored, pd.concat([stored, feed[feed.arrived_at < cutoff]]))]
+    later = winners(feed[feed.arrived_at >= cutoff])
+    users, movies = fitted[1].cells(later)
+    trial = later[(users < 0) | (movies < 0) | ~fitted[1].rated[users, movies]]
+    store, common = AlsStore(spark, f"{output}/model"), fitted[0].warm(trial)
+    for version, (row, matrix) in enumerate(zip(sorted(rows, reverse=True), fitted, strict=True)):
+        assert row[1:5] == (matrix.rated.sum(), len(trial), len(matrix.warm(trial)), len(common))
+        assert row.rmse == pytest.approx(Factors.of(matrix, store.load(version)).rmse(common))
+        assert row.is_serving == (row.model == winner)
+    assert store.load().settings == good
+
+
+def test_a_stop_before_the_decision_leaves_the_incumbent_serving(spark, odd, output, monkeypatch):
+    def fail(*_):
+        raise ConnectionError("the cluster went away")
+
+    monkeypatch.setattr(als_models, "write_csv", fail)
+    with pytest.raises(ConnectionError):
+        als_models.model_promotion_job(spark, odd, output, settings=AlsSettings(1, 0.5, 2))
+    store = AlsStore(spark, f"{output}/model")
+    assert (store.next_version(), store.serving_version()) == (2, 0)
+
+
 def test_newcomers_are_folded_in_once(spark, source, output):
     for _ in range(2):
         newcomers = als_models.als_fold_in_users(spark, source, output, settings=SHORT_FIT).toPandas()

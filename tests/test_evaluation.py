@@ -5,11 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from reelwise.operators import evaluation
-from reelwise.plans import comparison, feature_sets, voting
+from reelwise.operators import als, evaluation
+from reelwise.plans import comparison, feature_sets, inputs, voting
 from reelwise.plans.inputs_sql import LATEST, correlation_features, movie_pairs
 from reelwise.plans.voting_sql import NEIGHBOUR_RECOMMENDATIONS, VOTE_PREDICTIONS
-from tests.brute_force import Dense, current, rmse
+from tests.brute_force import Dense, Factors, current, rmse
 from tests.support import read_parquet, read_report, run_sql
 
 
@@ -79,9 +79,14 @@ def test_coverage_describes_the_published_lists(spark, odd):
     variety, coverage = np.exp(-(shares * np.log(shares)).sum()), len(shares) / len(popularity)
     expected = (lists.user_id.nunique(), len(shares), coverage, variety, lists.movie_id.map(popularity).mean())
     assert report["neighbours"][1:] == pytest.approx(expected)
-    for method in ("svd", "als"):
-        assert report[method].n_users == current(odd).user_id.nunique()
-        assert 10 <= report[method].effective_movies <= report[method].n_movies
+    matrix = Dense(current(odd))
+    factors = Factors.of(matrix, als.fit(inputs.read_matrix(spark, odd), als.STANDARD_SETTINGS))
+    for method, scores in (("svd", matrix.reconstruction(10)), ("als", factors.users @ factors.movies.T)):
+        best = np.argsort(np.where(matrix.rated, np.inf, -scores.round(9)), axis=1, kind="stable")[:, :10].ravel()
+        shares = np.unique(best, return_counts=True)[1] / len(best)
+        variety, coverage = np.exp(-shares @ np.log(shares)), len(shares) / len(popularity)
+        expected = (len(matrix.users), len(shares), coverage, variety, matrix.rated.sum(axis=0)[best].mean())
+        assert report[method][1:] == pytest.approx(expected)
 
 
 def test_ranking_quality(spark, source):

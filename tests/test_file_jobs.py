@@ -12,10 +12,11 @@ from reelwise.functions import splits
 from reelwise.operators.cleaning import CorruptRatingsError
 from reelwise.operators.hashing import MovieHasher
 from reelwise.operators.matrix import RatingMatrix
-from reelwise.plans import file_jobs, voting
+from reelwise.plans import als_models, file_jobs, svd_models, voting
+from reelwise.sources.models import AlsStore
 from tests import made_up
-from tests.brute_force import Dense, current, rmse, user_bucket
-from tests.support import read_parquet, read_report
+from tests.brute_force import Dense, Factors, assert_best_listed, current, rmse, user_bucket
+from tests.support import assert_same_rows, read_parquet, read_report
 
 ALS_HEADER = ["NumIterations", "Regularization", "Rank", "RMSE"]
 JOBS = [
@@ -26,6 +27,7 @@ JOBS = [
     file_jobs.pearson_feature_job,
     file_jobs.lsh_feature_job,
     file_jobs.compare_recommenders,
+    file_jobs.tuned_recommendation_job,
 ]
 
 
@@ -205,3 +207,32 @@ def test_comparison_repeats_each_approachs_own_report(spark, odd, output):
         assert row.rmse == float(read_report(f"{output}/{own[approach]}")[1][-1])
         assert row.is_best == (row.rmse == min(other.rmse for other in report.values()))
     assert len(read_report(f"{output}/comparison")) == 4
+
+
+def test_tuned_models_are_kept_give_their_reported_errors_again_and_recommend(spark, odd, output, monkeypatch):
+    grids = {"iterations": (1, 2), "regularizations": (0.5,), "ranks": (2,), "svd_ranks": (2, 4), "n_folds": 2}
+    published = file_jobs.tuned_recommendation_job(spark, odd, output, **grids)
+    ratings = current(odd, "lines")
+    everything, train_users = Dense(ratings), Dense(ratings[user_bucket(ratings) < 6400])
+    for name, lists in published.toPandas().groupby("model"):
+        if name == "svd":
+            users, movies, basis = everything.users, train_users.movies, train_users.svd(lists["rank"].iloc[0])[1]
+            scores = everything.labels[:, everything.movies.isin(movies)] @ basis @ basis.T
+            test = train_users.leave_one_out(ratings[user_bucket(ratings) >= 8000], basis)
+            error = rmse(test.label - test.prediction)
+            assert lists[["num_iterations", "regularization"]].isna().all(axis=None)
+        else:
+            model = Factors.of(Dense(ratings.query("bucket < 8000")), AlsStore(spark, f"{output}/{name}/model").load())
+            users, movies, scores = model.matrix.users, model.matrix.movies, model.users @ model.movies.T
+            error = model.rmse(ratings.query("bucket >= 8000"))
+        rated = everything.rated[everything.users.isin(users)][:, everything.movies.isin(movies)]
+        cells = users.get_indexer(lists.user_id), movies.get_indexer(lists.movie_id)
+        assert_best_listed(scores, rated, cells, lists.score, 10, 1e-7)
+        np.testing.assert_allclose([*lists.test_rmse, float(read_report(f"{output}/{name}/test")[1][-1])], error)
+
+    monkeypatch.delattr("reelwise.operators.user_shards.UserShards.step")
+    assert_same_rows(file_jobs.tuned_recommendation_job(spark, odd, tuned=output), published)
+    assert als_models.als_recommendations(spark, odd, model=f"{output}/als_cv/model").count()
+    assert svd_models.svd_recommendations(spark, odd, model=f"{output}/svd/model").count()
+    with pytest.raises(ValueError, match="its report says"):
+        file_jobs.tuned_recommendation_job(spark, odd, tuned=output, split_seed=1)

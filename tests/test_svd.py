@@ -49,6 +49,21 @@ class TestStoredModel:
         assert users.n_used.tolist() == merged.rated[:, known].sum(axis=1).tolist()
         np.testing.assert_allclose(np.stack(users.factors), merged.labels[:, known] @ old.svd(10)[1], atol=1e-7)
 
+    def test_reasons_are_the_ratings_that_add_most_to_a_score(self, spark, fitted):
+        source, folder, _ = fitted
+        matrix = Dense(current(source))
+        basis = matrix.svd(10)[1]
+        rows = svd_models.recommendation_reasons(spark, source, model=folder).toPandas()
+        rows = rows.sort_values(["user_id", "place", "reason_place"])
+        lists, owner = rows[rows.reason_place == 1], (rows.reason_place == 1).cumsum().to_numpy() - 1
+        users, movies = matrix.cells(lists)
+        assert_best_listed(matrix.reconstruction(10), matrix.rated, (users, movies), lists.score, 10, 1e-7)
+        cells = owner, matrix.movies.get_indexer(rows.reason_movie_id)
+        contributions = matrix.labels[users] * (basis[movies] @ basis.T)
+        assert_best_listed(contributions, ~matrix.rated[users], cells, rows.contribution, 3, 1e-7)
+        assert rows.reason_label.tolist() == matrix.labels[users][cells].tolist()
+        assert (rows.groupby(owner).contribution.diff().dropna() <= 1e-9).all()
+
     def test_requests_are_scored_or_flagged(self, spark, fitted):
         source, folder, _ = fitted
         matrix = Dense(current(source))
