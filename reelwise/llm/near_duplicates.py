@@ -201,8 +201,9 @@ def _confirmed_links(blocks: DataFrame, settings: ChosenPath) -> DataFrame:
         roots = ids[smallest_reachable(len(ids), *similar_pairs(shingles, sizes, settings.percent))]
         return pa.table({"a": ids[roots != ids], "b": roots[roots != ids]})
 
-    by_block = blocks.select("cell", "block", "doc_id", "text").groupBy("cell", "block")
-    return by_block.applyInArrow(compare, "a bigint, b bigint")
+    # After a join on the cell Spark would see no need to shuffle, and leave all its blocks to one task.
+    spread = blocks.select("cell", "block", "doc_id", "text").repartition("cell", "block")
+    return spread.groupBy("cell", "block").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _block_counts(members: DataFrame, settings: ChosenPath) -> DataFrame:

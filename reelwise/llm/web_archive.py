@@ -23,10 +23,10 @@ def _record_id(page_id: Column, digest: Column) -> Column:
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """``(page_id, digest, original)``, stored, for the pages whose payload one with a larger id has too."""
-    large = materialize(pages.where(F.length("payload") >= min_bytes).select("page_id", "digest"))
+    large = materialize(pages.where(F.length("payload") >= min_bytes).select("page_id", "digest").distinct())
     latest = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
     copies = attach(large, latest.where(F.col("n") > 1), "digest").where(F.col("page_id") < F.col("original"))
-    revisits = materialize(copies.select("page_id", "digest", "original").distinct())
+    revisits = materialize(copies.select("page_id", "digest", "original"))
     release(large)
     return revisits
 
