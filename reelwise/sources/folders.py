@@ -124,7 +124,9 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     """Write a new Parquet table and return it as read back. Never overwrites."""
     writer = rows.write.mode("errorifexists")
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    # A partition column is read back last.
+    return table.select(*rows.columns) if partition_by else table
 
 
 def materialize(rows: DataFrame) -> DataFrame:
