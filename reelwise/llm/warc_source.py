@@ -226,6 +226,8 @@ def _schema(columns: Iterable[str]) -> str:
 def register(spark: SparkSession) -> None:
     """Make the format known to a session, and let Python data sources receive predicates."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks formats up in the calling thread's active session, and a new thread has none.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcSource)
 
 

@@ -7,6 +7,7 @@ import hashlib
 import io
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -56,8 +57,10 @@ def folder(tmp_path) -> Path:
     return tmp_path
 
 
-def test_the_sample_against_sql(spark, sample):
-    assert_same_rows(jobs.archive_report(spark, sample), run_sql(jobs_sql.ARCHIVE_RECORDS, sample))
+def test_the_sample_against_sql_from_another_thread(spark, sample):
+    with ThreadPoolExecutor(1) as thread:
+        report = thread.submit(jobs.archive_report, spark, sample).result()
+    assert_same_rows(report, run_sql(jobs_sql.ARCHIVE_RECORDS, sample))
 
 
 def test_odd_pages_come_back_and_copies_revisit_the_largest_id(spark, output):
