@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from reelwise.functions import arrays
 from reelwise.functions.randomness import hash_bucket, uniform
 from reelwise.limits import Limits, cores, pieces, tasks_for
-from reelwise.operators.matrix import RatingMatrix, histories
-from reelwise.operators.partitioning import apply_to_groups, attach
+from reelwise.operators.matrix import RatingMatrix
+from reelwise.operators.partitioning import apply_to_groups, attach, top_per_group
 from reelwise.sources.folders import materialize
 
 # First picks are hashed into zones of about this many movies, and second picks into this many
@@ -31,28 +31,22 @@ _COLUMNS_AT_ONCE = 4096
 _LIST_SCHEMA = "user_id bigint, neighbour_id array<bigint>, cosine array<double>"
 
 
-def _with_picks(vectors: DataFrame, n_tables: int, seed: int) -> DataFrame:
+def _picks(ratings: DataFrame, n_tables: int, seed: int) -> DataFrame:
     """Each user once per table, with the ``pick`` that leads and the ``slot`` of the runner-up."""
 
-    def finish_time(movie: Column, label: Column) -> Column:
-        return -F.log(uniform(seed, "table", movie)) / (label * label)
-
     def finisher(place: int) -> Column:
-        time = F.get(F.sort_array("times"), place)
-        return F.get("rated_movies", (F.array_position("times", time) - 1).cast("int"))
+        return F.max(F.when(F.col("place") == place, F.col("movie_id")))
 
+    racing = ratings.withColumn("table", F.explode(F.sequence(F.lit(1), F.lit(n_tables))))
+    timed = racing.withColumn("time", -F.log(uniform(seed, "table", "movie_id")) / (F.col("label") * F.col("label")))
     # Users with one movie suit everyone who picked it, so they are scattered over all slots.
-    slot = hash_bucket(_SLOTS, "table", F.coalesce(finisher(1), -F.col("user_id")))
-    return (
-        vectors.withColumn("table", F.explode(F.sequence(F.lit(1), F.lit(n_tables))))
-        .withColumn("times", F.zip_with("rated_movies", "rated_labels", finish_time))
-        .withColumns({"pick": finisher(0), "slot": slot})
-        .drop("times")
-    )
+    slot = hash_bucket(_SLOTS, "table", F.coalesce(finisher(2), -F.col("user_id")))
+    first_two = top_per_group(timed, ["user_id", "table"], ["time", "movie_id"], 2)
+    return first_two.groupBy("user_id", "table").agg(finisher(1).alias("pick"), slot.alias("slot"))
 
 
-def _with_leaves(picked: DataFrame, n_zones: int, leaf_size: int) -> DataFrame:
-    """Add the ``leaf`` of each row, from counts per slot rather than by sorting the users."""
+def _leaves(picked: DataFrame, n_zones: int, leaf_size: int) -> DataFrame:
+    """``(leaf, user_id)`` for each pick, from counts per slot rather than by sorting the users."""
     slot = ["table", "pick", "slot"]
     line = Window.partitionBy("table", "zone").orderBy("pick", "slot")
     slots = (
@@ -63,25 +57,24 @@ def _with_leaves(picked: DataFrame, n_zones: int, leaf_size: int) -> DataFrame:
     )
     position = F.col("start") + hash_bucket(F.col("size"), "user_id", "table")
     leaf = F.xxhash64("table", "zone", F.floor(position / leaf_size))
-    return attach(picked, slots, slot).select(leaf.alias("leaf"), "user_id", "rated_movies", "rated_labels")
+    return attach(picked, slots, slot).select(leaf.alias("leaf"), "user_id")
 
 
-def _cosines(users: pa.RecordBatch) -> np.ndarray:
-    """The cosine of every two users of a leaf; 0 on the diagonal."""
-    labels = arrays.flat(users["rated_labels"])
-    owners = np.repeat(np.arange(users.num_rows), arrays.lengths(users["rated_movies"]))
-    _, movies, raters = np.unique(arrays.flat(users["rated_movies"]), return_inverse=True, return_counts=True)
+def _cosines(ratings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The users of a leaf, ascending, and the cosine of every two of them; 0 on the diagonal."""
+    (ids, owners), labels = arrays.numbered(ratings["user_id"].to_numpy()), ratings["label"].to_numpy()
+    _, movies, raters = np.unique(ratings["movie_id"].to_numpy(), return_inverse=True, return_counts=True)
     columns = np.where(raters > 1, np.cumsum(raters > 1) - 1, -1)[movies]
-    dots = np.zeros((users.num_rows, users.num_rows))
+    dots = np.zeros((len(ids), len(ids)))
     for first in range(0, columns.max() + 1, _COLUMNS_AT_ONCE):
         inside = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
         # Single precision holds these small whole numbers exactly.
-        dense = np.zeros((users.num_rows, columns[inside].max() - first + 1), np.float32)
+        dense = np.zeros((len(ids), columns[inside].max() - first + 1), np.float32)
         dense[owners[inside], columns[inside] - first] = labels[inside]
         dots += dense @ dense.T
     np.fill_diagonal(dots, 0)
     squared_norms = np.bincount(owners, labels.astype(float) ** 2)
-    return dots / np.sqrt(np.outer(squared_norms, squared_norms))
+    return ids, dots / np.sqrt(np.outer(squared_norms, squared_norms))
 
 
 def _lists(n_users: int, owners: np.ndarray, neighbour_ids: np.ndarray, cosines: np.ndarray) -> dict[str, pa.Array]:
@@ -108,8 +101,7 @@ def similar_users(matrix: RatingMatrix, k: int, n_tables: int, leaf_size: int, s
     """
 
     def search(_: int, members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for users in arrays.split_by(members.sort_by("user_id"), "leaf"):
-            ids, cosines = users["user_id"].to_numpy(), _cosines(users)
+        for ids, cosines in map(_cosines, arrays.split_by(members, "leaf")):
             rows, columns = arrays.smallest_per_row(np.where(cosines > 0, -cosines, np.inf), k)
             yield arrays.record_batch(user_id=ids, **_lists(len(ids), rows, ids[columns], cosines[rows, columns]))
 
@@ -117,9 +109,9 @@ def similar_users(matrix: RatingMatrix, k: int, n_tables: int, leaf_size: int, s
         yield _best_distinct(found, k)
 
     spark, ratings = matrix.spark, matrix.ratings.where(F.col("label") > 0)
-    vectors = histories(ratings.repartition(tasks_for(spark, matrix.n_ratings), "user_id"), "rated")
-    picked = materialize(_with_picks(vectors, n_tables, seed))
-    members = _with_leaves(picked, pieces(matrix.n_movies, _MOVIES_PER_ZONE), leaf_size)
+    spread = ratings if matrix.n_oversized_users else ratings.repartition(tasks_for(spark, matrix.n_ratings), "user_id")
+    picked = materialize(_picks(spread, n_tables, seed))
+    members = attach(ratings, _leaves(picked, pieces(matrix.n_movies, _MOVIES_PER_ZONE), leaf_size), "user_id")
     n_groups = max(cores(spark), pieces(matrix.n_ratings * n_tables * k, 4 * Limits.of(spark).ratings_per_shard))
     by_leaf = members.withColumn("group", hash_bucket(n_groups, "leaf"))
     found = apply_to_groups(search, _LIST_SCHEMA, n_groups, members=by_leaf)
