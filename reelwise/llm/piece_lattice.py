@@ -11,9 +11,11 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from reelwise.functions.arrays import as_lists, lengths, starts_of
+from reelwise.llm.text import byte_lengths
 
 SPACE_MARK = "▁"
 _END = 0
+_LOG_UNIT = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -82,12 +84,13 @@ class Vocabulary:
         return [None if null else own.removeprefix(b" ") for own, null in zip(texts, is_null, strict=True)]
 
 
-def _suffixes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _suffixes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Number the distinct suffixes of words, shortest first and from the empty one.
 
     Returns each word's number and, for every suffix, its first byte, the number of its rest and its length.
     """
-    data, sizes = np.frombuffer(b"".join(words), np.uint8), np.array([len(word) for word in words])
+    joined = pc.binary_join(as_lists(words.cast(pa.binary()), [len(words)]), b"")[0]
+    data, sizes = np.frombuffer(joined.as_py(), np.uint8), byte_lengths(words)
     ends, alive, numbers = np.cumsum(sizes), np.arange(len(words)), np.full(len(words), _END)
     levels, n_nodes = [np.zeros(1, np.int64)], 1
     while len(alive := alive[sizes[alive] >= len(levels)]):
@@ -127,7 +130,7 @@ class Lattice:
     given its source. A node has ``n_edges`` edges from ``first_edge`` on, and ``bytes_left``.
     """
 
-    def __init__(self, vocabulary: Vocabulary, words: list[bytes], alpha: float):
+    def __init__(self, vocabulary: Vocabulary, words: pa.Array, alpha: float):
         self.word_nodes, first_byte, rest, self.bytes_left = _suffixes(words)
         self.source, self.target, self.id, self.length = _edges(vocabulary, first_byte, rest)
         self.n_edges = np.bincount(self.source, minlength=len(rest))
@@ -140,7 +143,8 @@ class Lattice:
             edges = slice(edge_starts[first], edge_starts[end])
             weight[edges] += log_total[self.target[edges]]
             log_total[first:end] = np.logaddexp.reduceat(weight[edges], edge_starts[first:end] - edges.start)
-        self.log_chance = weight - log_total[self.source]
+        # On this grid sums are exact, so a text's figures do not depend on the texts that share its batch.
+        self.log_chance = np.rint((weight - log_total[self.source]) / _LOG_UNIT) * _LOG_UNIT
         self._chance = np.exp(self.log_chance)
         self._chance[edge_starts[2:] - 1] = np.inf
 
@@ -154,14 +158,3 @@ class Lattice:
             left[undecided] -= self._chance[edges[undecided]]
             undecided = undecided[left[undecided] > 0]
         return edges
-
-    def finish_word(self, node: int, draws: np.ndarray) -> list[int]:
-        """Edges from a node to the end of its word, picked by one uniform draw for each byte that is left."""
-        edges = []
-        while node != _END:
-            edge, left = self.first_edge[node], draws[-self.bytes_left[node]]
-            while (left := left - self._chance[edge]) > 0:
-                edge += 1
-            edges.append(edge)
-            node = self.target[edge]
-        return edges

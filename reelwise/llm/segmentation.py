@@ -11,8 +11,6 @@ or a larger corpus gives the same samples. Nothing is shuffled.
 
 from __future__ import annotations
 
-import heapq
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import as_lists, ranges, record_batch, starts_of
+from reelwise.functions.arrays import as_lists, padded_runs, ranges, record_batch, smallest_per_row, starts_of
 from reelwise.functions.randomness import DEFAULT_SEED
 from reelwise.llm.piece_lattice import Lattice, Vocabulary
 from reelwise.llm.text import GOLDEN, as_bytes, chunks, cut, mix
@@ -29,7 +27,10 @@ from reelwise.llm.text import GOLDEN, as_bytes, chunks, cut, mix
 _CHUNK_BYTES = 1 << 21
 # No Gumbel draw from 52 random bits exceeds this.
 _MOST_NOISE = 37.0
-_FIRST_HORIZON = 192
+
+# A hypothesis follows an earlier sample up to a byte and takes another edge there. Its cost is the negated best
+# perturbed score of all segmentations that begin so.
+_HYPOTHESIS = np.dtype([("cost", float), ("parent", int), ("place", int), ("edge", int)])
 
 
 @dataclass(frozen=True)
@@ -67,92 +68,115 @@ def _word_starts(data: np.ndarray, text_starts: np.ndarray, word_bytes: int) ->
     return np.union1d(starts, cuts) if len(cuts) else starts
 
 
+class _Paths:
+    """One segmentation of each text, end to end, from the edge that is ``taken`` at each byte; -1 for none."""
+
+    def __init__(self, lattice: Lattice, taken: np.ndarray, text_starts: np.ndarray):
+        self.places = np.flatnonzero(taken >= 0)
+        self.edges = taken[self.places].astype(np.intp)
+        self.surprise = np.r_[0, -np.cumsum(lattice.log_chance[self.edges])]
+        self.firsts = np.searchsorted(self.places, text_starts)
+        self.ends = np.r_[self.firsts[1:], len(self.places)]
+        self.log_probs = self.surprise[self.firsts] - self.surprise[self.ends]
+        self.ids = as_lists(lattice.id[self.edges], self.ends - self.firsts)
+
+
 class _Search:
-    """The perturbed search over some texts, which share one lattice.
+    """The perturbed search over some texts, which share one lattice and advance in step.
 
     The best child of a hypothesis inherits its score, so A* follows best children to the end of the text
-    before it looks at anything else, and that descent is an ordinary random walk. One walk per sample is
-    drawn ahead for all words at once.
+    before it looks at anything else, and that descent is an ordinary random walk. The children that it
+    passes by join the text's queue.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: list[bytes], seeds: np.ndarray, sampling: Sampling):
         marked = [text and b" " + text for text in texts]
-        data, self._sizes = np.frombuffer(b"".join(marked), np.uint8), np.array([len(text) for text in marked])
-        self._starts, self._samples = starts_of(self._sizes), sampling.samples
-        # Per text, a stream of noise for each walk, one for each expansion, and one for the root.
-        self._seeds = mix(seeds.view(np.uint64)[:, None] + np.arange(2 * self._samples + 1, dtype=np.uint64) * GOLDEN)
-
-        starts = _word_starts(data, self._starts, sampling.word_bytes)
-        words = cut(data, starts).dictionary_encode()
-        self.lattice = Lattice(vocabulary, words.dictionary.to_pylist(), sampling.alpha)
-        nodes = self.lattice.word_nodes[words.indices.to_numpy()]
-        owner = np.searchsorted(self._starts, starts, side="right") - 1
+        data, self._samples = np.frombuffer(b"".join(marked), np.uint8), sampling.samples
+        self._starts = starts_of(np.array([len(text) for text in marked]))
+        # Per text, a stream of noise for each descent, one for each expansion, and one for the root.
+        self._seeds = mix(seeds.view(np.uint64) + np.arange(2 * self._samples + 1, dtype=np.uint64)[:, None] * GOLDEN)
+
+        self._word_starts = _word_starts(data, self._starts, sampling.word_bytes)
+        words = cut(data, self._word_starts).dictionary_encode()
+        self._lattice = Lattice(vocabulary, words.dictionary, sampling.alpha)
+        self._word_nodes = self._lattice.word_nodes[words.indices.to_numpy()]
+        self._n_words = np.diff(np.searchsorted(self._word_starts, self._starts), append=len(words))
+        self._taken = np.full((self._samples, len(data)), -1, np.int32)
+
+    def _walk(self, taken: np.ndarray, nodes: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> None:
+        """Mark random edges from each node, which lies at a place, to the end of its word."""
+        while len(going := np.flatnonzero(nodes)):
+            places, seeds = places[going], seeds[going]
+            taken[places] = edges = self._lattice.choose(nodes[going], _uniform(seeds, places))
+            nodes, places = self._lattice.target[edges], places + self._lattice.length[edges]
+
+    def _descend(self, sample: int, texts: np.ndarray, hypotheses: np.ndarray) -> _Paths:
+        """The best segmentation under a hypothesis for each of some texts; for the first sample, under none."""
+        lattice, taken, (places, edges) = self._lattice, self._taken[sample], (hypotheses["place"], hypotheses["edge"])
         # Taking the text's start out of the seed makes a draw depend on the place within the text.
-        shifted = self._seeds - self._starts.astype(np.uint64)[:, None] * GOLDEN
-        self._walks = [self._walk(nodes, starts, shifted[owner, own], len(data)) for own in range(self._samples)]
-
-    def _walk(self, nodes: np.ndarray, places: np.ndarray, seeds: np.ndarray, n_bytes: int) -> np.ndarray:
-        """For each byte, the edge that a random segmentation of every word begins there; -1 if none."""
-        taken = np.full(n_bytes, -1, np.int32)
-        while len(nodes):
-            taken[places] = edges = self.lattice.choose(nodes, _uniform(seeds, places))
-            nodes = self.lattice.target[edges]
-            going = np.flatnonzero(nodes)
-            nodes, places, seeds = nodes[going], places[going] + self.lattice.length[edges[going]], seeds[going]
-        return taken
-
-    def _complete(self, text: int, sample: int, beginning: np.ndarray) -> np.ndarray:
-        """The best-scoring segmentation among those with this beginning."""
-        lattice, node = self.lattice, self.lattice.target[beginning[-1]] if len(beginning) else 0
-        done = lattice.length[beginning].sum()
-        word_end = done + lattice.bytes_left[node]
-        rest_of_word = lattice.finish_word(node, _uniform(self._seeds[text, sample], np.arange(done, word_end)))
-        later = self._walks[sample][self._starts[text] + word_end : self._starts[text] + self._sizes[text]]
-        return np.concatenate([beginning, np.array(rest_of_word, np.int64), later[later >= 0]])
-
-    def _alternatives(self, seed: np.uint64, path: np.ndarray, fixed: int, n: int) -> list[tuple[float, np.ndarray]]:
-        """The ``n`` best beginnings that leave a path after its first ``fixed`` edges, with their free scores.
-
-        The path is only followed while a later departure could still be among them.
+        seeds = self._seeds[sample] - self._starts.astype(np.uint64) * GOLDEN
+        self._walk(taken, self._word_nodes, self._word_starts, np.repeat(seeds, self._n_words))
+        if sample:
+            n_shared = places - self._starts[texts]
+            shared = ranges(self._starts[texts], n_shared)
+            taken[shared] = self._taken[np.repeat(hypotheses["parent"], n_shared), shared]
+            taken[ranges(places, lattice.bytes_left[lattice.source[edges]])] = -1
+            taken[places] = edges
+            self._walk(taken, lattice.target[edges], places + lattice.length[edges], seeds[texts])
+        return _Paths(lattice, taken, self._starts)
+
+    def _departures(
+        self, sample: int, paths: _Paths, texts: np.ndarray, free: np.ndarray, reach: float = _MOST_NOISE + 6
+    ) -> np.ndarray:
+        """For each of some texts, the cheapest hypotheses that leave its path at step ``free`` or later.
+
+        A path is followed until its log-probability has fallen by ``reach``, and further only where a later
+        departure could still be among the cheapest.
         """
-        lattice, horizon = self.lattice, fixed + _FIRST_HORIZON
-        while True:
-            log_prefix = np.concatenate([[0.0], np.cumsum(lattice.log_chance[path[:horizon]])])
-            nodes = lattice.source[path[fixed:horizon]]
-            edges = ranges(lattice.first_edge[nodes], lattice.n_edges[nodes])
-            step = np.repeat(np.arange(fixed, fixed + len(nodes)), lattice.n_edges[nodes])
-            other = np.flatnonzero(edges != path[step])
-            edges, step = edges[other], step[other]
-            scores = log_prefix[step] + lattice.log_chance[edges] - np.log(-np.log(_uniform(seed, other)))
-            best = np.argsort(-scores)[:n]
-            if horizon >= len(path) or (len(best) == n and scores[best[-1]] >= log_prefix[-1] + _MOST_NOISE):
-                return [(scores[i], np.concatenate([path[: step[i]], edges[i : i + 1]])) for i in best]
-            horizon *= 4
-
-    def best(self, text: int) -> list[tuple[np.ndarray, float, float]]:
-        """A text's samples, best perturbed score first: ids, log-probability and log inclusion probability."""
-        seeds = self._seeds[text, self._samples :]
-        root_cost = math.log(-math.log(_uniform(seeds[-1], np.zeros(1, np.int64))[0]))
-        queue, paths = [(root_cost, 0, 0, np.empty(0, np.int64))], []
-        while queue and len(paths) < self._samples:
-            (cost, _, _, beginning), sample = heapq.heappop(queue), len(paths)
-            paths.append(self._complete(text, sample, beginning))
-            alternatives = self._alternatives(seeds[sample], paths[-1], len(beginning), self._samples - sample)
-            for order, (score, other) in enumerate(alternatives):
-                # The score is truncated at the one just taken, which was the best of them all.
-                heapq.heappush(queue, (np.logaddexp(cost, -score), sample, order, other))
-
-        threshold = -queue[0][0] if queue else -math.inf
-        log_probs = [self.lattice.log_chance[path].sum() for path in paths]
-        return [
-            (self.lattice.id[path], log_prob, _log_inclusion(log_prob - threshold))
-            for path, log_prob in zip(paths, log_probs, strict=True)
-        ]
-
-
-def _log_inclusion(margin: float) -> float:
-    """The log of the chance that Gumbel noise lifts a score over a threshold that it exceeds by ``margin``."""
-    return margin if margin < -30 else math.log(-math.expm1(-math.exp(min(margin, 30))))
+        lattice, n_wanted = self._lattice, self._samples - sample
+        horizon = np.minimum(np.searchsorted(paths.surprise, paths.surprise[free] + reach), paths.ends[texts])
+        steps, owner = ranges(free, horizon - free), np.repeat(np.arange(len(texts)), horizon - free)
+        nodes = lattice.source[paths.edges[steps]]
+        n_others = lattice.n_edges[nodes] - 1
+        edges, steps, owner = ranges(lattice.first_edge[nodes], n_others), *np.repeat([steps, owner], n_others, axis=1)
+        edges += edges >= paths.edges[steps]
+        counts, at_start = np.bincount(owner, minlength=len(texts)), paths.surprise[paths.firsts[texts]]
+        noise = np.log(-np.log(_uniform(self._seeds[self._samples + sample, texts][owner], ranges(0, counts))))
+        costs = paths.surprise[steps] - at_start[owner] - lattice.log_chance[edges] + noise
+
+        best = np.full((len(texts), n_wanted), np.array((np.inf, sample, 0, 0), _HYPOTHESIS))
+        for some, positions, filled in padded_runs(starts_of(counts), counts):
+            rows, columns = smallest_per_row(np.where(filled, costs[positions], np.inf), n_wanted)
+            slots, own = (some[rows], ranges(0, np.bincount(rows))), positions[rows, columns]
+            for field, values in (("cost", costs[own]), ("place", paths.places[steps[own]]), ("edge", edges[own])):
+                best[field][slots] = values
+        cheapest_later = paths.surprise[horizon] - at_start - _MOST_NOISE
+        if (unsure := (horizon < paths.ends[texts]) & (best["cost"][:, -1] > cheapest_later)).any():
+            best[unsure] = self._departures(sample, paths, texts[unsure], free[unsure], 4 * reach)
+        return best
+
+    def samples(self) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
+        """For each sample in turn: the texts that have one, its ids, log-probability and log inclusion probability."""
+        texts, found = np.arange(len(self._starts)), []
+        queue = np.zeros((len(texts), 1), _HYPOTHESIS)
+        queue["cost"][:, 0] = np.log(-np.log(_uniform(self._seeds[-1], np.zeros_like(texts))))
+        queue["place"][:, 0] = self._starts - 1
+        while len(texts) and (sample := len(found)) < self._samples:
+            paths = self._descend(sample, texts, queue[:, 0])
+            found.append((texts, paths.ids.take(texts), paths.log_probs[texts]))
+            more = self._departures(sample, paths, texts, np.searchsorted(paths.places, queue["place"][:, 0], "right"))
+            # Their scores are truncated at the one just taken, which was the best of them all.
+            more["cost"] = np.logaddexp(more["cost"], queue["cost"][:, :1])
+            queue = np.hstack([queue[:, 1:], more])
+            queue = np.take_along_axis(queue, np.argsort(queue["cost"], kind="stable")[:, : more.shape[1]], axis=1)
+            texts, queue = texts[queue["cost"][:, 0] < np.inf], queue[queue["cost"][:, 0] < np.inf]
+
+        # A sample is included if noise lifts it over the best score that was left out.
+        next_cost = np.full(len(self._starts), np.inf)
+        next_cost[texts] = queue["cost"][:, 0]
+        for own, ids, log_probs in found:
+            margin = log_probs + next_cost[own]
+            yield own, ids, log_probs, np.where(margin < -30, margin, np.log(-np.expm1(-np.exp(margin.clip(-30, 30)))))
 
 
 def sample_segmentations(docs: DataFrame, model: str, sampling: Sampling = Sampling()) -> DataFrame:
@@ -178,17 +202,15 @@ def sample_segmentations(docs: DataFrame, model: str, sampling: Sampling = Sampl
         for chunk in chunks(batches, _CHUNK_BYTES):
             texts = as_bytes(chunk["text"])
             search = _Search(vocabulary, texts, chunk["seed"].to_numpy(), sampling)
-            found = [(row, place, *own) for row in range(len(texts)) for place, own in enumerate(search.best(row))]
-            rows, places, ids, log_probs, log_inclusions = zip(*found, strict=True)
-            ids = as_lists(np.concatenate(ids), [len(own) for own in ids])
-            yield record_batch(
-                doc_id=chunk["doc_id"].take(np.array(rows)),
-                sample=np.array(places, np.int32),
-                ids=ids,
-                log_prob=np.array(log_probs),
-                log_inclusion=np.array(log_inclusions),
-                round_trip=[text == texts[row] for row, text in zip(rows, vocabulary.decode(ids), strict=True)],
-            )
+            for place, (rows, ids, log_probs, log_inclusions) in enumerate(search.samples()):
+                yield record_batch(
+                    doc_id=chunk["doc_id"].take(rows),
+                    sample=np.full(len(rows), place, np.int32),
+                    ids=ids,
+                    log_prob=log_probs,
+                    log_inclusion=log_inclusions,
+                    round_trip=[text == texts[row] for row, text in zip(rows, vocabulary.decode(ids), strict=True)],
+                )
 
     doc_id = F.col("doc_id").cast("bigint")
     seeded = docs.select(doc_id, F.xxhash64(F.lit(sampling.seed), doc_id).alias("seed"), "text")

@@ -80,7 +80,7 @@ def test_odd_rows_round_trip_and_samples_depend_on_the_key_alone(spark, model):
     assert [(row.doc_id, row.ids, row.log_prob) for row in rows if row.doc_id in (0, 1)] == [(0, [], 0), (1, [], 0)]
 
     alone = [row.ids for row in sample_segmentations(documents(spark, {13: texts[13]}), model).collect()]
-    assert [row.ids for row in rows if row.doc_id == 13] == 2 * alone
+    assert sorted(row[1:3] for row in rows if row.doc_id == 13) == sorted(2 * list(enumerate(alone)))
     assert [row.ids for row in rows if row.doc_id == 99] != alone
 
 
