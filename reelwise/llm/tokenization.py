@@ -20,8 +20,9 @@ from reelwise.llm.text import as_bytes, chunks, cut
 ID_BYTES = 4
 
 _CHUNK_BYTES = 1 << 22
-# Words whose ids a task remembers, at about 130 bytes each; beyond that it starts afresh.
-_REMEMBERED_WORDS = 600_000
+# Memory in which a worker keeps the ids of words, and what each takes beyond itself. When full, it starts afresh.
+_MEMORY_BYTES = 160 << 20
+_ENTRY_BYTES = 110
 _PROBE = b"It's  A\ttest,\r\nof CASE-folding... and(punctuation)x1_y; d\xc3\x89j\xc3\xa0 vu. "
 
 
@@ -40,6 +41,7 @@ class Encoder:
         self._reserved = [own.content.encode().lower() for own in self._tokenizer.get_added_tokens_decoder().values()]
         self._by_word = by_word
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
         if by_word and self._word_by_word([_PROBE]) != self._whole([_PROBE]):
             raise ValueError("this tokenizer's ids depend on case, spacing or punctuation; use by_word=False")
 
@@ -74,12 +76,20 @@ class Encoder:
         return pc.binary_join(by_text, b"").to_pylist()
 
     def _recall(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), 4096):
-            self._known.update(zip(some := new[first : first + 4096], self._whole(some), strict=True))
-        return pa.array(map(self._known.__getitem__, words), pa.binary(), size=len(words))
+        """The ids of distinct words, from memory where possible."""
+        if self._known_bytes > _MEMORY_BYTES:
+            self._known, self._known_bytes = {}, 0
+        ids, split = list(map(self._known.get, words)), self._tokenizer.model.tokenize
+        new = {words[place]: place for place, own in enumerate(ids) if own is None}
+        # Small ASCII letters need no normalising or splitting, which take most of the tokenizer's time.
+        plain = [word for word in new if word.lstrip().isalpha()]
+        others = [word for word in new if not word.lstrip().isalpha()]
+        encoded = [array("I", [token.id for token in split(word.lstrip().decode())]).tobytes() for word in plain]
+        encoded += self._whole(others)
+        for word, own in zip(plain + others, encoded, strict=True):
+            ids[new[word]] = self._known[word] = own
+        self._known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
+        return pa.array(ids, pa.binary())
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int, by_word: bool = False) -> DataFrame:
@@ -90,17 +100,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int,
     ``ids``. Only a document's last piece may be shorter. A null or empty text gives one piece with the end
     id alone, a repeated row gives its pieces again, and other columns are ignored.
     """
-    definition = Path(tokenizer).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text(encoding="utf-8")})
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
+        if "encoder" not in (local := shared.value):
+            local["encoder"] = Encoder(local["definition"], by_word)
         for chunk in chunks(batches, _CHUNK_BYTES):
-            encoder = encoder or Encoder(shared.value, by_word)
-            encoded = encoder.encode(as_bytes(chunk["text"]))
+            encoded = local["encoder"].encode(as_bytes(chunk["text"]))
             n_ids = np.array([len(own) // ID_BYTES + 1 for own in encoded])
             n_pieces = -(-n_ids // max_tokens)
             document, piece = np.repeat(np.arange(len(n_ids)), n_pieces), ranges(0, n_pieces)
