@@ -43,6 +43,9 @@ START_NOISE = 0.3
 # Intermediate models are scored together once their vectors add up to this many numbers per movie.
 _SCORING_WIDTH = 512
 
+# Models that are too large to broadcast share their passes while their vectors take no more than this.
+_JOINED_GROUP_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -257,14 +260,15 @@ def _peak_width(trials: list[Trial]) -> int:
 
 
 def trial_groups(matrix: RatingMatrix, trials: Iterable[Trial]) -> list[list[Trial]]:
-    """The trials in groups whose vectors fit the broadcast limit; where not even one's do, of bounded width."""
-    room = Limits.of(matrix.spark).broadcast_bytes // (matrix.n_movies * BYTES_PER_NUMBER) - 1
+    """The trials in groups whose vectors fit the broadcast limit, or where not even one rule's do, a task."""
+    column_bytes = matrix.n_movies * BYTES_PER_NUMBER
+    room = Limits.of(matrix.spark).broadcast_bytes // column_bytes - 1
     stages: dict[Ridge, list[Trial]] = defaultdict(list)
     # Rules that hold out the same parts lie together, so that a task prepares those ratings once.
     for trial in sorted(trials, key=lambda trial: trial.held_out):
         stages[trial.rule].append(trial)
     if any(_peak_width(own) > room for own in stages.values()):
-        room = _SCORING_WIDTH
+        room = _JOINED_GROUP_BYTES // column_bytes
     groups: list[list[Trial]] = []
     for own in stages.values():
         if groups and _peak_width(groups[-1] + own) <= room:
