@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelwise.functions.arrays import as_lists, flat, lengths, ranges, record_batch, run_sums, single_batch, starts_of
@@ -33,6 +33,7 @@ from reelwise.sources.folders import materialize, release
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 _ID_BITS = 21
 _CHUNKS_PER_COUNT = 64
+_MOST_TASKS = 100_000
 
 _SCORES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
 
@@ -213,19 +214,25 @@ def cross_entropy_difference(
     n_blocks = max(cores(docs.sparkSession), pieces(n_words + docs.count(), settings.block_tokens))
     n_ids = len(vocabulary) + FIRST_WORD - 1
 
+    def dealt(rows: DataFrame, group: str) -> GroupedData:
+        """Groups given to tasks in turn; hashing them would give some tasks several and others none."""
+        n_tasks = min(n_blocks, _MOST_TASKS)
+        placed = rows.withColumn("task", (F.col(group) % n_tasks).cast("int"))
+        return placed.repartitionById(n_tasks, "task").groupBy("task", group)
+
     doc_id = F.col("doc_id").cast("bigint")
     block = hash_bucket(n_blocks, F.coalesce(doc_id, F.xxhash64("text"))).alias("block")
     marks = target.where(doc_id.isNotNull()).select(hash_bucket(n_blocks, doc_id), doc_id, F.array().cast("array<int>"))
-    blocks = _encoded(docs.select(block, doc_id, "text"), vocabulary).union(marks).repartition("block").groupBy("block")
+    blocks = dealt(_encoded(docs.select(block, doc_id, "text"), vocabulary).union(marks), "block")
 
     reports = blocks.applyInArrow(
         lambda rows: _report_counts(rows, settings.order, n_blocks),
         "block bigint, shard bigint, ngrams array<bigint>, target array<int>, background array<int>",
     )
-    answers = reports.groupBy("shard").applyInArrow(
+    answers = dealt(reports, "shard").applyInArrow(
         _total_counts, "asker bigint, shard bigint, target array<bigint>, background array<bigint>"
     )
-    losses = blocks.cogroup(answers.groupBy("asker")).applyInArrow(
+    losses = blocks.cogroup(dealt(answers, "asker")).applyInArrow(
         lambda rows, own: _losses(rows, own, settings, n_blocks, n_ids), _SCORES
     )
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
