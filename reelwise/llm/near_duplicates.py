@@ -24,7 +24,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.arrays import record_batch, run_sums, smallest_reachable
@@ -44,7 +44,8 @@ _SIGNED = ", ".join(f"{name} bigint" for name in ["doc_id", "n_shingles", *_FING
 # What a document counts for in a block on top of its text, which bounds the documents in a block.
 _MEMBER_BYTES = 4096
 _ANCHORS = 8
-# A node is not branched further if its members' mean similarity is at most this far below the threshold.
+# A level multiplies a member's paths by about its overlap with the others over the threshold. If the overlap is
+# within this margin of the threshold, the levels left would not part the members, and the node is not branched.
 _DENSE_MARGIN = 0.1
 
 
@@ -147,20 +148,22 @@ def _likely_pairs(members: DataFrame, signed: DataFrame, settings: ChosenPath) -
     return pairs.select(F.col("a.doc_id").alias("first"), "b.doc_id")
 
 
-def _node_similarities(members: DataFrame, signed: DataFrame) -> DataFrame:
-    """``(node, similarity)``, stored: an estimate of the mean similarity of two members, without forming pairs.
+def _overlaps(members: DataFrame, signed: DataFrame) -> DataFrame:
+    """``(node, overlap)``, stored: the mean share of a member's shingles that another has, without forming pairs.
 
-    If a share ``p`` of the members have a sketch bit set, ``(2p - 1)²`` estimates that similarity.
+    If a share ``p`` of the members have a sketch bit set, ``(2p - 1)²`` estimates their mean Jaccard similarity.
     """
     bits = members.select("node", "doc_id").join(signed.select("doc_id", "low_0"), "doc_id")
     squares = " + ".join(f"pow(2 * sum(getbit(low_0, {bit})) / count(*) - 1, 2)" for bit in range(64))
-    return materialize(bits.groupBy("node").agg(F.expr(f"({squares}) / 64").alias("similarity")))
+    nodes = bits.groupBy("node").agg(F.expr(f"({squares}) / 64").alias("jaccard"))
+    return materialize(nodes.selectExpr("node", "2 * jaccard / (1 + jaccard) AS overlap"))
 
 
 def _candidates(signed: DataFrame, settings: ChosenPath) -> DataFrame:
-    """``(first, doc_id)``, stored: groups of documents to confirm, each named after its smallest member."""
+    """``(first, doc_id)``, stored: groups of documents to confirm, as the smallest member and each other one."""
     roots = F.array(*[F.xxhash64(F.lit(settings.seed), F.lit(tree)) for tree in range(settings.trees)])
     signatures, is_small = signed.select("doc_id", "signature"), F.col("size") <= settings.small_node
+    is_dense = F.col("overlap") >= settings.percent / 100 - _DENSE_MARGIN
     frontier, levels, dense = signatures.withColumn("nodes", roots), [], []
     while True:
         paths = _descend(frontier, settings)
@@ -169,24 +172,29 @@ def _candidates(signed: DataFrame, settings: ChosenPath) -> DataFrame:
         dense.append(large := levels[-1].where(~is_small))
         if len(levels) == settings.rounds or large.isEmpty():
             break
-        loose = _node_similarities(large, signed).where(F.col("similarity") < settings.percent / 100 - _DENSE_MARGIN)
-        if loose.isEmpty():
+        overlaps = _overlaps(large, signed)
+        if overlaps.where(~is_dense).isEmpty():
             break
-        dense[-1], onward = (large.join(loose, "node", how) for how in ("left_anti", "left_semi"))
+        dense[-1], onward = (large.join(overlaps, "node").where(kind) for kind in (is_dense, ~is_dense))
         frontier = onward.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")).join(signatures, "doc_id")
 
     pairs = _likely_pairs(reduce(DataFrame.union, levels).where(is_small), signed, settings)
-    pairs = reduce(DataFrame.union, [members.select("first", "doc_id") for members in dense], pairs).distinct()
-    groups = materialize(pairs.select("first", F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct())
+    groups = materialize(reduce(DataFrame.union, [own.select("first", "doc_id") for own in dense], pairs).distinct())
     release(*levels)
     return groups
 
 
 def _cells(groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(cell, doc_id, text, weight)``, stored. Each group lies in one cell, and overlapping ones mostly share it."""
-    leads = groups.groupBy("doc_id").agg(F.min("first").alias("lead"))
-    homes = groups.join(leads, "doc_id").groupBy("first").agg(F.min("lead").alias("cell"))
-    members = attach(groups, homes, "first").groupBy("doc_id").agg(F.collect_set("cell").alias("cells"))
+    """``(cell, doc_id, text, weight)``, stored. Each group lies in one cell, and overlapping ones mostly share it.
+
+    A document goes to the cell of its ``lead``, the smallest id in its groups. A group meets at the smallest
+    lead among its members, and only those with another lead have to go there as well.
+    """
+    members = groups.union(groups.select("first", "first").distinct())
+    led = materialize(members.withColumn("lead", F.min("first").over(Window.partitionBy("doc_id"))))
+    meetings = led.groupBy("first").agg(F.min("lead").alias("cell"))
+    guests = attach(led, meetings, "first").where(F.col("cell") != F.col("lead")).select("doc_id", "cell")
+    members = guests.union(led.select("doc_id", "lead")).groupBy("doc_id").agg(F.collect_set("cell").alias("cells"))
     fetched = texts.join(members.hint("shuffle_hash"), "doc_id")
     weight = F.octet_length("text") + _MEMBER_BYTES
     return materialize(fetched.select(F.explode("cells").alias("cell"), "doc_id", "text", weight.alias("weight")))
