@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -36,6 +37,12 @@ class Runs:
         for owners, others, labels in self._rectangles:
             yield owners, padded.take(others, axis=0), labels
 
+    def from_size(self, size: int) -> Runs:
+        """The same runs for a caller that needs only those of at least this size; shorter ones may be left out."""
+        longer = copy(self)
+        longer._rectangles = [own for own in self._rectangles if own[1].shape[1] >= size]
+        return longer
+
     def listed(self, owners: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         """One row for each rating of the marked owners, owner by owner: the other side's vector, then the label."""
         chosen = np.repeat(owners, self.sizes)

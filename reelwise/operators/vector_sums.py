@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
-from reelwise.limits import Limits
+from reelwise.limits import Limits, pieces
 from reelwise.operators.partitioning import apply_to_groups, merge_shards
 from reelwise.operators.shard import Evidence, Rule, Runs
 
@@ -71,7 +71,8 @@ class VectorSums:
     def partial(self, shard: int, number: int, evidence: Evidence) -> Iterator[pa.RecordBatch]:
         """What one shard adds under one rule, as rows of `PARTIAL_SCHEMA`."""
         (ids, runs, others), rule = evidence, self.rules[number]
-        sums, is_rare = rule.sums(runs, others), runs.sizes * (rule.width + 1) < rule.sum_width
+        break_even = pieces(rule.sum_width, rule.width + 1)
+        sums, is_rare = rule.sums(runs.from_size(break_even), others), runs.sizes < break_even
         blocks = (ids.astype(np.uint64) * _GOLDEN >> np.uint64(32)).astype(np.int64) % self.n_blocks
         for block in np.unique(blocks).tolist():
             summed, rare = (blocks == block) & ~is_rare, (blocks == block) & is_rare
