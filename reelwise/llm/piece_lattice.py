@@ -110,11 +110,14 @@ def _edges(vocabulary: Vocabulary, first_byte: np.ndarray, rest: np.ndarray) ->
     state, found = np.zeros(len(source), np.int64), []
     while len(source):
         step = vocabulary.steps.get_indexer(256 * state + first_byte[at])
-        source, at, step = source[step >= 0], rest[at[step >= 0]], step[step >= 0]
+        known = np.flatnonzero(step >= 0)
+        source, at, step = source[known], rest[at[known]], step[known]
         whole, length = np.flatnonzero(vocabulary.step_ids[step] >= 0), len(found) + 1
-        found.append((source[whole], at[whole], vocabulary.step_ids[step[whole]], np.full(len(whole), length)))
-        unspelled[source[whole][char_bytes[source[whole]] == length]] = False
-        source, state, at = source[at != _END], step[at != _END] + 1, at[at != _END]
+        spelled = source[whole]
+        found.append((spelled, at[whole], vocabulary.step_ids[step[whole]], np.full(len(whole), length)))
+        unspelled[spelled[char_bytes[spelled] == length]] = False
+        going = np.flatnonzero(at != _END)
+        source, state, at = source[going], step[going] + 1, at[going]
     raw = np.flatnonzero(unspelled)
     found.insert(0, (raw, rest[raw], vocabulary.byte_ids[first_byte[raw]], np.ones(len(raw), np.int64)))
     columns = [np.concatenate(own) for own in zip(*reversed(found), strict=True)]

@@ -24,7 +24,7 @@ from reelwise.functions.randomness import DEFAULT_SEED
 from reelwise.llm.piece_lattice import Lattice, Vocabulary
 from reelwise.llm.text import GOLDEN, as_bytes, chunks, cut, mix
 
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 20
 # No Gumbel draw from 52 random bits exceeds this.
 _MOST_NOISE = 37.0
 
@@ -138,7 +138,8 @@ class _Search:
         steps, owner = ranges(free, horizon - free), np.repeat(np.arange(len(texts)), horizon - free)
         nodes = lattice.source[paths.edges[steps]]
         n_others = lattice.n_edges[nodes] - 1
-        edges, steps, owner = ranges(lattice.first_edge[nodes], n_others), *np.repeat([steps, owner], n_others, axis=1)
+        edges = ranges(lattice.first_edge[nodes], n_others)
+        steps, owner = steps.repeat(n_others), owner.repeat(n_others)
         edges += edges >= paths.edges[steps]
         counts, at_start = np.bincount(owner, minlength=len(texts)), paths.surprise[paths.firsts[texts]]
         noise = np.log(-np.log(_uniform(self._seeds[self._samples + sample, texts][owner], ranges(0, counts))))
@@ -163,7 +164,8 @@ class _Search:
         queue["place"][:, 0] = self._starts - 1
         while len(texts) and (sample := len(found)) < self._samples:
             paths = self._descend(sample, texts, queue[:, 0])
-            found.append((texts, paths.ids.take(texts), paths.log_probs[texts]))
+            ids = paths.ids if len(texts) == len(self._starts) else paths.ids.take(texts)
+            found.append((texts, ids, paths.log_probs[texts]))
             more = self._departures(sample, paths, texts, np.searchsorted(paths.places, queue["place"][:, 0], "right"))
             # Their scores are truncated at the one just taken, which was the best of them all.
             more["cost"] = np.logaddexp(more["cost"], queue["cost"][:, :1])
