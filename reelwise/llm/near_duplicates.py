@@ -10,6 +10,8 @@
    still large at the greatest depth. A large cell is cut into blocks that share a few anchors. Blocks are
    only compared with each other for the members that this leaves outside the cell's main component, so a
    huge group of near copies costs linear work.
+5. Where more than a block of members is left outside, the shingles that only one member has are counted. They
+   bound its similarity to all others at once, so a huge family that shares a template costs linear work too.
 
 No link is ever false. A true link is missed only if no tree keeps its ends together.
 """
@@ -237,15 +239,58 @@ def _strays(members: DataFrame, roots: DataFrame) -> DataFrame:
     return attach(rooted, main, "cell").where(F.col("root") != F.col("main")).select(*members.columns)
 
 
-def _stray_blocks(members: DataFrame, strays: DataFrame, settings: ChosenPath) -> DataFrame:
-    """Within each cell, every block of strays put together with every block of members."""
-    counts = materialize(_block_counts(strays, settings).select("cell", F.col("n_blocks").alias("n_rows")))
-    n_rows, n_columns = F.col("n_rows"), F.col("n_blocks")
+def _block_pairs(rows: DataFrame, columns: DataFrame, settings: ChosenPath) -> DataFrame:
+    """Within each cell, every block of one set of members put together with every block of another."""
+    heights, widths = (_block_counts(side, settings).drop("size") for side in (rows, columns))
+    counts = materialize(heights.toDF("cell", "n_rows").join(widths.toDF("cell", "n_columns"), "cell"))
+    n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
     row_start, column = hash_bucket(n_rows, "doc_id") * n_columns, hash_bucket(n_columns, "doc_id")
     across = F.explode(F.sequence(row_start, row_start + n_columns - 1))
     down = F.explode(F.sequence(column, n_rows * n_columns - 1, n_columns))
-    strays, members = strays.join(counts, "cell"), members.join(counts, "cell")
-    return strays.withColumn("block", across).unionByName(members.withColumn("block", down))
+    rows, columns = rows.join(counts, "cell"), columns.join(counts, "cell")
+    return rows.withColumn("block", across).unionByName(columns.withColumn("block", down))
+
+
+def _shingle_holders(batches: Iterator[pa.RecordBatch], settings: ChosenPath) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a cell once per chunk, with its ``member`` if only one in the chunk has it."""
+    for chunk in chunks(batches):
+        shingles, sizes = shingle_sets(chunk["text"], settings.shingle_words)
+        holders = np.repeat(np.arange(len(sizes)), sizes)
+        in_cell = shingles + mix(chunk["cell"].to_numpy().view(np.uint64))[holders]
+        distinct, firsts, counts = np.unique(in_cell, return_index=True, return_counts=True)
+        member = pa.array(chunk["member"].to_numpy()[holders[firsts]], mask=counts > 1)
+        yield record_batch(shingle=distinct.view(np.int64), member=member, n_shingles=sizes[holders[firsts]])
+
+
+def _shared_parts(members: DataFrame, settings: ChosenPath) -> DataFrame:
+    """``(member, n_shingles, n_shared)``, stored, for those with a shingle that no other in their cell has."""
+    schema = "shingle bigint, member bigint, n_shingles bigint"
+    held = members.select("cell", "member", "text").mapInArrow(partial(_shingle_holders, settings=settings), schema)
+    holders = held.groupBy("shingle").agg(F.count("*").alias("n"), *[F.max(c).alias(c) for c in held.columns[1:]])
+    unshared = holders.where("n = 1 AND member IS NOT NULL").groupBy("member", "n_shingles").count()
+    return materialize(unshared.selectExpr("member", "n_shingles", "n_shingles - count AS n_shared"))
+
+
+def _stray_blocks(members: DataFrame, strays: DataFrame, settings: ChosenPath) -> DataFrame:
+    """Blocks in which every stray meets every member of its cell that it could be linked with.
+
+    Two sets have no more in common than either shares with the rest of its cell. So both ends of a link share
+    at least the threshold ``t`` of their shingles, and the smaller end at least ``2t / (1 + t)``.
+    """
+    crowded = materialize(_block_counts(strays, settings).where(F.col("n_blocks") > 1))
+    if crowded.isEmpty():
+        return _block_pairs(strays, members, settings)
+    members, strays = (side.withColumn("member", F.xxhash64("cell", "doc_id", "text")) for side in (members, strays))
+    parts = _shared_parts(members.join(crowded, "cell", "left_semi"), settings)
+
+    def shares(numerator: int, denominator: int) -> Column:
+        return F.col("n_shared").isNull() | (denominator * F.col("n_shared") >= numerator * F.col("n_shingles"))
+
+    may_link, may_be_smaller = shares(settings.percent, 100), shares(2 * settings.percent, 100 + settings.percent)
+    members, strays = (side.join(parts, "member", "left").where(may_link) for side in (members, strays))
+    as_either = _block_pairs(strays.where(may_be_smaller), members, settings)
+    as_larger = _block_pairs(strays.where(~may_be_smaller), members.where(may_be_smaller), settings)
+    return as_either.unionByName(as_larger.withColumn("block", -1 - F.col("block")))
 
 
 def _link(docs: DataFrame, settings: ChosenPath) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from reelwise.llm import jobs, jobs_sql
+from reelwise.llm import jobs, jobs_sql, near_duplicates
 from reelwise.llm.near_duplicates import ChosenPath, drop_near_duplicates, near_duplicate_components
 from tests.llm.corpus import ODD_TEXTS, components, documents, edited, prose, run_sql, shingles, with_clashing_columns
 from tests.support import assert_same_rows
@@ -49,6 +49,28 @@ def test_large_groups_that_hover_around_the_threshold_are_split_into_blocks_and_
     assert sizes[200] == 1 and sizes[2] > 10 and sizes[1] >= 100
 
 
+def test_a_family_that_shares_a_template_is_not_compared_block_by_block_and_loses_no_link(spark, monkeypatch):
+    def filled_in(seed: int, n_words: int) -> str:
+        return " ".join([prose(1, 204), *(f"own{seed}x{i}" for i in range(n_words))])
+
+    # Each has 200 shingles of the template. With 30 of their own two are 77% alike, and with 60, 63%.
+    texts = [filled_in(seed, 30 + 30 * (seed % 2)) for seed in range(600)]
+    texts += [f"{texts[seed]} more" for seed in range(0, 100, 5)]
+    # With 22 of its own a text is just linked with those that have 28, and with no others.
+    texts += [filled_in(1000, 22), filled_in(1001, 28), filled_in(1002, 28)]
+    compared, confirm = [], near_duplicates._confirmed_links
+
+    def counting(blocks, settings):
+        compared.append(blocks.count())
+        return confirm(blocks, settings)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counting)
+    sizes = assert_exact(spark, dict(enumerate(texts)), ChosenPath(block_bytes=250_000))
+    assert sizes == {1: 580, 2: 20, 3: 1}
+    # The family fills 16 blocks, so comparing each with each would copy every text 32 times.
+    assert len(compared) == 2 and compared[1] < 6 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     pairs = [(5, text), *[(3, edited(text, 1, 1))] * 2, (7, text.upper()), (None, text), (8, None), (9, None)]
