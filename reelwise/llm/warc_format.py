@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import BinaryIO
 
 VERSION = "WARC/1.1"
 _MAX_HEADER_BYTES = 1 << 24
 
+# An entry point is searched for this many bytes at a time, and trusted if this many sound records follow.
+_SEARCH_BYTES = 1 << 20
+_TRIAL_RECORDS = 3
+
 # A gzip header with one extra field, "sl", which the standard suggests: the member's compressed and plain size.
 _SIZED_HEADER = "<4s6x6sII"
 _SIZED_HEADER_BYTES = struct.calcsize(_SIZED_HEADER)
@@ -110,3 +116,59 @@ def read_records(file: io.BufferedReader) -> Iterator[Record]:
     while record := _next_record(stream):
         yield record
         record.pass_over()
+
+
+class _Section(io.RawIOBase):
+    """The bytes of a file from ``start`` to ``end``, as a file of their own."""
+
+    def __init__(self, file: BinaryIO, start: int, end: int):
+        self._file, self._start, self._size, self._place = file, start, end - start, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._place = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._place, io.SEEK_END: self._size}[whence]
+        return self._place
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._place >= self._size:
+            return 0
+        self._file.seek(self._start + self._place)
+        n_read = self._file.readinto(memoryview(buffer)[: self._size - self._place])
+        self._place += n_read
+        return n_read
+
+
+def _leads_to_records(file: BinaryIO, start: int, size: int) -> bool:
+    try:
+        return bool(list(islice(read_records(io.BufferedReader(_Section(file, start, size))), _TRIAL_RECORDS)))
+    except DAMAGE:
+        return False
+
+
+def _entry_point(file: BinaryIO, start: int, end: int, size: int) -> int:
+    """The first place from ``start`` and before ``end`` at which records begin; ``size`` if there is none."""
+    file.seek(0)
+    marker = b"\x1f\x8b\x08" if file.read(1) == b"\x1f" else b"WARC/"
+    for first in range(start, end, _SEARCH_BYTES):
+        file.seek(first)
+        for match in re.finditer(marker, file.read(min(_SEARCH_BYTES, end - first) + len(marker) - 1)):
+            if _leads_to_records(file, first + match.start(), size):
+                return first + match.start()
+    return size
+
+
+def read_range(file: BinaryIO, start: int, end: int, size: int) -> Iterator[Record]:
+    """The records that begin from ``start`` and before ``end`` in a file of ``size`` bytes.
+
+    A range reads from its own entry point to that of the next range. Should the latter lie inside a payload,
+    the record around it is cut short and raises, so ranges that are read without error hold every record once.
+    A file that is one gzip member has no entry point but its beginning.
+    """
+    if (first := start and _entry_point(file, start, end, size)) < size:
+        section = _Section(file, first, _entry_point(file, end, size, size))
+        yield from read_records(io.BufferedReader(section, _SEARCH_BYTES))

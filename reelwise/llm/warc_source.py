@@ -1,6 +1,6 @@
 """WARC files as a Spark data source named ``warc``, for any file system that pyarrow can open.
 
-Reading packs whole files into partitions, since a file can only be entered safely at its start. Predicates
+Reading packs small files into partitions and, on request, cuts large ones into byte ranges. Predicates
 on header columns are pushed down: a record's header is parsed first, and its block is only touched if the
 record is wanted and a column needs it. Writing stages each task's files and publishes them when all tasks
 have succeeded, so a retried task leaves no record twice; what a lost attempt wrote stays hidden in ``_staging``.
@@ -8,7 +8,6 @@ have succeeded, so a retried task leaves no record twice; what a lost attempt wr
 
 from __future__ import annotations
 
-import io
 import operator
 import os
 import re
@@ -16,6 +15,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,7 +24,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelwise.llm.warc_format import DAMAGE, CorruptArchive, Record, encode_record, gzip_member, read_records
+from reelwise.llm.warc_format import DAMAGE, CorruptArchive, Record, encode_record, gzip_member, read_range
 from reelwise.sources.folders import qualified
 
 # The header fields that have a column of their own.
@@ -95,12 +95,27 @@ def _split_block(record: Record) -> dict:
     return {"http_headers": head.decode("latin-1"), "payload": payload}
 
 
+class _Range(NamedTuple):
+    path: str
+    start: int
+    end: int
+    file_size: int
+
+
 class WarcReader(api.DataSourceReader):
-    """Options: ``path``, ``partition_bytes``, ``min_partitions`` and ``report_damage``; see `read_warc`."""
+    """Options: ``path``, ``partition_bytes``, ``min_partitions``, ``split_files`` and ``report_damage``.
+
+    `read_warc` says what they do.
+    """
 
     def __init__(self, options: dict[str, str], schema: StructType):
         self._options, self._schema = dict(options), to_arrow_schema(schema)
         self._predicates: list[api.Filter] = []
+        self._split_files, self._report_damage = (
+            options.get(name, "false").lower() == "true" for name in ("split_files", "report_damage")
+        )
+        if self._split_files and self._report_damage:
+            raise ValueError("report_damage would hide a file that split_files entered at a wrong place")
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
         self._predicates = [predicate for predicate in filters if _can_evaluate(predicate)]
@@ -118,29 +133,32 @@ class WarcReader(api.DataSourceReader):
     def partitions(self) -> Sequence[api.InputPartition]:
         files = sorted(self._files(), key=lambda own: -own.size)
         even_share = sum(own.size for own in files) / int(self._options.get("min_partitions", 1))
-        limit, groups, filled = min(even_share, int(self._options.get("partition_bytes", 1 << 27))), [[]], 0
+        most, groups, filled = int(self._options.get("partition_bytes", 1 << 27)), [[]], 0
         for own in files:
-            if groups[-1] and filled + own.size > limit:
-                groups.append([])
-                filled = 0
-            groups[-1].append(own.path)
-            filled += own.size
+            step = most if self._split_files else max(own.size, 1)
+            for start in range(0, own.size, step):
+                end = min(start + step, own.size)
+                if groups[-1] and filled + end - start > min(even_share, most):
+                    groups.append([])
+                    filled = 0
+                groups[-1].append(_Range(own.path, start, end, own.size))
+                filled += end - start
         return [api.InputPartition(group) for group in groups]
 
     def _wanted(self, row: dict) -> bool:
         return all(_evaluate(predicate, row) for predicate in self._predicates)
 
-    def _rows(self, file_system: fs.FileSystem, path: str) -> Iterator[dict]:
-        needs_block = not BLOCK_COLUMNS.keys().isdisjoint(self._schema.names)
-        with io.BufferedReader(file_system.open_input_file(path), 1 << 20) as file:
+    def _rows(self, file_system: fs.FileSystem, part: _Range) -> Iterator[dict]:
+        needs_block, path = not BLOCK_COLUMNS.keys().isdisjoint(self._schema.names), part.path
+        with file_system.open_input_file(path) as file:
             try:
-                for record in read_records(file):
+                for record in read_range(file, part.start, part.end, part.file_size):
                     row = {column: record.get(name) for column, name in FIELDS.items()}
                     row |= {"content_length": record.length, "file": path, "headers": record.fields}
                     if self._wanted(row):
                         yield row | _split_block(record) if needs_block else row
             except DAMAGE as damage:
-                if self._options.get("report_damage", "false").lower() != "true":
+                if not self._report_damage:
                     raise CorruptArchive(f"{path}: {damage}") from damage
                 row = dict.fromkeys(COLUMNS) | {"record_type": "damaged", "file": path}
                 if self._wanted(row):
@@ -149,7 +167,7 @@ class WarcReader(api.DataSourceReader):
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         file_system, _ = _open(self._options["path"])
         rows, filled = [], 0
-        for row in chain.from_iterable(self._rows(file_system, path) for path in partition.value):
+        for row in chain.from_iterable(self._rows(file_system, part) for part in partition.value):
             rows.append(row)
             filled += _RECORD_BYTES + len(row.get("payload") or b"")
             if filled >= _BATCH_BYTES:
@@ -237,6 +255,7 @@ def read_warc(
     columns: Sequence[str] = tuple(COLUMNS),
     partition_bytes: int = 1 << 27,
     report_damage: bool = False,
+    split_files: bool = False,
 ) -> DataFrame:
     """One row per record of a file, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
@@ -245,12 +264,17 @@ def read_warc(
 
     A missing field is null. An empty file or folder has no rows. A damaged file raises, or with
     ``report_damage`` gives its sound records and then one row of type ``damaged``.
+
+    With ``split_files``, a file larger than ``partition_bytes`` is read by several tasks. The format marks no
+    places to enter it at, so a payload that is itself an archive can mislead a task. The query then fails
+    rather than give wrong rows, and that file has to be read whole. It cannot be used with ``report_damage``.
     """
     register(spark)
     options = {"partition_bytes": partition_bytes, "min_partitions": spark.sparkContext.defaultParallelism}
+    options |= {"report_damage": report_damage, "split_files": split_files}
     reader = spark.read.format("warc").schema(_schema([*columns, "file"])).options(**options)
     # Spark keeps the last pushed predicates until it pushes others, so every query is given one.
-    return reader.load(qualified(spark, path), report_damage=report_damage).where("file IS NOT NULL").select(*columns)
+    return reader.load(qualified(spark, path)).where("file IS NOT NULL").select(*columns)
 
 
 def write_warc(records: DataFrame, path: str, gzip_level: int = 1, file_bytes: int = 1 << 27) -> None:

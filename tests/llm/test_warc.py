@@ -135,3 +135,39 @@ def test_small_files_share_a_partition_and_a_large_one_has_its_own(tmp_path):
         (tmp_path / f"{name}.warc").write_bytes(b"\n" * size)
     reader = WarcReader({"path": str(tmp_path), "partition_bytes": "100"}, StructType())
     assert [len(partition.value) for partition in reader.partitions()] == [1, 2, 2]
+
+
+def split_reader(folder: Path, partition_bytes: int) -> WarcReader:
+    options = {"path": str(folder), "partition_bytes": str(partition_bytes), "split_files": "true"}
+    return WarcReader(options, StructType.fromDDL("target_uri string, payload binary"))
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, partial(gzip_member, level=6)], ids=["plain", "gzip", "sized"])
+@pytest.mark.parametrize("partition_bytes", [7, 333, 5000])
+def test_the_ranges_of_a_split_file_hold_every_record_once(tmp_path, pack, partition_bytes):
+    draw, decoys = random.Random(0), b"\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x1f\x8b\x08\x00"
+    rows = [(f"u{i}", draw.randbytes(draw.choice([0, 50, 2000])) + decoys) for i in range(30)]
+    (tmp_path / "a.warc").write_bytes(b"".join(pack(record("response", *row)) for row in rows))
+    reader = split_reader(tmp_path, partition_bytes)
+    assert rows_of(reader) == rows
+    assert sum(bool(list(reader.read(partition))) for partition in reader.partitions()) >= 4
+
+
+def test_a_split_file_of_one_gzip_member_is_read_by_its_first_range(tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(RECORDS)))
+    assert [payload for _, payload in rows_of(split_reader(tmp_path, 20))] == [b"hi", HANDWRITTEN, b""]
+
+
+def test_a_range_that_begins_in_an_archived_archive_raises(tmp_path):
+    (tmp_path / "a.warc").write_bytes(record("response", "u", HANDWRITTEN * 20))
+    with pytest.raises(CorruptArchive):
+        rows_of(split_reader(tmp_path, 500))
+    with pytest.raises(ValueError, match="report_damage"):
+        WarcReader({"split_files": "true", "report_damage": "true"}, StructType())
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = [(f"u{i}", prose(i, 200).encode()) for i in range(100)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(record("response", *row)) for row in rows))
+    records = read_warc(spark, str(tmp_path), ["target_uri", "payload"], partition_bytes=10_000, split_files=True)
+    assert records.rdd.getNumPartitions() > 3 and sorted(records.collect()) == sorted(rows)
