@@ -73,7 +73,9 @@ def _points(batch: pa.RecordBatch) -> np.ndarray:
 
 def _squared_distance_bounds(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """All squared distances by one matrix product, lowered by more than its rounding error."""
-    return ((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)) * (1 - 1e-13) - 2 * left @ right.T
+    of_left, of_right = ((side**2).sum(axis=1) * (1 - 1e-13) for side in (left, right))
+    extended = np.column_stack([-2 * left, of_left, np.ones(len(left))])
+    return extended @ np.column_stack([right, np.ones(len(right)), of_right]).T
 
 
 Selector = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
