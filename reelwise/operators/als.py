@@ -24,8 +24,8 @@ from reelwise.functions.randomness import DEFAULT_SEED, gaussian_vector
 from reelwise.limits import Limits
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.movie_vectors import BYTES_PER_NUMBER, MovieVectors, movie_vectors
-from reelwise.operators.shard import Rule, Runs, Visit
-from reelwise.operators.user_shards import UserShards, columns_of
+from reelwise.operators.shard import Rule, Runs, Visit, columns_of
+from reelwise.operators.user_shards import UserShards
 from reelwise.sources.folders import materialize
 from reelwise.sources.reports import small_table
 

@@ -40,12 +40,6 @@ class SmallVectors:
         order = np.argsort(ids)
         return cls(ids[order], arrays.stacked(rows["vector"])[order])
 
-    @classmethod
-    def side_by_side(cls, rows: DataFrame) -> SmallVectors:
-        """From ``(rule, id, vector)`` rows, with each id's vectors joined in order of rule."""
-        parts = [cls.from_batch(part) for part in arrays.split_by(arrays.single_batch(rows.toArrow()), "rule")]
-        return cls(parts[0].ids, np.hstack([part.matrix for part in parts]))
-
     @property
     def width(self) -> int:
         """Numbers in each vector."""

@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property, reduce
-from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from reelwise.limits import Limits, cores, max_tasks, pieces
 from reelwise.operators.matrix import RatingMatrix
 from reelwise.operators.movie_vectors import BYTES_PER_NUMBER, LargeVectors, MovieVectors, SmallVectors
 from reelwise.operators.partitioning import apply_to_groups, replicate
-from reelwise.operators.shard import PACKED_SCHEMA, Evidence, Rule, Shard, Visit, pack
+from reelwise.operators.shard import PACKED_SCHEMA, Evidence, Rule, Shard, Visit, columns_of, pack
 from reelwise.operators.vector_sums import PARTIAL_SCHEMA, VectorSums, add_up
 from reelwise.sources.folders import materialize, release
 
@@ -38,11 +37,6 @@ _FEWEST_SHARDS = 2
 Batches = Iterable[pa.RecordBatch]
 
 
-def columns_of(rules: Sequence[Rule]) -> list[slice]:
-    """Where each rule's numbers lie in vectors that hold those of all rules side by side."""
-    return [slice(*ends) for ends in pairwise(accumulate((rule.width for rule in rules), initial=0))]
-
-
 class UserShards:
     """The ratings of a matrix in cached shards; use it in a ``with`` block.
 
@@ -207,8 +201,8 @@ class UserShards:
             if small and sums.n_keys == 1 and partial_bytes <= _DIRECT_SUM_SHARE * self._limits.broadcast_bytes:
                 totals = add_up(rules[0], arrays.single_batch(partials.toArrow()))
                 return SmallVectors.from_batch(sums.solved(0, *totals))
-            solved = sums.reduce(partials, self._n_shards, self._n_tasks)
             if small:
-                return SmallVectors.side_by_side(solved)
+                return sums.reduce_to_matrix(partials, self._n_shards, self._n_tasks)
+            solved = sums.reduce(partials, self._n_shards, self._n_tasks)
             large = LargeVectors.side_by_side(solved, [rule.width for rule in rules])
             return large if isinstance(movies, LargeVectors) else large.settled()

@@ -7,7 +7,7 @@ so few ratings in a shard that they take less room than its sums sends the ratin
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
 from reelwise.limits import Limits, pieces
+from reelwise.operators.movie_vectors import SmallVectors
 from reelwise.operators.partitioning import apply_to_groups, merge_shards
-from reelwise.operators.shard import Evidence, Rule, Runs
+from reelwise.operators.shard import Evidence, Rule, Runs, columns_of
 
 # The last of the ``ids`` have ``sizes`` rows each in ``ratings``; those before them have a row in ``sums``.
 PARTIAL_SCHEMA = "group bigint, ids binary, sums binary, sizes binary, ratings binary"
 SOLVED_SCHEMA = "rule bigint, id bigint, vector array<double>"
+_SOLVED_BLOCK_SCHEMA = "rule bigint, ids binary, vectors binary"
 
 # A task holds back partial sums of up to this many times the broadcast limit, to combine them.
 _COMBINING_ROOM = 3
@@ -98,14 +100,33 @@ class VectorSums:
         return arrays.record_batch(rule=np.full(len(ids), rule), id=ids, vector=self.rules[rule].solve(sums))
 
     def reduce(self, partials: DataFrame, n_shards: int, n_tasks: int) -> DataFrame:
-        """Merge the partial rows of all shards in a tree, and solve each key where it ends."""
+        """The vectors that follow from the partial rows of all shards, as rows of `SOLVED_SCHEMA`."""
+        return self._reduce(partials, n_shards, n_tasks, self.solved, SOLVED_SCHEMA)
+
+    def reduce_to_matrix(self, partials: DataFrame, n_shards: int, n_tasks: int) -> SmallVectors:
+        """As `reduce`, for vectors within the broadcast limit: they return a block at a time, not a row per id."""
+        rules = self.rules
+
+        def as_block(rule: int, ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+            return arrays.record_batch(rule=[rule], ids=[ids.tobytes()], vectors=[rules[rule].solve(sums).tobytes()])
+
+        blocks = self._reduce(partials, n_shards, n_tasks, as_block, _SOLVED_BLOCK_SCHEMA).toArrow()
+        named, columns = [np.frombuffer(own.as_buffer(), np.int64) for own in blocks["ids"]], columns_of(rules)
+        ids = arrays.numbered(np.concatenate(named))[0]
+        matrix = np.zeros((len(ids), columns[-1].stop))
+        for rule, own, vectors in zip(blocks["rule"].to_pylist(), named, blocks["vectors"], strict=True):
+            matrix[np.searchsorted(ids, own), columns[rule]] = np.frombuffer(vectors.as_buffer()).reshape(len(own), -1)
+        return SmallVectors(ids, matrix)
+
+    def _reduce(self, partials: DataFrame, n_shards: int, n_tasks: int, finish: Callable, schema: str) -> DataFrame:
+        """Merge the partial rows of all shards in a tree, and ``finish`` each key's total where it ends."""
 
         def merge(group: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield _row(group, *self._total(group, partials))
 
         def solve(key: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            yield self.solved(key // self.n_blocks, *self._total(key, partials))
+            yield finish(key // self.n_blocks, *self._total(key, partials))
 
         merged = merge_shards(partials, merge, PARTIAL_SCHEMA, self.n_keys, n_shards, down_to=self.limits.fan_in)
         by_key = merged.withColumn("group", F.col("group") % self.n_keys)
-        return apply_to_groups(solve, SOLVED_SCHEMA, min(self.n_keys, n_tasks), partials=by_key)
+        return apply_to_groups(solve, schema, min(self.n_keys, n_tasks), partials=by_key)

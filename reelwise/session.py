@@ -11,6 +11,8 @@ def build_session(name: str = "reelwise", settings: dict[str, str] | None = None
     Master, memory, shuffle partitions and ``spark.checkpoint.dir`` are left to ``spark-submit``.
     """
     defaults = {
+        # Recording the Python call site of every column costs several calls into the JVM each.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

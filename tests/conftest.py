@@ -38,7 +38,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Every query here is short, so the quick compiler tier alone is the faster choice.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
