@@ -5,16 +5,16 @@ matched: they have one vocabulary, one order and one smoothing, and the backgrou
 the target's total, so that the same prior weighs equally on both. A document that the target model
 predicts better than the background model does resembles the target.
 
-The counts grow with the corpus, so they are never broadcast. Documents are dealt into blocks; each block
-sends its distinct n-grams with their counts to the shards that own them, and gets their totals back. A
-frequent n-gram thus travels once per block, not once per use.
+The vocabulary and the counts grow with the corpus, so they are never collected or broadcast. Documents are
+dealt into blocks; each block sends its distinct n-grams, as 64-bit hashes with their counts, to the shards
+that own them, and gets their totals back. A frequent n-gram thus travels once per block, not once per use.
+Words go first, because their totals say which of them count as unknown in all other n-grams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,15 +26,15 @@ from pyspark.sql import functions as F
 from reelwise.functions.arrays import as_lists, flat, lengths, ranges, record_batch, run_sums, single_batch, starts_of
 from reelwise.functions.randomness import hash_bucket
 from reelwise.limits import cores, pieces
-from reelwise.llm.text import as_bytes, chunks, mix, word_hashes
-from reelwise.sources.folders import materialize, release
+from reelwise.llm.text import GOLDEN, as_bytes, chunks, mix, word_hashes
 
-# Word ids start at 1, so that n-grams of different lengths never pack into the same number.
-BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
-_ID_BITS = 21
-_CHUNKS_PER_COUNT = 64
+# These stand among the word hashes and sort before them. The empty n-gram is 0.
+BOUNDARY, UNKNOWN = np.uint64(1), np.uint64(2)
 _MOST_TASKS = 100_000
 
+_TOKENS = "block bigint, doc_id bigint, tokens array<bigint>"
+_REPORTS = "block bigint, shard bigint, size bigint, ngrams binary, target binary, background binary"
+_ANSWERS = "asker bigint, shard bigint, size bigint, target binary, background binary, n_frequent bigint"
 _SCORES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -44,55 +44,70 @@ class NgramSettings:
 
     Attributes:
         order: Words in the longest n-gram, from 1 to 3.
-        min_count: A word is in the vocabulary if the corpus has it this often,
-        min_share: and it makes up this share of all words. No more than ``1 / min_share`` words can,
-            which bounds the one table that is broadcast. All others count as one unknown word.
+        min_count: A word is in the vocabulary if the corpus has it this often, however large the corpus is.
+            All others count as one unknown word.
         prior: Tokens that the next shorter n-gram's estimate counts for (Dirichlet smoothing).
         block_tokens: Tokens that one task holds at a time. It does not affect the result.
     """
 
     order: int = 2
     min_count: int = 2
-    min_share: float = 1e-6
     prior: float = 200.0
     block_tokens: int = 1_500_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order <= 3 or self.min_share * (2**_ID_BITS - FIRST_WORD) < 1:
-            raise ValueError("order must be from 1 to 3, and min_share at least 5e-7")
+        if not 1 <= self.order <= 3:
+            raise ValueError("order must be from 1 to 3")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashed = (word_hashes(as_bytes(chunk["text"]))[0] for chunk in chunks(batches))
-    while some := list(islice(hashed, _CHUNKS_PER_COUNT)):
-        words, counts = np.unique(np.concatenate(some), return_counts=True)
-        yield record_batch(word=words.view(np.int64), uses=counts)
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = (len(word_hashes(as_bytes(chunk["text"]))[0]) + len(chunk) for chunk in chunks(batches))
+    yield record_batch(tokens=[sum(counts)])
 
 
-def _vocabulary(docs: DataFrame, settings: NgramSettings) -> tuple[np.ndarray, int]:
-    """The hashes of the vocabulary's words, most frequent first, and the number of words in the corpus."""
-    partial_counts = docs.select("text").mapInArrow(_count_words, "word bigint, uses bigint")
-    counts = materialize(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
-    total = counts.agg(F.sum("uses")).first()[0] or 0
-    known = counts.where(F.col("uses") >= max(settings.min_count, settings.min_share * total)).toArrow()
-    release(counts)
-    return known.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy(), total
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents with ``tokens`` in place of ``text``: their word hashes and a closing boundary."""
+    for chunk in chunks(batches):
+        words, n_words = word_hashes(as_bytes(chunk["text"]))
+        tokens = as_lists(np.insert(words, np.cumsum(n_words), BOUNDARY).view(np.int64), n_words + 1)
+        yield record_batch(block=chunk["block"], doc_id=chunk["doc_id"], tokens=tokens)
 
 
-def _encoded(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """The documents with ``tokens`` in place of ``text``: their word ids and a closing boundary."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _packed(values: np.ndarray, sizes: np.ndarray, as_steps: bool = False) -> pa.Array:
+    """Runs of 64-bit numbers, each compressed without loss.
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(shared.value)
-        for chunk in chunks(batches):
-            words, n_words = word_hashes(as_bytes(chunk["text"]))
-            places = index.get_indexer(words.view(np.int64))
-            ids = np.where(places < 0, UNKNOWN, FIRST_WORD + places).astype(np.int32)
-            tokens = as_lists(np.insert(ids, np.cumsum(n_words), BOUNDARY), n_words + 1)
-            yield record_batch(block=chunk["block"], doc_id=chunk["doc_id"], tokens=tokens)
+    Bytes of equal rank are put together, so the high bytes of small numbers cost next to nothing. A run that
+    mostly ascends is smaller ``as_steps`` from one number to the next.
+    """
+    codec, packs = pa.Codec("zstd"), []
+    for run in np.split(values.view(np.int64), np.cumsum(sizes)[:-1]):
+        numbers = np.diff(run, prepend=0) if as_steps else run
+        packs.append(codec.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), asbytes=True))
+    return pa.array(packs, pa.binary())
+
+
+def _unpacked(rows: pa.Table, column: str, as_steps: bool = False) -> np.ndarray:
+    """The numbers in a column of `_packed` runs, end to end. The column ``size`` has their lengths."""
+    codec, runs = pa.Codec("zstd"), []
+    for pack, size in zip(rows[column].to_pylist(), rows["size"].to_pylist(), strict=True):
+        octets = np.frombuffer(codec.decompress(pack, 8 * size), np.uint8)
+        numbers = octets.reshape(8, size).T.flatten().view(np.int64)
+        runs.append(np.cumsum(numbers) if as_steps else numbers)
+    return np.concatenate(runs)
+
+
+def _by_shard(ngrams: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that groups n-grams by their shard, and how many each shard gets."""
+    shard = (mix(ngrams) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+    return np.argsort(shard, kind="stable"), np.bincount(shard, minlength=n_shards)
 
-    return docs.mapInArrow(encode, "block bigint, doc_id bigint, tokens array<int>")
+
+def _answered(ngrams: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The target's and the background's totals of the n-grams that a block reported, from every shard's answer."""
+    answers, totals = answers.sort_by("shard"), np.zeros((2, len(ngrams)))
+    dealt, _ = _by_shard(ngrams, len(answers))
+    totals[0, dealt], totals[1, dealt] = _unpacked(answers, "target"), _unpacked(answers, "background")
+    return totals
 
 
 class _Block:
@@ -102,65 +117,90 @@ class _Block:
         rows = single_batch(rows)
         is_document = lengths(rows["tokens"]) > 0
         documents = rows.filter(is_document)
-        self.doc_ids = documents["doc_id"]
-        self.tokens, self.sizes = flat(documents["tokens"]), lengths(documents["tokens"])
+        self.number, self.doc_ids = rows["block"][0].as_py(), documents["doc_id"]
+        self.tokens, self.sizes = flat(documents["tokens"]).view(np.uint64), lengths(documents["tokens"])
         in_target = pc.is_in(self.doc_ids, rows["doc_id"].filter(~is_document), skip_nulls=True)
         self.in_target = in_target.to_numpy(zero_copy_only=False)
 
-    def ngrams(self, order: int) -> Iterator[np.ndarray]:
-        """For each length from 0 to ``order``, the n-gram that ends at every token, packed into a number."""
-        packed, place = np.zeros(len(self.tokens), np.int64), ranges(0, self.sizes)
-        yield packed
-        for back in range(order):
-            earlier = np.where(place < back, BOUNDARY, np.roll(self.tokens, back))
-            packed = packed | earlier.astype(np.int64) << _ID_BITS * back
-            yield packed
-
-
-def _by_shard(ngrams: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that groups n-grams by their shard, and the shards that occur with their sizes."""
-    shard = (mix(ngrams.view(np.uint64)) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    sizes = np.bincount(shard)
-    return np.argsort(shard, kind="stable"), np.flatnonzero(sizes), sizes[sizes > 0]
-
-
-def _report_counts(rows: pa.Table, order: int, n_shards: int) -> pa.Table:
-    """A block's distinct n-grams with its counts of them, as one row for each shard."""
-    block, counted = _Block(rows), []
-    of_target = np.repeat(block.in_target, block.sizes)
-    for ngrams in block.ngrams(order):
-        # The lowest bit marks the target, so one sort serves both counts.
-        marked = np.sort(ngrams.view(np.uint64) << 1 | of_target)
-        firsts = np.flatnonzero(np.diff((marked >> 1).view(np.int64), prepend=-1))
-        uses = np.diff(firsts, append=len(marked))
-        counted.append(((marked[firsts] >> 1).view(np.int64), uses, run_sums(marked & 1 > 0, uses)))
-    ngrams, background, target = map(np.concatenate, zip(*counted, strict=True))
-    dealt, shards, sizes = _by_shard(ngrams, n_shards)
-    return pa.table(
-        {
-            "block": np.full(len(shards), rows["block"][0].as_py()),
-            "shard": shards,
-            "ngrams": as_lists(ngrams[dealt], sizes),
-            "target": as_lists(target[dealt].astype(np.int32), sizes),
-            "background": as_lists(background[dealt].astype(np.int32), sizes),
-        }
-    )
-
+    def mark_unknown(self, word_answers: pa.Table, min_count: int) -> np.ndarray:
+        """Replace the words that the corpus has too rarely. Returns the totals of the others, in order of hash."""
+        is_word = _is_word(self.tokens, 1)
+        words, entry = np.unique(self.tokens[is_word], return_inverse=True)
+        totals, unknown = _answered(words, word_answers), np.zeros(len(self.tokens), bool)
+        known = totals[1] >= min_count
+        unknown[is_word] = ~known[entry]
+        self.tokens = np.where(unknown, UNKNOWN, self.tokens)
+        return totals[:, known]
 
-def _total_counts(reports: pa.Table) -> pa.Table:
-    """A shard's answer to each block: the corpus totals of the n-grams that it reported, in the same order."""
-    reports = single_batch(reports)
-    ngram, _ = pd.factorize(flat(reports["ngrams"]))
-    totals = {
-        model: as_lists(np.bincount(ngram, flat(reports[model])).astype(np.int64)[ngram], lengths(reports[model]))
-        for model in ("target", "background")
-    }
-    return pa.table({"asker": reports["block"], "shard": reports["shard"], **totals})
+    def ngrams(self, order: int) -> Iterator[np.ndarray]:
+        """For each length from 0 to ``order``, the hash of the n-gram that ends at every token."""
+        hashed, place = self.tokens, ranges(0, self.sizes)
+        yield np.zeros_like(hashed)
+        yield hashed
+        for back in range(1, order):
+            hashed = mix(hashed) * GOLDEN + np.where(place < back, BOUNDARY, np.roll(self.tokens, back))
+            yield hashed
+
+    def report(self, chosen: Iterable[tuple[np.ndarray, np.ndarray]], n_shards: int) -> pa.Table:
+        """Distinct n-grams with the block's counts of them, as one row for every shard, even if it gets none.
+
+        ``chosen`` has pairs of the n-gram at every token and whether to report it.
+        """
+        of_target, counted = np.repeat(self.in_target, self.sizes), []
+        for ngrams, wanted in chosen:
+            found, uses = np.unique(ngrams[wanted], return_counts=True)
+            target_entries = np.searchsorted(found, np.sort(ngrams[wanted & of_target]))
+            counted.append((found, uses, np.bincount(target_entries, minlength=len(found))))
+        ngrams, background, target = map(np.concatenate, zip(*counted, strict=True))
+        dealt, sizes = _by_shard(ngrams, n_shards)
+        return pa.table(
+            {
+                "block": np.full(n_shards, self.number),
+                "shard": np.arange(n_shards),
+                "size": sizes,
+                "ngrams": _packed(ngrams[dealt], sizes, as_steps=True),
+                "target": _packed(target[dealt], sizes),
+                "background": _packed(background[dealt], sizes),
+            }
+        )
+
+
+def _is_word(ngrams: np.ndarray, length: int) -> np.ndarray:
+    """Which n-grams of this length are single words of the text."""
+    return (ngrams > UNKNOWN) & (length == 1)
+
+
+def _report_words(rows: pa.Table, n_shards: int) -> pa.Table:
+    """A block's counts of its words."""
+    block = _Block(rows)
+    return block.report([(block.tokens, _is_word(block.tokens, 1))], n_shards)
+
+
+def _report_ngrams(rows: pa.Table, word_answers: pa.Table, settings: NgramSettings, n_shards: int) -> pa.Table:
+    """A block's counts of all its n-grams but the known words, whose totals it has already."""
+    block = _Block(rows)
+    block.mark_unknown(word_answers, settings.min_count)
+    chosen = ((ngrams, ~_is_word(ngrams, length)) for length, ngrams in enumerate(block.ngrams(settings.order)))
+    return block.report(chosen, n_shards)
+
+
+def _total_counts(reports: pa.Table, min_count: int) -> pa.Table:
+    """A shard's answer to each block: the corpus totals of the n-grams that it reported, in the same order.
+
+    ``n_frequent`` counts all the shard's n-grams with ``min_count`` uses: for words, its part of the vocabulary.
+    """
+    ngram, _ = pd.factorize(_unpacked(reports, "ngrams", as_steps=True))
+    sums = {model: np.bincount(ngram, _unpacked(reports, model)).astype(np.int64) for model in ("target", "background")}
+    totals = {model: _packed(own[ngram], reports["size"].to_numpy()) for model, own in sums.items()}
+    totals["n_frequent"] = np.full(len(reports), np.count_nonzero(sums["background"] >= min_count))
+    return pa.table({"asker": reports["block"], "shard": reports["shard"], "size": reports["size"], **totals})
 
 
-def _losses(rows: pa.Table, answers: pa.Table, settings: NgramSettings, n_shards: int, n_ids: int) -> pa.Table:
+def _losses(rows: pa.Table, answers: pa.Table, settings: NgramSettings) -> pa.Table:
     """Each document's mean loss in bits under both models, with its own counts taken out of them."""
-    block, answers = _Block(rows), single_batch(answers.sort_by("shard"))
+    block, word_answers = _Block(rows), answers.filter(answers["of_words"])
+    word_totals = block.mark_unknown(word_answers, settings.min_count)
+    n_ids = pc.sum(word_answers["n_frequent"]).as_py() + len((BOUNDARY, UNKNOWN))
     document, starts = np.repeat(np.arange(len(block.sizes)), block.sizes), starts_of(block.sizes)
 
     distinct, entries, own_uses = [], [], []
@@ -170,9 +210,13 @@ def _losses(rows: pa.Table, answers: pa.Table, settings: NgramSettings, n_shards
         own_uses.append(np.bincount(in_document).astype(np.int32)[in_document])
         entries.append((entry + sum(map(len, distinct))).astype(np.int32))
         distinct.append(found)
-    dealt, _, _ = _by_shard(np.concatenate(distinct), n_shards)
-    target, background = np.zeros((2, max(len(dealt), 2)))
-    target[dealt], background[dealt] = flat(answers["target"]), flat(answers["background"])
+    is_word = np.concatenate([_is_word(found, length) for length, found in enumerate(distinct)])
+    words, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+    target, background = np.zeros((2, max(len(is_word), 2)))
+    target[words], background[words] = word_totals
+    target[others], background[others] = _answered(
+        np.concatenate(distinct)[others], answers.filter(pc.invert(answers["of_words"]))
+    )
 
     def mean_loss(totals: np.ndarray, counted: np.ndarray) -> np.ndarray:
         # The first entry is the empty n-gram, which counts tokens; the second is the boundary, which counts documents.
@@ -210,9 +254,8 @@ def cross_entropy_difference(
     null id is never in the target. Without a target both models are uniform and every score is 0. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    vocabulary, n_words = _vocabulary(docs, settings)
-    n_blocks = max(cores(docs.sparkSession), pieces(n_words + docs.count(), settings.block_tokens))
-    n_ids = len(vocabulary) + FIRST_WORD - 1
+    n_tokens = docs.select("text").mapInArrow(_count_tokens, "tokens bigint").agg(F.sum("tokens")).first()[0] or 0
+    n_blocks = max(cores(docs.sparkSession), pieces(n_tokens, settings.block_tokens))
 
     def dealt(rows: DataFrame, group: str) -> GroupedData:
         """Groups given to tasks in turn; hashing them would give some tasks several and others none."""
@@ -220,19 +263,21 @@ def cross_entropy_difference(
         placed = rows.withColumn("task", (F.col(group) % n_tasks).cast("int"))
         return placed.repartitionById(n_tasks, "task").groupBy("task", group)
 
+    def totalled(reports: DataFrame, of_words: bool) -> DataFrame:
+        answers = dealt(reports, "shard").applyInArrow(lambda own: _total_counts(own, settings.min_count), _ANSWERS)
+        return answers.withColumn("of_words", F.lit(of_words))
+
     doc_id = F.col("doc_id").cast("bigint")
     block = hash_bucket(n_blocks, F.coalesce(doc_id, F.xxhash64("text"))).alias("block")
-    marks = target.where(doc_id.isNotNull()).select(hash_bucket(n_blocks, doc_id), doc_id, F.array().cast("array<int>"))
-    blocks = dealt(_encoded(docs.select(block, doc_id, "text"), vocabulary).union(marks), "block")
-
-    reports = blocks.applyInArrow(
-        lambda rows: _report_counts(rows, settings.order, n_blocks),
-        "block bigint, shard bigint, ngrams array<bigint>, target array<int>, background array<int>",
-    )
-    answers = dealt(reports, "shard").applyInArrow(
-        _total_counts, "asker bigint, shard bigint, target array<bigint>, background array<bigint>"
-    )
-    losses = blocks.cogroup(dealt(answers, "asker")).applyInArrow(
-        lambda rows, own: _losses(rows, own, settings, n_blocks, n_ids), _SCORES
+    no_tokens = F.array().cast("array<bigint>")
+    marks = target.where(doc_id.isNotNull()).select(hash_bucket(n_blocks, doc_id), doc_id, no_tokens)
+    encoded = docs.select(block, doc_id, "text").mapInArrow(_encode, _TOKENS)
+    blocks = dealt(encoded.union(marks), "block")
+
+    words = totalled(blocks.applyInArrow(lambda rows: _report_words(rows, n_blocks), _REPORTS), of_words=True)
+    reports = blocks.cogroup(dealt(words, "asker")).applyInArrow(
+        lambda rows, own: _report_ngrams(rows, own, settings, n_blocks), _REPORTS
     )
+    answers = dealt(words.union(totalled(reports, of_words=False)), "asker")
+    losses = blocks.cogroup(answers).applyInArrow(lambda rows, own: _losses(rows, own, settings), _SCORES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -58,6 +58,15 @@ def test_losses_are_those_of_models_counted_without_the_document(spark, order):
         assert row[3:] == pytest.approx((target_loss, background_loss, target_loss - background_loss))
 
 
+def test_a_word_used_twice_is_known_however_large_the_corpus(spark):
+    texts = {1: "typical once", 2: "typical", 3: "other", 4: "other"} | dict.fromkeys(range(10, 40), "x " * 70_000)
+    rows = {row.doc_id: row for row in cross_entropy_difference(documents(spark, texts), ids(spark, [1])).collect()}
+    for i in (2, 3):
+        expected = mean_loss([texts[i], END], [["typical", UNKNOWN, END]], 1, 5, NgramSettings())
+        assert rows[i].target_loss == pytest.approx(expected)
+    assert rows[2].score < rows[3].score
+
+
 def test_unseen_documents_of_the_targets_kind_score_lowest(spark):
     docs = documents(spark, {i: prose(i, 300, ("aa", "bb")[i % 2]) for i in range(80)})
     scores = cross_entropy_difference(docs, ids(spark, range(0, 40, 2))).where("NOT in_target").toPandas()
