@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from reelwise.llm import chat_template
 from reelwise.llm.chat_template import Turn
 from reelwise.operators.partitioning import attach
+from reelwise.sources.folders import materialize
 
 Template = Callable[[Sequence[Turn]], str]
 
@@ -50,21 +51,30 @@ def _text_span(template: Template, turns: list[Turn], place: int, rendered: str)
     return None, None
 
 
+def _addition(template: Template, turns: list[Turn], first: int) -> tuple[str, list[tuple]] | None:
+    """What the turns from ``first`` on add to those before, and their spans in it; None if they rewrite history."""
+    previous, spans = template(turns[:first]) if first else "", []
+    before = len(previous)
+    for place in range(first, len(turns)):
+        prefix = turns[: place + 1]
+        current = template(prefix)
+        if not current.startswith(previous):
+            return None
+        span = len(previous), len(current), *_text_span(template, prefix, place, current)
+        spans.append(tuple(None if end is None else max(end - before, 0) for end in span))
+        previous = current
+    return previous[before:], spans
+
+
 def locate_turns(template: Template, turns: list[Turn]) -> tuple[str, bool, list[tuple]]:
     """The rendered turns, whether history was rewritten, and ``(start, end, text_start, text_end)`` of each.
 
     If it was rewritten, a turn has no span of its own beyond that of its text.
     """
-    previous, spans = "", []
-    for place in range(len(turns)):
-        prefix = turns[: place + 1]
-        current = template(prefix)
-        if not current.startswith(previous):
-            final = template(turns)
-            return final, True, [2 * _text_span(template, turns, own, final) for own in range(len(turns))]
-        spans.append((len(previous), len(current), *_text_span(template, prefix, place, current)))
-        previous = current
-    return previous, False, spans
+    if added := _addition(template, turns, 0):
+        return added[0], False, added[1]
+    final = template(turns)
+    return final, True, [2 * _text_span(template, turns, own, final) for own in range(len(turns))]
 
 
 def _map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -81,12 +91,17 @@ def _map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[tup
 
 
 def _sectioned(turns: DataFrame, max_turns: int) -> DataFrame:
-    """The turns with a ``section``: a stretch of turn numbers that holds ``max_turns`` of them on average."""
+    """The turns of long conversations, each in its own ``section`` and, with ``is_context``, in all later ones.
+
+    A section is a stretch of turn numbers that holds ``max_turns`` of them on average.
+    """
     turn = F.col("turn").cast("double")
     extents = turns.groupBy("key").agg(F.count("*").alias("n"), F.min(turn).alias("low"), F.max(turn).alias("high"))
-    joined = attach(turns, extents.where(F.col("n") > max_turns), "key", "left")
-    place = F.coalesce((turn - F.col("low")) * F.col("n") / (F.col("high") - F.col("low") + 1), F.col("n"), F.lit(0))
-    return joined.withColumn("section", F.floor(place / max_turns))
+    joined = attach(turns, extents.where(F.col("n") > max_turns), "key")
+    place = F.least((turn - F.col("low")) * F.col("n") / (F.col("high") - F.col("low") + 1), F.col("n"))
+    own, last = F.floor(place / max_turns), F.floor(F.col("n") / max_turns)
+    sections = joined.withColumn("section", F.explode(F.sequence(own, last)))
+    return sections.withColumn("is_context", F.col("section") > own)
 
 
 def format_conversations(
@@ -97,8 +112,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as training examples.
 
-    A conversation of up to ``max_turns`` rows is one example. A longer one is cut into several, in the order
-    of ``section`` and ``part``, which lose no turn and are rendered by different tasks.
+    A conversation of up to ``max_turns`` rows is one example. A longer one is cut into several, which different
+    tasks render with all earlier turns as context. Each holds only what it adds, so in the order of ``section``
+    and ``part`` their texts join into the rendering of the whole. Where the template rewrites history they
+    would not, and the conversation is one example whatever its length. Every prefix is rendered, so the work
+    grows with the square of a conversation's length.
 
     An example has its ``text``, ``rewrites_history``, and ``turns``: for each its ``role``, its span
     (``start``, ``end``), the span of its own text (``text_start``, ``text_end``), all in code points with
@@ -109,25 +127,41 @@ def format_conversations(
     and an empty table gives an empty result.
     """
 
-    def examples(rows: Iterator[dict]) -> Iterator[tuple]:
+    def located(said: list[Turn], spans: list[tuple]) -> list[tuple]:
+        return [
+            (role, *span, role in loss_roles and span[2] is not None)
+            for (role, _), span in zip(said, spans, strict=True)
+        ]
+
+    def in_parts(rows: Iterator[dict]) -> Iterator[tuple]:
         for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
-            part = 0
-            while some := [(row["role"], row["text"]) for row in islice(own, max_turns)]:
-                text, rewritten, spans = locate_turns(template, some)
-                located = [
-                    (role, *span, role in loss_roles and span[2] is not None)
-                    for (role, _), span in zip(some, spans, strict=True)
-                ]
-                yield conv_id, section, part, text, rewritten, located
-                part += 1
-
-    conv_id = F.col("conv_id").cast("bigint")
+            own = list(own)
+            said, n_context = [(row["role"], row["text"]) for row in own], sum(row["is_context"] for row in own)
+            for part, first in enumerate(range(n_context, len(said), max_turns)):
+                so_far = said[: first + max_turns]
+                if added := _addition(template, so_far, first):
+                    yield conv_id, section, part, added[0], False, located(so_far[first:], added[1])
+                else:
+                    yield conv_id, section, part, None, True, []
+
+    def in_one(rows: Iterator[dict]) -> Iterator[tuple]:
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            said = [(row["role"], row["text"]) for row in own]
+            text, rewritten, spans = locate_turns(template, said)
+            yield conv_id, 0, 0, text, rewritten, located(said, spans)
+
+    def ordered(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(*keys).sortWithinPartitions(*keys, F.asc_nulls_last("turn"), "role", "text")
+
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    sections = _sectioned(turns.select(conv_id, F.struct(conv_id).alias("key"), "turn", *filled), max_turns)
-    ordered = sections.repartition("conv_id", "section").sortWithinPartitions(
-        "conv_id", "section", F.asc_nulls_last("turn"), "role", "text"
-    )
-    return _map_rows(ordered.select("conv_id", "section", "role", "text"), examples, _EXAMPLE)
+    keyed = turns.select(F.col("conv_id").cast("bigint"), "turn", *filled).withColumn("key", F.struct("conv_id"))
+    sections = ordered(_sectioned(keyed, max_turns), "conv_id", "section")
+    parts = _map_rows(sections.select("conv_id", "section", "is_context", "role", "text"), in_parts, _EXAMPLE)
+    parts = materialize(parts).withColumn("key", F.struct("conv_id"))
+    verdicts = parts.groupBy("key").agg(F.bool_or("rewrites_history").alias("rewritten"))
+    joinable = materialize(verdicts.where(~F.col("rewritten")).select("key"))
+    others = ordered(keyed.join(joinable, "key", "left_anti"), "conv_id").select("conv_id", "role", "text")
+    return _map_rows(others, in_one, _EXAMPLE).unionByName(parts.join(joinable, "key", "left_semi").drop("key"))
 
 
 def digest_conversations(examples: DataFrame) -> DataFrame:

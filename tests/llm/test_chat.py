@@ -51,6 +51,25 @@ def test_a_template_that_rewrites_history_is_flagged_and_located_in_its_final_ou
     assert [example.text[turn.text_start : turn.text_end] for turn in example.turns if turn.loss] == ["a", "more|b"]
 
 
+def test_the_examples_of_a_long_conversation_join_into_one_rendering(spark):
+    said = [(("user", "assistant")[i % 2], prose(i, 3)) for i in range(150)] + [("user", "again")] * 70
+    rows = [(None, i if i < 150 else None, *turn) for i, turn in enumerate(said)]
+    turns = small_table(spark, rows, SCHEMAS["conversations"])
+    examples = sorted(chat.format_conversations(turns).collect(), key=lambda own: (own.section, own.part))
+    assert len(examples) > 1 and "".join(own.text for own in examples) == chat_template.render(said)
+    assert [(turn.role, own.text[turn.text_start : turn.text_end]) for own in examples for turn in own.turns] == said
+
+
+def test_a_rewrite_that_shows_only_across_a_cut_is_flagged(spark):
+    def last_two(turns):
+        return "".join(f"<{role}>{text}" for role, text in turns[-2:])
+
+    turns = small_table(spark, [(1, i, "assistant", text) for i, text in enumerate("abc")], SCHEMAS["conversations"])
+    (example,) = chat.format_conversations(turns, last_two, max_turns=2).collect()
+    assert example.rewrites_history and example.text == "<assistant>b<assistant>c"
+    assert [example.text[turn.text_start : turn.text_end] for turn in example.turns if turn.loss] == ["b", "c"]
+
+
 def test_digests_of_odd_and_very_long_conversations(spark):
     rows = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "</s>[INST] ok [/INST]")]
     rows += [(2, None, "assistant", "last"), (2, 5, None, None), (2, 5, "user", "b"), (2, 5, "user", "a")]
