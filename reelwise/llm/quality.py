@@ -49,6 +49,8 @@ class QualityRules:
         min_percent_left: and their least share of the document's words.
         repeat_window: Length of the word runs that count as repeated if a text has them twice.
         max_repeat_percent: Most of a document's words that may lie in such runs.
+        long_line_words: A line of this many words hardly recurs by chance, as short ones do in a large host,
+        long_line_documents: so it needs no share of its host if more documents than this hold it.
     """
 
     line_documents: int = 10
@@ -58,6 +60,8 @@ class QualityRules:
     min_percent_left: int = 30
     repeat_window: int = 8
     max_repeat_percent: int = 30
+    long_line_words: int = 5
+    long_line_documents: int = 100
 
 
 def _repeated_words(words: np.ndarray, n_words: np.ndarray, width: int) -> np.ndarray:
@@ -111,13 +115,15 @@ def _profile(batches: Iterator[pa.RecordBatch], repeat_window: int) -> Iterator[
 
 
 def _boilerplate(profiles: DataFrame, rules: QualityRules) -> DataFrame:
-    """``(host, line)`` for the lines above both limits. Exact copies of a text count as one document."""
+    """``(host, line)`` for the lines above the limits. Exact copies of a text count as one document."""
     texts = profiles.select("host", "key.content", "lines")
     hosts = texts.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
-    lines = texts.select("host", "content", F.explode("lines.line").alias("line"))
-    counted = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
+    lines = texts.select("host", "content", F.inline("lines"))
+    counted = lines.groupBy("host", "line", "words").agg(F.count_distinct("content").alias("documents"))
     frequent = attach(counted.where(F.col("documents") > rules.line_documents), hosts, "host")
-    return frequent.where(F.col("documents") > rules.line_share * F.col("host_documents")).select("host", "line")
+    by_share = F.col("documents") > rules.line_share * F.col("host_documents")
+    by_count = (F.col("words") >= rules.long_line_words) & (F.col("documents") > rules.long_line_documents)
+    return frequent.where(by_share | by_count).select("host", "line")
 
 
 def _key(host: str) -> Column:

@@ -66,5 +66,12 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_with_them(spark, ho
     )
 
 
+def test_a_long_line_in_many_documents_goes_however_large_the_host(spark):
+    endings = [f"Yes.\n{FOOTER}"] * 101 + ["a long line just at the limit"] * 100 + [""] * 10_000
+    docs = documents(spark, {i: f"{prose(i, 24)}\n{ending}" for i, ending in enumerate(endings)})
+    rows = quality.assess(docs).where("size(removed_lines) > 0").collect()
+    assert {row.doc_id: row.removed_lines for row in rows} == dict.fromkeys(range(101), [3])
+
+
 def test_empty_table(spark):
     assert not quality.assess(documents(spark, {})).collect()
