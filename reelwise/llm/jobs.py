@@ -23,8 +23,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 def secret_report(spark: SparkSession, source: str) -> DataFrame:
     """Per document, the secrets in its text.
 
-    ``spans`` lists them all as ``kind:start:end``. The three pattern kinds are also counted and digested,
-    so that two runs can be compared without passing the places of secrets around.
+    ``spans`` lists them all as ``kind:start:end``. Each covers a whole match, so an assignment starts at its
+    keyword. The three pattern kinds are also counted and digested, so that two runs can be compared without
+    passing the places of secrets around.
     """
 
     def of_kind(*kinds: str) -> Column:
@@ -37,7 +38,7 @@ def secret_report(spark: SparkSession, source: str) -> DataFrame:
         return F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}")
 
     patterns = ("assign", "access", "hex")
-    return secret_scan.scan(read_table(spark, source, "documents")).select(
+    return secret_scan.scan(read_table(spark, source, "documents"), whole_matches=True).select(
         "doc_id",
         *map(counted, patterns),
         F.sha2(listed(of_kind(*patterns)), 256).alias("base_sha256"),

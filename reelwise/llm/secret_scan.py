@@ -74,16 +74,21 @@ def _running_totals(numbers: Column) -> Column:
 
 
 def _spans_of(
-    text: Column, kind: str, pattern: str, counts: Callable[[Column], Column] | None = None, group: int = 0
+    text: Column,
+    kind: str,
+    pattern: str,
+    counts: Callable[[Column], Column] | None = None,
+    group: int = 0,
+    whole_matches: bool = False,
 ) -> Column:
     """A span for each leftmost non-overlapping match of a pattern, unless ``counts`` refuses its secret.
 
-    The secret is the ``group`` with which the match ends.
+    The secret is the ``group`` with which the match ends. A span covers only that, unless ``whole_matches`` is set.
     """
 
     def span(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, pattern, group) if group else match
-        found = F.struct(end - F.length(secret), F.lit(KINDS.index(kind)), end)
+        found = F.struct(end - F.length(match if whole_matches else secret), F.lit(KINDS.index(kind)), end)
         return F.when(counts(secret), found) if counts else found
 
     def locate(matches: Column) -> Column:
@@ -187,10 +192,13 @@ def dismissal_levels(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dic
     return dict(significant.groupBy("class").agg(F.min("level")).collect())
 
 
-def secret_spans(text: Column, levels: dict[str, int]) -> Column:
+def secret_spans(text: Column, levels: dict[str, int], whole_matches: bool = False) -> Column:
     """The secrets in a text as ``(kind, start, end)``, by start and then in the order of `KINDS`."""
     level_of = F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]).cast("map<string, bigint>")
 
+    def is_long(value: Column) -> Column:
+        return F.length(value) >= MIN_ASSIGNED_CHARS
+
     def is_random(token: Column) -> Column:
         return F.coalesce(_regularity(token) < F.try_element_at(level_of, _token_class(token)), F.lit(True))
 
@@ -200,7 +208,7 @@ def secret_spans(text: Column, levels: dict[str, int]) -> Column:
 
     text = F.coalesce(text, F.lit(""))
     spans = F.concat(
-        _spans_of(text, "assign", ASSIGNMENT, lambda value: F.length(value) >= MIN_ASSIGNED_CHARS, group=2),
+        _spans_of(text, "assign", ASSIGNMENT, is_long, group=2, whole_matches=whole_matches),
         _spans_of(text, "access", ACCESS_KEY),
         _spans_of(text, "hex", HEX_RUN),
         _spans_of(text, "random", LONG_TOKEN, is_random),
@@ -208,14 +216,15 @@ def secret_spans(text: Column, levels: dict[str, int]) -> Column:
     return F.transform(F.sort_array(spans), named)
 
 
-def scan(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def scan(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, *, whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and ``spans`` for every row of ``docs``, repeated rows and null ids included.
 
     A span has a ``kind``, and a ``start`` and an exclusive ``end`` in code points; that of an assignment
-    covers the value only. Spans of different kinds may overlap. A null or empty ``text`` has none; other
-    columns are ignored; an empty table gives an empty result.
+    covers the value only, or with ``whole_matches`` starts at its keyword. Spans of different kinds may overlap.
+    A null or empty ``text`` has none; other columns are ignored; an empty table gives an empty result.
     """
-    return docs.select("doc_id", secret_spans(F.col("text"), dismissal_levels(docs, rate)).alias("spans"))
+    spans = secret_spans(F.col("text"), dismissal_levels(docs, rate), whole_matches)
+    return docs.select("doc_id", spans.alias("spans"))
 
 
 def _without(text: Column, spans: Column, placeholder: str) -> Column:

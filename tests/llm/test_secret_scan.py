@@ -34,11 +34,11 @@ STRUCTURED = [
 ]
 
 
-def base_spans(text: str | None) -> list[tuple[str, int, int]]:
+def base_spans(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = {"assign": (assignment, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in patterns.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -52,7 +52,7 @@ def test_report_on_the_sample(spark, sample):
     rows = report.collect()
     assert len(rows) == len(texts)
     for row in rows:
-        spans = base_spans(texts[row.doc_id])
+        spans = base_spans(texts[row.doc_id], whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
@@ -60,6 +60,15 @@ def test_report_on_the_sample(spark, sample):
     assert not re.search("Python|Arrow|Exchange", report._jdf.queryExecution().executedPlan().toString())
 
 
+def test_the_report_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    text = f'😀 Token = "{HEX}" passwd:12345 apikey=AKIA{"C" * 16}'
+    documents(spark, {1: text}).write.parquet(str(tmp_path / "documents.parquet"))
+    row = jobs.secret_report(spark, str(tmp_path)).first()
+    listed = "assign:2:51,hex:11:51,assign:66:93,access:73:93"
+    assert row[1:5] == (2, 1, 1, hashlib.sha256(listed.encode()).hexdigest())
+    assert [span for span in row.spans.split(",") if not span.startswith("random")] == listed.split(",")
+
+
 def test_pattern_spans_of_odd_rows(spark):
     texts = [
         *ODD_TEXTS,
