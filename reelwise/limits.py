@@ -17,7 +17,8 @@ class Limits:
     Set one with the Spark setting ``spark.reelwise.<name>``.
 
     Attributes:
-        ratings_per_shard: Ratings of the users that one task handles at a time.
+        ratings_per_shard: Ratings of the users that go to a task together.
+        ratings_at_once: Ratings that a task unpacks at a time, where it can work through them piece by piece.
         ratings_per_user: Ratings beyond which a user is split over many tasks.
         panel_movies: Columns in one tile of the movie-by-movie matrix.
         tile_cells: Cells in one tile of that matrix, or in one block of per-movie sums.
@@ -28,6 +29,7 @@ class Limits:
     """
 
     ratings_per_shard: int = 4_000_000
+    ratings_at_once: int = 400_000
     ratings_per_user: int = 100_000
     panel_movies: int = 8192
     tile_cells: int = 2_000_000
@@ -41,6 +43,11 @@ class Limits:
             if value < (least := {"broadcast_bytes": 0, "fan_in": 2}.get(name, 1)):
                 raise ValueError(f"{SETTING_PREFIX}{name} must be at least {least}, not {value}")
 
+    @property
+    def ratings_per_piece(self) -> int:
+        """Ratings in a piece that respects both ``ratings_at_once`` and ``ratings_per_shard``."""
+        return min(self.ratings_at_once, self.ratings_per_shard)
+
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
         """The limits in force in a session."""

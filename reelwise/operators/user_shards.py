@@ -1,7 +1,7 @@
 """Repeated passes over the ratings, for solvers that iterate.
 
 Ratings are shuffled once, into shards by user, and cached. A pass sends the movie vectors to the
-shards, where each user is worked out on the spot, and brings back one partial sum per shard and
+shards, where each user is worked out on the spot, and brings back one partial sum per task and
 movie, so a movie that everybody rates costs no more than any other. A user with too many ratings
 for one shard is split over all of them, and is summed up like a movie before each pass. Vectors are
 broadcast where they fit; otherwise each is sent to the shards that need it, which stay where they are.
@@ -32,7 +32,11 @@ from reelwise.sources.folders import materialize, release
 # Partial sums skip the shuffle if all together take at most this share of the broadcast limit.
 _DIRECT_SUM_SHARE = 0.25
 
-_FEWEST_SHARDS = 2
+# A task keeps running totals over its shards if they take at most this many times the broadcast limit.
+_COMBINING_ROOM = 3
+
+_FEWEST_STACKS = 2
+_SHARDS_PER_STACK = 64
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -40,6 +44,9 @@ Batches = Iterable[pa.RecordBatch]
 class UserShards:
     """The ratings of a matrix in cached shards; use it in a ``with`` block.
 
+    Shards are small, and a task works through a *stack* of them one by one, so its memory does not grow
+    with the ratings.
+
     A pass can apply several rules, such as one for each model of a grid. When there are fewer shards
     than cores, each shard is copied to several *lanes* that divide the rules among them.
 
@@ -51,10 +58,13 @@ class UserShards:
 
     def __init__(self, matrix: RatingMatrix, part: Column | None = None, n_rules: int = 1):
         self._matrix, self._limits = matrix, Limits.of(matrix.spark)
-        needed = pieces(matrix.n_ratings, self._limits.ratings_per_shard)
-        self._n_shards = max(needed, cores(matrix.spark) // n_rules, _FEWEST_SHARDS)
-        self._n_lanes = min(n_rules, pieces(cores(matrix.spark), self._n_shards))
-        self._n_tasks = min(self._n_shards * self._n_lanes, max_tasks(matrix.spark))
+        needed, n_cores = pieces(matrix.n_ratings, self._limits.ratings_per_piece), cores(matrix.spark)
+        abreast = max(min(needed, n_cores), n_cores // n_rules, _FEWEST_STACKS)
+        self._n_lanes = min(n_rules, max(1, n_cores // abreast))
+        waves = min(pieces(needed, abreast * _SHARDS_PER_STACK), max_tasks(matrix.spark) // (abreast * self._n_lanes))
+        self._n_stacks = abreast * waves
+        self._n_shards = self._n_stacks * pieces(needed, self._n_stacks)
+        self._n_tasks = self._n_stacks * self._n_lanes
 
         ratings, is_split = matrix.ratings, F.lit(False)
         if matrix.n_oversized_users:
@@ -131,21 +141,21 @@ class UserShards:
         movies: MovieVectors,
         split_users: MovieVectors | None,
         rules: Sequence[Rule],
-        function: Callable[[Visit], Batches],
+        function: Callable[[Visit], Iterable],
         schema: str,
-        combine: Callable[[Batches], Batches] = iter,
+        combine: Callable[[Iterable], Batches] = iter,
     ) -> Iterator[DataFrame]:
         """Bring vectors to the shards, by broadcast or by join, and run ``function`` for each rule.
 
         The rows must be consumed inside the ``with`` block, at whose end a broadcast is released.
-        With a broadcast, ``combine`` may shrink all rows of a task before they leave it.
+        With a broadcast, ``combine`` turns all that ``function`` yields in a task into the rows that leave it.
         """
         n_lanes, columns = self._n_lanes, columns_of(rules)
 
         def run(group: int, row: pa.RecordBatch, movies: SmallVectors, users: SmallVectors | None = None) -> Batches:
             shard = Shard(group // n_lanes, row)
             for index in np.array_split(np.arange(len(rules)), n_lanes)[group % n_lanes].tolist():
-                of_users = users.matrix[:, columns[index]] if users else None
+                of_users = users.select(shard.user_ids[shard.split_users], columns[index]) if users else None
                 of_movies = movies.select(shard.movie_ids, columns[index])
                 yield from function(Visit(shard, index, rules[index], of_movies, of_users))
 
@@ -195,14 +205,26 @@ class UserShards:
         def partial(visit: Visit) -> Batches:
             return sums.partial(visit.shard.number, visit.index, evidence(visit))
 
-        partial_bytes = self._n_shards * n_ids * widest * BYTES_PER_NUMBER
-        with self._visit(movies, split_users, rules, partial, PARTIAL_SCHEMA, sums.combine) as partials:
+        n_stacks = self._n_stacks
+
+        def by_stack(visit: Visit) -> Iterator[tuple[int, int, Evidence]]:
+            yield visit.shard.number % n_stacks, visit.index, evidence(visit)
+
+        rule_bytes = n_ids * widest * BYTES_PER_NUMBER
+        has_room = rule_bytes * pieces(len(rules), self._n_lanes) <= _COMBINING_ROOM * self._limits.broadcast_bytes
+        is_joined = isinstance(movies, LargeVectors) or isinstance(split_users, LargeVectors)
+        function, combine, n_partials = partial, iter, self._n_shards
+        if self._n_shards > n_stacks and has_room and not is_joined:
+            function, combine, n_partials = by_stack, sums.combine, n_stacks
+
+        partial_bytes = n_partials * rule_bytes
+        with self._visit(movies, split_users, rules, function, PARTIAL_SCHEMA, combine) as partials:
             small = isinstance(movies, SmallVectors) and n_ids <= self._matrix.n_movies
             if small and sums.n_keys == 1 and partial_bytes <= _DIRECT_SUM_SHARE * self._limits.broadcast_bytes:
                 totals = add_up(rules[0], arrays.single_batch(partials.toArrow()))
                 return SmallVectors.from_batch(sums.solved(0, *totals))
             if small:
-                return sums.reduce_to_matrix(partials, self._n_shards, self._n_tasks)
-            solved = sums.reduce(partials, self._n_shards, self._n_tasks)
+                return sums.reduce_to_matrix(partials, n_partials, self._n_tasks)
+            solved = sums.reduce(partials, n_partials, self._n_tasks)
             large = LargeVectors.side_by_side(solved, [rule.width for rule in rules])
             return large if isinstance(movies, LargeVectors) else large.settled()

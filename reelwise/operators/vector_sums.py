@@ -7,7 +7,7 @@ so few ratings in a shard that they take less room than its sums sends the ratin
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,9 +26,6 @@ PARTIAL_SCHEMA = "group bigint, ids binary, sums binary, sizes binary, ratings b
 SOLVED_SCHEMA = "rule bigint, id bigint, vector array<double>"
 _SOLVED_BLOCK_SCHEMA = "rule bigint, ids binary, vectors binary"
 
-# A task holds back partial sums of up to this many times the broadcast limit, to combine them.
-_COMBINING_ROOM = 3
-
 # 2^64 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,30 +67,34 @@ class VectorSums:
     def _total(self, group: int, partials: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return add_up(self.rules[group % self.n_keys // self.n_blocks], partials)
 
+    def _blocks(self, shard: int, number: int, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each block among the ids, its group under one shard and rule, and which ids lie in it."""
+        blocks = (ids.astype(np.uint64) * _GOLDEN >> np.uint64(32)).astype(np.int64) % self.n_blocks
+        for block in np.unique(blocks).tolist():
+            yield shard * self.n_keys + number * self.n_blocks + block, blocks == block
+
     def partial(self, shard: int, number: int, evidence: Evidence) -> Iterator[pa.RecordBatch]:
         """What one shard adds under one rule, as rows of `PARTIAL_SCHEMA`."""
         (ids, runs, others), rule = evidence, self.rules[number]
         break_even = pieces(rule.sum_width, rule.width + 1)
         sums, is_rare = rule.sums(runs.from_size(break_even), others), runs.sizes < break_even
-        blocks = (ids.astype(np.uint64) * _GOLDEN >> np.uint64(32)).astype(np.int64) % self.n_blocks
-        for block in np.unique(blocks).tolist():
-            summed, rare = (blocks == block) & ~is_rare, (blocks == block) & is_rare
+        for group, inside in self._blocks(shard, number, ids):
+            summed, rare = inside & ~is_rare, inside & is_rare
             listed = runs.sizes[rare].tobytes(), runs.listed(rare, others).tobytes()
-            group = shard * self.n_keys + number * self.n_blocks + block
             yield _row(group, np.r_[ids[summed], ids[rare]], sums[summed], *listed)
 
-    def combine(self, partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add up the partial rows of one task before they are shuffled, as far as memory allows."""
-        held: dict[int, pa.RecordBatch] = {}
-        for row in partials:
-            group = row["group"][0].as_py()
-            if (key := group % self.n_keys) in held:
-                row = _row(group, *self._total(group, arrays.single_batch(pa.Table.from_batches([held[key], row]))))
-            held[key] = row
-            if sum(sums.nbytes for sums in held.values()) > _COMBINING_ROOM * self.limits.broadcast_bytes:
-                yield from held.values()
-                held.clear()
-        yield from held.values()
+    def combine(self, found: Iterable[tuple[int, int, Evidence]]) -> Iterator[pa.RecordBatch]:
+        """As `partial`, for a stream of its arguments. Those with the same two numbers share one running total."""
+        held: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        for stack, number, (ids, runs, others) in found:
+            rule = self.rules[number]
+            known, total = held.get((stack, number), (np.empty(0, np.int64), np.empty((0, rule.sum_width))))
+            if len(new := ids[arrays.positions_in(known, ids) < 0]):
+                known, total = held[stack, number] = np.r_[known, new], np.pad(total, ((0, len(new)), (0, 0)))
+            total[arrays.positions_in(known, ids)] += rule.sums(runs, others)
+        for (stack, number), (ids, total) in held.items():
+            for group, inside in self._blocks(stack, number, ids):
+                yield _row(group, ids[inside], total[inside])
 
     def solved(self, rule: int, ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
         """Complete sums of one rule, solved, as rows of `SOLVED_SCHEMA`."""
