@@ -37,6 +37,7 @@ _COMBINING_ROOM = 3
 
 _FEWEST_STACKS = 2
 _SHARDS_PER_STACK = 64
+_RULES_PER_LANE = 16
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -49,6 +50,7 @@ class UserShards:
 
     A pass can apply several rules, such as one for each model of a grid. When there are fewer shards
     than cores, each shard is copied to several *lanes* that divide the rules among them.
+    A large grid always gets lanes, because a task holds and shuffles the sums of each of its rules.
 
     Args:
         matrix: The ratings.
@@ -59,7 +61,7 @@ class UserShards:
     def __init__(self, matrix: RatingMatrix, part: Column | None = None, n_rules: int = 1):
         self._matrix, self._limits = matrix, Limits.of(matrix.spark)
         needed, n_cores = pieces(matrix.n_ratings, self._limits.ratings_per_piece), cores(matrix.spark)
-        abreast = max(min(needed, n_cores), n_cores // n_rules, _FEWEST_STACKS)
+        abreast = max(min(needed, n_cores // pieces(n_rules, _RULES_PER_LANE)), n_cores // n_rules, _FEWEST_STACKS)
         self._n_lanes = min(n_rules, max(1, n_cores // abreast))
         waves = min(pieces(needed, abreast * _SHARDS_PER_STACK), max_tasks(matrix.spark) // (abreast * self._n_lanes))
         self._n_stacks = abreast * waves

@@ -54,3 +54,18 @@ def test_a_pass_unpacks_few_ratings_at_once_and_gives_the_same_vectors(matrix, c
         sizes = [row.n for row in shards.measure(start, rules, size, "n bigint").collect()]
         np.testing.assert_allclose(shards.step(start, rules).matrix, expected.matrix, atol=1e-12)
     assert sum(sizes) == matrix.n_ratings and max(sizes) <= 400
+
+
+def test_a_large_grid_fills_the_cores_once_and_shuffles_two_sums_for_each_rule(spark, matrix, configure, monkeypatch):
+    reduce_to_matrix, seen = VectorSums.reduce_to_matrix, []
+
+    def recording(self, partials, n_partials, n_tasks):
+        seen.append((partials.count(), n_tasks))
+        return reduce_to_matrix(self, partials, n_partials, n_tasks)
+
+    monkeypatch.setattr(VectorSums, "reduce_to_matrix", recording)
+    configure({SETTING_PREFIX + "ratings_per_shard": 800})
+    rules = [Ridge(1, number / 10) for number in range(1, 41)]
+    with UserShards(matrix, n_rules=len(rules)) as shards:
+        shards.step(all_ones(matrix, 2 * len(rules)), rules)
+    assert seen == [(2 * len(rules), cores(spark))]
