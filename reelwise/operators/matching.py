@@ -19,6 +19,9 @@ from reelwise.sources.folders import materialize
 _SCORES_AT_ONCE = 1 << 17
 _WIDENING = 4
 
+# A block of items is worth copying to a further task only for this many excluded pairs per item.
+_EXCLUDED_PER_ITEM = 8
+
 
 def answer_requests(requests: DataFrame, users: DataFrame, movies: DataFrame, rank: int) -> DataFrame:
     """Add ``status`` (``cold_user``, ``cold_movie`` or ``scored``) and ``score`` to requests."""
@@ -94,10 +97,11 @@ def best_matches(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: i
     spark, limits = queries.sparkSession, Limits.of(queries.sparkSession)
     queries, items = queries.toDF("id", "factors"), items.toDF("id", "factors")
     excluded = excluded.toDF("query_id", "item_id")
-    item_blocks = pieces(items.count(), limits.vectors_per_block)
+    item_blocks = pieces(n_items := items.count(), limits.vectors_per_block)
+    worth_a_copy = min(_EXCLUDED_PER_ITEM * pieces(n_items, item_blocks), limits.ratings_per_shard)
     query_blocks = max(
         pieces(queries.count(), limits.vectors_per_block),
-        pieces(excluded.count(), limits.ratings_per_shard * item_blocks),
+        pieces(excluded.count(), max(limits.ratings_per_piece, worth_a_copy) * item_blocks),
         pieces(cores(spark), item_blocks),
     )
 

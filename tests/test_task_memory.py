@@ -69,3 +69,13 @@ def test_a_large_grid_fills_the_cores_once_and_shuffles_two_sums_for_each_rule(s
     with UserShards(matrix, n_rules=len(rules)) as shards:
         shards.step(all_ones(matrix, 2 * len(rules)), rules)
     assert seen == [(2 * len(rules), cores(spark))]
+
+
+def test_a_search_holds_few_exclusions_at_once_and_finds_the_same_movies(matrix, configure, monkeypatch):
+    users = matrix.users.select("user_id", F.array(F.sin("user_id"), F.cos("user_id")).alias("factors"))
+    movies = matrix.movies.select("movie_id", F.array(F.sin("movie_id"), F.cos("movie_id")).alias("factors"))
+    expected = sorted(matching.recommend_movies(users, movies, matrix.ratings, 3).collect())
+    configure(AT_ONCE)
+    largest = largest_groups(monkeypatch, matching)
+    assert sorted(matching.recommend_movies(users, movies, matrix.ratings, 3).collect()) == expected
+    assert largest["excluded"] <= 400
