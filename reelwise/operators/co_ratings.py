@@ -15,7 +15,7 @@ their number, and the work in each, follow the pairs of ratings, not the square
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +27,7 @@ from reelwise.functions import arrays
 from reelwise.functions.randomness import hash_bucket
 from reelwise.limits import Limits, cores, max_tasks, pieces
 from reelwise.operators.matrix import RatingMatrix
-from reelwise.operators.partitioning import apply_to_groups, merge_shards, replicate
+from reelwise.operators.partitioning import in_pieces, merge_shards, replicate, stream_groups
 from reelwise.sources.folders import materialize
 
 # Each sum, and the rating column whose products it adds up. ``rated`` is 1 for every rating.
@@ -160,9 +160,11 @@ class Pairings:
         return arrays.padded_runs(np.repeat(starts, self.n_targets), np.repeat(sizes, self.n_targets))
 
 
-def _dense_rows(sizes: np.ndarray, chosen: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
+def _dense_rows(
+    sizes: np.ndarray, chosen: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int
+) -> Iterator[np.ndarray]:
     """The ``chosen`` runs as rows of dense matrices, few enough for single precision to stay exact."""
-    starts, width = arrays.starts_of(sizes), columns.max(initial=-1) + 1
+    starts = arrays.starts_of(sizes)
     for first in range(0, len(chosen), _DENSE_USERS_AT_ONCE):
         runs = chosen[first : first + _DENSE_USERS_AT_ONCE]
         rows = np.repeat(np.arange(len(runs)), sizes[runs])
@@ -173,18 +175,38 @@ def _dense_rows(sizes: np.ndarray, chosen: np.ndarray, columns: np.ndarray, valu
 
 
 class _TileSums:
-    """Running sums for the cells of one tile, to which ``n_terms`` numbers each will be added.
+    """Running sums for the cells of one tile, which grows with the movies that it meets.
 
-    The terms go straight into a full grid if that is small for their number; else they are listed.
+    Terms go straight into a full grid if that is small for their number; else they are listed.
     """
 
-    def __init__(self, row_movies: np.ndarray, column_movies: np.ndarray, names: list[str], n_terms: int):
-        self.row_ids, self.rows = arrays.numbered(row_movies)
-        self.column_ids, self.columns = arrays.numbered(column_movies)
-        self._names, self._size = names, len(self.row_ids) * len(self.column_ids)
-        self._grid = np.zeros((len(names), self._size), np.int64) if self._size <= CELLS_PER_TOUCH * n_terms else None
+    def __init__(self, names: list[str]):
+        self.row_ids = self.column_ids = np.empty(0, np.int64)
+        self._names, self._size = names, 0
+        self._grid: np.ndarray | None = np.zeros((len(names), 0), np.int64)
         self._listed: list[tuple[np.ndarray, ...]] = []
 
+    def _place(self, row_movies: np.ndarray, column_movies: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+        """Make room for some movies and ``n_terms`` more terms, and return the movies' rows and columns."""
+        height, width, grid = len(self.row_ids), len(self.column_ids), self._grid
+        row_ids, rows = arrays.numbered(np.r_[self.row_ids, row_movies])
+        column_ids, columns = arrays.numbered(np.r_[self.column_ids, column_movies])
+        size, listed = len(row_ids) * len(column_ids), self._totals() if grid is None else None
+        n_filled = len(listed[0]) if listed else np.count_nonzero(grid.any(axis=0))
+        in_full = size <= CELLS_PER_TOUCH * (n_filled + n_terms)
+        if not in_full and not listed:
+            listed = self._totals()
+
+        self.row_ids, self.column_ids, self._size, self._listed = row_ids, column_ids, size, []
+        self._grid = np.zeros((len(self._names), size), np.int64) if in_full else None
+        if listed:
+            old_rows, old_columns = np.divmod(listed[0], width)
+            self.add(rows[old_rows], columns[old_columns], listed[1])
+        else:
+            for total, own in zip(self._grid, grid, strict=True):
+                total[(rows[:height, None] * len(column_ids) + columns[:width]).ravel()] = own
+        return rows[height:], columns[width:]
+
     def add(self, rows: np.ndarray, columns: np.ndarray, terms: list[np.ndarray]) -> None:
         """Add a term for each sum to some cells, which may repeat."""
         cells, terms = (rows * len(self.column_ids) + columns).ravel(), [own.astype(np.int64).ravel() for own in terms]
@@ -200,17 +222,25 @@ class _TileSums:
         Most users touch few cells, which are updated one by one. In a full grid, the few active users who
         account for most products go through a dense matrix product instead.
         """
+        rows, columns = self._place(users.target("movie_id"), users.history("movie_id"), users.n_pairs)
         sides = [(users.target(SUMMED_COLUMNS[name]), users.history(SUMMED_COLUMNS[name])) for name in self._names]
         active = (users.n_targets * users.n_history > _DENSE_FROM_SHARE * self._size) & (self._grid is not None)
         for targets, history, filled in users.rectangles(~active):
             products = [own[targets, None] * other[history] * filled for own, other in sides]
-            self.add(self.rows[targets, None], self.columns[history], products)
+            self.add(rows[targets, None], columns[history], products)
         for number, (own, other) in enumerate(sides):
-            left = _dense_rows(users.n_targets, np.flatnonzero(active), self.rows, own)
-            right = _dense_rows(users.n_history, np.flatnonzero(active), self.columns, other)
+            left = _dense_rows(users.n_targets, np.flatnonzero(active), rows, own, len(self.row_ids))
+            right = _dense_rows(users.n_history, np.flatnonzero(active), columns, other, len(self.column_ids))
             for targets, history in zip(left, right, strict=True):
                 self._grid[number] += (targets.T @ history).astype(np.int64).ravel()
 
+    def add_rows(self, partials: pa.RecordBatch) -> None:
+        """Add `sparse_rows` of the same tile."""
+        others = arrays.flat(partials["other_id"])
+        rows, columns = self._place(partials["movie_id"].to_numpy(), others, len(others))
+        rows = np.repeat(rows, arrays.lengths(partials["other_id"]))
+        self.add(rows, columns, [arrays.flat(partials[name]) for name in self._names])
+
     def _totals(self) -> tuple[np.ndarray, np.ndarray]:
         """The cells in which some sum is not 0, ascending, and a row for each sum."""
         if self._grid is not None:
@@ -235,12 +265,11 @@ class _TileSums:
         )
 
 
-def multiply(group: int, pairings: pa.RecordBatch, sums: list[str], ascending: bool = False) -> pa.RecordBatch:
+def multiply(group: int, pairings: pa.RecordBatch, sums: list[str]) -> pa.RecordBatch:
     """Inside a task: the `tiled_products` rows that some pairings of one tile add up to."""
-    users = Pairings(pairings)
-    tile = _TileSums(users.target("movie_id"), users.history("movie_id"), sums, users.n_pairs)
-    tile.add_products(users)
-    return tile.sparse_rows(group, ascending)
+    tile = _TileSums(sums)
+    tile.add_products(Pairings(pairings))
+    return tile.sparse_rows(group)
 
 
 def products_schema(sums: list[str]) -> str:
@@ -252,21 +281,25 @@ def tiled_products(pairings: DataFrame, tiling: Tiling, sums: list[str], ascendi
     """``targetsᵀ · history`` without its diagonal, for each of the `SUMMED_COLUMNS` named in ``sums``.
 
     Returns one row per tile (``group``) and ``movie_id``, with parallel lists of ``other_id`` and
-    the sums. With ``ascending``, only cells above the diagonal leave their task.
+    the sums. With ``ascending``, only cells above the diagonal leave their task. A task holds one tile
+    and adds its input to that piece by piece.
     """
-
-    def of_one_shard(group: int, pairings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield multiply(group, pairings, sums, ascending)
-
-    def add(group: int, partials: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        others = arrays.flat(partials["other_id"])
-        tile = _TileSums(partials["movie_id"].to_numpy(), others, sums, len(others))
-        rows = np.repeat(tile.rows, arrays.lengths(partials["other_id"]))
-        tile.add(rows, tile.columns, [arrays.flat(partials[name]) for name in sums])
+    limits, schema = Limits.of(pairings.sparkSession), products_schema(sums)
+
+    def of_one_shard(group: int, pairings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = _TileSums(sums)
+        for piece in in_pieces(pairings, ["target_movie_id", "history_movie_id"], limits.ratings_per_piece):
+            tile.add_products(Pairings(piece))
+        yield tile.sparse_rows(group, ascending)
+
+    def add(group: int, partials: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = _TileSums(sums)
+        for piece in in_pieces(partials, ["other_id"], pieces(limits.tile_cells, 2)):
+            tile.add_rows(piece)
         yield tile.sparse_rows(group)
 
-    partials = apply_to_groups(of_one_shard, products_schema(sums), tiling.shards * tiling.n_tiles, pairings=pairings)
-    return merge_shards(partials, add, products_schema(sums), tiling.n_tiles, tiling.shards)
+    partials = stream_groups(of_one_shard, schema, tiling.shards * tiling.n_tiles, pairings)
+    return merge_shards(partials, add, schema, tiling.n_tiles, tiling.shards, streamed=True)
 
 
 def _cells(left: DataFrame, right: DataFrame, tiling: Tiling, ascending: bool = False) -> DataFrame:

@@ -8,12 +8,13 @@ from contextvars import copy_context
 from functools import reduce
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import single_batch
+from reelwise.functions.arrays import lengths, single_batch
 from reelwise.limits import Limits, cores, max_tasks, pieces
 from reelwise.sources.folders import materialize
 
@@ -120,43 +121,80 @@ def _stack(inputs: list[DataFrame]) -> tuple[DataFrame, list[dict[str, str]]]:
     return reduce(lambda left, right: left.union(right), aligned), [{f[0]: slots[f] for f in own} for own in fields]
 
 
-def apply_to_groups(function: GroupFunction, schema: str, n_groups: int, **inputs: DataFrame) -> DataFrame:
-    """Cogroup any number of inputs on their ``group`` column, a number below ``n_groups``.
+def stream_groups(function: GroupFunction, schema: str, n_groups: int, rows: DataFrame) -> DataFrame:
+    """Group rows on their ``group`` column, a number below ``n_groups``, without ever holding a group whole.
 
-    ``function(group, **batches)`` gets one Arrow batch per input and yields batches. Groups are
+    ``function(group, batches)`` gets an iterator of Arrow batches and yields batches. Groups are
     dealt out to tasks in turn: they are few in bytes but heavy in arithmetic, so hashing them or
     merging them by size would leave cores idle.
     """
-    stacked, layouts = _stack(list(inputs.values()))
-    names, n_tasks = list(inputs), min(n_groups, max_tasks(stacked.sparkSession))
-
-    def unstack(table: pa.Table, number: int) -> pa.RecordBatch:
-        own = table.select(list(layouts[number].values())).rename_columns(list(layouts[number]))
-        return single_batch(own.filter(table["input"].to_numpy() == number) if len(names) > 1 else own)
+    n_tasks = min(n_groups, max_tasks(rows.sparkSession))
 
     def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        yield from function(key[1].as_py(), **{name: unstack(table, number) for number, name in enumerate(names)})
+        yield from function(key[1].as_py(), batches)
 
     return (
-        stacked.withColumn("task", F.expr(f"CAST(`group` % {n_tasks} AS int)"))
+        rows.withColumn("task", F.expr(f"CAST(`group` % {n_tasks} AS int)"))
         .repartitionById(n_tasks, "task")
         .groupBy("task", "group")
         .applyInArrow(apply, schema)
     )
 
 
+def in_pieces(batches: Iterable[pa.RecordBatch], lists: list[str], n_entries: int) -> Iterator[pa.RecordBatch]:
+    """Inside a task: the same rows in batches whose ``lists`` columns have about ``n_entries`` entries together."""
+    held, seen = [], 0
+    for batch in batches:
+        ends, first = seen + np.cumsum(sum(lengths(batch[name]) for name in lists)), 0
+        for last in np.flatnonzero(np.diff(ends // n_entries, prepend=seen // n_entries)) + 1:
+            yield single_batch(pa.Table.from_batches([*held, batch.slice(first, last - first)]))
+            held, first = [], last
+        if first < batch.num_rows:
+            held.append(batch.slice(first))
+        seen = ends.max(initial=seen)
+    if held:
+        yield single_batch(pa.Table.from_batches(held))
+
+
+def apply_to_groups(function: GroupFunction, schema: str, n_groups: int, **inputs: DataFrame) -> DataFrame:
+    """Cogroup any number of inputs on their ``group`` column, dealing the groups out as `stream_groups` does.
+
+    ``function(group, **batches)`` gets one Arrow batch per input and yields batches.
+    """
+    (stacked, layouts), names = _stack(list(inputs.values())), list(inputs)
+
+    def unstack(table: pa.Table, number: int) -> pa.RecordBatch:
+        own = table.select(list(layouts[number].values())).rename_columns(list(layouts[number]))
+        return single_batch(own.filter(table["input"].to_numpy() == number) if len(names) > 1 else own)
+
+    def apply(group: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        yield from function(group, **{name: unstack(table, number) for number, name in enumerate(names)})
+
+    return stream_groups(apply, schema, n_groups, stacked)
+
+
 def merge_shards(
-    partials: DataFrame, merge: GroupFunction, schema: str, n_keys: int, n_shards: int, down_to: int = 1
+    partials: DataFrame,
+    merge: GroupFunction,
+    schema: str,
+    n_keys: int,
+    n_shards: int,
+    down_to: int = 1,
+    streamed: bool = False,
 ) -> DataFrame:
     """Merge per-shard partial results in a tree, until at most ``down_to`` are left for each key.
 
     Rows carry ``group = shard * n_keys + key``. ``merge(group, partials)`` sees the results of at
-    most ``fan_in`` shards and yields rows of the same schema under that group.
+    most ``fan_in`` shards, as one batch or if ``streamed`` as an iterator of batches, and yields rows
+    of the same schema under that group.
     """
     fan_in = Limits.of(partials.sparkSession).fan_in
     while n_shards > down_to:
         n_shards = pieces(n_shards, fan_in)
         regrouped = partials.withColumn("group", F.col("group") % (n_shards * n_keys))
-        partials = apply_to_groups(merge, schema, n_shards * n_keys, partials=regrouped)
+        if streamed:
+            partials = stream_groups(merge, schema, n_shards * n_keys, regrouped)
+        else:
+            partials = apply_to_groups(merge, schema, n_shards * n_keys, partials=regrouped)
     return partials

@@ -11,7 +11,7 @@ from reelwise.limits import SETTING_PREFIX, cores
 from reelwise.operators import co_ratings, matching, similar_users
 from reelwise.operators.als import Ridge
 from reelwise.operators.movie_vectors import movie_vectors
-from reelwise.operators.partitioning import apply_to_groups
+from reelwise.operators.partitioning import apply_to_groups, in_pieces
 from reelwise.operators.user_shards import UserShards
 from reelwise.operators.vector_sums import VectorSums
 from reelwise.plans import inputs
@@ -79,3 +79,22 @@ def test_a_search_holds_few_exclusions_at_once_and_finds_the_same_movies(matrix,
     largest = largest_groups(monkeypatch, matching)
     assert sorted(matching.recommend_movies(users, movies, matrix.ratings, 3).collect()) == expected
     assert largest["excluded"] <= 400
+
+
+@pytest.mark.parametrize("n_movies", [20, 100, 3000], ids=["full", "filling-up", "sparse"])
+def test_a_tile_is_added_up_piece_by_piece(spark, configure, monkeypatch, n_movies):
+    ratings, n_pieces = spread_ratings(n_movies), spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        for piece in in_pieces(*arguments):
+            n_pieces.add(1)
+            yield piece
+
+    monkeypatch.setattr(co_ratings, "in_pieces", counted)
+    monkeypatch.setattr(co_ratings.Tiling, "of", lambda _: co_ratings.Tiling(strips=1, panels=1, shards=3))
+    configure(AT_ONCE | {SETTING_PREFIX + "tile_cells": 200})
+    found = co_ratings.pair_sums(inputs.stored_matrix(spark.createDataFrame(ratings))).collect()
+    pairs = ratings.merge(ratings, on="user_id").query("movie_id_x < movie_id_y").eval("product = label_x * label_y")
+    expected = pairs.groupby(["movie_id_x", "movie_id_y"])["product"].agg(["size", "sum"]).reset_index()
+    assert sorted(map(list, found)) == expected.values.tolist()
+    assert n_pieces.value >= 2 * len(ratings) // 200 + len(expected) // 200
