@@ -112,7 +112,7 @@ def similar_users(matrix: RatingMatrix, k: int, n_tables: int, leaf_size: int, s
     spread = ratings if matrix.n_oversized_users else ratings.repartition(tasks_for(spark, matrix.n_ratings), "user_id")
     picked = materialize(_picks(spread, n_tables, seed))
     members = attach(ratings, _leaves(picked, pieces(matrix.n_movies, _MOVIES_PER_ZONE), leaf_size), "user_id")
-    n_groups = max(cores(spark), pieces(matrix.n_ratings * n_tables * k, 4 * Limits.of(spark).ratings_per_shard))
+    n_groups = max(cores(spark), pieces(matrix.n_ratings * n_tables * k, 4 * Limits.of(spark).ratings_per_piece))
     by_leaf = members.withColumn("group", hash_bucket(n_groups, "leaf"))
     found = apply_to_groups(search, _LIST_SCHEMA, n_groups, members=by_leaf)
     by_user = found.withColumn("group", hash_bucket(n_groups, "user_id"))

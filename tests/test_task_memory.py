@@ -98,3 +98,11 @@ def test_a_tile_is_added_up_piece_by_piece(spark, configure, monkeypatch, n_movi
     expected = pairs.groupby(["movie_id_x", "movie_id_y"])["product"].agg(["size", "sum"]).reset_index()
     assert sorted(map(list, found)) == expected.values.tolist()
     assert n_pieces.value >= 2 * len(ratings) // 200 + len(expected) // 200
+
+
+def test_similar_users_are_compared_few_at_once_with_the_same_result(matrix, configure, monkeypatch):
+    expected = sorted(similar_users.similar_users(matrix, 10, 2, 16, 1).collect())
+    configure(AT_ONCE)
+    largest = largest_groups(monkeypatch, similar_users)
+    assert sorted(similar_users.similar_users(matrix, 10, 2, 16, 1).collect()) == expected
+    assert max(largest.values()) <= 600
