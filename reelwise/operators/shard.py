@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from copy import copy
 from dataclasses import dataclass
+from io import BytesIO
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -14,10 +15,8 @@ import pyarrow as pa
 
 from reelwise.functions import arrays
 
-PACKED_SCHEMA = (
-    "group bigint, user_ids array<bigint>, movie_ids array<bigint>, split_users array<int>, "
-    "user_sizes array<int>, movies array<int>, labels array<tinyint>, parts array<smallint>"
-)
+# Spark hands a task many rows at once, so a shard stays compressed, as an Arrow stream, until its turn comes.
+PACKED_SCHEMA = "group bigint, packed binary"
 
 
 class Runs:
@@ -109,7 +108,11 @@ def pack(group: int, ratings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         "labels": ratings["label"].to_numpy().astype(np.int8),
         "parts": ratings["part"].to_numpy().astype(np.int16),
     }
-    yield arrays.record_batch(group=[group], **{name: values[None, :] for name, values in columns.items()})
+    row, packed = arrays.record_batch(**{name: values[None, :] for name, values in columns.items()}), BytesIO()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, row.schema, options=options) as stream:
+        stream.write_batch(row)
+    yield arrays.record_batch(group=[group], packed=[packed.getvalue()])
 
 
 class Shard:
@@ -120,6 +123,8 @@ class Shard:
     """
 
     def __init__(self, number: int, row: pa.RecordBatch):
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        row = pa.ipc.open_stream(row["packed"][0].as_py(), options=options).read_next_batch()
         self.number = number
         self.user_ids, self.movie_ids = arrays.flat(row["user_ids"]), arrays.flat(row["movie_ids"])
         self.split_users = arrays.flat(row["split_users"])

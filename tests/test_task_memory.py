@@ -12,6 +12,7 @@ from reelwise.operators import co_ratings, matching, similar_users
 from reelwise.operators.als import Ridge
 from reelwise.operators.movie_vectors import movie_vectors
 from reelwise.operators.partitioning import apply_to_groups, in_pieces
+from reelwise.operators.shard import Shard, pack
 from reelwise.operators.user_shards import UserShards
 from reelwise.operators.vector_sums import VectorSums
 from reelwise.plans import inputs
@@ -56,6 +57,18 @@ def test_a_pass_unpacks_few_ratings_at_once_and_gives_the_same_vectors(matrix, c
     assert sum(sizes) == matrix.n_ratings and max(sizes) <= 400
 
 
+def test_a_shard_that_waits_for_its_turn_is_small_and_loses_nothing():
+    random, n = np.random.default_rng(1), 50_000
+    users, movies = np.divmod(np.sort(random.choice(5000 * 3000, n, replace=False)), 3000)
+    ratings = {"user_id": users + 2**40, "movie_id": movies, "label": random.integers(6, size=n), "part": movies % 3}
+    (row,) = pack(0, arrays.record_batch(**ratings, is_split=users == 7))
+    assert row.nbytes < 4 * n
+    shard = Shard(0, row)
+    unpacked = shard.user_ids[shard.users], shard.movie_ids[shard.movies], shard.labels, shard.parts
+    np.testing.assert_array_equal(unpacked, list(ratings.values()))
+    assert shard.user_ids[shard.split_users].tolist() == [7 + 2**40]
+
+
 def test_a_large_grid_fills_the_cores_once_and_shuffles_two_sums_for_each_rule(spark, matrix, configure, monkeypatch):
     reduce_to_matrix, seen = VectorSums.reduce_to_matrix, []
 
