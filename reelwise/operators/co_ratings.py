@@ -137,7 +137,7 @@ class Tiling:
 
 
 class Pairings:
-    """The pairings of one task as flat arrays: one entry per target, and one per history rating."""
+    """Some pairings of one task as flat arrays: one entry per target, and one per history rating."""
 
     def __init__(self, batch: pa.RecordBatch):
         self._batch = batch
@@ -146,6 +146,11 @@ class Pairings:
         self.user_ids = np.repeat(batch["user_id"].to_numpy(), self.n_targets)
         self.n_pairs = int(self.n_targets @ self.n_history)
 
+    @classmethod
+    def in_pieces(cls, batches: Iterable[pa.RecordBatch], n_ratings: int) -> Iterator[Pairings]:
+        """A stream of pairings, about ``n_ratings`` targets and history ratings at a time."""
+        return map(cls, in_pieces(batches, ["target_movie_id", "history_movie_id"], n_ratings))
+
     def target(self, name: str) -> np.ndarray:
         """A column of the targets."""
         return arrays.flat(self._batch[f"target_{name}"])
@@ -288,8 +293,8 @@ def tiled_products(pairings: DataFrame, tiling: Tiling, sums: list[str], ascendi
 
     def of_one_shard(group: int, pairings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = _TileSums(sums)
-        for piece in in_pieces(pairings, ["target_movie_id", "history_movie_id"], limits.ratings_per_piece):
-            tile.add_products(Pairings(piece))
+        for users in Pairings.in_pieces(pairings, limits.ratings_per_piece):
+            tile.add_products(users)
         yield tile.sparse_rows(group, ascending)
 
     def add(group: int, partials: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
 from reelwise.functions.metrics import DECIMALS
+from reelwise.limits import Limits
 from reelwise.operators.co_ratings import CELLS_PER_TOUCH, SUMMED_COLUMNS, Pairings, Tiling, multiply, tiled_products
 from reelwise.operators.matrix import RatingMatrix
-from reelwise.operators.partitioning import apply_to_groups, attach, narrowed_to
+from reelwise.operators.partitioning import apply_to_groups, attach, narrowed_to, stream_past_groups
 from reelwise.sources.folders import materialize
 
 # The length of a hash bucket, and how many of the hash tables count.
@@ -304,20 +305,20 @@ class MovieSpace:
         return apply_to_groups(apply, schema, self.tiling.n_tiles, **parts)
 
     def map_histories(
-        self, targets: DataFrame, function: Callable[[Tile, Pairings], Iterable[pa.RecordBatch]], schema: str
+        self, targets: DataFrame, function: Callable[[Tile, Iterable[Pairings]], Iterable[pa.RecordBatch]], schema: str
     ) -> DataFrame:
         """Run ``function`` wherever targets meet ratings of the same user, with the tile between.
 
         ``targets`` holds ``(user_id, movie_id, label)``, no pair twice. A target is seen once for
-        each panel in which its user has ratings, and not at all if the user has none.
+        each panel in which its user has ratings, and not at all if the user has none. A task holds one tile,
+        and its users pass by piece by piece.
         """
-        (parts, assemble), tiling = self._tiles(), self.tiling
+        (parts, assemble), tiling, limits = self._tiles(), self.tiling, Limits.of(self.matrix.spark)
 
-        def apply(_: int, pairings: pa.RecordBatch, **tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            if pairings.num_rows:
-                yield from function(assemble(**tile), Pairings(pairings))
+        def apply(_: int, pairings: Iterable[pa.RecordBatch], **tile: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
+            return function(assemble(**tile), Pairings.in_pieces(pairings, limits.ratings_per_piece))
 
         strip_shards = tiling.strip_shards(targets, self.matrix.ratings)
         copies = {name: tiling.for_every_shard(rows, strip_shards) for name, rows in parts.items()}
         pairings = tiling.pairings(targets, self.matrix.ratings, ["label"], strip_shards)
-        return apply_to_groups(apply, schema, tiling.shards * tiling.n_tiles, pairings=pairings, **copies)
+        return stream_past_groups(apply, schema, tiling.shards * tiling.n_tiles, pairings, **copies)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -31,21 +31,26 @@ _ROWS_PER_RATING = 32
 
 
 class _Lookup:
-    """Scores the cells of a tile that lie between targets and their users' histories.
+    """Scores the cells of a tile that lie between targets and their users' histories, some users at a time.
 
-    If the users ask for about as many cells as the tile has, or more, each is evaluated once beforehand.
-    Otherwise only those that are asked for are. A target movie without ratings has no neighbours.
+    Once the users have asked for about as many cells as the tile has, each is evaluated once and kept.
+    Until then only those that are asked for are. A target movie without ratings has no neighbours.
     """
 
-    def __init__(self, tile: Tile, users: Pairings, closeness: Closeness):
+    def __init__(self, tile: Tile, closeness: Closeness):
         self._tile, self._closeness = tile, closeness
+        self._grid, self._n_asked = None, 0
+
+    def turn_to(self, users: Pairings) -> None:
+        """Let targets and history be those of these users from now on."""
+        tile, closeness = self._tile, self._closeness
         self._user_ids, self._labels = users.user_ids, users.target("label").astype(np.int32)
         self.movie_ids, self.history_ids = users.target("movie_id"), users.history("movie_id")
         self.history_labels = users.history("label")
         self._rows = arrays.positions_in(tile.row_ids, self.movie_ids)
         self._columns = arrays.positions_in(tile.column_ids, self.history_ids)
-        self._grid = None
-        if tile.size <= CELLS_PER_TOUCH * users.n_pairs:
+        self._n_asked += users.n_pairs
+        if self._grid is None and tile.size <= CELLS_PER_TOUCH * self._n_asked:
             # Unknown movies have row -1, and so find the added last one.
             self._grid = np.pad(closeness.scores(tile.grid()), ((0, 1), (0, 0)), constant_values=np.nan)
 
@@ -88,6 +93,24 @@ class _Lookup:
         return {"user_id": self._user_ids[targets], "movie_id": self.movie_ids[targets], "label": self._labels[targets]}
 
 
+def _look_up(
+    space: MovieSpace,
+    targets: DataFrame,
+    closeness: Closeness,
+    function: Callable[[_Lookup, Pairings], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Run ``function`` on every piece of a tile's users, with one lookup for the whole tile."""
+
+    def of_one_tile(tile: Tile, pieces: Iterable[Pairings]) -> Iterator[pa.RecordBatch]:
+        lookup = _Lookup(tile, closeness)
+        for users in pieces:
+            lookup.turn_to(users)
+            yield from function(lookup, users)
+
+    return space.map_histories(targets, of_one_tile, schema)
+
+
 def votes(space: MovieSpace, targets: DataFrame, distance: Closeness, thresholds: Sequence[int]) -> DataFrame:
     """Predict targets by the vote of the user's ratings on nearby movies.
 
@@ -98,8 +121,7 @@ def votes(space: MovieSpace, targets: DataFrame, distance: Closeness, thresholds
     """
     tallies = ["n_history", "history_sum", "n_voters", "voter_sum"]
 
-    def count_votes(tile: Tile, users: Pairings) -> Iterator[pa.RecordBatch]:
-        lookup = _Lookup(tile, users, distance)
+    def count_votes(lookup: _Lookup, users: Pairings) -> Iterator[pa.RecordBatch]:
         everyone = np.arange(len(lookup.movie_ids))
         n_history, history_sum = np.zeros((2, len(everyone)), np.int64)
         n_voters, voter_sum = np.zeros((2, len(thresholds), len(everyone)), np.int64)
@@ -118,7 +140,7 @@ def votes(space: MovieSpace, targets: DataFrame, distance: Closeness, thresholds
             )
 
     schema = ", ".join([TARGET_SCHEMA, "dist_thr int", *[f"{name} bigint" for name in tallies]])
-    counted = space.map_histories(targets, count_votes, schema)
+    counted = _look_up(space, targets, distance, count_votes, schema)
     if space.tiling.panels > 1:
         counted = counted.groupBy(*TARGET, "dist_thr").agg(*[F.sum(name).alias(name) for name in tallies])
     mean = F.coalesce(F.try_divide("voter_sum", "n_voters"), F.try_divide("history_sum", "n_history"))
@@ -152,8 +174,7 @@ def closest_rated(space: MovieSpace, targets: DataFrame, closeness: Closeness, k
     merging = space.tiling.panels > 1
     emitted = list(NEIGHBOUR_LISTS) if merging else lists
 
-    def choose(tile: Tile, users: Pairings) -> Iterator[pa.RecordBatch]:
-        lookup = _Lookup(tile, users, closeness)
+    def choose(lookup: _Lookup, users: Pairings) -> Iterator[pa.RecordBatch]:
         for targets, history, filled in users.rectangles():
             best, scores = lookup.closest(targets, history, filled, k)
             usable = filled[best] & ~np.isnan(scores)
@@ -165,7 +186,7 @@ def closest_rated(space: MovieSpace, targets: DataFrame, closeness: Closeness, k
             yield arrays.record_batch(**lookup.describe(targets), **chosen)
 
     schema = ", ".join([TARGET_SCHEMA, *[f"{name} array<{NEIGHBOUR_LISTS[name]}>" for name in emitted]])
-    found = space.map_histories(targets, choose, schema)
+    found = _look_up(space, targets, closeness, choose, schema)
     if not merging:
         return found
     overall = F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip(*emitted)))), 1, k).alias("best")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import reduce
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import lengths, single_batch
+from reelwise.functions.arrays import lengths, single_batch, split_by
 from reelwise.limits import Limits, cores, max_tasks, pieces
 from reelwise.sources.folders import materialize
 
@@ -121,6 +121,18 @@ def _stack(inputs: list[DataFrame]) -> tuple[DataFrame, list[dict[str, str]]]:
     return reduce(lambda left, right: left.union(right), aligned), [{f[0]: slots[f] for f in own} for own in fields]
 
 
+def _unstack(table: pa.Table, layouts: list[dict[str, str]], number: int) -> pa.RecordBatch:
+    """The rows of one input in a table made by `_stack`, under their own column names."""
+    own = table.select(list(layouts[number].values())).rename_columns(list(layouts[number]))
+    return single_batch(own.filter(table["input"].to_numpy() == number) if len(layouts) > 1 else own)
+
+
+def _dealt(rows: DataFrame, n_groups: int) -> DataFrame:
+    """Rows in the partition of their ``task``, to which the groups go in turn."""
+    n_tasks = min(n_groups, max_tasks(rows.sparkSession))
+    return rows.withColumn("task", F.expr(f"CAST(`group` % {n_tasks} AS int)")).repartitionById(n_tasks, "task")
+
+
 def stream_groups(function: GroupFunction, schema: str, n_groups: int, rows: DataFrame) -> DataFrame:
     """Group rows on their ``group`` column, a number below ``n_groups``, without ever holding a group whole.
 
@@ -128,17 +140,11 @@ def stream_groups(function: GroupFunction, schema: str, n_groups: int, rows: Dat
     dealt out to tasks in turn: they are few in bytes but heavy in arithmetic, so hashing them or
     merging them by size would leave cores idle.
     """
-    n_tasks = min(n_groups, max_tasks(rows.sparkSession))
 
     def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(key[1].as_py(), batches)
 
-    return (
-        rows.withColumn("task", F.expr(f"CAST(`group` % {n_tasks} AS int)"))
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "group")
-        .applyInArrow(apply, schema)
-    )
+    return _dealt(rows, n_groups).groupBy("task", "group").applyInArrow(apply, schema)
 
 
 def in_pieces(batches: Iterable[pa.RecordBatch], lists: list[str], n_entries: int) -> Iterator[pa.RecordBatch]:
@@ -163,17 +169,42 @@ def apply_to_groups(function: GroupFunction, schema: str, n_groups: int, **input
     """
     (stacked, layouts), names = _stack(list(inputs.values())), list(inputs)
 
-    def unstack(table: pa.Table, number: int) -> pa.RecordBatch:
-        own = table.select(list(layouts[number].values())).rename_columns(list(layouts[number]))
-        return single_batch(own.filter(table["input"].to_numpy() == number) if len(names) > 1 else own)
-
     def apply(group: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        yield from function(group, **{name: unstack(table, number) for number, name in enumerate(names)})
+        yield from function(group, **{name: _unstack(table, layouts, number) for number, name in enumerate(names)})
 
     return stream_groups(apply, schema, n_groups, stacked)
 
 
+def stream_past_groups(
+    function: GroupFunction, schema: str, n_groups: int, streamed: DataFrame, **held: DataFrame
+) -> DataFrame:
+    """As `apply_to_groups`, with one more input whose groups are never held whole.
+
+    ``function(group, batches, **held)`` gets an iterator over the ``streamed`` rows, and one batch for each other
+    input. It is not called for a group without streamed rows.
+    """
+    (stacked, layouts), names = _stack([*held.values(), streamed]), list(held)
+
+    def of_one_group(group: int, batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        leading = []
+        for batch in batches:
+            leading.append(batch)
+            if batch["input"][-1].as_py() == len(names):
+                table = pa.Table.from_batches(leading)
+                whole = {name: _unstack(table, layouts, number) for number, name in enumerate(names)}
+                rest = (_unstack(pa.Table.from_batches([own]), layouts, len(names)) for own in chain([batch], batches))
+                return function(group, rest, **whole)
+        return ()
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in batches for run in split_by(batch, "group"))
+        for group, own in groupby(runs, key=lambda run: run["group"][0].as_py()):
+            yield from of_one_group(group, own)
+
+    return _dealt(stacked, n_groups).sortWithinPartitions("group", "input").mapInArrow(apply, schema)
+
+
 def merge_shards(
     partials: DataFrame,
     merge: GroupFunction,

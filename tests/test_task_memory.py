@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
 from reelwise.limits import SETTING_PREFIX, cores
-from reelwise.operators import co_ratings, matching, similar_users
+from reelwise.operators import co_ratings, matching, neighbours, similar_users
 from reelwise.operators.als import Ridge
+from reelwise.operators.movie_space import MovieSpace, euclidean
 from reelwise.operators.movie_vectors import movie_vectors
-from reelwise.operators.partitioning import apply_to_groups, in_pieces
+from reelwise.operators.partitioning import apply_to_groups, in_pieces, stream_past_groups
 from reelwise.operators.shard import Shard, pack
 from reelwise.operators.user_shards import UserShards
 from reelwise.operators.vector_sums import VectorSums
@@ -119,3 +120,35 @@ def test_similar_users_are_compared_few_at_once_with_the_same_result(matrix, con
     largest = largest_groups(monkeypatch, similar_users)
     assert sorted(similar_users.similar_users(matrix, 10, 2, 16, 1).collect()) == expected
     assert max(largest.values()) <= 600
+
+
+def test_few_ratings_meet_a_tile_at_once_and_find_the_same_neighbours(matrix, configure, monkeypatch):
+    def results():
+        votes = neighbours.votes(space, matrix.ratings, euclidean(), [40, 50, 60])
+        closest = neighbours.closest_rated(space, matrix.ratings, euclidean(), 2, ["neighbour_ids", "scores"])
+        return sorted(votes.collect()), sorted(closest.collect())
+
+    def sizes(_, pieces):
+        for users in pieces:
+            yield arrays.record_batch(targets=[users.n_targets.sum()], history=[users.n_history.sum()])
+
+    monkeypatch.setattr(co_ratings.Tiling, "of", lambda *_: co_ratings.Tiling(strips=2, panels=1, shards=1))
+    space = MovieSpace.of(matrix)
+    expected = results()
+    configure(AT_ONCE)
+    assert results() == expected
+    found = space.map_histories(matrix.ratings, sizes, "targets bigint, history bigint").collect()
+    assert sum(row.targets for row in found) == matrix.n_ratings and max(map(sum, found)) <= 400
+
+
+def test_held_rows_are_complete_before_streamed_ones_pass(spark, configure):
+    def count(group, batches, held):
+        sizes = [batch.num_rows for batch in batches]
+        yield arrays.record_batch(group=[group], held=[held.num_rows], streamed=[sum(sizes)], at_once=[max(sizes)])
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    held = spark.range(300).withColumn("group", F.col("id") % 30)
+    streamed = spark.range(600).withColumn("group", F.col("id") % 30 + 10)
+    schema = "group bigint, held bigint, streamed bigint, at_once bigint"
+    found = stream_past_groups(count, schema, 40, streamed, held=held).collect()
+    assert sorted(map(tuple, found)) == [(group, 10 if group < 30 else 0, 20, 7) for group in range(10, 40)]
