@@ -21,7 +21,7 @@ class Limits:
         ratings_at_once: Ratings that a task unpacks at a time, where it can work through them piece by piece.
         ratings_per_user: Ratings beyond which a user is split over many tasks.
         panel_movies: Columns in one tile of the movie-by-movie matrix.
-        tile_cells: Cells in one tile of that matrix, or in one block of per-movie sums.
+        tile_cells: Cells in one tile of that matrix, or in the per-movie sums that a task merges at a time.
         vectors_per_block: Factor vectors per side in one task of a best-match search.
         broadcast_bytes: Largest table of movie vectors that is broadcast; larger ones are joined.
         links_per_task: Links of a graph that one task resolves into components.

@@ -24,11 +24,12 @@ class Runs:
 
     def __init__(self, owners: np.ndarray, n_owners: int, others: np.ndarray, labels: np.ndarray):
         self.sizes = np.bincount(owners, minlength=n_owners)
+        self._starts = arrays.starts_of(self.sizes)
         order = np.argsort(owners.astype(np.min_scalar_type(n_owners)), kind="stable")
         self._others, self._labels = others, labels = others[order], labels[order].astype(float)
         self._rectangles = [
             (runs, np.where(filled, others[positions], -1), labels[positions] * filled)
-            for runs, positions, filled in arrays.padded_runs(arrays.starts_of(self.sizes), self.sizes)
+            for runs, positions, filled in arrays.padded_runs(self._starts, self.sizes)
         ]
 
     def gather(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -47,8 +48,8 @@ class Runs:
         return longer
 
     def listed(self, owners: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """One row for each rating of the marked owners, owner by owner: the other side's vector, then the label."""
-        chosen = np.repeat(owners, self.sizes)
+        """One row for each rating of the given owners, owner by owner: the other side's vector, then the label."""
+        chosen = arrays.ranges(self._starts[owners], self.sizes[owners])
         return np.column_stack([vectors[self._others[chosen]], self._labels[chosen]])
 
 

@@ -201,28 +201,31 @@ class UserShards:
         n_ids: int,
     ) -> MovieVectors:
         """Add up the evidence of all shards, and solve it for the vectors of ``n_ids`` ids."""
-        widest = max(rule.sum_width for rule in rules)
-        sums = VectorSums(rules, pieces(n_ids * widest, self._limits.tile_cells), self._limits)
+        limits, n_stacks = self._limits, self._n_stacks
+        rule_cells = n_ids * max(rule.sum_width for rule in rules)
+        rule_bytes = rule_cells * BYTES_PER_NUMBER
+        has_room = rule_bytes * pieces(len(rules), self._n_lanes) <= _COMBINING_ROOM * limits.broadcast_bytes
+        is_joined = isinstance(movies, LargeVectors) or isinstance(split_users, LargeVectors)
+        is_combined = self._n_shards > n_stacks and has_room and not is_joined
+        shard_cells = min(rule_cells, limits.ratings_per_piece * max(rule.width + 1 for rule in rules))
+        n_partials, partial_cells = (n_stacks, rule_cells) if is_combined else (self._n_shards, shard_cells)
+
+        small = isinstance(movies, SmallVectors) and n_ids <= self._matrix.n_movies
+        is_one_tile = len(rules) == 1 and rule_cells <= limits.tile_cells
+        is_direct = small and is_one_tile and n_partials * rule_bytes <= _DIRECT_SUM_SHARE * limits.broadcast_bytes
+        # A merge holds all partial sums of a block, so the more of them meet, the fewer ids a block gets.
+        merged_cells = max(rule_cells, min(n_partials, limits.fan_in) * partial_cells)
+        sums = VectorSums(rules, 1 if is_direct else pieces(merged_cells, limits.tile_cells), limits)
 
         def partial(visit: Visit) -> Batches:
             return sums.partial(visit.shard.number, visit.index, evidence(visit))
 
-        n_stacks = self._n_stacks
-
         def by_stack(visit: Visit) -> Iterator[tuple[int, int, Evidence]]:
             yield visit.shard.number % n_stacks, visit.index, evidence(visit)
 
-        rule_bytes = n_ids * widest * BYTES_PER_NUMBER
-        has_room = rule_bytes * pieces(len(rules), self._n_lanes) <= _COMBINING_ROOM * self._limits.broadcast_bytes
-        is_joined = isinstance(movies, LargeVectors) or isinstance(split_users, LargeVectors)
-        function, combine, n_partials = partial, iter, self._n_shards
-        if self._n_shards > n_stacks and has_room and not is_joined:
-            function, combine, n_partials = by_stack, sums.combine, n_stacks
-
-        partial_bytes = n_partials * rule_bytes
+        function, combine = (by_stack, sums.combine) if is_combined else (partial, iter)
         with self._visit(movies, split_users, rules, function, PARTIAL_SCHEMA, combine) as partials:
-            small = isinstance(movies, SmallVectors) and n_ids <= self._matrix.n_movies
-            if small and sums.n_keys == 1 and partial_bytes <= _DIRECT_SUM_SHARE * self._limits.broadcast_bytes:
+            if is_direct:
                 totals = add_up(rules[0], arrays.single_batch(partials.toArrow()))
                 return SmallVectors.from_batch(sums.solved(0, *totals))
             if small:

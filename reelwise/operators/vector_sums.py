@@ -68,10 +68,11 @@ class VectorSums:
         return add_up(self.rules[group % self.n_keys // self.n_blocks], partials)
 
     def _blocks(self, shard: int, number: int, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each block among the ids, its group under one shard and rule, and which ids lie in it."""
+        """For each block among the ids, its group under one shard and rule, and the positions of its ids."""
         blocks = (ids.astype(np.uint64) * _GOLDEN >> np.uint64(32)).astype(np.int64) % self.n_blocks
-        for block in np.unique(blocks).tolist():
-            yield shard * self.n_keys + number * self.n_blocks + block, blocks == block
+        for block, inside in enumerate(np.split(np.argsort(blocks, kind="stable"), np.cumsum(np.bincount(blocks)))):
+            if len(inside):
+                yield shard * self.n_keys + number * self.n_blocks + block, inside
 
     def partial(self, shard: int, number: int, evidence: Evidence) -> Iterator[pa.RecordBatch]:
         """What one shard adds under one rule, as rows of `PARTIAL_SCHEMA`."""
@@ -79,7 +80,7 @@ class VectorSums:
         break_even = pieces(rule.sum_width, rule.width + 1)
         sums, is_rare = rule.sums(runs.from_size(break_even), others), runs.sizes < break_even
         for group, inside in self._blocks(shard, number, ids):
-            summed, rare = inside & ~is_rare, inside & is_rare
+            summed, rare = inside[~is_rare[inside]], inside[is_rare[inside]]
             listed = runs.sizes[rare].tobytes(), runs.listed(rare, others).tobytes()
             yield _row(group, np.r_[ids[summed], ids[rare]], sums[summed], *listed)
 

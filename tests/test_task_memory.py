@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.functions import arrays
-from reelwise.limits import SETTING_PREFIX, cores
-from reelwise.operators import co_ratings, matching, neighbours, similar_users
+from reelwise.limits import SETTING_PREFIX, cores, pieces
+from reelwise.operators import co_ratings, matching, neighbours, similar_users, vector_sums
 from reelwise.operators.als import Ridge
 from reelwise.operators.movie_space import MovieSpace, euclidean
-from reelwise.operators.movie_vectors import movie_vectors
+from reelwise.operators.movie_vectors import BYTES_PER_NUMBER, movie_vectors
 from reelwise.operators.partitioning import apply_to_groups, in_pieces, stream_past_groups
 from reelwise.operators.shard import Shard, pack
 from reelwise.operators.user_shards import UserShards
@@ -85,6 +85,25 @@ def test_a_large_grid_fills_the_cores_once_and_shuffles_two_sums_for_each_rule(s
     assert seen == [(2 * len(rules), cores(spark))]
 
 
+@pytest.mark.parametrize("n_shards", [2, 4, 24])
+def test_a_merge_holds_one_tile_of_sums_however_many_shards_send_them(spark, configure, monkeypatch, n_shards):
+    def recording(function, schema, n_groups, partials):
+        sizes = partials.groupBy("group").agg(F.sum(F.length("sums") + F.length("ratings")))
+        cells.extend(size // BYTES_PER_NUMBER for _, size in sizes.collect())
+        return apply_to_groups(function, schema, n_groups, partials=partials)
+
+    matrix, cells = inputs.stored_matrix(spark.createDataFrame(spread_ratings(100))), []
+    start, rules = all_ones(matrix, 8), [Ridge(2, 0.5), Ridge(4, 0.9)]
+    with UserShards(matrix, n_rules=len(rules)) as shards:
+        expected = shards.step(start, rules)
+    tile, at_once = matrix.n_movies * rules[1].sum_width, pieces(matrix.n_ratings, n_shards)
+    configure({SETTING_PREFIX + "tile_cells": tile, SETTING_PREFIX + "ratings_at_once": at_once})
+    monkeypatch.setattr(vector_sums, "apply_to_groups", recording)
+    with UserShards(matrix, n_rules=len(rules)) as shards:
+        np.testing.assert_allclose(shards.step(start, rules).matrix, expected.matrix, atol=1e-12)
+    assert max(cells) <= 1.25 * tile
+
+
 def test_a_search_holds_few_exclusions_at_once_and_finds_the_same_movies(matrix, configure, monkeypatch):
     users = matrix.users.select("user_id", F.array(F.sin("user_id"), F.cos("user_id")).alias("factors"))
     movies = matrix.movies.select("movie_id", F.array(F.sin("movie_id"), F.cos("movie_id")).alias("factors"))
